@@ -1,0 +1,90 @@
+"""Analyses of past alerts. Each takes the output of ``payloads.stored_alerts``."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from faultline.functions.clock import utc_day
+from faultline.functions.numbers import TOLERANCE, rate
+from faultline.operators.alerts import HIGH
+from faultline.operators.counts import ENTITY
+from faultline.operators.documents import with_version_in_force
+from faultline.operators.grouping import chain_spans
+from faultline.policy import GLOBAL, dimension_of, rule_value
+
+SUBJECT = ("alert_type", "entity")
+"""What an alert is about."""
+
+INCIDENT_GAP_BATCHES = 6
+
+
+def incidents(alerts: DataFrame, gap_batches: int = INCIDENT_GAP_BATCHES) -> DataFrame:
+    """Each subject's alerts folded into incidents, which end after ``gap_batches`` without one."""
+    spans = alerts.select(
+        *SUBJECT,
+        *(F.col("batch_id").alias(name) for name in ("start", "end")),
+        *(F.col("alert_time").alias(name) for name in ("started_at", "ended_at")),
+        F.lit(1).alias("alerts"),
+        (F.col("severity") == HIGH).cast("int").alias("high_alerts"),
+        F.col("error_rate").alias("peak_rate"),
+    )
+    folds = {"started_at": F.min, "ended_at": F.max, "alerts": F.sum, "high_alerts": F.sum, "peak_rate": F.max}
+    chained = chain_spans(spans, SUBJECT, gap_batches, folds)
+    return chained.withColumnsRenamed({"start": "first_batch_id", "end": "last_batch_id"})
+
+
+def daily_digest(alerts: DataFrame) -> DataFrame:
+    """Per day and alert type: volume, severity, first-time subjects and the noisiest one."""
+    per_subject = alerts.groupBy(utc_day("alert_time").alias("day"), *SUBJECT).agg(
+        F.count("*").alias("alerts"), F.count_if(F.col("severity") == HIGH).alias("high_alerts")
+    )
+    return (
+        per_subject.withColumn("first_day", F.min("day").over(Window.partitionBy(*SUBJECT)))
+        .groupBy("day", "alert_type")
+        .agg(
+            F.sum("alerts").alias("alerts"),
+            F.sum("high_alerts").alias("high_alerts"),
+            F.count("*").alias("entities"),
+            F.count_if(F.col("day") == F.col("first_day")).alias("new_entities"),
+            F.min_by("entity", F.struct(-F.col("alerts"), "entity")).alias("noisiest_entity"),
+            F.max("alerts").alias("noisiest_alerts"),
+        )
+    )
+
+
+def stale_thresholds(alerts: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per saved version, the alerts raised on other thresholds and those that it wouldn't have raised."""
+    alerts = alerts.select(
+        *SUBJECT, "alert_time", "error_rate", "threshold", dimension_of(F.col("alert_type")).alias("dimension")
+    )
+    is_stale = F.abs(F.col("threshold") - F.col("saved_threshold")) > TOLERANCE
+    return (
+        with_version_in_force(alerts, F.col("alert_time"), "entity", versions)
+        .where(F.col("version_id").isNotNull())
+        .groupBy("version_id", "alert_type", "saved_threshold")
+        .agg(
+            F.count("*").alias("alerts"),
+            F.count_if(is_stale).alias("stale_alerts"),
+            F.max(F.when(is_stale, F.col("alert_time"))).alias("last_stale_at"),
+            F.count_if(F.col("error_rate") <= F.col("saved_threshold")).alias("needless_alerts"),
+        )
+    )
+
+
+def follow_up(alerts: DataFrame, counts: DataFrame) -> DataFrame:
+    """How each client and URL that once alerted fares in the newer entity ``counts``."""
+    past = (
+        alerts.where(F.col("alert_type") != GLOBAL.alert_type)
+        .groupBy(dimension_of(F.col("alert_type")).alias("dimension"), "entity")
+        .agg(F.count("*").alias("past_alerts"))
+    )
+    state = (
+        F.when(F.col("total") == 0, "silent")
+        .when(F.col("total") < rule_value("min_requests_to_alert"), "too_few")
+        .when(rate("errors", "total") > rule_value("default_threshold"), "failing")
+        .otherwise("recovered")
+    )
+    return (
+        past.join(counts, list(ENTITY), "left")
+        .fillna(0, ["total", "errors"])
+        .select(rule_value("alert_type"), "entity", "past_alerts", "total", "errors", state.alias("state"))
+    )

@@ -1,0 +1,104 @@
+"""How well the log topic delivers: lost offsets, unparseable lines and late arrivals."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from faultline.functions.clock import HOUR, MICROS_PER_SECOND, period_start
+from faultline.functions.lines import line_time
+from faultline.operators.ordered import with_previous
+from faultline.operators.parsing import with_line_time
+from faultline.operators.quantiles import cumulate, lowest_covering
+from faultline.sources.topics import RECORD_ID
+
+TIMELY_SECONDS = 600
+"""How far a line's own time may be from its arrival, either way, for the line to be timely."""
+
+TIMELY, LATE, EARLY, UNDATED = "timely", "late", "early", "undated"
+
+
+def with_timeliness(requests: DataFrame) -> DataFrame:
+    """Add ``line_time`` and ``timeliness``: timely, late, early or undated."""
+    delay = F.unix_micros("record_time") - F.unix_micros("line_time")
+    limit = TIMELY_SECONDS * MICROS_PER_SECOND
+    timeliness = F.when(delay.isNull(), UNDATED).when(delay > limit, LATE).when(delay < -limit, EARLY)
+    return with_line_time(requests).withColumn("timeliness", timeliness.otherwise(TIMELY))
+
+
+def lag_profile(requests: DataFrame) -> DataFrame:
+    """Per hour of arrival, how many whole seconds dated lines took to reach the topic."""
+    lag = F.col("lag")
+    histogram = (
+        with_line_time(requests)
+        .withColumn("lag", F.unix_seconds("record_time") - F.unix_seconds("line_time"))
+        .where(lag.isNotNull())
+        .groupBy(period_start("record_time", HOUR).alias("hour_start"), lag)
+        .agg(F.count("*").alias("weight"))
+    )
+
+    def requests_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("weight")).otherwise(0))
+
+    return (
+        cumulate(histogram, ["hour_start"], "lag")
+        .groupBy("hour_start")
+        .agg(
+            F.sum("weight").alias("requests"),
+            requests_with(lag < 0).alias("ahead"),
+            requests_with(lag > TIMELY_SECONDS).alias("late"),
+            lowest_covering(lag, 50).alias("lag_p50"),
+            lowest_covering(lag, 99).alias("lag_p99"),
+            F.max(lag).alias("lag_max"),
+        )
+    )
+
+
+def parse_quality(parsed: DataFrame) -> DataFrame:
+    """Per hour of arrival, how many records the parser drops or only half understands."""
+    is_null, is_request = F.col("record_value").isNull(), F.col("status").isNotNull()
+    findings = {
+        "null_values": is_null,
+        "no_status": ~is_null & ~is_request,
+        "requests": is_request,
+        "empty_ip": F.col("ip") == "",
+        "empty_url": F.col("url") == "",
+        "null_size": is_request & F.col("size").isNull(),
+        "unreadable_time": is_request & line_time("log_line").isNull(),
+    }
+    copies = F.col("copies")
+    return (
+        parsed.withColumns({"hour_start": period_start("record_time", HOUR), **findings})
+        .groupBy("hour_start", *RECORD_ID, *findings)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("hour_start")
+        .agg(
+            F.sum(copies).alias("records"),
+            *(F.sum(F.when(F.col(name), copies).otherwise(0)).alias(name) for name in findings),
+            F.sum(copies - 1).alias("repeated_rows"),
+        )
+    )
+
+
+def offset_gaps(records: DataFrame) -> DataFrame:
+    """The stretches of offsets that are missing between the records of each partition.
+
+    Every record marks the boundary before and after its offset. A boundary marked from both sides
+    lies inside an unbroken run and cancels out, so only the ends of runs have to be put in order.
+    """
+    offset, time, nothing = F.col("record_offset"), F.col("record_time"), F.lit(None).cast("timestamp")
+    marks = F.stack(F.lit(2), offset, nothing, time, offset + 1, time, nothing)
+    below, above = F.col("time_below"), F.col("time_above")
+    run_ends = (
+        records.select("record_partition", marks.alias("boundary", "time_below", "time_above"))
+        .groupBy("record_partition", "boundary")
+        .agg(F.max(below).alias("time_below"), F.max(above).alias("time_above"))
+        .where(below.isNull() | above.isNull())
+    )
+    ordered = with_previous(run_ends, ["record_partition"], ["boundary"], F.struct("boundary", below), "previous")
+    return ordered.where(below.isNull() & F.col("previous").isNotNull()).select(
+        "record_partition",
+        F.col("previous.boundary").alias("first_missing"),
+        (F.col("boundary") - 1).alias("last_missing"),
+        (F.col("boundary") - F.col("previous.boundary")).alias("missing"),
+        F.col("previous.time_below").alias("time_before"),
+        above.alias("time_after"),
+    )

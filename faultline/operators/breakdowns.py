@@ -1,0 +1,103 @@
+"""Error figures by other groupings than client and URL: status, route, network, agent, referrer."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from faultline.functions import lines
+from faultline.functions.addresses import networks, url_route
+from faultline.functions.clock import utc_day
+from faultline.functions.numbers import rate
+from faultline.operators.counts import count_by_entity, with_error_rate
+from faultline.operators.grouping import with_group_totals
+from faultline.policy import IP, SERVER_ERROR_STATUS, URL
+from faultline.sources.scratch import materialize
+
+ALL = "*"
+MISSING_PAGE_STATUSES = (404, 410)
+
+
+def status_cube(requests: DataFrame) -> DataFrame:
+    """Requests, errors and bytes by day, method and status, with every subtotal marked ``*``.
+
+    The cube is taken of the detail totals, so requests are aggregated once and not eight times.
+    """
+    axes = ("day", "method", "status")
+    details = requests.groupBy(utc_day("record_time").alias("day"), "method", "status").agg(
+        F.count("*").alias("total"),
+        F.count_if("is_error").alias("errors"),
+        F.zeroifnull(F.sum("size")).alias("size_sum"),
+    )
+    cube = details.cube(*axes).agg(*(F.sum(name).alias(name) for name in ("total", "errors", "size_sum")))
+    labels = (F.coalesce(F.col(axis).cast("string"), F.lit(ALL)).alias(axis) for axis in axes)
+    return with_error_rate(cube).select(*labels, "total", "errors", "error_rate", "size_sum")
+
+
+def by_route(requests: DataFrame) -> DataFrame:
+    """Error rates per route, with the errors on its URLs that are too rare ever to alert."""
+    is_rare = F.col("total") < URL.min_requests_to_alert
+    return (
+        count_by_entity(requests, rules=[URL])
+        .groupBy(url_route("entity").alias("route"))
+        .agg(
+            F.count("*").alias("urls"),
+            F.sum("total").alias("total"),
+            F.sum("errors").alias("errors"),
+            rate(F.sum("errors"), F.sum("total")).alias("error_rate"),
+            F.sum(F.when(is_rare, F.col("errors")).otherwise(0)).alias("rare_url_errors"),
+        )
+    )
+
+
+def by_network(requests: DataFrame) -> DataFrame:
+    """Error rates per /16 and /24 network, with how many of its clients fail on their own."""
+    is_failing = (F.col("total") >= IP.min_requests_to_alert) & (rate("errors", "total") > IP.default_threshold)
+    totals = (
+        count_by_entity(requests, rules=[IP])
+        .withColumn("network", F.explode(networks(F.col("entity"))))
+        .groupBy("network")
+        .agg(
+            F.count("*").alias("clients"),
+            F.count_if(is_failing).alias("failing_clients"),
+            F.sum("total").alias("total"),
+            F.sum("errors").alias("errors"),
+        )
+    )
+    return with_error_rate(totals)
+
+
+def by_agent(requests: DataFrame) -> DataFrame:
+    """Client and server errors per user-agent product and version."""
+    is_server_error = F.col("status") >= SERVER_ERROR_STATUS
+    return (
+        requests.groupBy(lines.agent_product("log_line").alias("product"))
+        .agg(
+            F.count_distinct("ip").alias("clients"),
+            F.count("*").alias("total"),
+            F.count_if(F.col("is_error") & ~is_server_error).alias("client_errors"),
+            F.count_if(is_server_error).alias("server_errors"),
+        )
+        .withColumn("error_rate", rate(F.col("client_errors") + F.col("server_errors"), "total"))
+    )
+
+
+def broken_links(requests: DataFrame) -> DataFrame:
+    """The pages that link to missing URLs, and whether the URL has answered since the last miss.
+
+    Successes ride along as one row per URL with a null referrer, so the log is read only once.
+    """
+    is_miss = F.col("status").isin(*MISSING_PAGE_STATUSES)
+    referrer = F.col("referrer")
+    links = (
+        requests.where(is_miss | ~F.col("is_error"))
+        .withColumns({"referrer": F.when(is_miss, lines.referrer("log_line")), "ip": F.when(is_miss, F.col("ip"))})
+        .groupBy(referrer, "url")
+        .agg(F.count("*").alias("hits"), F.count_distinct("ip").alias("clients"), F.max("record_time").alias("last_hit"))
+    )
+    links = materialize(links).where((F.col("url") != "") & (referrer.isNull() | ~referrer.isin("", "-")))
+    last_success = (F.max, F.when(referrer.isNull(), F.col("last_hit")))
+    answered = F.coalesce(F.col("last_success") > F.col("last_hit"), F.lit(False))
+    return (
+        with_group_totals(links, ["url"], "referrer", {"last_success": last_success})
+        .where(referrer.isNotNull())
+        .select(*links.columns, answered.alias("answered_since"))
+    )

@@ -1,0 +1,76 @@
+"""Dating shifts in error rates by binary segmentation with a binomial likelihood."""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from faultline.functions.clock import MINUTE, period_number
+from faultline.operators.counts import ENTITY, count_by_entity
+from faultline.policy import GLOBAL, URL
+
+MIN_GAIN = 10.0
+"""How much a cut must raise the log-likelihood."""
+
+_TIE = 1e-6
+_SEGMENT_SCHEMA = "dimension string, entity string, first_minute bigint, last_minute bigint, total bigint, errors bigint"
+
+# Tasks receive this module's functions themselves, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def rate_segments(requests: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
+    """The stretches of steady error rate of the site and of every URL whose rate shifted.
+
+    A series is cut in one task, but it has at most one row per minute however busy it is.
+    """
+    minutes = requests.withColumn("minute", period_number("record_time", MINUTE))
+    series = count_by_entity(minutes, ["minute"], [GLOBAL, URL]).drop("records")
+
+    # No cut can gain more than a perfect fit would, which rules out nearly all URLs beforehand.
+    total, errors = (F.sum(name).over(Window.partitionBy(*ENTITY)) for name in ("total", "errors"))
+    best_possible = -sum(count * F.log(count / total) for count in (errors, total - errors))
+    candidates = series.withColumn("best_possible", best_possible).where(F.col("best_possible") > min_gain - _TIE)
+
+    def cut(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return _cut_series(rows, min_gain).assign(dimension=key[0], entity=key[1])
+
+    segments = candidates.drop("best_possible").groupBy(*ENTITY).applyInPandas(cut, _SEGMENT_SCHEMA)
+    return segments.withColumns({name: F.timestamp_seconds(F.col(name) * MINUTE) for name in ("first_minute", "last_minute")})
+
+
+def _cut_series(rows: pd.DataFrame, min_gain: float) -> pd.DataFrame:
+    minute, total, errors = rows.sort_values("minute")[["minute", "total", "errors"]].to_numpy().T
+    total_before, errors_before = (np.concatenate(([0], np.cumsum(counts))) for counts in (total, errors))
+    cuts = sorted(_cuts(total_before, errors_before, min_gain))
+    bounds = np.array([0, *cuts, len(minute)] if cuts else [], dtype=np.int64)
+    return pd.DataFrame(
+        {
+            "first_minute": minute[bounds[:-1]],
+            "last_minute": minute[bounds[1:] - 1],
+            "total": np.diff(total_before[bounds]),
+            "errors": np.diff(errors_before[bounds]),
+        }
+    )
+
+
+def _cuts(total_before: np.ndarray, errors_before: np.ndarray, min_gain: float) -> Iterator[int]:
+    """The indexes before which to cut, given the running counts of a series."""
+
+    def score(start, end):
+        total, errors = total_before[end] - total_before[start], errors_before[end] - errors_before[start]
+        return sum(count * np.log(np.maximum(count, 1) / total) for count in (errors, total - errors))
+
+    open_segments = [(0, len(total_before) - 1)]
+    while open_segments:
+        start, end = open_segments.pop()
+        places = np.arange(start + 1, end)
+        gains = score(start, places) + score(places, end) - score(start, end)
+        if len(places) and gains.max() > min_gain:
+            cut = int(places[np.argmax(gains >= gains.max() - _TIE)])
+            open_segments += [(start, cut), (cut, end)]
+            yield cut

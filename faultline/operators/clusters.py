@@ -1,0 +1,80 @@
+"""Grouping failing clients and failing URLs that are tied together by shared errors."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from faultline.operators.alerts import raise_alerts
+from faultline.operators.counts import ENTITY, per_entity
+from faultline.operators.grouping import with_group_totals
+from faultline.policy import DEFAULT_THRESHOLDS, ENTITY_RULES, Thresholds, is_dimension
+from faultline.sources.scratch import materialize
+
+
+def offender_clusters(requests: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Every failing client and URL with the cluster it belongs to, named after its lowest member."""
+    pairs = materialize(
+        requests.groupBy("ip", "url").agg(F.count("*").alias("total"), F.count_if("is_error").alias("errors"))
+    )
+    counts = (
+        per_entity(pairs, ["total", "errors"], ENTITY_RULES)
+        .where(F.col("entity") != "")
+        .groupBy(*ENTITY)
+        .agg(F.sum("total").alias("total"), F.sum("errors").alias("errors"))
+    )
+    members = materialize(
+        raise_alerts(counts, thresholds, ["dimension", "errors"])
+        .orderBy(F.desc("errors"), F.xxhash64("entity"))
+        .select(*ENTITY, F.monotonically_increasing_id().alias("node"))
+    )
+
+    links = pairs.where(F.col("errors") > 0)
+    for rule, end in zip(ENTITY_RULES, ("a", "b"), strict=True):
+        nodes = members.where(is_dimension(rule)).select(F.col("entity").alias(rule.dimension), F.col("node").alias(end))
+        links = links.join(nodes, rule.dimension)
+
+    labelled = with_components(members, links.select("a", "b")).withColumn("member", F.concat_ws(":", *ENTITY))
+    totals = {"cluster": (F.min, "member")}
+    totals |= {f"cluster_{rule.dimension}s": (F.sum, is_dimension(rule).cast("int")) for rule in ENTITY_RULES}
+    return with_group_totals(materialize(labelled), ["component"], "node", totals).select("member", *totals)
+
+
+def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add a ``component`` number to each ``node``, given undirected edges between ``a`` and ``b``.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each pass merges the nodes
+    that pick the same leader among their neighbours, so the graph shrinks by a constant share and
+    even a long chain takes only logarithmically many passes. Every other pass picks the lowest
+    node in place of a random one, which folds stars at once when hubs have low numbers.
+
+    Both sides of each join are stored tables, so adaptive execution can split a hub's edges.
+    """
+    passes: list[DataFrame] = []
+    edges = materialize(edges)
+    while not edges.isEmpty():
+        leaders = materialize(_leaders(edges, len(passes)))
+        passes.append(leaders)
+        for end in ("a", "b"):
+            edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+        between_groups = edges.where(F.col("a") != F.col("b"))
+        edges = materialize(between_groups.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+    # Follow the leaders from the last pass back, so that the small tables are joined first.
+    components = None
+    for leaders in reversed([nodes.withColumn("leader", F.col("node")), *passes]):
+        component = F.col("leader")
+        if components is not None:
+            leaders = leaders.join(components.withColumnRenamed("node", "leader"), "leader", "left")
+            component = F.coalesce("component", component)
+        components = leaders.withColumn("component", component).drop("leader")
+    return components
+
+
+def _leaders(edges: DataFrame, pass_number: int) -> DataFrame:
+    """For each node with edges, the one that comes first among itself and its neighbours."""
+
+    def priority(node: str) -> Column:
+        return F.xxhash64(F.lit(pass_number), node) if pass_number % 2 else F.col(node)
+
+    better = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), better.alias("leader"))
+    return offers.groupBy("node").agg(F.min_by("leader", priority("leader")).alias("leader"))

@@ -1,0 +1,109 @@
+"""Other ways to learn from error rates: per URL, approximately, robustly, and with smoothing."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from faultline.functions.clock import period_number
+from faultline.functions.numbers import TOLERANCE
+from faultline.operators.calibration import floored
+from faultline.operators.counts import ENTITY, calibration_rates, count_by_entity, dimension_rows, with_error_rate
+from faultline.policy import CALIBRATION_PERCENTILE, ENTITY_RULES, PERIOD_SECONDS, URL, by_dimension, rule_value
+from faultline.sources.scratch import materialize
+
+CLIP_DEVIATIONS = 3
+RANK_ACCURACY = 10_000
+"""An approximate percentile is off by at most one rank in this many."""
+
+_NO_VARIANCE = 1e-12
+
+
+def _floored_by_rule(estimate: Column) -> Column:
+    return floored(estimate, rule_value("threshold_floor"), rule_value("default_threshold"))
+
+
+def url_thresholds(requests: DataFrame, period_seconds: int = PERIOD_SECONDS) -> DataFrame:
+    """A threshold for each URL from its own error rates, one per period with enough requests."""
+    periods = requests.withColumn("period", period_number("record_time", period_seconds))
+    rate = F.when(F.col("total") >= URL.min_requests_to_calibrate, F.col("error_rate"))
+    return (
+        with_error_rate(count_by_entity(periods, ["period"], [URL]))
+        .groupBy(F.col("entity").alias("url"))
+        .agg(F.count(rate).alias("periods"), F.percentile(rate, CALIBRATION_PERCENTILE).alias("p99_rate"))
+        .withColumn("threshold", floored(F.col("p99_rate"), URL.threshold_floor, URL.default_threshold))
+    )
+
+
+def approximate_thresholds(counts: DataFrame) -> DataFrame:
+    """Client and URL thresholds from a quantile sketch, in one aggregation of bounded memory."""
+    placeholders = dimension_rows(counts.sparkSession, ENTITY_RULES)
+    return (
+        calibration_rates(counts)
+        .unionByName(placeholders, allowMissingColumns=True)
+        .groupBy("dimension")
+        .agg(
+            F.count("error_rate").alias("entities"),
+            F.percentile_approx("error_rate", CALIBRATION_PERCENTILE, RANK_ACCURACY).alias("p99_rate"),
+        )
+        .withColumn("threshold", _floored_by_rule(F.col("p99_rate")))
+    )
+
+
+def clip_thresholds(counts: DataFrame, deviations: float = CLIP_DEVIATIONS) -> DataFrame:
+    """Thresholds from normal entities only, by sigma clipping.
+
+    Rates more than ``deviations`` standard deviations above the mean are set aside, again and again
+    until none is. What remains is always all rates up to some cutoff, so each pass is one filtered
+    aggregation over the histogram of rates, and only the two cutoffs change between passes.
+    """
+    histogram = calibration_rates(counts).groupBy("dimension", "error_rate").agg(F.count("*").alias("weight"))
+    histogram = materialize(histogram)
+    cutoffs = {rule.dimension: float("inf") for rule in ENTITY_RULES}
+    removals = dict.fromkeys(cutoffs, 0)
+    lowest = dict.fromkeys(cutoffs, 0.0) | dict(histogram.groupBy("dimension").min("error_rate").collect())
+
+    def clipping(rates: DataFrame) -> DataFrame:
+        error_rate = F.col("error_rate")
+        is_kept = error_rate <= by_dimension(cutoffs)
+        weight = F.when(is_kept, F.col("weight"))
+        # Measured from the lowest rate, equal rates have a variance of exactly zero.
+        excess = error_rate - by_dimension(lowest)
+        mean_excess = F.sum(weight * excess) / F.sum(weight)
+        variance = F.greatest(F.sum(weight * excess * excess) / F.sum(weight) - mean_excess**2, F.lit(0.0))
+        return rates.groupBy("dimension").agg(
+            F.zeroifnull(F.sum("weight")).alias("entities"),
+            F.zeroifnull(F.sum(weight)).alias("kept"),
+            F.max(F.when(is_kept, error_rate)).alias("highest"),
+            (F.min(error_rate) + mean_excess + deviations * F.sqrt(variance)).alias("limit"),
+        )
+
+    while unsettled := clipping(histogram).where(F.col("highest") > F.col("limit") + TOLERANCE).collect():
+        for row in unsettled:
+            cutoffs[row.dimension] = row.limit + TOLERANCE
+            removals[row.dimension] += 1
+
+    placeholders = dimension_rows(counts.sparkSession, ENTITY_RULES)
+    return clipping(histogram.unionByName(placeholders, allowMissingColumns=True)).select(
+        "dimension",
+        "entities",
+        "kept",
+        by_dimension(removals).alias("rounds"),
+        _floored_by_rule(F.col("limit")).alias("threshold"),
+    )
+
+
+def smooth_rates(counts: DataFrame) -> DataFrame:
+    """Error rates pulled toward their dimension's usual rate, the more so the fewer the requests.
+
+    The prior is a beta distribution, fitted by its moments to the well-observed entities.
+    """
+    counts = materialize(counts.select(*ENTITY, "total", "errors"))
+    mean, variance = F.avg("error_rate"), F.var_pop("error_rate")
+    weight = F.when(variance < _NO_VARIANCE, 0.0).otherwise(F.greatest(mean * (1 - mean) / variance - 1, F.lit(0.0)))
+    priors = calibration_rates(counts).groupBy("dimension").agg(mean.alias("prior_mean"), weight.alias("prior_weight"))
+    prior_errors = F.col("prior_mean") * F.col("prior_weight")
+    # The broadcast side has one row per dimension.
+    return (
+        counts.join(F.broadcast(priors), "dimension", "left")
+        .fillna(0.0, ["prior_mean", "prior_weight"])
+        .withColumn("smoothed_rate", (F.col("errors") + prior_errors) / (F.col("total") + F.col("prior_weight")))
+    )

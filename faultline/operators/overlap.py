@@ -1,0 +1,85 @@
+"""URLs that alert in the same batches: an exact set-overlap join with prefix filtering.
+
+Put all batches in one order, calmest first, and drop each URL's last ``min_shared - 1`` batches.
+Two URLs with ``min_shared`` batches in common still share one of those that remain (Chaudhuri,
+Ganti and Kaushik, 2006). So a storm in which everything alerts at once pairs up nobody by itself;
+the dropped batches are only looked up afterwards, for the pairs that the others brought together.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from faultline.operators.grouping import with_group_totals
+from faultline.policy import URL
+from faultline.sources.scratch import materialize
+
+MIN_SHARED_BATCHES = 3
+URLS_PER_TILE = 500
+
+
+def co_alerting(alerts: DataFrame, min_shared: int = MIN_SHARED_BATCHES, tile_size: int = URLS_PER_TILE) -> DataFrame:
+    """All pairs of URLs that alert together in at least ``min_shared`` batches, with their overlap."""
+    memberships = _memberships(alerts, min_shared)
+    candidates = _candidates(memberships.where("in_prefix"), tile_size)
+
+    # Shared batches outside both prefixes all lie in the tail of the URL whose prefix ends first.
+    tails = memberships.where(~F.col("in_prefix")).groupBy("url").agg(F.collect_list("batch_id").alias("tail"))
+    found = memberships.select(F.col("url").alias("other"), "batch_id", F.lit(1).alias("found"))
+    pairs = (
+        candidates.join(materialize(tails), "url", "left")
+        .withColumn("batch_id", F.explode_outer("tail"))
+        .join(found, ["other", "batch_id"], "left")
+        .groupBy(*candidates.columns)
+        .agg((F.col("shared_in_prefix") + F.count("found")).alias("shared_batches"))
+    )
+
+    shared = F.col("shared_batches")
+    one = F.struct("url", "batches")
+    other = F.struct(F.col("other").alias("url"), F.col("other_batches").alias("batches"))
+    first, second = F.least(one, other), F.greatest(one, other)
+    return pairs.where(shared >= min_shared).select(
+        first["url"].alias("url_a"),
+        second["url"].alias("url_b"),
+        shared,
+        first["batches"].alias("batches_a"),
+        second["batches"].alias("batches_b"),
+        (shared / (F.col("batches") + F.col("other_batches") - shared)).alias("overlap"),
+    )
+
+
+def _memberships(alerts: DataFrame, min_shared: int) -> DataFrame:
+    """One row per batch of every URL that has enough of them, marked as prefix or tail."""
+    rows = alerts.where(F.col("alert_type") == URL.alert_type).select(F.col("entity").alias("url"), "batch_id")
+    rows = with_group_totals(materialize(rows), ["batch_id"], "url", {"crowd": (F.sum, F.lit(1))})
+
+    # A URL has at most one row per ten-second batch, so these windows don't grow with traffic.
+    place = F.struct("crowd", "batch_id")
+    calmest_first = Window.partitionBy("url").orderBy("crowd", "batch_id")
+    whole_url = calmest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return materialize(
+        rows.withColumns({"batches": F.count("*").over(whole_url), "number": F.row_number().over(calmest_first)})
+        .where(F.col("batches") >= min_shared)
+        .withColumn("in_prefix", F.col("number") <= F.col("batches") - (min_shared - 1))
+        .withColumn("prefix_end", F.max(F.when(F.col("in_prefix"), place)).over(whole_url))
+        .drop("number")
+    )
+
+
+def _candidates(prefixes: DataFrame, tile_size: int) -> DataFrame:
+    """Pairs whose prefixes meet. A crowded batch is cut into tiles that go to different tasks."""
+    tiles = F.ceil(F.col("crowd") / tile_size)
+    turn = F.struct("prefix_end", "url")
+    ones = prefixes.select("batch_id", F.pmod(F.xxhash64("url"), tiles).alias("tile"), "url", "batches", turn.alias("turn"))
+    others = prefixes.select(
+        "batch_id",
+        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
+        F.col("url").alias("other"),
+        F.col("batches").alias("other_batches"),
+        turn.alias("other_turn"),
+    )
+    return (
+        ones.join(others.hint("merge"), ["batch_id", "tile"])
+        .where(F.col("turn") < F.col("other_turn"))
+        .groupBy("url", "batches", "other", "other_batches")
+        .agg(F.count("*").alias("shared_in_prefix"))
+    )

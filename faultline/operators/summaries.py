@@ -1,0 +1,63 @@
+"""Small stand-ins for large data: distinct-count sketches, quantile sketches and a weighted sample."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from faultline.functions.clock import utc_day
+from faultline.operators.breakdowns import ALL
+from faultline.operators.parsing import REQUEST_FIELDS, parse_requests
+from faultline.sources.topics import RECORD_ID
+
+SKETCH_SCHEMA = "url string, errors bigint, clients binary, day date"
+SKETCH_BITS = 14
+"""Sketches of 2^14 registers take at most 16 KB and have a standard error of 0.8%."""
+
+SIZE_PERCENTS = (50, 95, 99)
+SIZE_RANK_ACCURACY = 1_000
+SAMPLE_ONE_IN = 10
+
+
+def daily_client_sketches(requests: DataFrame) -> DataFrame:
+    """Per URL and day, its errors and a HyperLogLog sketch of the clients that met them."""
+    # Sketches ignore empty text, so addresses go in by their hash and the empty one counts too.
+    clients = F.hll_sketch_agg(F.xxhash64("ip"), SKETCH_BITS)
+    return (
+        requests.where("is_error")
+        .groupBy("url", utc_day("record_time").alias("day"))
+        .agg(F.count("*").alias("errors"), clients.alias("clients"))
+    )
+
+
+def affected_clients(sketches: DataFrame) -> DataFrame:
+    """Estimated clients with errors per URL, for each day and, by merging sketches, for all days."""
+    daily = sketches.select("url", F.col("day").cast("string").alias("period"), "errors", "clients")
+    overall = sketches.groupBy("url").agg(
+        F.lit(ALL).alias("period"), F.sum("errors").alias("errors"), F.hll_union_agg("clients").alias("clients")
+    )
+    return daily.unionByName(overall).withColumn("clients", F.least(F.hll_sketch_estimate("clients"), "errors"))
+
+
+def size_quantiles(requests: DataFrame) -> DataFrame:
+    """Approximate response-size percentiles per URL, separately for errors and successes."""
+    quantiles = F.percentile_approx("size", [percent / 100 for percent in SIZE_PERCENTS], SIZE_RANK_ACCURACY)
+    return (
+        requests.groupBy("url", "is_error")
+        .agg(
+            F.count("size").alias("responses"),
+            *(quantiles[index].alias(f"size_p{percent}") for index, percent in enumerate(SIZE_PERCENTS)),
+        )
+        .where(F.col("responses") > 0)
+    )
+
+
+def thin_requests(records: DataFrame, one_in: int = SAMPLE_ONE_IN) -> DataFrame:
+    """Every error with ``weight`` 1, and one in ``one_in`` other requests with that weight.
+
+    A hash of the record's place in the topic decides, so every run keeps the same requests.
+    """
+    drawn = F.pmod(F.xxhash64(*RECORD_ID), F.lit(one_in)) == 0
+    kept = parse_requests(records).where(F.col("is_error") | drawn)
+    # Fields are read after the shuffle that drops repeated rows, which then carries only the line.
+    once = kept.select(*RECORD_ID, "record_time", "record_value").distinct()
+    weight = F.when(F.col("is_error"), 1).otherwise(one_in)
+    return parse_requests(once).select(*RECORD_ID, "record_time", *REQUEST_FIELDS, weight.alias("weight"))

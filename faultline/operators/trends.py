@@ -1,0 +1,105 @@
+"""Error rates over time: day-to-day regressions, outages and spikes."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from faultline.functions.clock import MINUTE, period_number, utc_day
+from faultline.functions.numbers import TOLERANCE, rate
+from faultline.operators.counts import calibration_rates, count_by_entity, with_error_rate
+from faultline.operators.ordered import with_previous
+from faultline.policy import GLOBAL, SERVER_ERROR_STATUS, URL
+from faultline.sources.topics import RECORD_ORDER
+
+SIGNIFICANT_Z = 2.33
+"""The one-sided 1% point of the normal distribution."""
+
+MIN_OUTAGE_FAILURES = 3
+BASELINE_MINUTES = 30
+MIN_BASELINE_MINUTES = 10
+SPIKE_DEVIATIONS = 3
+
+
+def daily_regressions(requests: DataFrame, min_z: float = SIGNIFICANT_Z) -> DataFrame:
+    """The days on which a URL's error rate rose from the day before, by a two-proportion z-test."""
+    daily = calibration_rates(count_by_entity(requests.withColumn("day", utc_day("record_time")), ["day"], [URL]))
+    before = F.lag(F.struct("day", "total", "errors", "error_rate")).over(Window.partitionBy("entity").orderBy("day"))
+    total, previous_total = F.col("total"), F.col("before.total")
+    pooled = rate(F.col("errors") + F.col("before.errors"), total + previous_total)
+    standard_error = F.sqrt(pooled * (1 - pooled) * (1 / total + 1 / previous_total))
+    return (
+        daily.withColumn("before", before)
+        .where(F.date_diff("day", "before.day") == 1)
+        .select(
+            F.col("entity").alias("url"),
+            "day",
+            total,
+            "error_rate",
+            previous_total.alias("previous_total"),
+            F.col("before.error_rate").alias("previous_rate"),
+            F.try_divide(F.col("error_rate") - F.col("before.error_rate"), standard_error).alias("z_score"),
+        )
+        .where(F.col("z_score") > min_z)
+    )
+
+
+def outages(requests: DataFrame, min_failures: int = MIN_OUTAGE_FAILURES) -> DataFrame:
+    """The runs in which a URL gave nothing but server errors, whom they hit, and when they ended.
+
+    All failures of a run are followed by the same first good answer, which therefore names the run.
+    """
+    failed = F.col("status") >= SERVER_ERROR_STATUS
+    answers = (
+        requests.where(F.col("url") != "")
+        .select("url", *RECORD_ORDER, F.when(failed, F.col("ip")).alias("failed_ip"))
+        .distinct()
+    )
+    is_failure = F.col("failed_ip").isNotNull()
+    place = F.struct(*RECORD_ORDER)
+    newest_first = [F.desc(name) for name in RECORD_ORDER]
+    runs = (
+        with_previous(answers, ["url"], newest_first, F.when(~is_failure, place), "recovery")
+        .where(is_failure)
+        .groupBy("url", "recovery")
+        .agg(
+            F.min(place).alias("first"),
+            F.max("record_time").alias("last_error_at"),
+            F.count("*").alias("failures"),
+            F.count_distinct("failed_ip").alias("clients"),
+        )
+    )
+    return runs.where(F.col("failures") >= min_failures).select(
+        "first.record_partition",
+        "first.record_offset",
+        "url",
+        F.col("first.record_time").alias("started_at"),
+        "last_error_at",
+        F.col("recovery.record_time").alias("recovered_at"),
+        "failures",
+        "clients",
+    )
+
+
+def spikes(requests: DataFrame) -> DataFrame:
+    """Each minute's error rate against the mean and spread of the 30 minutes before it.
+
+    Every minute hands its rate to the minutes whose baseline it is part of. That is a grouping, so
+    unlike a moving window it doesn't pass the whole series through one task.
+    """
+    minutes = count_by_entity(requests.withColumn("minute", period_number("record_time", MINUTE)), ["minute"], [GLOBAL])
+    handed = with_error_rate(minutes).withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(BASELINE_MINUTES))))
+    is_own = F.col("ahead") == 0
+    baseline = F.when(~is_own, F.col("error_rate"))
+    enough = F.count(baseline) >= MIN_BASELINE_MINUTES
+    limit = F.col("baseline_mean") + SPIKE_DEVIATIONS * F.col("baseline_sd")
+    return (
+        handed.groupBy(F.timestamp_seconds((F.col("minute") + F.col("ahead")) * MINUTE).alias("minute_start"))
+        .agg(
+            F.max(F.when(is_own, F.col("total"))).alias("total"),
+            F.max(F.when(is_own, F.col("error_rate"))).alias("error_rate"),
+            F.count(baseline).cast("int").alias("baseline_minutes"),
+            F.when(enough, F.avg(baseline)).alias("baseline_mean"),
+            F.when(enough, F.stddev_pop(baseline)).alias("baseline_sd"),
+        )
+        .where(F.col("total").isNotNull())
+        .withColumn("spike", F.coalesce(F.col("error_rate") > limit + TOLERANCE, F.lit(False)))
+    )

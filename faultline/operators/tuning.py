@@ -1,0 +1,127 @@
+"""What-if analyses for choosing thresholds: how many alerts would each choice raise, and on whom?"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from faultline.operators.counts import ENTITY, dimension_rows
+from faultline.operators.documents import saved_thresholds
+from faultline.operators.ordered import running_sums
+from faultline.operators.quantiles import covers_percent, cumulate
+from faultline.policy import IP, is_dimension, rule_value
+
+BUDGET_PERCENTS = (1, 5, 10, 25)
+
+
+def replay_versions(checks: DataFrame, versions: DataFrame) -> DataFrame:
+    """For every usable version and alert type, the alerts it would raise on per-batch ``checks``.
+
+    Checks are never paired with versions. They are counted by rate, the versions' thresholds are
+    sorted in among the rates, and a running sum from the top gives each version its counts.
+    """
+    error_rate = F.col("error_rate")
+    sets = [["dimension", "error_rate"], ["dimension", "batch_id"]]
+    by_rate = F.col("batch_id").isNull()
+    histogram = (
+        checks.withColumn("own_rate", error_rate)
+        .groupingSets(sets, "dimension", "error_rate", "batch_id")
+        .agg(F.count("*").alias("checks"), F.max("own_rate").alias("highest_rate"))
+        .groupBy("dimension", F.col("highest_rate").alias("error_rate"))
+        .agg(F.sum(F.when(by_rate, F.col("checks"))).alias("alerts"), F.count_if(~by_rate).alias("batches"))
+        .withColumn("high_alerts", F.when(error_rate > rule_value("high_severity_above"), F.col("alerts")))
+    )
+    candidates = saved_thresholds(versions).select("version_id", "dimension", F.col("saved_threshold").alias("error_rate"))
+    measures = ("alerts", "high_alerts", "batches")
+    from_the_top = [error_rate.desc(), F.asc_nulls_last("version_id")]
+    summed = running_sums(histogram.unionByName(candidates, allowMissingColumns=True), ["dimension"], from_the_top, measures)
+    return summed.where(F.col("version_id").isNotNull()).select(
+        "version_id",
+        rule_value("alert_type"),
+        error_rate.alias("threshold"),
+        *(F.col(f"{name}_before").alias(name) for name in measures),
+    )
+
+
+def _quiet_from() -> Column:
+    """The lowest whole percentage that the row's error rate doesn't exceed, in exact integers."""
+    return F.expr("(100 * errors + total - 1) div total").cast("int")
+
+
+def _at_every_percent(levels: DataFrame) -> DataFrame:
+    return levels.withColumn("threshold_pct", F.explode(F.sequence(F.lit(0), F.lit(100))))
+
+
+def _sum_where(condition: Column, measure: str) -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col(measure))), F.lit(0))
+
+
+def sweep_thresholds(checks: DataFrame) -> DataFrame:
+    """Alerts and alerting entities for every alert type and whole threshold from 0% to 100%."""
+    by_level = F.col("entity").isNull()
+    levels = (
+        checks.withColumns({"level": _quiet_from(), "own_level": _quiet_from()})
+        .groupingSets([["dimension", "level"], list(ENTITY)], *ENTITY, "level")
+        .agg(F.count("*").alias("checks"), F.max("own_level").alias("quiet_from"))
+        .groupBy("dimension", "quiet_from")
+        .agg(_sum_where(by_level, "checks").alias("checks"), F.count_if(~by_level).alias("entities"))
+        .unionByName(dimension_rows(checks.sparkSession), allowMissingColumns=True)
+    )
+    alerting = F.col("threshold_pct") < F.col("quiet_from")
+    return (
+        _at_every_percent(levels)
+        .groupBy(rule_value("alert_type"), "threshold_pct")
+        .agg(
+            _sum_where(F.lit(True), "checks").alias("checks"),
+            _sum_where(alerting, "checks").alias("alerts"),
+            _sum_where(alerting, "entities").alias("entities"),
+        )
+    )
+
+
+def thresholds_for_budgets(checks: DataFrame, percents: Sequence[int] = BUDGET_PERCENTS) -> DataFrame:
+    """Per alert type, the lowest observed rate at which at most a given percentage of checks alerts."""
+    histogram = checks.groupBy("dimension", "error_rate").agg(F.count("*").alias("weight"))
+    above = F.col("weight_in_group") - F.col("weight_before") - F.col("weight")
+    return (
+        cumulate(histogram, ["dimension"], "error_rate")
+        .withColumn("budget_pct", F.explode(F.lit(list(percents))))
+        .where(covers_percent(100 - F.col("budget_pct")))
+        .groupBy(rule_value("alert_type"), "budget_pct")
+        .agg(
+            F.max("weight_in_group").alias("checks"),
+            F.min("error_rate").alias("threshold"),
+            F.max(above).alias("alerts"),
+        )
+    )
+
+
+def latest_verdicts(labels: DataFrame) -> DataFrame:
+    """Each address's latest decided label: ``ip``, ``labeled_at`` and ``abusive``."""
+    latest = F.max(F.struct("labeled_at", "label_id", "abusive")).alias("latest")
+    decided = labels.where(F.col("abusive").isin(0, 1))
+    return decided.groupBy("ip").agg(latest).select("ip", "latest.labeled_at", "latest.abusive")
+
+
+def precision_and_recall(counts: DataFrame, labels: DataFrame) -> DataFrame:
+    """How well each whole client threshold singles out the addresses that analysts found abusive."""
+    clients = counts.where(is_dimension(IP) & (F.col("total") >= IP.min_requests_to_alert))
+    levels = (
+        clients.join(latest_verdicts(labels), F.col("entity") == F.col("ip"))
+        .groupBy(_quiet_from().alias("quiet_from"), "abusive")
+        .agg(F.count("*").alias("clients"))
+        .unionByName(dimension_rows(counts.sparkSession, [IP]), allowMissingColumns=True)
+    )
+    flagged, abusive = F.col("threshold_pct") < F.col("quiet_from"), F.col("abusive") == 1
+    hits = F.col("true_positives")
+    return (
+        _at_every_percent(levels)
+        .groupBy("threshold_pct")
+        .agg(
+            _sum_where(flagged & abusive, "clients").alias("true_positives"),
+            _sum_where(flagged & ~abusive, "clients").alias("false_positives"),
+            _sum_where(~flagged & abusive, "clients").alias("false_negatives"),
+        )
+        .withColumn("precision", F.try_divide(hits, hits + F.col("false_positives")))
+        .withColumn("recall", F.try_divide(hits, hits + F.col("false_negatives")))
+    )

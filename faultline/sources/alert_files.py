@@ -1,0 +1,27 @@
+"""Reading back the JSON Lines files that the monitor writes."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from faultline.operators.alerts import ALERT_COLUMNS
+from faultline.operators.payloads import PAYLOAD_SCHEMA
+from faultline.policy import GLOBAL
+from faultline.sources.tables import read_or_empty
+
+
+def read_alert_files(folder: str, batch_stats: DataFrame) -> DataFrame:
+    """The alerts in a folder, one row per line; none if nothing was written.
+
+    The record of a site-wide alert has no request count, so that comes from ``batch_stats``.
+    """
+    records = read_or_empty(batch_stats.sparkSession, folder, PAYLOAD_SCHEMA, "json")
+    alerts = records.withColumnsRenamed({"type": "alert_type", "value": "error_rate"})
+    alerts = alerts.withColumn("entity", F.coalesce("ip", "url", F.lit("")))
+    site_totals = batch_stats.select(
+        "batch_id", F.lit(GLOBAL.alert_type).alias("alert_type"), F.lit("").alias("entity"), "requests"
+    )
+    return (
+        alerts.join(site_totals, ["batch_id", "alert_type", "entity"], "left")
+        .withColumn("total_requests", F.coalesce("total_requests", "requests"))
+        .select(*ALERT_COLUMNS)
+    )

@@ -1,0 +1,191 @@
+"""Streaming jobs whose results are appended once and must be final by then.
+
+Spark's append-mode aggregations do this with a watermark, but they never emit the last windows of
+a bounded input, drop late rows without a trace, and put every group of a backlog through the state
+store. Here a delivery is aggregated as a batch, what is final goes straight to the output, and only
+the open remainder is saved for the next delivery.
+"""
+
+import logging
+import uuid
+from abc import abstractmethod
+from collections.abc import Mapping
+from contextlib import ExitStack
+from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
+from typing import ClassVar
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from faultline.policy import BATCH_SECONDS
+from faultline.sources.scratch import cached
+from faultline.sources.snapshots import Snapshot
+from faultline.sources.tables import read_or_empty, write_delivery
+from faultline.sources.topics import Source
+from faultline.streaming.job import StreamJob
+
+log = logging.getLogger(__name__)
+
+PENDING = "pending"
+
+_LONG_AGO = -(2**40)
+_LATE_SCHEMA = "record_partition bigint, record_offset bigint, record_time timestamp, record_value binary"
+
+
+@dataclass(frozen=True)
+class Step:
+    """One advance of a job's *horizon*: the epoch second before which no more records will come."""
+
+    name: str
+    previous_horizon: int
+    horizon: int
+    input_ended: bool
+    saved: Snapshot
+
+    def is_past(self, second: Column) -> Column:
+        """Whether all records of this epoch second have been seen."""
+        return F.lit(True) if self.input_ended else second < self.horizon
+
+    def with_saved(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` together with those that an earlier step saved under ``name``."""
+        saved = self.saved.read(name)
+        return rows if saved is None else rows.unionByName(saved)
+
+
+@dataclass(frozen=True)
+class _Position:
+    """How far a job has come. It is saved in the same commit as the job's open rows."""
+
+    stream: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
+    delivery_id: int = -1
+    newest: int = _LONG_AGO
+    horizon: int = _LONG_AGO
+    finished: bool = True
+
+
+@dataclass(kw_only=True)
+class SettlingJob(StreamJob):
+    """A job that keeps rows open until its horizon has passed them.
+
+    The horizon trails the newest record by ``lateness_seconds``. Records from before it go to
+    ``late_records``. If the source promises no order, the horizon waits for ``finish``, and the
+    result is the same however the records were cut into deliveries.
+    """
+
+    lateness_seconds: int = BATCH_SECONDS
+
+    grain_seconds: ClassVar[int] = 1
+    """The horizon moves in steps of this length."""
+
+    @abstractmethod
+    def summarize(self, records: DataFrame) -> DataFrame:
+        """Reduce records to rows that can be merged."""
+
+    @abstractmethod
+    def arrival_second(self) -> Column:
+        """The record time of a summary row in epoch seconds, exact to ``grain_seconds``."""
+
+    @abstractmethod
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Combine the summary rows of several deliveries."""
+
+    @abstractmethod
+    def settle(self, pending: DataFrame, step: Step) -> Mapping[str, DataFrame]:
+        """Write what has become final, as delivery ``step.name``, and return the frames to save.
+
+        The frame named ``PENDING`` comes back in the next step, merged with the new summary rows.
+        """
+
+    def late_records(self) -> DataFrame:
+        """The records that came after their time had been settled."""
+        return read_or_empty(self.spark, f"{self.progress}/late", _LATE_SCHEMA)
+
+    def deliver(self, rows: DataFrame, delivery_id: int) -> None:
+        position = self._position()
+        if delivery_id <= position.delivery_id:
+            return
+        position = replace(position, delivery_id=delivery_id, finished=False)
+
+        if not self.source.in_time_order:
+            on_time = rows if position.horizon == _LONG_AGO else self._set_late_aside(rows, position)
+            self._state.commit({PENDING: self.summarize(on_time)}, asdict(position), append=True)
+            return
+
+        with ExitStack() as caches:
+            pending = caches.enter_context(cached(self.summarize(rows)))
+            oldest, newest = self._arrival_range(pending)
+            if newest is None:
+                return
+            if oldest < position.horizon:
+                self._set_late_aside(rows, position)
+                pending = pending.where(self.arrival_second() >= position.horizon)
+            if (carried := self._state.read(PENDING)) is not None:
+                pending = caches.enter_context(cached(self.merge(pending.unionByName(carried))))
+            self._advance(replace(position, newest=max(position.newest, newest)), pending)
+
+    def finish(self) -> None:
+        position = self._position()
+        if position.finished:
+            return
+        with ExitStack() as caches:
+            pending = self._state.read(PENDING)
+            if not self.source.in_time_order:
+                pending = caches.enter_context(cached(self.merge(pending)))
+                _, newest = self._arrival_range(pending)
+                position = position if newest is None else replace(position, newest=newest)
+            self._advance(replace(position, finished=True), pending)
+
+    @cached_property
+    def _state(self) -> Snapshot:
+        return Snapshot(self.spark, f"{self.progress}/state")
+
+    def _position(self) -> _Position:
+        if self._state.version == 0:
+            # The stream's name goes into the names of its steps, so it is fixed before any output.
+            self._state.commit({}, asdict(_Position()))
+        return _Position(**self._state.note)
+
+    def _arrival_range(self, rows: DataFrame) -> tuple[int | None, int | None]:
+        return rows.agg(F.min(self.arrival_second()), F.max(self.arrival_second())).first()
+
+    def _set_late_aside(self, records: DataFrame, position: _Position) -> DataFrame:
+        """Write the records from before the horizon to the side output, and return the others."""
+        is_late = F.unix_seconds("record_time") < position.horizon
+        if not records.where(is_late).isEmpty():
+            log.warning("Delivery %d has records that came too late; see %s/late", position.delivery_id, self.progress)
+            write_delivery(records.where(is_late), f"{self.progress}/late", str(position.delivery_id))
+        return records.where(~is_late)
+
+    def _advance(self, position: _Position, pending: DataFrame) -> None:
+        reach = position.newest + (self.grain_seconds if position.finished else -self.lateness_seconds)
+        step = Step(
+            name=f"s{position.stream}-{self._state.version:09d}",
+            previous_horizon=position.horizon,
+            horizon=max(position.horizon, reach - reach % self.grain_seconds),
+            input_ended=position.finished,
+            saved=self._state,
+        )
+        frames = dict(self.settle(pending, step))
+        if step.input_ended:
+            frames[PENDING] = None
+        self._state.commit(frames, asdict(replace(position, horizon=step.horizon)))
+
+
+@dataclass(kw_only=True)
+class AppendingJob(SettlingJob):
+    """A settling job that appends its results to one Parquet table at ``output``."""
+
+    output: str
+
+    schema: ClassVar[str]
+    """The columns of the output table."""
+
+    def append(self, rows: DataFrame, step: Step) -> None:
+        """Add a step's results to the output table."""
+        write_delivery(rows.to(StructType.fromDDL(self.schema)), self.output, step.name)
+
+    def result(self) -> DataFrame:
+        """Everything written so far."""
+        return read_or_empty(self.spark, self.output, self.schema)
