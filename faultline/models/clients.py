@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +59,7 @@ def _abuse_features() -> Column:
         denied * F.col("non_get_share"),
     ]
     evidence = F.col("requests") / (F.col("requests") + IP.min_requests_to_alert)
-    return array_to_vector(F.array(evidence, *signals, *(signal * evidence for signal in signals)))
+    return F.array(evidence, *signals, *(signal * evidence for signal in signals))
 
 
 def score_abuse(requests: DataFrame, labels: DataFrame) -> DataFrame:
@@ -77,9 +77,11 @@ def score_abuse(requests: DataFrame, labels: DataFrame) -> DataFrame:
     training = clients.where(F.col("split") == "train")
     if training.select("abusive").distinct().count() < 2:
         return clients.select("ip", "requests", "split", F.lit(0.5).alias("score"))
-    model = LogisticRegression(labelCol="abusive", regParam=0.02, maxIter=30).fit(training)
-    score = F.round(vector_to_array(F.col("probability"))[1], 6)
-    return model.transform(clients).select("ip", "requests", "split", score.alias("score"))
+    regression = LogisticRegression(labelCol="abusive", regParam=0.02, maxIter=30)
+    model = regression.fit(training.withColumn("features", array_to_vector(F.col("features"))))
+    terms = F.zip_with("features", F.lit(model.coefficients.toArray()), lambda value, weight: value * weight)
+    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return clients.select("ip", "requests", "split", F.round(1 / (1 + F.exp(-log_odds)), 6).alias("score"))
 
 
 def cluster_clients(requests: DataFrame, clusters: int = CLUSTERS) -> DataFrame:

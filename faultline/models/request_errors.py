@@ -1,7 +1,7 @@
 """How likely a request is to fail, judged by what is known before it is answered."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -52,15 +52,17 @@ def describe_requests(requests: DataFrame) -> DataFrame:
     return facts.select(*RECORD_ID, "is_error", traits.alias("traits")).distinct()
 
 
-def fit_error_model(history: DataFrame) -> PipelineModel | None:
-    """A logistic regression on past requests; None unless they hold both errors and successes."""
+def fit_error_model(history: DataFrame, path: str) -> PipelineModel | None:
+    """A logistic regression on past requests, saved at ``path``; None unless they hold both outcomes."""
     examples = materialize(describe_requests(history).select("traits", F.col("is_error").cast("int").alias("label")))
     total, errors = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if errors in (0, total):
         return None
     hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURE_SLOTS)
     regression = LogisticRegression(regParam=PRIOR_PRECISION / total, standardization=False, maxIter=_ITERATIONS)
-    return PipelineModel([hasher, regression.fit(hasher.transform(examples))])
+    regression.fit(hasher.transform(examples)).save(path)
+    # The loaded model has no training summary, which would drag the session into every scoring task.
+    return PipelineModel([hasher, LogisticRegressionModel.load(path)])
 
 
 def predict_errors(model: PipelineModel | None, requests: DataFrame) -> DataFrame:

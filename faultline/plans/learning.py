@@ -9,13 +9,15 @@ from faultline.operators.holdout import last_day_start
 from faultline.operators.parsing import parse_requests
 from faultline.plans.inputs import read_parsed_records, read_requests
 from faultline.sources.catalog import log_topic, read_table
+from faultline.sources.scratch import new_folder
 
 
 def request_error_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of failing that each request of the last day had, by a model of the days before."""
     topic = log_topic(data_dir)
     cut = last_day_start(topic.read(spark), "record_time")
-    model = request_errors.fit_error_model(parse_requests(replace(topic, until=cut).read(spark)))
+    history = parse_requests(replace(topic, until=cut).read(spark))
+    model = request_errors.fit_error_model(history, new_folder(spark, "error-model"))
     return request_errors.predict_errors(model, parse_requests(replace(topic, since=cut).read(spark)))
 
 

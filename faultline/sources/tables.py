@@ -25,9 +25,11 @@ def read_or_empty(spark: SparkSession, path: str, schema: Schema, file_format: s
     return spark.read.load(path, file_format, declared).select(*declared.names)
 
 
-def write_delivery(rows: DataFrame, path: str, delivery: str) -> None:
-    """Append rows as a folder of their own, which a retry of the same delivery replaces."""
-    rows.write.parquet(f"{path}/delivery={delivery}", mode="overwrite")
+def write_delivery(rows: DataFrame, path: str, delivery: str) -> DataFrame:
+    """Append rows as a folder of their own, which a retry replaces. Returns them as written."""
+    folder = f"{path}/delivery={delivery}"
+    rows.write.parquet(folder, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def replace_partitions(rows: DataFrame, path: str, split_by: Sequence[str], file_format: str = "parquet") -> None:

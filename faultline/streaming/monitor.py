@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.numbers import rate
@@ -60,23 +60,17 @@ class Monitor(SettlingJob):
             return {PENDING: pending}
 
         alerts, to_save = self.thresholds.alerts(closed, step)
-        totals = self._write_account(closed, alerts, step)
-        if totals["alerts"]:
+        account = write_delivery(_account(closed, alerts), self.stats, step.name)
+        totals = account.agg(F.count("*").alias("batches"), *(F.sum(name).alias(name) for name in _FIGURES)).first()
+        if totals.alerts:
             self.sink.send(alert_messages(alerts), step.name)
-        log.info("%(batches)d batches: %(requests)d requests, %(errors)d errors, %(alerts)d alerts", totals)
+        log.info("%(batches)d batches: %(requests)d requests, %(errors)d errors, %(alerts)d alerts", totals.asDict())
         return {PENDING: pending.where(~is_closed), **to_save}
 
     def batch_stats(self) -> DataFrame:
         """The account so far: one row for every batch that had a record."""
         return read_or_empty(self.spark, self.stats, STATS_SCHEMA)
 
-    def _write_account(self, counts: DataFrame, alerts: DataFrame, step: Step) -> dict[str, int]:
-        totals = Observation()
-        sums = (F.sum(name).alias(name) for name in _FIGURES)
-        account = _account(counts, alerts).observe(totals, F.count("*").alias("batches"), *sums)
-        write_delivery(account, self.stats, step.name)
-        return totals.get
-
 
 def _account(counts: DataFrame, alerts: DataFrame) -> DataFrame:
     site = counts.where(is_dimension(GLOBAL)).select("batch_id", "records", F.col("total").alias("requests"), "errors")

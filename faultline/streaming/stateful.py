@@ -98,13 +98,14 @@ class FirstSeenErrors(StreamJob):
 
     def prepare(self, records: DataFrame) -> DataFrame:
         # The delivery's clock rides along, to tell a new first request from one found before.
-        delivered_at = F.current_timestamp()
         return (
             parse_requests(records)
             .where(F.col("url") != "")
+            .withColumn("found_at", F.current_timestamp())
             .groupBy("url", F.when(F.col("is_error"), F.col("status")).alias("status"))
-            .agg(F.min(F.struct(*RECORD_ORDER, "ip", delivered_at.alias("found_at"))).alias("first"))
-            .where(F.col("first.found_at") == delivered_at)
+            .agg(F.min(F.struct(*RECORD_ORDER, "ip", "found_at")).alias("first"), F.max("found_at").alias("now"))
+            .where(F.col("first.found_at") == F.col("now"))
+            .drop("now")
         )
 
     def deliver(self, rows: DataFrame, delivery_id: int) -> None:
