@@ -1,7 +1,7 @@
 """JSON reading that tells ``0.3`` from ``"0.3"`` and a whole document from a damaged one.
 
-``from_json`` alone coerces between types, accepts single quotes and ignores trailing text. Here
-members are declared as ``variant``, which keeps their JSON type, and are then read by type.
+``from_json`` alone turns any value into text, accepts single quotes and ignores trailing text. A
+member declared as ``variant`` keeps its JSON type, and the functions here then read it by type.
 """
 
 from pyspark.sql import Column

@@ -85,6 +85,11 @@ def calibrate(
     return Calibration(document, report, validation)
 
 
+def validate(spark: SparkSession, source: Source, threshold_file: str) -> DataFrame:
+    """The alerts that a saved or hand-edited file would raise on the whole source."""
+    return replay_thresholds(_judged_counts(source.read(spark)), load_thresholds(spark, threshold_file))
+
+
 def read_calibration(spark: SparkSession, path: str) -> DataFrame:
     """A document that ``calibrate`` saved, as one row of thresholds and metadata."""
     document = read_document(spark, path).select(F.from_json("body", DOCUMENT_SCHEMA).alias("document"))

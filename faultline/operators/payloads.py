@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.clock import batch_start, parse_utc_iso, utc_iso_text
 from faultline.functions.numbers import percent_text
-from faultline.functions.strict_json import json_integer, json_number, json_object, json_text
+from faultline.functions.strict_json import json_integer, json_object, json_text
 from faultline.operators.alerts import ALERT_KEY, HIGH, MEDIUM
 from faultline.operators.parsing import with_costly_column
 from faultline.policy import GLOBAL, IP, URL
@@ -33,6 +33,12 @@ PAYLOAD_MEMBERS = {
 }
 PAYLOAD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in PAYLOAD_MEMBERS.items())
 
+# Text of a fixed form can be read as a string. Free text and optional members must keep their JSON type.
+_MEMBERS_TO_VALIDATE = (
+    "timestamp string, type string, severity string, ip variant, url variant, "
+    "value double, threshold double, total_requests variant, batch_id bigint"
+)
+
 DECODED_FIELDS = ("alert_time", *ALERT_KEY, "severity", "error_rate", "threshold", "total_requests")
 FIRST_SENT = ("alert_time", *RECORD_ID)
 """The order that decides which of several records of one alert is the original."""
@@ -78,26 +84,25 @@ def decode_alerts(records: DataFrame) -> DataFrame:
 
     The fields of an invalid record are whatever could be read. Only ``total_requests`` is optional.
     """
-    members = ", ".join(f"{name} variant" for name in PAYLOAD_MEMBERS if name != "message")
     text = F.try_validate_utf8(F.col("record_value").cast("string"))
     document = F.col("_document")
-    alert_type, severity = json_text(document["type"]), json_text(document["severity"])
+    alert_type, severity = document["type"], document["severity"]
     entity = (
         F.when(alert_type == GLOBAL.alert_type, "")
         .when(alert_type == IP.alert_type, json_text(document["ip"]))
         .when(alert_type == URL.alert_type, json_text(document["url"]))
     )
     fields = F.struct(
-        parse_utc_iso(json_text(document["timestamp"])).alias("alert_time"),
-        json_integer(document["batch_id"]).alias("batch_id"),
+        parse_utc_iso(document["timestamp"]).alias("alert_time"),
+        document["batch_id"].alias("batch_id"),
         alert_type.alias("alert_type"),
         entity.alias("entity"),
         F.when(severity.isin(HIGH, MEDIUM), severity).alias("severity"),
-        json_number(document["value"]).alias("error_rate"),
-        json_number(document["threshold"]).alias("threshold"),
+        document["value"].alias("error_rate"),
+        document["threshold"].alias("threshold"),
         json_integer(document["total_requests"]).alias("total_requests"),
     )
-    parsed = with_costly_column(records, "_document", json_object(text, members))
+    parsed = with_costly_column(records, "_document", json_object(text, _MEMBERS_TO_VALIDATE))
     decoded = with_costly_column(parsed, "_alert", fields).select(*records.columns, "_alert.*")
     missing = F.greatest(*(F.col(name).isNull() for name in DECODED_FIELDS if name != "total_requests"))
     return decoded.withColumn("valid", ~missing)

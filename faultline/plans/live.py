@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultline.plans.inputs import drained
 from faultline.sources.catalog import log_topic
-from faultline.sources.scratch import new_folder
 from faultline.streaming.digests import ErrorHeavyHitters
 from faultline.streaming.sequences import ClientSessions, RetryRecovery
 from faultline.streaming.stateful import EventTimeRates, FirstSeenErrors
@@ -48,4 +47,4 @@ def stream_first_seen_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_error_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clients and URLs with half a percent or more of all errors, from a summary of fixed size."""
-    return ErrorHeavyHitters(spark, log_topic(data_dir), progress=new_folder(spark, "heavy-hitters")).drain().result()
+    return drained(ErrorHeavyHitters, spark, log_topic(data_dir)).result()

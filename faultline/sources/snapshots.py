@@ -34,7 +34,7 @@ class Snapshot:
 
     @property
     def note(self) -> dict:
-        """The note saved with the latest commit."""
+        """The values that commits have noted; the latest one for each name."""
         return self._commit["note"]
 
     def read(self, name: str) -> DataFrame | None:
@@ -45,6 +45,10 @@ class Snapshot:
         folders = [f"{self.path}/{folder}" for folder in saved["folders"]]
         return self.spark.read.schema(StructType.fromJson(saved["schema"])).parquet(*folders)
 
+    def parts(self, name: str) -> int:
+        """In how many appends the saved frame of this name was written."""
+        return len(self._commit["frames"][name]["folders"])
+
     def commit(
         self, frames: Mapping[str, DataFrame | None], note: dict | None = None, append: bool = False
     ) -> None:
@@ -56,7 +60,7 @@ class Snapshot:
                 kept = earlier["folders"] if append and earlier else []
                 saved[name] = {"schema": frame.schema.jsonValue(), "folders": [*kept, self._write(name, frame)]}
 
-        commit = {"version": self.version + 1, "note": self.note if note is None else note, "frames": saved}
+        commit = {"version": self.version + 1, "note": self.note | (note or {}), "frames": saved}
         files.write_text(self.spark, f"{self.path}/{_commit_file(commit)}", json.dumps(commit))
         self._written.add(_commit_file(commit))
 

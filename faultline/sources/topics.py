@@ -54,14 +54,13 @@ class Sink(Protocol):
 class KafkaTopic:
     """A topic on a Kafka cluster. Needs Spark's Kafka connector on the class path.
 
-    A new stream begins at ``starting_offsets`` and goes on when saved offsets have expired.
+    A new stream begins at the latest offsets, and one whose saved offsets have expired goes on.
     Sending is at-least-once: a retried delivery repeats its messages, with the same keys.
-    ``options`` go to the connector as they are, for example ``minPartitions`` or credentials.
+    ``options`` go to the connector as they are, for example ``startingOffsets`` or credentials.
     """
 
     brokers: str
     name: str
-    starting_offsets: str = "latest"
     options: Mapping[str, str] = field(default_factory=dict)
     in_time_order: bool = True
 
@@ -71,9 +70,7 @@ class KafkaTopic:
 
     def stream_options(self) -> dict[str, str]:
         """Connector options for following the topic."""
-        return self._options(
-            subscribe=self.name, startingOffsets=self.starting_offsets, failOnDataLoss="false"
-        )
+        return self._options(subscribe=self.name, startingOffsets="latest", failOnDataLoss="false")
 
     def write_options(self) -> dict[str, str]:
         """Connector options for sending, acknowledged by all replicas."""
@@ -86,9 +83,7 @@ class KafkaTopic:
         return from_kafka_rows(spark.readStream.format("kafka").options(**self.stream_options()).load())
 
     def send(self, messages: DataFrame, delivery: str) -> None:
-        messages.select("key", "value").write.format("kafka").options(**self.write_options()).save(
-            mode="append"
-        )
+        messages.select("key", "value").write.format("kafka").options(**self.write_options()).save(mode="append")
 
     def _options(self, **defaults: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers, **defaults, **self.options}
@@ -130,7 +125,8 @@ class TopicArchive:
         return self._in_range(spark.read.schema(RECORD_SCHEMA).parquet(self.path))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(RECORD_SCHEMA)
+        # Declared beforehand, because delivery folders may only appear once the stream has started.
+        reader = spark.readStream.schema(f"{RECORD_SCHEMA}, delivery string")
         if self.files_per_delivery is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_delivery)
         path = self.path
@@ -141,19 +137,20 @@ class TopicArchive:
         return self._in_range(reader.parquet(path))
 
     def send(self, messages: DataFrame, delivery: str) -> None:
-        """Write the delivery to a folder of its own, which a retry replaces."""
-        folder = f"delivery={delivery}"
-        earlier = set(files.list_names(messages.sparkSession, self.path)) - {folder}
+        """Write the delivery to a numbered folder and range of offsets, which a retry takes again."""
+        folders = files.list_names(messages.sparkSession, self.path)
+        earlier = [folder.partition("-")[2] for folder in folders if folder.startswith("delivery=")]
+        number = [*earlier, delivery].index(delivery)
         row_number = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS)
         messages.select(
-            (row_number + (len(earlier) << _ROW_NUMBER_BITS)).alias("record_offset"),
+            (row_number + (number << _ROW_NUMBER_BITS)).alias("record_offset"),
             F.spark_partition_id().cast("bigint").alias("record_partition"),
             F.lit(posixpath.basename(self.path.rstrip("/"))).alias("topic"),
             F.col("sent_at").alias("record_time"),
             F.lit(_SENDER_CLOCK).alias("timestamp_type"),
             F.col("key").cast("binary").alias("record_key"),
             F.col("value").cast("binary").alias("record_value"),
-        ).write.parquet(f"{self.path}/{folder}", mode="overwrite")
+        ).write.parquet(f"{self.path}/delivery={number:09d}-{delivery}", mode="overwrite")
 
     def _in_range(self, records: DataFrame) -> DataFrame:
         if self.since is not None:

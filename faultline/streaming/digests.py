@@ -22,13 +22,14 @@ _ACTIVITY_SCHEMA = "record_partition bigint, start bigint, `end` bigint"
 
 @dataclass(kw_only=True)
 class ErrorHeavyHitters(StreamJob):
-    """Tracks the clients and URLs with the most errors in fewer than ``counters`` counters each.
+    """Tracks the clients and URLs with the most errors in a summary of fixed size at ``output``.
 
     This is the mergeable form of the Misra-Gries summary (Agarwal et al., 2012): add a delivery's
     counts, then lower all by the one in place ``counters``. An estimate is never too high, and too
     low by at most one in ``counters`` of all errors.
     """
 
+    output: str
     counters: int = 1_000
     share: float = 0.005
     """Every entity with at least this share of all errors is reported."""
@@ -63,7 +64,7 @@ class ErrorHeavyHitters(StreamJob):
 
     @cached_property
     def _summary(self) -> Snapshot:
-        return Snapshot(self.spark, f"{self.progress}/summary")
+        return Snapshot(self.spark, self.output)
 
 
 @dataclass(kw_only=True)

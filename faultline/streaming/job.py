@@ -1,14 +1,14 @@
 """What all streaming jobs share: starting, waiting, stopping cleanly and resuming."""
 
 from abc import ABC, abstractmethod
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, field
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from faultline.sources.scratch import scratch_scope
-from faultline.sources.topics import Source
+from faultline.sources.topics import RECORD_ID, Source
 
 _POLL_SECONDS = 1
 
@@ -25,43 +25,42 @@ class StreamJob(ABC):
     source: Source
     _: KW_ONLY
     progress: str
+    _stop_requested: bool = field(default=False, init=False)
 
     output_mode: ClassVar[str] = "append"
 
     def prepare(self, records: DataFrame) -> DataFrame:
         """The streaming plan ahead of ``deliver``. Columns are only pruned from the scan here."""
-        return records.select("record_partition", "record_offset", "record_time", "record_value")
+        return records.select(*RECORD_ID, "record_time", "record_value")
 
     @abstractmethod
     def deliver(self, rows: DataFrame, delivery_id: int) -> None:
         """Process one delivery of prepared rows."""
 
-    def finish(self) -> None:
-        """Declare the input complete, and write whatever was waiting for more of it."""
-
     def start(self, trigger_seconds: int | None = None) -> list[StreamingQuery]:
         """Start in the background: every ``trigger_seconds``, or else just for the records there are."""
         writer = self.prepare(self.source.read_stream(self.spark)).writeStream.outputMode(self.output_mode)
         return [self._start(writer.foreachBatch(self._deliver_and_tidy), "checkpoint", trigger_seconds)]
 
     def run(self, trigger_seconds: int | None = None) -> Self:
-        """Start, wait, and stop all queries on the way out, whether by error or by interrupt."""
+        """Start, wait, and stop all queries on the way out, be it by ``stop``, error or interrupt."""
         queries = self.start(trigger_seconds)
         try:
             waiting = queries
-            while waiting:
+            while waiting and not self._stop_requested:
                 waiting = [query for query in waiting if not query.awaitTermination(_POLL_SECONDS)]
         finally:
             for query in queries:
                 query.stop()
         return self
 
+    def stop(self) -> None:
+        """Make ``run`` return, from another thread or a signal handler. A cut delivery comes again."""
+        self._stop_requested = True
+
     def drain(self) -> Self:
         """Process a source that won't grow any more, to its very last record."""
-        self.run()
-        with scratch_scope(self.spark):
-            self.finish()
-        return self
+        return self.run()
 
     def _start(self, writer: DataStreamWriter, name: str, trigger_seconds: int | None) -> StreamingQuery:
         if trigger_seconds is None:

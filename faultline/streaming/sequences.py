@@ -62,7 +62,7 @@ class ClientSessions(_RequestSequenceJob):
         )
         folds = {"requests": F.sum, "errors": F.sum, "last": F.max}
         gap = self.pause_seconds * MICROS_PER_SECOND
-        sessions = materialize(chain_spans(step.with_saved("open", spans), ["ip"], gap, folds))
+        sessions = chain_spans(step.with_saved("open", spans), ["ip"], gap, folds)
 
         ended = _has_ended(step, self.pause_seconds)
         figures = {
@@ -98,7 +98,7 @@ class CleanLog(_RequestSequenceJob):
             *line, *_instant(), F.struct(*RECORD_ORDER).alias("first"), F.lit(1).alias("arrivals")
         )
         gap = self.resend_seconds * MICROS_PER_SECOND
-        chains = materialize(chain_spans(step.with_saved("open", spans), line, gap, {"first": F.min, "arrivals": F.sum}))
+        chains = chain_spans(step.with_saved("open", spans), line, gap, {"first": F.min, "arrivals": F.sum})
 
         ended = _has_ended(step, self.resend_seconds)
         self.append(chains.where(ended).select("first.*", *line, (F.col("arrivals") - 1).alias("copies")), step)

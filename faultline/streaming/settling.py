@@ -1,9 +1,9 @@
 """Streaming jobs whose results are appended once and must be final by then.
 
-Spark's append-mode aggregations do this with a watermark, but they never emit the last windows of
-a bounded input, drop late rows without a trace, and put every group of a backlog through the state
-store. Here a delivery is aggregated as a batch, what is final goes straight to the output, and only
-the open remainder is saved for the next delivery.
+A delivery is aggregated as a batch. What is final goes straight to the output, and only the open
+remainder is carried over to the next delivery. A watermarked aggregation would instead put every
+group of a backlog through the state store, drop late rows without a trace, and never emit the last
+windows of a bounded input.
 """
 
 import logging
@@ -11,26 +11,28 @@ import uuid
 from abc import abstractmethod
 from collections.abc import Mapping
 from contextlib import ExitStack
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import cached_property
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faultline.policy import BATCH_SECONDS
-from faultline.sources.scratch import cached
+from faultline.sources.scratch import cached, materialize, scratch_scope
 from faultline.sources.snapshots import Snapshot
 from faultline.sources.tables import read_or_empty, write_delivery
-from faultline.sources.topics import Source
 from faultline.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
 PENDING = "pending"
 
-_LONG_AGO = -(2**40)
+# Epoch seconds before and after any time that a record can have.
+_BEGINNING = -(2**50)
+_END = 2**50
+
 _LATE_SCHEMA = "record_partition bigint, record_offset bigint, record_time timestamp, record_value binary"
 
 
@@ -41,12 +43,11 @@ class Step:
     name: str
     previous_horizon: int
     horizon: int
-    input_ended: bool
     saved: Snapshot
 
     def is_past(self, second: Column) -> Column:
         """Whether all records of this epoch second have been seen."""
-        return F.lit(True) if self.input_ended else second < self.horizon
+        return second < self.horizon
 
     def with_saved(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` together with those that an earlier step saved under ``name``."""
@@ -54,27 +55,17 @@ class Step:
         return rows if saved is None else rows.unionByName(saved)
 
 
-@dataclass(frozen=True)
-class _Position:
-    """How far a job has come. It is saved in the same commit as the job's open rows."""
-
-    stream: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
-    delivery_id: int = -1
-    newest: int = _LONG_AGO
-    horizon: int = _LONG_AGO
-    finished: bool = True
-
-
 @dataclass(kw_only=True)
 class SettlingJob(StreamJob):
     """A job that keeps rows open until its horizon has passed them.
 
     The horizon trails the newest record by ``lateness_seconds``. Records from before it go to
-    ``late_records``. If the source promises no order, the horizon waits for ``finish``, and the
+    ``late_records``. If the source promises no order, nothing is settled until ``drain``, and the
     result is the same however the records were cut into deliveries.
     """
 
     lateness_seconds: int = BATCH_SECONDS
+    _draining: bool = field(default=False, init=False)
 
     grain_seconds: ClassVar[int] = 1
     """The horizon moves in steps of this length."""
@@ -98,80 +89,78 @@ class SettlingJob(StreamJob):
         The frame named ``PENDING`` comes back in the next step, merged with the new summary rows.
         """
 
-    def late_records(self) -> DataFrame:
-        """The records that came after their time had been settled."""
-        return read_or_empty(self.spark, f"{self.progress}/late", _LATE_SCHEMA)
-
     def deliver(self, rows: DataFrame, delivery_id: int) -> None:
-        position = self._position()
-        if delivery_id <= position.delivery_id:
+        if delivery_id <= self._state.note["delivery_id"]:
             return
-        position = replace(position, delivery_id=delivery_id, finished=False)
+        if self.source.in_time_order and not self._draining and self._horizon < _END:
+            self._settle_delivery(rows, delivery_id)
+        else:
+            summary = self.summarize(self._set_late_aside(rows, delivery_id))
+            self._state.commit({PENDING: summary}, {"delivery_id": delivery_id}, append=True)
+
+    def drain(self) -> Self:
+        """Read the rest of the source and settle everything. Any record after this one is late."""
+        self._draining = True
+        try:
+            self.run()
+        finally:
+            self._draining = False
+        pending = self._state.read(PENDING)
+        if pending is not None and self._horizon < _END and not self._stop_requested:
+            with scratch_scope(self.spark):
+                if self._state.parts(PENDING) > 1:
+                    pending = materialize(self.merge(pending))
+                no_longer_open = self.settle(pending, self._step_to(_END))
+            self._state.commit(dict.fromkeys(no_longer_open), {"horizon": _END})
+        return self
 
-        if not self.source.in_time_order:
-            on_time = rows if position.horizon == _LONG_AGO else self._set_late_aside(rows, position)
-            self._state.commit({PENDING: self.summarize(on_time)}, asdict(position), append=True)
-            return
+    def late_records(self) -> DataFrame:
+        """The records that came after their time had been settled."""
+        return read_or_empty(self.spark, f"{self.progress}/late", _LATE_SCHEMA)
 
+    @cached_property
+    def _state(self) -> Snapshot:
+        """The open rows, and in the same commits how far the job has come."""
+        state = Snapshot(self.spark, f"{self.progress}/state")
+        if not state.note:
+            state.commit({}, {"stream": uuid.uuid4().hex[:12], "delivery_id": -1, "horizon": _BEGINNING})
+        return state
+
+    @property
+    def _horizon(self) -> int:
+        return self._state.note["horizon"]
+
+    def _step_to(self, horizon: int) -> Step:
+        """Named by where it starts, so that it replaces a failed attempt even if it reaches further."""
+        start = "start" if self._horizon == _BEGINNING else self._horizon
+        return Step(f"{self._state.note['stream']}-from-{start}", self._horizon, horizon, self._state)
+
+    def _settle_delivery(self, records: DataFrame, delivery_id: int) -> None:
         with ExitStack() as caches:
-            pending = caches.enter_context(cached(self.summarize(rows)))
-            oldest, newest = self._arrival_range(pending)
+            pending = caches.enter_context(cached(self.summarize(records)))
+            oldest, newest = pending.agg(F.min(self.arrival_second()), F.max(self.arrival_second())).first()
             if newest is None:
                 return
-            if oldest < position.horizon:
-                self._set_late_aside(rows, position)
-                pending = pending.where(self.arrival_second() >= position.horizon)
+            if oldest < self._horizon:
+                self._set_late_aside(records, delivery_id)
+                pending = pending.where(self.arrival_second() >= self._horizon)
             if (carried := self._state.read(PENDING)) is not None:
                 pending = caches.enter_context(cached(self.merge(pending.unionByName(carried))))
-            self._advance(replace(position, newest=max(position.newest, newest)), pending)
 
-    def finish(self) -> None:
-        position = self._position()
-        if position.finished:
-            return
-        with ExitStack() as caches:
-            pending = self._state.read(PENDING)
-            if not self.source.in_time_order:
-                pending = caches.enter_context(cached(self.merge(pending)))
-                _, newest = self._arrival_range(pending)
-                position = position if newest is None else replace(position, newest=newest)
-            self._advance(replace(position, finished=True), pending)
+            reach = newest - self.lateness_seconds
+            step = self._step_to(max(self._horizon, reach - reach % self.grain_seconds))
+            self._state.commit(self.settle(pending, step), {"delivery_id": delivery_id, "horizon": step.horizon})
 
-    @cached_property
-    def _state(self) -> Snapshot:
-        return Snapshot(self.spark, f"{self.progress}/state")
-
-    def _position(self) -> _Position:
-        if self._state.version == 0:
-            # The stream's name goes into the names of its steps, so it is fixed before any output.
-            self._state.commit({}, asdict(_Position()))
-        return _Position(**self._state.note)
-
-    def _arrival_range(self, rows: DataFrame) -> tuple[int | None, int | None]:
-        return rows.agg(F.min(self.arrival_second()), F.max(self.arrival_second())).first()
-
-    def _set_late_aside(self, records: DataFrame, position: _Position) -> DataFrame:
+    def _set_late_aside(self, records: DataFrame, delivery_id: int) -> DataFrame:
         """Write the records from before the horizon to the side output, and return the others."""
-        is_late = F.unix_seconds("record_time") < position.horizon
+        if self._horizon == _BEGINNING:
+            return records
+        is_late = F.unix_seconds("record_time") < self._horizon
         if not records.where(is_late).isEmpty():
-            log.warning("Delivery %d has records that came too late; see %s/late", position.delivery_id, self.progress)
-            write_delivery(records.where(is_late), f"{self.progress}/late", str(position.delivery_id))
+            log.warning("Delivery %d has records that came too late; see %s/late", delivery_id, self.progress)
+            write_delivery(records.where(is_late), f"{self.progress}/late", str(delivery_id))
         return records.where(~is_late)
 
-    def _advance(self, position: _Position, pending: DataFrame) -> None:
-        reach = position.newest + (self.grain_seconds if position.finished else -self.lateness_seconds)
-        step = Step(
-            name=f"s{position.stream}-{self._state.version:09d}",
-            previous_horizon=position.horizon,
-            horizon=max(position.horizon, reach - reach % self.grain_seconds),
-            input_ended=position.finished,
-            saved=self._state,
-        )
-        frames = dict(self.settle(pending, step))
-        if step.input_ended:
-            frames[PENDING] = None
-        self._state.commit(frames, asdict(replace(position, horizon=step.horizon)))
-
 
 @dataclass(kw_only=True)
 class AppendingJob(SettlingJob):
