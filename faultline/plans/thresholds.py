@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.jobs.calibrate import calibrate, read_calibration
+from faultline.jobs.threshold_tables import save_period_thresholds, save_url_thresholds
 from faultline.operators import calibration, documents, estimators, tuning
 from faultline.operators.alerts import checks_of
 from faultline.operators.counts import count_by_batch, count_by_entity
-from faultline.plans.inputs import read_parsed_records, read_requests
+from faultline.plans.inputs import read_requests
 from faultline.policy import ENTITY_RULES, IP
 from faultline.sources.catalog import log_topic, read_table
 from faultline.sources.scratch import new_folder
-from faultline.sources.tables import KeyedTable
 
 
 def _batch_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,18 +46,12 @@ def threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def thresholds_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history table with the thresholds of every half hour, each calibrated on its own."""
-    periods = calibration.thresholds_by_period(read_parsed_records(spark, data_dir))
-    history = KeyedTable(spark, new_folder(spark, "threshold-history"), periods.schema)
-    history.upsert(periods, ["period_start"])
-    return history.read()
+    return save_period_thresholds(read_table(spark, data_dir, "log_records"), new_folder(spark, "threshold-history"))
 
 
 def per_url_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table with a threshold for every URL, from that URL's own history."""
-    thresholds = estimators.url_thresholds(read_requests(spark, data_dir))
-    table = KeyedTable(spark, new_folder(spark, "url-thresholds"), thresholds.schema)
-    table.upsert(thresholds, ["url"])
-    return table.read()
+    return save_url_thresholds(read_table(spark, data_dir, "log_records"), new_folder(spark, "url-thresholds"))
 
 
 def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:

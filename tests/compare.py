@@ -1,10 +1,13 @@
 """Comparing results across Spark, DuckDB and plain Python."""
 
 import math
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from faultline.sources.catalog import SCHEMAS, table_path
@@ -41,9 +44,11 @@ def _order(value):
 
 
 def rows(result) -> list[tuple]:
-    """The sorted rows of a Spark frame, a DuckDB relation or a list, with times in UTC."""
+    """The sorted rows of a Spark frame, an Arrow table, a DuckDB relation or a list, with times in UTC."""
     if isinstance(result, DataFrame):
-        result = result.toArrow().to_pylist()
+        result = result.toArrow()
+    if isinstance(result, pa.Table):
+        result = result.to_pylist()
     elif isinstance(result, duckdb.DuckDBPyRelation):
         result = result.fetchall()
     return sorted((_plain(row) for row in result), key=_order)
@@ -57,11 +62,21 @@ def _equal(one, other) -> bool:
     return one == other
 
 
+def _column_names(result) -> list[str]:
+    return result.column_names if isinstance(result, pa.Table) else list(result.columns)
+
+
 def assert_same_rows(actual, expected) -> None:
     """Fail unless both hold the same rows, in any order and up to floating-point noise."""
     if hasattr(actual, "columns") and hasattr(expected, "columns"):
-        assert list(actual.columns) == list(expected.columns)
+        assert _column_names(actual) == _column_names(expected)
     actual, expected = rows(actual), rows(expected)
     for got, wanted in zip(actual, expected, strict=False):
         assert _equal(got, wanted), f"{got} != {wanted} ({len(actual)} rows, expected {len(expected)})"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
+
+
+def side_by_side(function: Callable, arguments: Sequence) -> list:
+    """The function's result for each argument, computed at once, since small jobs leave most cores idle."""
+    with ThreadPoolExecutor(len(arguments)) as pool:
+        return list(pool.map(function, arguments))

@@ -1,4 +1,4 @@
-"""One local Spark session for all tests, and the folders of sample tables."""
+"""One local Spark session for all tests, and three folders of input tables."""
 
 import os
 from collections.abc import Iterator
@@ -8,6 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from faultline.session import get_session
+from faultline.sources.catalog import SCHEMAS, table_path
+from tests import awkward
+from tests.builders import add_file
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +20,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "faultline-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -31,7 +34,42 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def spread_out(spark) -> Iterator[None]:
+    """Plan small inputs as large ones: over many partitions, and without broadcasting."""
+    settings = {
+        "spark.sql.shuffle.partitions": "7",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """A folder with a few days of an invented web shop's logs and alerts."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(spark, tmp_path_factory) -> str:
+    """A folder of small tables full of edge cases, each in two files."""
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    for name, rows in awkward.tables().items():
+        for part in (rows[::2], rows[1::2]):
+            add_file(table_path(folder, name), part, SCHEMAS[name])
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark, tmp_path_factory) -> str:
+    """A folder of tables without rows."""
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for name, schema in SCHEMAS.items():
+        add_file(table_path(folder, name), [], schema)
+    return folder
