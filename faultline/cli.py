@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from faultline.jobs.backfill import backfill_alerts
-from faultline.jobs.calibrate import calibrate, validate
+from faultline.jobs.calibrate import calibrate, calibrate_on_counts, validate
 from faultline.jobs.publish import publish_requests
 from faultline.jobs.totals import RunningTotals
 from faultline.plans.index import queries
@@ -78,8 +78,7 @@ def open_topic(location: str, kafka_options: Sequence[tuple[str, str]] = ()) ->
 
 def _calibrate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Derive thresholds from all history, save them, and report how many alerts they would raise."""
-    calibration = calibrate(spark, open_topic(args.source, args.kafka_option), args.output, args.period_minutes)
-    print("\n".join(calibration.report))
+    calibrate(spark, open_topic(args.source, args.kafka_option), args.output, args.period_minutes)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,6 +126,8 @@ def _totals(spark: SparkSession, args: argparse.Namespace) -> None:
     totals = RunningTotals(spark, args.output)
     for day in args.day:
         log.info("%s: %s", day, "merged" if totals.merge_day(records, day) else "was merged before")
+    if args.calibrate:
+        calibrate_on_counts(totals.entity_counts(), args.calibrate)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -247,6 +248,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_source(command)
     command.add_argument("--day", action="append", required=True, type=date.fromisoformat, help="may be repeated")
     command.add_argument("--output", required=True, help="the table of totals")
+    command.add_argument("--calibrate", action="append", metavar="FILE", help="then derive thresholds from the totals")
 
     command = add_command("query", _query)
     command.add_argument("name", choices=queries(), metavar="NAME", help="one of: %(choices)s")

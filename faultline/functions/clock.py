@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from faultline.functions.text import zero_padded
 from faultline.policy import BATCH_SECONDS
 
 MINUTE = 60
@@ -40,7 +41,7 @@ def utc_time_of_day(time: Column | str) -> Column:
     """The UTC clock reading of ``time`` as HH:MM:SS, fractions cut off."""
     second = F.pmod(F.unix_seconds(time), F.lit(DAY))
     parts = (F.floor(second / HOUR), F.floor(second % HOUR / MINUTE), second % MINUTE)
-    return F.concat_ws(":", *(F.lpad(part.cast("string"), 2, "0") for part in parts))
+    return F.concat_ws(":", *(zero_padded(part, 2) for part in parts))
 
 
 def utc_iso_text(time: Column | str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import utc_day, utc_time_of_day
+from faultline.functions.text import fill, zero_padded
 
 # The patterns that define each field of a log line: its value is the group of the first match.
 IP_PATTERN = r"^(\S+)"
@@ -19,11 +20,13 @@ REFERRER_PATTERN = r'" \d{3} \S+ "([^"]*)"'
 AGENT_PATTERN = r'" "([^"]*)"\s*\z'
 TIME_PATTERN = r"^[^\[]*\[(\d\d/[A-Z][a-z]{2}/(?!0000)\d{4}:\d\d:\d\d:\d\d [+-]\d{4})\]"
 
-# The layout of a line and of its time, and the agent of a request that names none.
-LINE_FORMAT = '%s - - [%s +0000] "%s %s HTTP/1.1" %s %s "-" "%s"'
+# The layout of a line as written, that of its time as read, and the agent of a request that names none.
+LINE_FORMAT = '{ip} - - [{day}/{month}/{year}:{clock} +0000] "{method} {url} HTTP/1.1" {status} {size} "-" "{agent}"'
 TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss xx"
 DEFAULT_AGENT = "Mozilla/5.0"
 
+NO_REFERRER = ("", "-")
+
 
 def _field_or_null(line: Column | str, pattern: str) -> Column:
     """Null rather than empty text, which a later cast would reject by a slow exception."""
@@ -65,6 +68,11 @@ def referrer(line: Column | str) -> Column:
     return F.regexp_extract(line, REFERRER_PATTERN, 1)
 
 
+def is_direct(line: Column | str) -> Column:
+    """Whether the request names no page that it came from."""
+    return referrer(line).isin(*NO_REFERRER)
+
+
 def agent_product(line: Column | str) -> Column:
     """The first word of the user agent, usually a product and its version."""
     return F.substring_index(F.regexp_extract(line, AGENT_PATTERN, 1), " ", 1)
@@ -80,9 +88,16 @@ def render_line(
 ) -> Column:
     """The log line of a request, with all text verbatim. Only ``size`` and ``agent`` may be null."""
     day = utc_day(time)
-    stamp = F.format_string(
-        "%02d/%s/%04d:%s", F.dayofmonth(day), F.monthname(day), F.year(day), utc_time_of_day(time)
+    return fill(
+        LINE_FORMAT,
+        ip=ip,
+        day=zero_padded(F.dayofmonth(day), 2),
+        month=F.monthname(day),
+        year=zero_padded(F.year(day), 4),
+        clock=utc_time_of_day(time),
+        method=method,
+        url=url,
+        status=status,
+        size=F.coalesce(size.cast("string"), F.lit("-")),
+        agent=F.coalesce(agent, F.lit(DEFAULT_AGENT)),
     )
-    size_text = F.coalesce(size.cast("string"), F.lit("-"))
-    agent_text = F.coalesce(agent, F.lit(DEFAULT_AGENT))
-    return F.format_string(LINE_FORMAT, ip, stamp, method, url, status, size_text, agent_text)

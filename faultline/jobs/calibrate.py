@@ -1,7 +1,7 @@
 """The calibration job: derive thresholds from all history, save them, report and replay them."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -19,20 +19,14 @@ from faultline.operators.calibration import (
     replay_thresholds,
     rounded,
 )
-from faultline.operators.counts import count_by_entity, top_offenders
-from faultline.operators.documents import offender_report
+from faultline.operators.counts import count_by_entity, top_offenders, without_rare
+from faultline.operators.documents import REPORT_LINE
 from faultline.operators.parsing import parse_records
-from faultline.policy import (
-    DEFAULT_THRESHOLDS,
-    ENTITY_RULES,
-    GLOBAL,
-    PERIOD_MINUTES,
-    is_dimension,
-    rule_value,
-)
+from faultline.policy import DEFAULT_THRESHOLDS, ENTITY_RULES, PERIOD_MINUTES, REPORTED_OFFENDERS
+from faultline.sources import files
 from faultline.sources.scratch import materialize
 from faultline.sources.tables import empty_frame
-from faultline.sources.threshold_file import load_thresholds, read_document, save_document
+from faultline.sources.threshold_file import load_thresholds, save_document
 from faultline.sources.topics import RECORD_SCHEMA, Source
 
 log = logging.getLogger(__name__)
@@ -71,18 +65,14 @@ def calibrate(
         counts = materialize(_judged_counts(source.read(spark)))
     except (PySparkException, Py4JJavaError) as error:
         log.error("The source can't be read; saving the default thresholds: %s", error)
-        counts = _judged_counts(empty_frame(spark, RECORD_SCHEMA))
-        document = _fallback_document(error)
-    else:
-        document = _calibrated_document(counts, period_minutes)
+        return _save_and_replay(_fallback_document(error), _judged_counts(empty_frame(spark, RECORD_SCHEMA)), outputs)
+    return _save_and_replay(_calibrated_document(counts, period_minutes), counts, outputs)
 
-    for path in outputs:
-        save_document(spark, path, document)
 
-    validation = replay_thresholds(counts, load_thresholds(spark, outputs[0]))
-    report = [*_summary(document), *_offender_lines(spark, outputs[0]), _replay_line(validation.first())]
-    log.info("Calibrated:\n%s", "\n".join(report))
-    return Calibration(document, report, validation)
+def calibrate_on_counts(counts: DataFrame, outputs: Sequence[str], period_minutes: int = PERIOD_MINUTES) -> Calibration:
+    """As ``calibrate``, from entity counts that are at hand, such as running totals, and without the log."""
+    counts = materialize(without_rare(counts))
+    return _save_and_replay(_calibrated_document(counts, period_minutes), counts, outputs)
 
 
 def validate(spark: SparkSession, source: Source, threshold_file: str) -> DataFrame:
@@ -92,16 +82,24 @@ def validate(spark: SparkSession, source: Source, threshold_file: str) -> DataFr
 
 def read_calibration(spark: SparkSession, path: str) -> DataFrame:
     """A document that ``calibrate`` saved, as one row of thresholds and metadata."""
-    document = read_document(spark, path).select(F.from_json("body", DOCUMENT_SCHEMA).alias("document"))
+    body = F.lit(files.read_text(spark, path))
+    document = spark.range(1, numPartitions=1).select(F.from_json(body, DOCUMENT_SCHEMA).alias("document"))
     thresholds = (F.col("document")[dimension].alias(name) for dimension, name in THRESHOLD_COLUMNS.items())
     return document.select(*thresholds, "document.metadata.*")
 
 
 def _judged_counts(records: DataFrame) -> DataFrame:
-    """Entity counts without the long tail that is too rare to calibrate on or to alert."""
-    counts = count_by_entity(parse_records(records))
-    fewest = F.least(rule_value("min_requests_to_alert"), rule_value("min_requests_to_calibrate"))
-    return counts.where(is_dimension(GLOBAL) | (F.col("total") >= fewest))
+    return without_rare(count_by_entity(parse_records(records)))
+
+
+def _save_and_replay(document: dict, counts: DataFrame, outputs: Sequence[str]) -> Calibration:
+    spark = counts.sparkSession
+    for path in outputs:
+        save_document(spark, path, document)
+    validation = replay_thresholds(counts, load_thresholds(spark, outputs[0]))
+    report = [*_summary(document), *_offender_lines(document["metadata"]), _replay_line(validation.first())]
+    log.info("Saved %s\n%s", " and ".join(outputs), "\n".join(report))
+    return Calibration(document, report, validation)
 
 
 def _now() -> str:
@@ -140,13 +138,14 @@ def _summary(document: dict) -> list[str]:
     ]
 
 
-def _offender_lines(spark: SparkSession, path: str) -> list[str]:
-    lines = []
-    for row in offender_report(read_document(spark, path)).collect():
-        if row.rank == 1:
-            lines.append(f"Highest error rates by {row.dimension}:")
-        lines.append(row.report_line)
-    return lines
+def _offender_lines(metadata: dict) -> Iterator[str]:
+    for rule in ENTITY_RULES:
+        entries = metadata.get(f"top_error_{rule.dimension}s", [])
+        if entries:
+            yield f"Highest error rates by {rule.dimension}:"
+        for entry in entries[:REPORTED_OFFENDERS]:
+            rate = format(entry["error_rate"], ".1%")
+            yield REPORT_LINE.format(entity=entry[rule.dimension], rate=rate, total=entry["total_requests"])
 
 
 def _replay_line(replay: Row | None) -> str:

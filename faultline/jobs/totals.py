@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from faultline.functions.clock import utc_day
 from faultline.operators.counts import ENTITY, per_entity
 from faultline.operators.parsing import parse_requests
-from faultline.policy import ENTITY_RULES
+from faultline.policy import ENTITY_RULES, GLOBAL, IP, is_dimension
 from faultline.sources.tables import KeyedTable
 
 TOTALS_SCHEMA = (
@@ -32,6 +32,16 @@ class RunningTotals:
         """The totals over all merged days."""
         return self._table.read()
 
+    def entity_counts(self) -> DataFrame:
+        """The totals as input for calibration. Every request has one client, so clients add up to the site."""
+        entities = self.read().select(*ENTITY, "total", "errors")
+        site = entities.where(is_dimension(IP)).agg(
+            F.lit(GLOBAL.dimension).alias("dimension"),
+            F.lit("").alias("entity"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("total", "errors")),
+        )
+        return entities.unionByName(site).withColumn("records", F.col("total"))
+
     def merge_day(self, records: DataFrame, day: date) -> bool:
         """Add one UTC day of ``records``, in any order of days. Returns False if it is already in."""
         start = datetime.combine(day, time(), UTC)

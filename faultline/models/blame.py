@@ -4,13 +4,13 @@ A request's outcome is modelled as the overall error rate plus an effect of its
 effect of its URL. Given the URL effects, each client's effect has a closed form. Substituting it
 leaves one linear system over URLs, which is solved by preconditioned conjugate gradients. Its
 vectors are tables and its matrix is the table of client-URL pairs, so neither has to fit anywhere.
+While it iterates, the columns ``ip`` and ``url`` hold numbers in place of the long names.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.numbers import rate
-from faultline.operators.grouping import with_group_totals
 from faultline.policy import ENTITY_RULES
 from faultline.sources.scratch import cached, materialize
 
@@ -24,24 +24,39 @@ _OTHER = {"ip": "url", "url": "ip"}
 _MAX_ITERATIONS = 1_000
 
 
-def split_blame(requests: DataFrame, max_error: float = MAX_ERROR, requests_per_salt: int = REQUESTS_PER_SALT) -> DataFrame:
+def split_blame(
+    requests: DataFrame, max_error: float = MAX_ERROR, requests_per_salt: int = REQUESTS_PER_SALT
+) -> DataFrame:
     """Every client's and URL's ``effect`` on the error rate, proven within ``max_error`` of the optimum."""
     pairs = requests.groupBy("ip", "url").agg(F.count("*").alias("requests"), F.count_if("is_error").alias("failures"))
-    for side in _OTHER:
-        totals = {f"{side}_total": (F.sum, "requests"), f"{side}_errors": (F.sum, "failures")}
-        pairs = with_group_totals(materialize(pairs), [side], _OTHER[side], totals)
-    pairs = materialize(pairs.withColumns({f"{side}_salts": F.ceil(F.col(f"{side}_total") / requests_per_salt) for side in _OTHER}))
-    overall = pairs.agg(rate(F.sum("failures"), F.sum("requests"))).first()[0]
+    pairs = materialize(pairs)
+    ips, urls = (_numbered(pairs, side, requests_per_salt) for side in _OTHER)
+    overall = ips.agg(rate(F.sum("ip_errors"), F.sum("ip_total"))).first()[0]
+    for side, entities in {"ip": ips, "url": urls}.items():
+        pairs = pairs.withColumnRenamed(side, "entity").join(entities, "entity").drop("entity")
+    pairs = materialize(pairs)
 
     with cached(_partitioned(pairs, "url")) as by_url, cached(_partitioned(pairs, "ip")) as by_ip:
-        urls = _solve(_system(pairs, overall), by_url, by_ip, max_error)
-        own_share = (_surplus("ip", overall) - F.col("received")) / _weight("ip")
-        ips = materialize(_send(urls, "url", F.col("effect"), by_url).withColumn("effect", own_share))
+        url_effects = _solve(_system(pairs, overall), by_url, by_ip, max_error)
+        explained = materialize(_send(url_effects, "url", F.col("effect"), by_url).select("ip", "received"))
+    own_share = (_surplus("ip", overall) - F.col("received")) / _weight("ip")
+    ips = ips.join(explained, "ip").withColumn("effect", own_share)
+    urls = urls.join(url_effects.select("url", "effect"), "url")
     return _report(ips, "ip").unionByName(_report(urls, "url"))
 
 
+def _numbered(pairs: DataFrame, side: str, requests_per_salt: int) -> DataFrame:
+    """The clients or URLs with their totals, their numbers, and how many salts their pairs need."""
+    entities = pairs.groupBy(F.col(side).alias("entity")).agg(
+        F.sum("requests").alias(f"{side}_total"),
+        F.sum("failures").alias(f"{side}_errors"),
+        F.ceil(F.sum("requests") / requests_per_salt).alias(f"{side}_salts"),
+    )
+    return materialize(entities.withColumn(side, F.monotonically_increasing_id()))
+
+
 def _entity(side: str) -> list[str]:
-    return [side, f"{side}_total", f"{side}_errors", f"{side}_salts"]
+    return [side, f"{side}_total", f"{side}_salts"]
 
 
 def _weight(side: str) -> Column:
@@ -54,11 +69,11 @@ def _surplus(side: str, overall: float) -> Column:
 
 
 def _partitioned(pairs: DataFrame, side: str) -> DataFrame:
-    """The pairs laid out once for all joins on ``side``, with a busy entity's spread over salts."""
+    """The stored pairs laid out once for all joins on ``side``, with a busy entity's spread over salts."""
     other = _OTHER[side]
     salt = F.pmod(F.xxhash64(other), F.col(f"{side}_salts"))
     salted = pairs.select(side, salt.alias("salt"), "requests", *_entity(other))
-    return salted.repartition(side, "salt").sortWithinPartitions(side, "salt")
+    return salted.repartition(len(pairs.inputFiles()), side, "salt").sortWithinPartitions(side, "salt")
 
 
 def _send(entities: DataFrame, side: str, value: Column, pairs: DataFrame) -> DataFrame:
@@ -73,7 +88,7 @@ def _system(pairs: DataFrame, overall: float) -> DataFrame:
     """Per URL: the system's right-hand side as first ``residual``, its ``diagonal`` and its ``row_sum``."""
     part = F.col("requests") / _weight("ip")
     return pairs.groupBy(*_entity("url")).agg(
-        (_surplus("url", overall) - F.sum(part * _surplus("ip", overall))).alias("residual"),
+        (F.max(_surplus("url", overall)) - F.sum(part * _surplus("ip", overall))).alias("residual"),
         (_weight("url") - F.sum(part * F.col("requests"))).alias("diagonal"),
         (PENALTY["url"] + F.sum(part) * PENALTY["ip"]).alias("row_sum"),
     )
@@ -110,7 +125,7 @@ def _solve(system: DataFrame, by_url: DataFrame, by_ip: DataFrame, max_error: fl
 def _report(entities: DataFrame, side: str) -> DataFrame:
     return entities.select(
         F.lit(side).alias("dimension"),
-        F.col(side).alias("entity"),
+        "entity",
         F.col(f"{side}_total").alias("total"),
         F.col(f"{side}_errors").alias("errors"),
         "effect",

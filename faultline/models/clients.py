@@ -31,7 +31,7 @@ def client_profiles(requests: DataFrame) -> DataFrame:
         "non_get_share": F.col("method") != "GET",
         "not_found_share": status == 404,
         "denied_share": status.isin(*DENIED_STATUSES),
-        "direct_share": lines.referrer("log_line").isin("", "-"),
+        "direct_share": lines.is_direct("log_line"),
     }
     return requests.groupBy("ip").agg(
         F.count("*").alias("requests"),
@@ -103,7 +103,8 @@ def _best_fit(points: DataFrame, clusters: int) -> KMeansModel:
     """The tightest of a few fits. One that leaves a cluster empty doesn't count."""
     fits = []
     for seed in range(_MAX_RESTARTS):
-        model = KMeans(k=clusters, weightCol="clients", predictionCol="cluster", seed=seed, maxIter=100, tol=1e-3).fit(points)
+        kmeans = KMeans(k=clusters, weightCol="clients", predictionCol="cluster", seed=seed, maxIter=100, tol=1e-3)
+        model = kmeans.fit(points)
         if all(model.summary.clusterSizes):
             fits.append(model)
         if len(fits) == _RESTARTS:

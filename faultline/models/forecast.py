@@ -27,7 +27,8 @@ def forecast_last_day(parsed: DataFrame, min_requests: int = MIN_TRAINING_REQUES
     hourly = materialize(
         hourly.withColumn("lifetime", lifetime)
         .where(is_dimension(GLOBAL) | (F.col("lifetime") >= min_requests))
-        .select(*ENTITY, F.floor(F.col("hour") / _HOURS).alias("day"), F.pmod("hour", F.lit(_HOURS)).alias("hour"), "total")
+        .withColumns({"day": F.floor(F.col("hour") / _HOURS), "hour": F.pmod("hour", F.lit(_HOURS))})
+        .select(*ENTITY, "day", "hour", "total")
     )
     days = sorted(hourly.where(is_dimension(GLOBAL)).agg(F.collect_set("day")).first()[0]) or [0]
     *training_days, test_day = days

@@ -1,4 +1,8 @@
-"""How likely a request is to fail, judged by what is known before it is answered."""
+"""How likely a request is to fail, judged by what is known before it is answered.
+
+The model sees what was asked for and with which software, but not by whom: addresses come and go
+too quickly to predict another day. That also lets equal requests be learned from as one example.
+"""
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -12,6 +16,17 @@ from faultline.functions.addresses import url_path, url_route
 from faultline.sources.scratch import materialize
 from faultline.sources.topics import RECORD_ID
 
+TRAITS = (
+    ("path",),
+    ("route",),
+    ("section",),
+    ("extension",),
+    ("agent", "direct"),
+    ("agent", "route"),
+    ("method", "direct", "route"),
+)
+"""The facts about a request, and combinations of them, that each get a weight."""
+
 FEATURE_SLOTS = 2**16
 PRIOR_PRECISION = 5.0
 """The L2 penalty, in units of single requests, so that it fades as the history grows."""
@@ -20,46 +35,19 @@ _ITERATIONS = 25
 _DECIMALS = 4
 
 
-def describe_requests(requests: DataFrame) -> DataFrame:
-    """Each distinct request with ``is_error`` and its ``traits``, none of which reveals the outcome.
-
-    Traits are hashed, so the model has a fixed size, needs no vocabulary, and scores without a join.
-    """
-    path = url_path("url")
-    facts = requests.withColumns(
-        {
-            "path": path,
-            "route": url_route("url"),
-            "section": F.regexp_replace(F.substring_index(path, "/", 2), r"\w*\d\w*", "0"),
-            "extension": F.regexp_extract(path, r"\.(\w+)\z", 1),
-            "network": F.substring_index("ip", ".", 3),
-            "agent": lines.agent_product("log_line"),
-            "direct": lines.referrer("log_line").isin("", "-"),
-        }
-    )
-    combinations = [
-        ["path"],
-        ["route"],
-        ["section"],
-        ["extension"],
-        ["ip"],
-        ["network"],
-        ["agent", "direct"],
-        ["agent", "route"],
-        ["method", "direct", "route"],
-    ]
-    traits = F.array(*(F.hash(F.lit("+".join(names)), *names) for names in combinations))
-    return facts.select(*RECORD_ID, "is_error", traits.alias("traits")).distinct()
-
-
 def fit_error_model(history: DataFrame, path: str) -> PipelineModel | None:
     """A logistic regression on past requests, saved at ``path``; None unless they hold both outcomes."""
-    examples = materialize(describe_requests(history).select("traits", F.col("is_error").cast("int").alias("label")))
-    total, errors = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    facts = _facts(history).drop(*RECORD_ID)
+    cases = _with_traits(facts.groupBy(facts.columns).count())
+    examples = materialize(cases.select("traits", "count", F.col("is_error").cast("int").alias("label")))
+    total, errors = examples.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
     if errors in (0, total):
         return None
+
     hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURE_SLOTS)
-    regression = LogisticRegression(regParam=PRIOR_PRECISION / total, standardization=False, maxIter=_ITERATIONS)
+    regression = LogisticRegression(
+        weightCol="count", regParam=PRIOR_PRECISION / total, standardization=False, maxIter=_ITERATIONS
+    )
     regression.fit(hasher.transform(examples)).save(path)
     # The loaded model has no training summary, which would drag the session into every scoring task.
     return PipelineModel([hasher, LogisticRegressionModel.load(path)])
@@ -67,10 +55,33 @@ def fit_error_model(history: DataFrame, path: str) -> PipelineModel | None:
 
 def predict_errors(model: PipelineModel | None, requests: DataFrame) -> DataFrame:
     """Each distinct request's ``error_chance``, never quite 0 or 1; one half without a model."""
-    described = describe_requests(requests)
+    facts = _facts(requests)
     if model is None:
-        return described.select(*RECORD_ID, "is_error", F.lit(0.5).alias("error_chance"))
+        return facts.select(*RECORD_ID, "is_error", F.lit(0.5).alias("error_chance"))
     step = 10.0**-_DECIMALS
     chance = F.round(vector_to_array(F.col("probability"))[1], _DECIMALS)
     bounded = F.least(F.greatest(chance, F.lit(step)), F.lit(1 - step))
-    return model.transform(described).select(*RECORD_ID, "is_error", bounded.alias("error_chance"))
+    return model.transform(_with_traits(facts)).select(*RECORD_ID, "is_error", bounded.alias("error_chance"))
+
+
+def _facts(requests: DataFrame) -> DataFrame:
+    """Each distinct request with ``is_error`` and the facts about it, none of which reveals the outcome."""
+    return requests.select(
+        *RECORD_ID,
+        "is_error",
+        "method",
+        url_path("url").alias("path"),
+        lines.agent_product("log_line").alias("agent"),
+        lines.is_direct("log_line").alias("direct"),
+    ).distinct()
+
+
+def _with_traits(facts: DataFrame) -> DataFrame:
+    """Add ``traits`` as hashes, so the model has a fixed size, needs no vocabulary and scores without a join."""
+    coarser_paths = {
+        "route": url_route("path"),
+        "section": F.regexp_replace(F.substring_index("path", "/", 2), r"\b[^\W\d]*+\d\w*", "0"),
+        "extension": F.regexp_extract("path", r"\.(\w+)\z", 1),
+    }
+    traits = F.array(*(F.hash(F.lit("+".join(names)), *names) for names in TRAITS))
+    return facts.withColumns(coarser_paths).withColumn("traits", traits)

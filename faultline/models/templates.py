@@ -26,8 +26,8 @@ def mine_templates(requests: DataFrame, min_values: Mapping[str, int] = MIN_VALU
     """Per template: how many ``paths`` it covers, an ``example``, and its requests and errors."""
     templates = materialize(
         requests.groupBy(url_path("url").alias("template"))
-        .agg(F.lit(1).cast("bigint").alias("paths"), F.count("*").alias("total"), F.count_if("is_error").alias("errors"))
-        .withColumn("example", F.col("template"))
+        .agg(F.count("*").alias("total"), F.count_if("is_error").alias("errors"))
+        .withColumns({"paths": F.lit(1).cast("bigint"), "example": F.col("template")})
     )
     while True:
         segments = _segments(templates)
@@ -62,7 +62,8 @@ def _variable_values(segments: DataFrame, min_values: Mapping[str, int]) -> Data
     """The pairs of slot and segment that are to be replaced."""
     values = materialize(segments.groupBy("slot", "kind", "segment").agg(F.sum("total").alias("total")))
     needed = F.coalesce(*(F.when(F.col("kind") == kind, count) for kind, count in min_values.items()))
-    slots = values.groupBy("slot", "kind").agg(F.count("*").alias("values"), F.exp(F.avg(F.log("total"))).alias("typical"))
+    typical = F.exp(F.avg(F.log("total")))
+    slots = values.groupBy("slot", "kind").agg(F.count("*").alias("values"), typical.alias("typical"))
     slots = materialize(slots.where(F.col("values") >= needed))
     is_name = (F.col("kind") == "{slug}") & (F.col("total") >= NAME_POPULARITY * F.col("typical"))
     return values.join(slots, ["slot", "kind"]).where(~is_name).select("slot", "segment")
@@ -72,7 +73,9 @@ def _generalize(templates: DataFrame, replaced: DataFrame) -> DataFrame:
     """Put in the placeholders, and add up the templates that have become equal."""
     by_depth = F.map_from_entries(F.collect_list(F.struct("depth", "placeholder")))
     changes = replaced.groupBy("template_id").agg(by_depth.alias("by_depth"))
-    parts = F.transform(F.split("template", "/"), lambda part, depth: F.coalesce(F.try_element_at("by_depth", depth), part))
+    parts = F.transform(
+        F.split("template", "/"), lambda part, depth: F.coalesce(F.try_element_at("by_depth", depth), part)
+    )
     return (
         templates.withColumn("template_id", _template_id())
         .join(changes, "template_id", "left")

@@ -9,7 +9,7 @@ from faultline.operators.alerts import HIGH
 from faultline.operators.counts import ENTITY
 from faultline.operators.documents import with_version_in_force
 from faultline.operators.grouping import chain_spans
-from faultline.policy import GLOBAL, dimension_of, rule_value
+from faultline.policy import BATCH_SECONDS, GLOBAL, dimension_of, rule_value
 
 SUBJECT = ("alert_type", "entity")
 """What an alert is about."""
@@ -32,6 +32,24 @@ def incidents(alerts: DataFrame, gap_batches: int = INCIDENT_GAP_BATCHES) -> Dat
     return chained.withColumnsRenamed({"start": "first_batch_id", "end": "last_batch_id"})
 
 
+def reliability(alerts: DataFrame, gap_batches: int = INCIDENT_GAP_BATCHES) -> DataFrame:
+    """Per subject: how often it had an incident, how long these lasted, and how long it was calm between."""
+    first, last = F.col("first_batch_id"), F.col("last_batch_id")
+    seconds = (last - first + 1) * BATCH_SECONDS
+    calm_seconds = (F.max(last) - F.min(first) + 1) * BATCH_SECONDS - F.sum(seconds)
+    return (
+        incidents(alerts, gap_batches)
+        .groupBy(*SUBJECT)
+        .agg(
+            F.count("*").alias("incidents"),
+            F.sum(seconds).alias("seconds_in_incidents"),
+            F.max(seconds).alias("longest_seconds"),
+            F.avg(seconds).alias("mean_seconds_to_recover"),
+            F.try_divide(calm_seconds, F.count("*") - 1).alias("mean_seconds_between"),
+        )
+    )
+
+
 def daily_digest(alerts: DataFrame) -> DataFrame:
     """Per day and alert type: volume, severity, first-time subjects and the noisiest one."""
     per_subject = alerts.groupBy(utc_day("alert_time").alias("day"), *SUBJECT).agg(

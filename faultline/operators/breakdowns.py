@@ -91,9 +91,13 @@ def broken_links(requests: DataFrame) -> DataFrame:
         requests.where(is_miss | ~F.col("is_error"))
         .withColumns({"referrer": F.when(is_miss, lines.referrer("log_line")), "ip": F.when(is_miss, F.col("ip"))})
         .groupBy(referrer, "url")
-        .agg(F.count("*").alias("hits"), F.count_distinct("ip").alias("clients"), F.max("record_time").alias("last_hit"))
+        .agg(
+            F.count("*").alias("hits"),
+            F.count_distinct("ip").alias("clients"),
+            F.max("record_time").alias("last_hit"),
+        )
     )
-    links = materialize(links).where((F.col("url") != "") & (referrer.isNull() | ~referrer.isin("", "-")))
+    links = materialize(links).where((F.col("url") != "") & (referrer.isNull() | ~referrer.isin(*lines.NO_REFERRER)))
     last_success = (F.max, F.when(referrer.isNull(), F.col("last_hit")))
     answered = F.coalesce(F.col("last_success") > F.col("last_hit"), F.lit(False))
     return (

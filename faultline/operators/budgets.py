@@ -1,0 +1,43 @@
+"""Alerting on how fast an error budget is spent, in place of a fixed rate per batch.
+
+A service that may answer 1% of requests with a server error has a *budget* of 0.01. Its *burn rate*
+is its actual share of server errors over that budget. The rule here is the multi-window one of The
+Site Reliability Workbook (2018): the long window ignores blips, and the short one ends the alert
+soon after the errors stop.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from faultline.functions.addresses import url_route
+from faultline.functions.clock import HOUR, MINUTE, period_number
+from faultline.policy import SERVER_ERROR_STATUS
+
+BUDGET = 0.01
+FAST_BURN = 14.4
+"""The burn rate at which one hour uses up 2% of a 30-day budget."""
+
+SHORT_SECONDS = 5 * MINUTE
+LONG_SECONDS = HOUR
+MIN_REQUESTS = 20
+
+
+def fast_burns(
+    requests: DataFrame, budget: float = BUDGET, burn_limit: float = FAST_BURN, min_requests: int = MIN_REQUESTS
+) -> DataFrame:
+    """The times at which a route burned faster than ``burn_limit`` over both the last hour and five minutes."""
+    slots = requests.groupBy(url_route("url").alias("route"), period_number("record_time", SHORT_SECONDS).alias("slot"))
+    slots = slots.agg(F.count("*").alias("total"), F.count_if(F.col("status") >= SERVER_ERROR_STATUS).alias("failed"))
+
+    # A route has one row per five minutes, so this window doesn't grow with traffic.
+    last_hour = Window.partitionBy("route").orderBy("slot").rangeBetween(1 - LONG_SECONDS // SHORT_SECONDS, 0)
+    total, failed = F.sum("total").over(last_hour), F.sum("failed").over(last_hour)
+    burns = slots.select(
+        "route",
+        F.timestamp_seconds((F.col("slot") + 1) * SHORT_SECONDS).alias("window_end"),
+        total.alias("requests"),
+        failed.alias("server_errors"),
+        (failed / total / budget).alias("burn_rate"),
+        (F.col("failed") / F.col("total") / budget).alias("recent_burn_rate"),
+    )
+    return burns.where((F.col("requests") >= min_requests) & (F.least("burn_rate", "recent_burn_rate") > burn_limit))

@@ -39,6 +39,8 @@ DEFAULT_VALUES = "default_values"
 ERROR_FALLBACK = "error_fallback"
 
 THRESHOLD_COLUMNS = {rule.dimension: f"{rule.dimension}_threshold" for rule in RULES}
+HISTORY_COLUMNS = ("total_logs_analyzed", "method", *THRESHOLD_COLUMNS.values())
+"""What a table of past calibrations keeps of each."""
 
 
 def own_threshold() -> Column:
@@ -137,7 +139,7 @@ def thresholds_by_period(parsed: DataFrame, period_seconds: int = PERIOD_SECONDS
     """Thresholds from each period's own records, for every period from the first to the last."""
     counts = count_by_entity(parsed.withColumn("period", period_number("record_time", period_seconds)), ["period"])
     observed = derive_thresholds(counts, ["period"])
-    observed = materialize(observed.select("period", "total_logs_analyzed", "method", *THRESHOLD_COLUMNS.values()))
+    observed = materialize(observed.select("period", *HISTORY_COLUMNS))
 
     # Stepping by days first keeps each generated array short, however long the history is.
     step = max(DAY // period_seconds, 1)

@@ -4,7 +4,7 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,9 @@ MIN_GAIN = 10.0
 """How much a cut must raise the log-likelihood."""
 
 _TIE = 1e-6
-_SEGMENT_SCHEMA = "dimension string, entity string, first_minute bigint, last_minute bigint, total bigint, errors bigint"
+_SEGMENT_SCHEMA = (
+    "dimension string, entity string, first_minute bigint, last_minute bigint, total bigint, errors bigint"
+)
 
 # Tasks receive this module's functions themselves, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,20 +38,23 @@ def rate_segments(requests: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     best_possible = -sum(count * F.log(count / total) for count in (errors, total - errors))
     candidates = series.withColumn("best_possible", best_possible).where(F.col("best_possible") > min_gain - _TIE)
 
-    def cut(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return _cut_series(rows, min_gain).assign(dimension=key[0], entity=key[1])
+    def cut(rows: pa.Table) -> pa.Table:
+        return _cut_series(rows, min_gain)
 
-    segments = candidates.drop("best_possible").groupBy(*ENTITY).applyInPandas(cut, _SEGMENT_SCHEMA)
-    return segments.withColumns({name: F.timestamp_seconds(F.col(name) * MINUTE) for name in ("first_minute", "last_minute")})
+    segments = candidates.drop("best_possible").groupBy(*ENTITY).applyInArrow(cut, _SEGMENT_SCHEMA)
+    bounds = ("first_minute", "last_minute")
+    return segments.withColumns({name: F.timestamp_seconds(F.col(name) * MINUTE) for name in bounds})
 
 
-def _cut_series(rows: pd.DataFrame, min_gain: float) -> pd.DataFrame:
-    minute, total, errors = rows.sort_values("minute")[["minute", "total", "errors"]].to_numpy().T
+def _cut_series(rows: pa.Table, min_gain: float) -> pa.Table:
+    rows = rows.sort_by("minute")
+    minute, total, errors = (rows[name].to_numpy() for name in ("minute", "total", "errors"))
     total_before, errors_before = (np.concatenate(([0], np.cumsum(counts))) for counts in (total, errors))
     cuts = sorted(_cuts(total_before, errors_before, min_gain))
-    bounds = np.array([0, *cuts, len(minute)] if cuts else [], dtype=np.int64)
-    return pd.DataFrame(
+    bounds = np.array([0, *cuts, len(minute)] if cuts else [0])
+    return pa.table(
         {
+            **{name: rows[name][: len(bounds) - 1] for name in ("dimension", "entity")},
             "first_minute": minute[bounds[:-1]],
             "last_minute": minute[bounds[1:] - 1],
             "total": np.diff(total_before[bounds]),

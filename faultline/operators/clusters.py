@@ -29,7 +29,7 @@ def offender_clusters(requests: DataFrame, thresholds: Thresholds = DEFAULT_THRE
 
     links = pairs.where(F.col("errors") > 0)
     for rule, end in zip(ENTITY_RULES, ("a", "b"), strict=True):
-        nodes = members.where(is_dimension(rule)).select(F.col("entity").alias(rule.dimension), F.col("node").alias(end))
+        nodes = members.where(is_dimension(rule)).select("entity", "node").toDF(rule.dimension, end)
         links = links.join(nodes, rule.dimension)
 
     labelled = with_components(members, links.select("a", "b")).withColumn("member", F.concat_ws(":", *ENTITY))
@@ -56,7 +56,8 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
         between_groups = edges.where(F.col("a") != F.col("b"))
-        edges = materialize(between_groups.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        lower_first = between_groups.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        edges = materialize(lower_first.distinct())
 
     # Follow the leaders from the last pass back, so that the small tables are joined first.
     components = None

@@ -39,9 +39,9 @@ def count_by_entity(parsed: DataFrame, scope: Sequence[str] = (), rules: Sequenc
     )
 
 
-def count_by_batch(parsed: DataFrame, time: str = "record_time") -> DataFrame:
+def count_by_batch(parsed: DataFrame, time: str = "record_time", rules: Sequence[Rule] = RULES) -> DataFrame:
     """Entity counts for each ten-second ``batch_id`` of ``time``."""
-    return count_by_entity(parsed.withColumn("batch_id", batch_of(time)), ["batch_id"])
+    return count_by_entity(parsed.withColumn("batch_id", batch_of(time)), ["batch_id"], rules)
 
 
 def add_counts(counts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -49,6 +49,12 @@ def add_counts(counts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return counts.groupBy(*scope, *ENTITY).agg(*(F.sum(name).alias(name) for name in MEASURES))
 
 
+def without_rare(counts: DataFrame) -> DataFrame:
+    """Entity counts without the long tail of clients and URLs too rare to alert or to calibrate on."""
+    fewest = F.least(rule_value("min_requests_to_alert"), rule_value("min_requests_to_calibrate"))
+    return counts.where(is_dimension(GLOBAL) | (F.col("total") >= fewest))
+
+
 def dimension_rows(spark: SparkSession, rules: Sequence[Rule] = RULES) -> DataFrame:
     """One row per ``dimension``, for reports that list a dimension even when it has no data."""
     names = F.array(*(F.lit(rule.dimension) for rule in rules))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.clock import batch_of
 from faultline.operators.alerts import ALERT_KEY, raise_alerts
-from faultline.operators.counts import ENTITY, count_by_entity, per_entity
+from faultline.operators.counts import ENTITY, count_by_batch, count_by_entity, per_entity
 from faultline.operators.ordered import running_sums
 from faultline.policy import DEFAULT_THRESHOLDS, ENTITY_RULES, GLOBAL, IP, URL, Thresholds, is_dimension
 
@@ -14,41 +14,33 @@ def alert_evidence(requests: DataFrame, thresholds: Thresholds = DEFAULT_THRESHO
     """For each client or URL alert, the commonest status and counterpart among its errors.
 
     A client's counterparts are the URLs it failed on, and a URL's the clients it failed. Errors are
-    tallied by status and by counterpart in the pass that also finds the alerts, so there is no join.
+    tallied in a second pass of their own, which keeps the many successes out of the finer groups.
     """
-    is_error, status, counterpart = F.col("is_error"), F.col("status"), F.col("counterpart")
     scope = ["batch_id", *ENTITY]
-    described = requests.withColumns(
-        {
-            "batch_id": batch_of("record_time"),
-            "status": F.when(is_error, status),
-            "failed_ip": F.when(is_error, F.col("ip")),
-            "failed_url": F.when(is_error, F.col("url")),
-        }
-    )
-    rows = per_entity(described, ["batch_id", "status", "failed_ip", "failed_url"], ENTITY_RULES)
+    batches = requests.withColumn("batch_id", batch_of("record_time"))
+    counts = count_by_entity(batches, ["batch_id"], ENTITY_RULES)
+    alerts = raise_alerts(counts, thresholds, ["batch_id", "dimension", "errors"])
+
+    failures = batches.where("is_error").withColumns({"failed_ip": F.col("ip"), "failed_url": F.col("url")})
     other_side = F.when(is_dimension(IP), F.col("failed_url")).otherwise(F.col("failed_ip"))
-    facets = F.stack(F.lit(2), F.lit(True), status, F.lit(None), F.lit(False), F.lit(None), other_side)
     tallies = (
-        rows.select(*scope, facets.alias("by_status", "status", "counterpart"))
-        .where(F.col("by_status") | counterpart.isNotNull())
-        .groupBy(*scope, status, counterpart)
+        per_entity(failures, ["batch_id", "status", "failed_ip", "failed_url"], ENTITY_RULES)
+        .withColumn("counterpart", other_side)
+        .groupingSets([[*scope, "status"], [*scope, "counterpart"]], *scope, "status", "counterpart")
         .agg(F.count("*").alias("tally"))
     )
 
-    def commonest(value: Column) -> Column:
-        return F.min(F.when(value.isNotNull(), F.struct((-F.col("tally")).alias("rank"), value.alias("value"))))
+    def commonest(name: str) -> Column:
+        return F.min(F.when(F.col(name).isNotNull(), F.struct((-F.col("tally")).alias("rank"), name)))
 
-    counts = tallies.groupBy(*scope).agg(
-        F.sum(F.when(counterpart.isNull(), F.col("tally"))).alias("total"),
-        F.sum(F.when(status.isNotNull(), F.col("tally"))).alias("errors"),
-        commonest(status)["value"].alias("top_status"),
-        F.count(counterpart).alias("counterparts"),
-        commonest(counterpart)["value"].alias("top_counterpart"),
-        (-commonest(counterpart)["rank"]).alias("top_counterpart_errors"),
-    )
-    evidence = ["errors", "top_status", "counterparts", "top_counterpart", "top_counterpart_errors"]
-    return raise_alerts(counts, thresholds, ["batch_id", *evidence]).select(*ALERT_KEY, *evidence)
+    evidence = {
+        "top_status": commonest("status")["status"],
+        "counterparts": F.count("counterpart"),
+        "top_counterpart": commonest("counterpart")["counterpart"],
+        "top_counterpart_errors": -commonest("counterpart")["rank"],
+    }
+    found = tallies.groupBy(*scope).agg(*(value.alias(name) for name, value in evidence.items()))
+    return alerts.join(found, scope).select(*ALERT_KEY, "errors", *evidence)
 
 
 def root_causes(requests: DataFrame, requests_per_error: int = round(1 / GLOBAL.default_threshold)) -> DataFrame:
@@ -57,7 +49,7 @@ def root_causes(requests: DataFrame, requests_per_error: int = round(1 / GLOBAL.
     A URL's *excess* is how many more requests it would take to dilute its errors to that rate. A
     batch alerts while the excesses add up to more than zero, so removing the largest first is best.
     """
-    counts = count_by_entity(requests.withColumn("batch_id", batch_of("record_time")), ["batch_id"], [URL])
+    counts = count_by_batch(requests, rules=[URL])
     excess = requests_per_error * F.col("errors") - F.col("total")
     # URLs without excess are never removed, and fold into one row per batch that sorts last.
     suspects = (

@@ -12,6 +12,7 @@ from faultline.functions.strict_json import (
     json_object,
     json_text,
 )
+from faultline.functions.text import fill
 from faultline.operators.calibration import THRESHOLD_COLUMNS
 from faultline.operators.ordered import with_previous
 from faultline.operators.parsing import with_costly_column
@@ -21,6 +22,9 @@ DOCUMENT_MEMBERS = "`global` variant, ip variant, url variant, metadata variant"
 
 LOADED, DEFAULT, INVALID = "loaded", "default", "invalid"
 
+# How the operator's report shows an offender.
+REPORT_LINE = "- {entity}: {rate} ({total} req)"
+
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Add each ``body``'s ``state``, its thresholds, and its ``metadata`` with two members of it.
@@ -51,6 +55,11 @@ def usable_versions(versions: DataFrame) -> DataFrame:
     return parse_documents(versions).where(F.col("state") != INVALID)
 
 
+def latest_body(versions: DataFrame) -> str | None:
+    """The text of the latest usable version; None if that is a removed file, or if there is none."""
+    return usable_versions(versions).agg(F.max_by("body", F.struct("saved_at", "version_id"))).first()[0]
+
+
 def saved_thresholds(versions: DataFrame) -> DataFrame:
     """One row per usable version and ``dimension``, with its ``saved_threshold``."""
     by_name = [F.col(name).alias(dimension) for dimension, name in THRESHOLD_COLUMNS.items()]
@@ -87,8 +96,6 @@ def offender_report(documents: DataFrame) -> DataFrame:
     entity = json_text(F.try_variant_get(entry, F.concat(F.lit("$."), "dimension"), "variant"))
     error_rate = json_number(json_member(entry, "error_rate"))
     total = json_integer(json_member(entry, "total_requests"))
-    line = F.format_string("- %s: %s (%d req)", entity, percent_text(error_rate, 1), total)
-    complete = entity.isNotNull() & error_rate.isNotNull() & total.isNotNull()
     return entries.select(
         *keys,
         "dimension",
@@ -96,5 +103,5 @@ def offender_report(documents: DataFrame) -> DataFrame:
         entity.alias("entity"),
         error_rate.alias("error_rate"),
         total.alias("total_requests"),
-        F.when(complete, line).alias("report_line"),
+        fill(REPORT_LINE, entity=entity, rate=percent_text(error_rate, 1), total=total).alias("report_line"),
     )

@@ -7,6 +7,7 @@ from faultline.functions.clock import period_number
 from faultline.functions.numbers import TOLERANCE
 from faultline.operators.calibration import floored
 from faultline.operators.counts import ENTITY, calibration_rates, count_by_entity, dimension_rows, with_error_rate
+from faultline.operators.quantiles import cumulate, interpolated_quantile, rate_histogram, value_at_rank
 from faultline.policy import CALIBRATION_PERCENTILE, ENTITY_RULES, PERIOD_SECONDS, URL, by_dimension, rule_value
 from faultline.sources.scratch import materialize
 
@@ -14,6 +15,7 @@ CLIP_DEVIATIONS = 3
 RANK_ACCURACY = 10_000
 """An approximate percentile is off by at most one rank in this many."""
 
+_CONFIDENCE_Z = 1.96
 _NO_VARIANCE = 1e-12
 
 
@@ -48,6 +50,27 @@ def approximate_thresholds(counts: DataFrame) -> DataFrame:
     )
 
 
+def percentile_confidence(counts: DataFrame) -> DataFrame:
+    """The calibration percentile of clients and of URLs, with a 95% confidence interval around it.
+
+    How many entities lie below the true percentile is binomial, whatever the rates' distribution, so
+    two ranks bound it. A bound is null if there are too few entities for its rank to exist.
+    """
+    error_rate = F.col("error_rate")
+    expected_rank = F.col("weight_in_group") * CALIBRATION_PERCENTILE
+    margin = _CONFIDENCE_Z * F.sqrt(expected_rank * (1 - CALIBRATION_PERCENTILE))
+    return (
+        cumulate(rate_histogram(calibration_rates(counts)), ["dimension"], "error_rate")
+        .groupBy("dimension")
+        .agg(
+            F.sum("weight").alias("entities"),
+            interpolated_quantile(error_rate, CALIBRATION_PERCENTILE).alias("p99_rate"),
+            value_at_rank(error_rate, F.floor(expected_rank - margin)).alias("p99_at_least"),
+            value_at_rank(error_rate, F.ceil(expected_rank + margin) + 1).alias("p99_at_most"),
+        )
+    )
+
+
 def clip_thresholds(counts: DataFrame, deviations: float = CLIP_DEVIATIONS) -> DataFrame:
     """Thresholds from normal entities only, by sigma clipping.
 
@@ -55,8 +78,7 @@ def clip_thresholds(counts: DataFrame, deviations: float = CLIP_DEVIATIONS) -> D
     until none is. What remains is always all rates up to some cutoff, so each pass is one filtered
     aggregation over the histogram of rates, and only the two cutoffs change between passes.
     """
-    histogram = calibration_rates(counts).groupBy("dimension", "error_rate").agg(F.count("*").alias("weight"))
-    histogram = materialize(histogram)
+    histogram = materialize(rate_histogram(calibration_rates(counts)))
     cutoffs = {rule.dimension: float("inf") for rule in ENTITY_RULES}
     removals = dict.fromkeys(cutoffs, 0)
     lowest = dict.fromkeys(cutoffs, 0.0) | dict(histogram.groupBy("dimension").min("error_rate").collect())

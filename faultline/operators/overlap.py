@@ -69,7 +69,8 @@ def _candidates(prefixes: DataFrame, tile_size: int) -> DataFrame:
     """Pairs whose prefixes meet. A crowded batch is cut into tiles that go to different tasks."""
     tiles = F.ceil(F.col("crowd") / tile_size)
     turn = F.struct("prefix_end", "url")
-    ones = prefixes.select("batch_id", F.pmod(F.xxhash64("url"), tiles).alias("tile"), "url", "batches", turn.alias("turn"))
+    own_tile = F.pmod(F.xxhash64("url"), tiles)
+    ones = prefixes.select("batch_id", own_tile.alias("tile"), "url", "batches", turn.alias("turn"))
     others = prefixes.select(
         "batch_id",
         F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),

@@ -1,21 +1,24 @@
 """The JSON records of the alert topic: writing them, and reading them back with validation."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import batch_start, parse_utc_iso, utc_iso_text
 from faultline.functions.numbers import percent_text
 from faultline.functions.strict_json import json_integer, json_object, json_text
+from faultline.functions.text import fill
 from faultline.operators.alerts import ALERT_KEY, HIGH, MEDIUM
 from faultline.operators.parsing import with_costly_column
 from faultline.policy import GLOBAL, IP, URL
 from faultline.sources.topics import RECORD_ID
 
-# The wording that consumers of the alert topic expect; %1$s is the entity and %2$s the rate.
+# The wording that consumers of the alert topic expect.
 MESSAGES = {
-    GLOBAL.alert_type: "Taux d'erreur global élevé: %2$s",
-    IP.alert_type: "IP %1$s avec taux d'erreur élevé: %2$s",
-    URL.alert_type: "URL %1$s avec taux d'erreur élevé: %2$s",
+    GLOBAL.alert_type: "Taux d'erreur global élevé: {rate}",
+    IP.alert_type: "IP {entity} avec taux d'erreur élevé: {rate}",
+    URL.alert_type: "URL {entity} avec taux d'erreur élevé: {rate}",
 }
 
 # The members of an alert record, in the order in which they are written, and their types.
@@ -51,10 +54,17 @@ def _raised_at() -> Column:
 
 def with_payload(alerts: DataFrame) -> DataFrame:
     """Add each alert's ``message`` text and JSON ``payload``."""
+    message, payload = _message_and_payload()
+    return alerts.withColumn("message", message).withColumn("payload", payload)
+
+
+@cache
+def _message_and_payload() -> tuple[Column, Column]:
+    """Built once, and not again for every micro-batch."""
     alert_type, entity = F.col("alert_type"), F.col("entity")
     percent = percent_text(F.col("error_rate"), 2)
     message = F.coalesce(
-        *(F.when(alert_type == name, F.format_string(text, entity, percent)) for name, text in MESSAGES.items())
+        *(F.when(alert_type == name, fill(text, entity=entity, rate=percent)) for name, text in MESSAGES.items())
     )
     record = F.struct(
         utc_iso_text(_raised_at()).alias("timestamp"),
@@ -68,8 +78,7 @@ def with_payload(alerts: DataFrame) -> DataFrame:
         F.when(alert_type != GLOBAL.alert_type, F.col("total_requests")).alias("total_requests"),
         "batch_id",
     )
-    payload = F.to_json(record, {"ignoreNullFields": "true"})
-    return alerts.withColumn("message", message).withColumn("payload", payload)
+    return message, F.to_json(record, {"ignoreNullFields": "true"})
 
 
 def alert_messages(alerts: DataFrame) -> DataFrame:

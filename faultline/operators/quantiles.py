@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from faultline.operators.ordered import running_sums
 
 
+def rate_histogram(rates: DataFrame) -> DataFrame:
+    """How many rows of each ``dimension`` have each ``error_rate``, as its ``weight``."""
+    return rates.groupBy("dimension", "error_rate").agg(F.count("*").alias("weight"))
+
+
 def cumulate(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Prepare rows of ``keys``, ``value`` and its ``weight`` for the aggregates below."""
     return running_sums(histogram, keys, [value], ["weight"])
@@ -34,3 +39,8 @@ def covers_percent(percent: Column | int) -> Column:
 def lowest_covering(value: Column, percent: Column | int) -> Column:
     """Aggregate: the lowest value with at least ``percent`` of the weight at or below it."""
     return F.min(F.when(covers_percent(percent), value))
+
+
+def value_at_rank(value: Column, rank: Column) -> Column:
+    """Aggregate: the group's ``rank``-th lowest value, counted from 1; null if it has no such rank."""
+    return F.max(F.when((rank - F.col("weight_before")).between(1, F.col("weight")), value))

@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.functions.numbers import rate
 from faultline.operators.counts import ENTITY, dimension_rows
 from faultline.operators.documents import saved_thresholds
 from faultline.operators.ordered import running_sums
-from faultline.operators.quantiles import covers_percent, cumulate
-from faultline.policy import IP, is_dimension, rule_value
+from faultline.operators.quantiles import covers_percent, cumulate, rate_histogram
+from faultline.policy import BATCH_SECONDS, DEFAULT_THRESHOLDS, IP, Thresholds, by_dimension, is_dimension, rule_value
 
 BUDGET_PERCENTS = (1, 5, 10, 25)
+HIGHEST_MINIMUM = 20
 
 
 def replay_versions(checks: DataFrame, versions: DataFrame) -> DataFrame:
@@ -31,10 +33,11 @@ def replay_versions(checks: DataFrame, versions: DataFrame) -> DataFrame:
         .agg(F.sum(F.when(by_rate, F.col("checks"))).alias("alerts"), F.count_if(~by_rate).alias("batches"))
         .withColumn("high_alerts", F.when(error_rate > rule_value("high_severity_above"), F.col("alerts")))
     )
-    candidates = saved_thresholds(versions).select("version_id", "dimension", F.col("saved_threshold").alias("error_rate"))
+    candidates = saved_thresholds(versions).drop("saved_at").withColumnRenamed("saved_threshold", "error_rate")
     measures = ("alerts", "high_alerts", "batches")
     from_the_top = [error_rate.desc(), F.asc_nulls_last("version_id")]
-    summed = running_sums(histogram.unionByName(candidates, allowMissingColumns=True), ["dimension"], from_the_top, measures)
+    mixed = histogram.unionByName(candidates, allowMissingColumns=True)
+    summed = running_sums(mixed, ["dimension"], from_the_top, measures)
     return summed.where(F.col("version_id").isNotNull()).select(
         "version_id",
         rule_value("alert_type"),
@@ -79,12 +82,30 @@ def sweep_thresholds(checks: DataFrame) -> DataFrame:
     )
 
 
+def sweep_minimum_volumes(
+    counts: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, highest: int = HIGHEST_MINIMUM
+) -> DataFrame:
+    """For each minimum volume up to ``highest``: the alerts on per-batch ``counts``, and their share of all errors."""
+    is_over = rate("errors", "total") > by_dimension(thresholds)
+    levels = (
+        counts.groupBy("dimension", F.least("total", F.lit(highest)).alias("volume"), is_over.alias("is_over"))
+        .agg(F.count("*").alias("rates"), F.sum("errors").alias("errors"))
+        .withColumn("min_requests", F.explode(F.sequence(F.lit(1), F.lit(highest))))
+    )
+    is_judged = F.col("volume") >= F.col("min_requests")
+    is_alert = is_judged & F.col("is_over")
+    return levels.groupBy(rule_value("alert_type"), "min_requests").agg(
+        _sum_where(is_judged, "rates").alias("checks"),
+        _sum_where(is_alert, "rates").alias("alerts"),
+        rate(_sum_where(is_alert, "errors"), F.sum("errors")).alias("share_of_errors"),
+    )
+
+
 def thresholds_for_budgets(checks: DataFrame, percents: Sequence[int] = BUDGET_PERCENTS) -> DataFrame:
     """Per alert type, the lowest observed rate at which at most a given percentage of checks alerts."""
-    histogram = checks.groupBy("dimension", "error_rate").agg(F.count("*").alias("weight"))
     above = F.col("weight_in_group") - F.col("weight_before") - F.col("weight")
     return (
-        cumulate(histogram, ["dimension"], "error_rate")
+        cumulate(rate_histogram(checks), ["dimension"], "error_rate")
         .withColumn("budget_pct", F.explode(F.lit(list(percents))))
         .where(covers_percent(100 - F.col("budget_pct")))
         .groupBy(rule_value("alert_type"), "budget_pct")
@@ -125,3 +146,27 @@ def precision_and_recall(counts: DataFrame, labels: DataFrame) -> DataFrame:
         .withColumn("precision", F.try_divide(hits, hits + F.col("false_positives")))
         .withColumn("recall", F.try_divide(hits, hits + F.col("false_negatives")))
     )
+
+
+def detection_delays(counts: DataFrame, labels: DataFrame, threshold: float = IP.default_threshold) -> DataFrame:
+    """For each address that analysts found abusive, how long it ran before its first alert, if it had one.
+
+    ``counts`` are per batch. The delay runs from the start of the client's first batch to the end of
+    its first alerting one, and ``requests_unnoticed`` are those it had made by then.
+    """
+    abusers = latest_verdicts(labels).where(F.col("abusive") == 1)
+    batches = counts.where(is_dimension(IP)).withColumnRenamed("entity", "ip").join(abusers, "ip", "left_semi")
+    batch_id, detected_in = F.col("batch_id"), F.col("detected_in")
+    is_alert = (F.col("total") >= IP.min_requests_to_alert) & (rate("errors", "total") > threshold)
+    # A client has at most one row per ten-second batch, so this window doesn't grow with traffic.
+    return (
+        batches.withColumn("detected_in", F.min(F.when(is_alert, batch_id)).over(Window.partitionBy("ip")))
+        .groupBy("ip")
+        .agg(
+            F.sum("total").alias("requests"),
+            F.sum("errors").alias("errors"),
+            F.min(batch_id).alias("first_batch_id"),
+            ((F.min(detected_in) + 1 - F.min(batch_id)) * BATCH_SECONDS).alias("seconds_to_alert"),
+            _sum_where(detected_in.isNull() | (batch_id <= detected_in), "total").alias("requests_unnoticed"),
+        )
+    )

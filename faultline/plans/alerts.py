@@ -31,6 +31,11 @@ def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_history.incidents(read_alerts(spark, data_dir))
 
 
+def incident_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subject's mean time to recover and between incidents, which tell flapping from long outages."""
+    return alert_history.reliability(read_alerts(spark, data_dir))
+
+
 def alert_daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert volume, severity, newcomers and the noisiest subject, per day and type."""
     return alert_history.daily_digest(read_alerts(spark, data_dir))

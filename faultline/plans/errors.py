@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.jobs.totals import RunningTotals, days_in
-from faultline.operators import breakdowns, change_points, clusters, counts, diagnosis, summaries, trends
+from faultline.operators import breakdowns, budgets, change_points, clusters, counts, diagnosis, summaries, trends
 from faultline.plans.inputs import read_requests
 from faultline.policy import ENTITY_RULES
 from faultline.sources.catalog import read_table
@@ -86,6 +86,11 @@ def error_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.spikes(read_requests(spark, data_dir))
 
 
+def error_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times at which a route was spending a 1% budget of server errors fast enough to page someone."""
+    return budgets.fast_burns(read_requests(spark, data_dir))
+
+
 def error_rate_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of the site and of each URL, cut where the error rate shifted."""
     return change_points.rate_segments(read_requests(spark, data_dir))

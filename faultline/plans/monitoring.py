@@ -8,16 +8,16 @@ from faultline.jobs import backfill
 from faultline.jobs.calibrate import calibrate
 from faultline.operators.alerts import ALERT_KEY, in_sending_order, raise_alerts
 from faultline.operators.counts import count_by_batch
+from faultline.operators.documents import latest_body
 from faultline.operators.holdout import last_day_start
 from faultline.operators.payloads import with_payload
 from faultline.plans.inputs import read_requests
 from faultline.policy import DEFAULT_THRESHOLDS
-from faultline.sources.alert_files import read_alert_files
+from faultline.sources import files
 from faultline.sources.catalog import log_topic, read_table, table_path
 from faultline.sources.scratch import new_folder
-from faultline.sources.threshold_file import restore_latest
 from faultline.sources.topics import Source, TextFolder
-from faultline.streaming.monitor import Monitor
+from faultline.streaming.monitor import Monitor, read_sent_alerts
 from faultline.streaming.thresholds import FixedThresholds, PreviousPeriod, SavedVersions, ThresholdPolicy
 
 
@@ -28,14 +28,15 @@ def _drained_monitor(spark: SparkSession, source: Source, thresholds: str | Thre
 
 def _sent_alerts(spark: SparkSession, source: Source, thresholds: str | ThresholdPolicy, folder: str) -> DataFrame:
     monitor = _drained_monitor(spark, source, thresholds, folder)
-    return read_alert_files(f"{folder}/alerts", monitor.batch_stats())
+    return read_sent_alerts(f"{folder}/alerts", monitor.batch_stats())
 
 
 def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the monitor sends for the log stream, under the latest usable thresholds."""
     folder = new_folder(spark, "monitor")
     threshold_file = f"{folder}/thresholds.json"
-    restore_latest(read_table(spark, data_dir, "threshold_files"), threshold_file)
+    if (body := latest_body(read_table(spark, data_dir, "threshold_files"))) is not None:
+        files.write_text(spark, threshold_file, body)
     return _sent_alerts(spark, log_topic(data_dir), threshold_file, folder)
 
 

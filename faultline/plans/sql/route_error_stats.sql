@@ -1,6 +1,5 @@
-WITH $parsed
-SELECT array_to_string(list_transform(string_split(regexp_extract(entity, '^[^?#]*'), '/'),
-                                      lambda segment: if(regexp_full_match(segment, '[0-9]+'), '{id}', segment)), '/') AS route,
-       count(*) AS urls, sum(total)::BIGINT AS total, sum(errors)::BIGINT AS errors, sum(errors) / sum(total) AS error_rate,
-       sum(if(total < 3, errors, 0))::BIGINT AS rare_url_errors
-FROM entities WHERE dimension = 'url' GROUP BY route
+WITH $parsed,
+$routes
+SELECT route, count(*) AS urls, sum(url_total)::BIGINT AS total, sum(url_errors)::BIGINT AS errors,
+       errors / total AS error_rate, sum(if(url_total < 3, url_errors, 0))::BIGINT AS rare_url_errors
+FROM routes GROUP BY route

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.jobs.calibrate import calibrate, read_calibration
+from faultline.jobs.calibrate import calibrate, calibrate_on_counts, read_calibration
 from faultline.jobs.threshold_tables import save_period_thresholds, save_url_thresholds
+from faultline.jobs.totals import RunningTotals, days_in
 from faultline.operators import calibration, documents, estimators, tuning
 from faultline.operators.alerts import checks_of
 from faultline.operators.counts import count_by_batch, count_by_entity
@@ -34,9 +35,24 @@ def validate_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibrate(spark, log_topic(data_dir), [path]).validation
 
 
+def calibrate_from_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thresholds and their replay, calibrated on totals that were merged day by day and not on the log."""
+    folder, records = new_folder(spark, "calibration"), read_table(spark, data_dir, "log_records")
+    totals = RunningTotals(spark, f"{folder}/totals")
+    for day in days_in(records):
+        totals.merge_day(records, day)
+    return calibrate_on_counts(totals.entity_counts(), [f"{folder}/thresholds.json"]).validation
+
+
+def threshold_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the calibration percentiles can be trusted, given how many clients and URLs they rest on."""
+    return estimators.percentile_confidence(_entity_counts(spark, data_dir))
+
+
 def load_threshold_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a starting monitor would make of each version of the threshold file."""
-    return documents.parse_documents(read_table(spark, data_dir, "threshold_files")).drop("saved_at", "body", "metadata")
+    versions = read_table(spark, data_dir, "threshold_files")
+    return documents.parse_documents(versions).drop("saved_at", "body", "metadata")
 
 
 def threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +85,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.sweep_thresholds(_batch_checks(spark, data_dir))
 
 
+def minimum_volume_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert volume, and the share of errors that alerts cover, at every minimum volume from 1 to 20."""
+    return tuning.sweep_minimum_volumes(count_by_batch(read_requests(spark, data_dir), rules=ENTITY_RULES))
+
+
 def thresholds_for_alert_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest thresholds at which at most 1%, 5%, 10% or 25% of checks alert."""
     return tuning.thresholds_for_budgets(_batch_checks(spark, data_dir))
@@ -80,6 +101,12 @@ def ip_threshold_precision_recall(spark: SparkSession, data_dir: str) -> DataFra
     return tuning.precision_and_recall(counts, read_table(spark, data_dir, "client_labels"))
 
 
+def abuse_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each client that analysts found abusive went on before the monitor alerted on it."""
+    counts = count_by_batch(read_requests(spark, data_dir), rules=[IP])
+    return tuning.detection_delays(counts, read_table(spark, data_dir, "client_labels"))
+
+
 def approx_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client and URL thresholds from an approximate percentile."""
     return estimators.approximate_thresholds(_entity_counts(spark, data_dir))

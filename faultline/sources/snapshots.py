@@ -45,13 +45,7 @@ class Snapshot:
         folders = [f"{self.path}/{folder}" for folder in saved["folders"]]
         return self.spark.read.schema(StructType.fromJson(saved["schema"])).parquet(*folders)
 
-    def parts(self, name: str) -> int:
-        """In how many appends the saved frame of this name was written."""
-        return len(self._commit["frames"][name]["folders"])
-
-    def commit(
-        self, frames: Mapping[str, DataFrame | None], note: dict | None = None, append: bool = False
-    ) -> None:
+    def commit(self, frames: Mapping[str, DataFrame | None], note: dict | None = None, append: bool = False) -> None:
         """Replace the named frames, or append to them. None drops a frame; others stay as they are."""
         saved = dict(self._commit["frames"])
         for name, frame in frames.items():

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faultline.sources import files
-from faultline.sources.scratch import cached
+from faultline.sources.scratch import cached, materialize, scratch_scope
 from faultline.sources.snapshots import Snapshot
 
 Schema = StructType | str
@@ -86,8 +86,14 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows``, in place of all stored rows that agree with one of them in ``keys``."""
-        untouched = self.read().join(rows.select(*keys), list(keys), "left_anti")
-        self.replace(rows.unionByName(untouched))
+        if not self.version:
+            self.replace(rows)
+            return
+        with scratch_scope(rows.sparkSession):
+            rows = materialize(rows)
+            if not rows.isEmpty():
+                untouched = self.read().join(rows.select(*keys), list(keys), "left_anti")
+                self.replace(rows.unionByName(untouched))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: str | None = None) -> bool:
         """Save ``combine`` of the stored rows and ``rows`` together.

@@ -3,12 +3,9 @@
 import json
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from faultline.operators.calibration import THRESHOLD_COLUMNS
-from faultline.operators.documents import DEFAULT, INVALID, parse_documents, usable_versions
-from faultline.policy import Thresholds
+from faultline.policy import DEFAULT_THRESHOLDS, Thresholds
 from faultline.sources import files
 
 log = logging.getLogger(__name__)
@@ -18,12 +15,6 @@ class InvalidThresholdFile(ValueError):
     """The file exists but isn't a JSON object with the numbers ``global``, ``ip`` and ``url``."""
 
 
-def read_document(spark: SparkSession, path: str) -> DataFrame:
-    """The file as one row with its ``body``, which is null if there is no file."""
-    body = F.lit(files.read_text(spark, path)).cast("string")
-    return spark.range(1, numPartitions=1).select(body.alias("body"))
-
-
 def save_document(spark: SparkSession, path: str, document: dict) -> None:
     """Write a document, creating its folder and replacing an earlier one in a single step."""
     files.write_text(spark, path, json.dumps(document, indent=2) + "\n")
@@ -31,17 +22,18 @@ def save_document(spark: SparkSession, path: str, document: dict) -> None:
 
 def load_thresholds(spark: SparkSession, path: str) -> Thresholds:
     """The thresholds in a file, or the defaults if it is missing. A broken file is refused."""
-    parsed = parse_documents(read_document(spark, path)).select("state", *THRESHOLD_COLUMNS.values()).first()
-    if parsed.state == INVALID:
-        raise InvalidThresholdFile(f"{path} must be a JSON object with the numbers global, ip and url")
-    if parsed.state == DEFAULT:
+    text = files.read_text(spark, path)
+    if text is None:
         log.warning("There is no threshold file at %s; using the defaults", path)
-    return {dimension: parsed[name] for dimension, name in THRESHOLD_COLUMNS.items()}
+        return DEFAULT_THRESHOLDS
+    try:
+        document = json.loads(text, parse_int=float, parse_constant=_refuse)
+    except ValueError as error:
+        raise InvalidThresholdFile(f"{path} is not JSON: {error}") from error
+    if not isinstance(document, dict) or not all(isinstance(document.get(name), float) for name in DEFAULT_THRESHOLDS):
+        raise InvalidThresholdFile(f"{path} must be a JSON object with the numbers global, ip and url")
+    return {name: document[name] for name in DEFAULT_THRESHOLDS}
 
 
-def restore_latest(versions: DataFrame, path: str) -> None:
-    """Write the latest usable of the saved versions to ``path``, unless it is a removed file."""
-    newest = F.max_by("body", F.struct("saved_at", "version_id"))
-    body = usable_versions(versions).agg(newest).first()[0]
-    if body is not None:
-        files.write_text(versions.sparkSession, path, body)
+def _refuse(constant: str) -> float:
+    raise ValueError(f"{constant} is not a number")

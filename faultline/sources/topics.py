@@ -36,6 +36,10 @@ class Source(Protocol):
     def in_time_order(self) -> bool:
         """Whether later deliveries of the stream hold later records."""
 
+    @property
+    def is_rate_limited(self) -> bool:
+        """Whether a delivery of the stream may leave records that are already there to the next."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All records that are there now."""
 
@@ -64,6 +68,10 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     in_time_order: bool = True
 
+    @property
+    def is_rate_limited(self) -> bool:
+        return "maxoffsetspertrigger" in map(str.lower, self.options)
+
     def read_options(self) -> dict[str, str]:
         """Connector options for reading the whole topic once."""
         return self._options(subscribe=self.name, startingOffsets="earliest", endingOffsets="latest")
@@ -119,7 +127,11 @@ class TopicArchive:
 
     @property
     def in_time_order(self) -> bool:
-        return self.files_per_delivery is None or self.files_in_time_order
+        return self.files_in_time_order or not self.is_rate_limited
+
+    @property
+    def is_rate_limited(self) -> bool:
+        return self.files_per_delivery is not None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._in_range(spark.read.schema(RECORD_SCHEMA).parquet(self.path))

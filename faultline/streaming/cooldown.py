@@ -4,6 +4,7 @@ import sys
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -13,15 +14,11 @@ from pyspark.sql import functions as F
 from faultline.functions.clock import HOUR
 from faultline.operators.alert_history import SUBJECT
 from faultline.operators.alerts import ALERT_KEY, HIGH, MEDIUM
+from faultline.operators.ordered import top_per_group
 from faultline.operators.payloads import FIRST_SENT, decode_alerts, originals
 from faultline.sources.scratch import materialize
 from faultline.streaming.settling import PENDING, AppendingJob, Step
 
-_DECISIONS_SCHEMA = (
-    "alert_type string, entity string, batch_id bigint, severity string, notified boolean, "
-    "suppressed_before bigint, waited bigint, last_notified string, suppressed bigint"
-)
-
 # Tasks receive this module's functions themselves, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -41,7 +38,8 @@ class AlertCooldown(AppendingJob):
     schema = "alert_type string, entity string, batch_id bigint, severity string, suppressed_before bigint"
 
     def summarize(self, records: DataFrame) -> DataFrame:
-        return self.merge(decode_alerts(records).where("valid").select(*ALERT_KEY, *FIRST_SENT, "record_time", "severity"))
+        valid = decode_alerts(records).where("valid")
+        return self.merge(valid.select(*ALERT_KEY, *FIRST_SENT, "record_time", "severity"))
 
     def arrival_second(self) -> Column:
         return F.unix_seconds("record_time")
@@ -55,44 +53,55 @@ class AlertCooldown(AppendingJob):
         from_the_newest = Window.partitionBy(*SUBJECT).orderBy(F.desc("batch_id"))
         alerts = pending.withColumn("due", F.bool_or(held_long_enough).over(from_the_newest))
 
+        # Each alert starts out as if it were its subject's first.
         due = alerts.where("due").select(
             *ALERT_KEY,
             "severity",
-            F.lit(0).alias("waited"),
-            F.lit(None).cast("string").alias("last_notified"),
-            F.lit(0).alias("suppressed"),
+            F.lit(True).alias("is_new"),
+            F.lit(0).cast("bigint").alias("suppressed_before"),
+            F.col("batch_id").alias("notified_batch_id"),
+            F.col("severity").alias("notified_severity"),
         )
         decisions = materialize(
-            step.with_saved("waits", due)
+            step.with_saved("last_decisions", due)
             .repartition(*SUBJECT)
-            .sortWithinPartitions(*SUBJECT, F.asc_nulls_last("last_notified"), "batch_id")
-            .mapInPandas(partial(_decide, cooldown_batches=self.cooldown_batches), _DECISIONS_SCHEMA)
+            .sortWithinPartitions(*SUBJECT, "is_new", "batch_id")
+            .mapInPandas(partial(_decide, cooldown_batches=self.cooldown_batches), due.schema)
         )
-        self.append(decisions.where("notified"), step)
+        self.append(decisions.where(F.col("is_new") & (F.col("notified_batch_id") == F.col("batch_id"))), step)
 
-        wait = F.max(F.struct("batch_id", "severity", "waited", "last_notified", "suppressed")).alias("wait")
-        waits = decisions.groupBy(*SUBJECT).agg(wait).select(*SUBJECT, "wait.*")
-        return {PENDING: alerts.where(~F.col("due")).drop("due"), "waits": waits}
+        last_decisions = top_per_group(decisions, SUBJECT, [F.desc("batch_id")], 1).drop("rank")
+        return {
+            PENDING: alerts.where(~F.col("due")).drop("due"),
+            "last_decisions": last_decisions.withColumn("is_new", F.lit(False)),
+        }
 
 
 def _decide(chunks: Iterator[pd.DataFrame], cooldown_batches: int) -> Iterator[pd.DataFrame]:
-    """Walk through sorted alerts, each subject's saved wait first, in constant memory.
+    """Walk through sorted alerts, each subject's saved decision first, in constant memory.
 
     Whether an alert is notified depends on the last one that was, which no window can express.
     """
-    subject = None
+    last = None
     for chunk in chunks:
         decisions = []
-        for row in chunk.itertuples(index=False):
-            if subject != (row.alert_type, row.entity):
-                subject, judged_through = (row.alert_type, row.entity), row.batch_id
-                waited, last_notified, suppressed = row.waited, row.last_notified, row.suppressed
-            notified, suppressed_before = last_notified is None, suppressed
-            if row.batch_id > judged_through:
-                waited, judged_through = waited + row.batch_id - judged_through, row.batch_id
-                notified = waited >= cooldown_batches or (last_notified, row.severity) == (MEDIUM, HIGH)
-                suppressed += 1
-            if notified:
-                waited, last_notified, suppressed = 0, row.severity, 0
-            decisions.append((*subject, row.batch_id, row.severity, notified, suppressed_before, waited, last_notified, suppressed))
-        yield pd.DataFrame(decisions)
+        for alert in chunk.itertuples(index=False):
+            if last is None or (last.alert_type, last.entity) != (alert.alert_type, alert.entity):
+                decisions.append(last := alert)
+            elif alert.batch_id > last.batch_id:
+                decisions.append(last := _decide_after(last, alert, cooldown_batches))
+        if decisions:
+            yield pd.DataFrame(decisions)
+
+
+def _decide_after(last: NamedTuple, alert: NamedTuple, cooldown_batches: int) -> NamedTuple:
+    """``alert`` as decided. A suppressed one keeps pointing at the last notified one."""
+    suppressed = 0 if last.notified_batch_id == last.batch_id else last.suppressed_before + 1
+    has_cooled_down = alert.batch_id - last.notified_batch_id >= cooldown_batches
+    has_worsened = (last.notified_severity, alert.severity) == (MEDIUM, HIGH)
+    notified = alert if has_cooled_down or has_worsened else last
+    return alert._replace(
+        suppressed_before=suppressed,
+        notified_batch_id=notified.notified_batch_id,
+        notified_severity=notified.notified_severity,
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.clock import MICROS_PER_SECOND, MINUTE
 from faultline.operators.counts import ENTITY, per_entity
-from faultline.operators.grouping import chain_spans
+from faultline.operators.grouping import chain_spans, instant_span
 from faultline.operators.ordered import top_per_group
 from faultline.operators.parsing import parse_requests
 from faultline.policy import GLOBAL, is_dimension
@@ -81,7 +81,7 @@ class SilenceAlerts(StreamJob):
     schema = "record_partition bigint, silent_since timestamp, resumed_at timestamp"
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return records.select("record_partition", *(F.unix_micros("record_time").alias(name) for name in ("start", "end")))
+        return records.select("record_partition", *instant_span("record_time"))
 
     def deliver(self, rows: DataFrame, delivery_id: int) -> None:
         gap = self.silence_seconds * MICROS_PER_SECOND
@@ -90,7 +90,8 @@ class SilenceAlerts(StreamJob):
         activity = self._activity.read()
         newest = activity.agg(F.max("end")).first()[0]
         resumed = F.lead("start").over(Window.partitionBy("record_partition").orderBy("start"))
-        pauses = activity.withColumn("resumed", resumed).where(F.coalesce("resumed", F.lit(newest)) - F.col("end") > gap)
+        silent_for = F.coalesce("resumed", F.lit(newest)) - F.col("end")
+        pauses = activity.withColumn("resumed", resumed).where(silent_for > gap)
         self._silences.replace(
             pauses.select(
                 "record_partition",

@@ -164,7 +164,8 @@ class AlertState(StreamJob):
 
     def result(self) -> DataFrame:
         """The current state of every subject."""
-        last = (F.col(f"last.{name}").alias(f"last_{name}") for name in ("batch_id", "alert_time", "severity", "error_rate"))
+        details = ("batch_id", "alert_time", "severity", "error_rate")
+        last = (F.col("last")[name].alias(f"last_{name}") for name in details)
         return self._table.read().select(*SUBJECT, "first_batch_id", *last, "alerts")
 
     @cached_property

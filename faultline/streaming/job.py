@@ -7,10 +7,12 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from faultline.sources import files
 from faultline.sources.scratch import scratch_scope
 from faultline.sources.topics import RECORD_ID, Source
 
 _POLL_SECONDS = 1
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 @dataclass
@@ -29,6 +31,11 @@ class StreamJob(ABC):
 
     output_mode: ClassVar[str] = "append"
 
+    @property
+    def has_started(self) -> bool:
+        """Whether this job has been started before, in this or an earlier process."""
+        return files.exists(self.spark, f"{self.progress}/checkpoint")
+
     def prepare(self, records: DataFrame) -> DataFrame:
         """The streaming plan ahead of ``deliver``. Columns are only pruned from the scan here."""
         return records.select(*RECORD_ID, "record_time", "record_value")
@@ -70,5 +77,7 @@ class StreamJob(ABC):
         return writer.option("checkpointLocation", f"{self.progress}/{name}").start()
 
     def _deliver_and_tidy(self, rows: DataFrame, delivery_id: int) -> None:
+        # A cached delivery gets as many partitions as it needs. This is the stream's own copy of the session.
+        rows.sparkSession.conf.set(_COALESCE_CACHES, "true")
         with scratch_scope(self.spark):
             self.deliver(rows, delivery_id)

@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.numbers import rate
-from faultline.operators.counts import add_counts, count_by_batch
+from faultline.operators.alerts import ALERT_COLUMNS
+from faultline.operators.counts import add_counts, count_by_batch, without_rare
 from faultline.operators.parsing import parse_records
-from faultline.operators.payloads import alert_messages
+from faultline.operators.payloads import PAYLOAD_SCHEMA, alert_messages
 from faultline.policy import BATCH_SECONDS, GLOBAL, is_dimension
+from faultline.sources.scratch import materialize
 from faultline.sources.tables import read_or_empty, write_delivery
 from faultline.sources.threshold_file import load_thresholds
-from faultline.sources.topics import Sink, Source
+from faultline.sources.topics import Sink
 from faultline.streaming.settling import PENDING, SettlingJob, Step
 from faultline.streaming.thresholds import FixedThresholds, ThresholdPolicy
 
@@ -56,20 +58,44 @@ class Monitor(SettlingJob):
     def settle(self, pending: DataFrame, step: Step) -> Mapping[str, DataFrame]:
         is_closed = step.is_past(self.arrival_second())
         closed = pending.where(is_closed)
-        if closed.isEmpty():
-            return {PENDING: pending}
+        if not self.thresholds.needs_rare_entities:
+            closed = without_rare(closed)
+        if step.is_last:
+            closed = materialize(closed)
+        to_save = {} if closed.isEmpty() else self._judge(closed, step)
+        return {PENDING: pending.where(~is_closed), **to_save}
+
+    def batch_stats(self) -> DataFrame:
+        """The account so far: one row for every batch that had a record."""
+        return read_or_empty(self.spark, self.stats, STATS_SCHEMA)
 
-        alerts, to_save = self.thresholds.alerts(closed, step)
-        account = write_delivery(_account(closed, alerts), self.stats, step.name)
+    def _judge(self, counts: DataFrame, step: Step) -> Mapping[str, DataFrame]:
+        """Account for closed batches and send their alerts. Returns what the policy wants saved."""
+        alerts, to_save = self.thresholds.alerts(counts, step)
+        account = write_delivery(_account(counts, alerts), self.stats, step.name)
         totals = account.agg(F.count("*").alias("batches"), *(F.sum(name).alias(name) for name in _FIGURES)).first()
         if totals.alerts:
             self.sink.send(alert_messages(alerts), step.name)
         log.info("%(batches)d batches: %(requests)d requests, %(errors)d errors, %(alerts)d alerts", totals.asDict())
-        return {PENDING: pending.where(~is_closed), **to_save}
+        return to_save
 
-    def batch_stats(self) -> DataFrame:
-        """The account so far: one row for every batch that had a record."""
-        return read_or_empty(self.spark, self.stats, STATS_SCHEMA)
+
+def read_sent_alerts(folder: str, batch_stats: DataFrame) -> DataFrame:
+    """The alerts that a monitor sent to a folder of JSON Lines, one row per line; none if it sent nothing.
+
+    The record of a site-wide alert has no request count, so that comes from ``batch_stats``.
+    """
+    records = read_or_empty(batch_stats.sparkSession, folder, PAYLOAD_SCHEMA, "json")
+    alerts = records.withColumnsRenamed({"type": "alert_type", "value": "error_rate"})
+    alerts = alerts.withColumn("entity", F.coalesce("ip", "url", F.lit("")))
+    site_totals = batch_stats.select(
+        "batch_id", F.lit(GLOBAL.alert_type).alias("alert_type"), F.lit("").alias("entity"), "requests"
+    )
+    return (
+        alerts.join(site_totals, ["batch_id", "alert_type", "entity"], "left")
+        .withColumn("total_requests", F.coalesce("total_requests", "requests"))
+        .select(*ALERT_COLUMNS)
+    )
 
 
 def _account(counts: DataFrame, alerts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import MICROS_PER_SECOND, MINUTE, period_number
-from faultline.operators.grouping import chain_spans
+from faultline.operators.grouping import chain_spans, instant_span, split_unique
 from faultline.operators.ordered import with_previous
 from faultline.operators.parsing import parse_requests
 from faultline.policy import SERVER_ERROR_STATUS
@@ -21,19 +21,11 @@ from faultline.streaming.settling import PENDING, AppendingJob, Step
 
 
 class _RequestSequenceJob(AppendingJob):
-    """A job whose summary rows are distinct requests with their ``record_time``."""
+    """A job whose summary rows are single records with their ``record_time``."""
 
     def arrival_second(self) -> Column:
         return F.unix_seconds("record_time")
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        return rows.distinct()
-
-
-def _instant() -> list[Column]:
-    """A request as a span without length."""
-    return [F.unix_micros("record_time").alias(name) for name in ("start", "end")]
-
 
 def _has_ended(step: Step, gap_seconds: int) -> Column:
     """Whether no later request can extend a span any more."""
@@ -46,16 +38,19 @@ class ClientSessions(_RequestSequenceJob):
 
     pause_seconds: int = 30 * MINUTE
 
-    schema = "ip string, started_at timestamp, ended_at timestamp, requests bigint, errors bigint, ended_in_error boolean"
+    schema = (
+        "ip string, started_at timestamp, ended_at timestamp, requests bigint, errors bigint, ended_in_error boolean"
+    )
 
     def summarize(self, records: DataFrame) -> DataFrame:
-        return self.merge(parse_requests(records).select(*RECORD_ORDER, "ip", "is_error"))
+        return parse_requests(records).select(*RECORD_ORDER, "ip", "is_error")
 
     def settle(self, pending: DataFrame, step: Step) -> Mapping[str, DataFrame]:
         is_settled = step.is_past(self.arrival_second())
-        spans = pending.where(is_settled & (F.col("ip") != "")).select(
+        requests = pending.where(is_settled & (F.col("ip") != "")).distinct()
+        spans = requests.select(
             "ip",
-            *_instant(),
+            *instant_span("record_time"),
             F.lit(1).alias("requests"),
             F.col("is_error").cast("int").alias("errors"),
             F.struct(*RECORD_ORDER, "is_error").alias("last"),
@@ -89,19 +84,24 @@ class CleanLog(_RequestSequenceJob):
     )
 
     def summarize(self, records: DataFrame) -> DataFrame:
-        return self.merge(parse_requests(records).select(*RECORD_ORDER, "record_value", "status"))
+        return records.select(*RECORD_ORDER, "record_value")
 
     def settle(self, pending: DataFrame, step: Step) -> Mapping[str, DataFrame]:
         is_settled = step.is_past(self.arrival_second())
-        line = ["record_value", "status"]
         spans = pending.where(is_settled).select(
-            *line, *_instant(), F.struct(*RECORD_ORDER).alias("first"), F.lit(1).alias("arrivals")
+            "record_value",
+            *instant_span("record_time"),
+            F.struct(*RECORD_ORDER).alias("first"),
+            F.lit(1).alias("arrivals"),
         )
+        unique, others = split_unique(step.with_saved("open", spans), "record_value")
         gap = self.resend_seconds * MICROS_PER_SECOND
-        chains = chain_spans(step.with_saved("open", spans), line, gap, {"first": F.min, "arrivals": F.sum})
+        chains = chain_spans(others.distinct(), ["record_value"], gap, {"first": F.min, "arrivals": F.sum})
+        chains = chains.unionByName(unique)
 
         ended = _has_ended(step, self.resend_seconds)
-        self.append(chains.where(ended).select("first.*", *line, (F.col("arrivals") - 1).alias("copies")), step)
+        kept = chains.where(ended).select("first.*", "record_value", (F.col("arrivals") - 1).alias("copies"))
+        self.append(parse_requests(kept), step)
         return {PENDING: pending.where(~is_settled), "open": chains.where(~ended)}
 
 
@@ -124,25 +124,27 @@ class RetryRecovery(_RequestSequenceJob):
         failed = F.col("status") >= SERVER_ERROR_STATUS
         attempts = parse_requests(records).where(failed | ~F.col("is_error"))
         failure_id = (F.when(failed, F.col(name)).alias(name) for name in RECORD_ID)
-        return self.merge(attempts.select("ip", "method", "url", "record_time", *failure_id))
+        return attempts.select("ip", "method", "url", "record_time", "is_error", *failure_id)
 
     def settle(self, pending: DataFrame, step: Step) -> Mapping[str, DataFrame]:
         attempt = ["ip", "method", "url"]
-        is_failure = F.col("record_offset").isNotNull()
+        is_failure = F.col("is_error")
         is_decided = step.is_past(self.arrival_second() + self.retry_seconds)
-        failures = pending.where(is_failure & is_decided & (F.col("ip") != "") & (F.col("url") != ""))
+        failures = materialize(pending.where(is_failure & is_decided).distinct())
+        failures = failures.where((F.col("ip") != "") & (F.col("url") != ""))
 
-        # Few successes come shortly after a failure, and only those need sorting.
+        # Few successes come shortly after a failure, and only those need sorting. Hashes find them.
         slot = period_number("record_time", self.retry_seconds)
-        awaited = materialize(failures.select(*attempt, F.explode(F.array(slot, slot + 1)).alias("slot")).distinct())
-        successes = pending.where(~is_failure).withColumn("slot", slot).join(awaited, [*attempt, "slot"], "left_semi")
+        this_slot, next_slot = (F.xxhash64(*attempt, number) for number in (slot, slot + 1))
+        awaited = materialize(failures.select(F.explode(F.array(this_slot, next_slot)).alias("slot")).distinct())
+        successes = pending.where(~is_failure).join(awaited, this_slot == F.col("slot"), "left_semi").distinct()
 
         # Newest first, and failures ahead of successes of the same instant, which don't count.
         order = [F.desc("record_time"), *(F.asc_nulls_last(name) for name in RECORD_ID)]
-        timeline = failures.unionByName(successes.drop("slot"))
+        timeline = failures.unionByName(successes)
         matched = with_previous(timeline, attempt, order, F.when(~is_failure, F.col("record_time")), "next_success")
         wait = F.unix_micros("next_success") - F.unix_micros("record_time")
         recovered_at = F.when(wait <= self.retry_seconds * MICROS_PER_SECOND, F.col("next_success"))
-        outcomes = matched.where(is_failure).withColumns({"failed_at": F.col("record_time"), "recovered_at": recovered_at})
-        self.append(outcomes, step)
+        outcomes = matched.withColumns({"failed_at": F.col("record_time"), "recovered_at": recovered_at})
+        self.append(outcomes.where(is_failure), step)
         return {PENDING: pending.where(~is_decided)}

@@ -10,8 +10,7 @@ import logging
 import uuid
 from abc import abstractmethod
 from collections.abc import Mapping
-from contextlib import ExitStack
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 from typing import ClassVar, Self
 
@@ -45,6 +44,11 @@ class Step:
     horizon: int
     saved: Snapshot
 
+    @property
+    def is_last(self) -> bool:
+        """Whether the input has ended, so that this step settles everything."""
+        return self.horizon == _END
+
     def is_past(self, second: Column) -> Column:
         """Whether all records of this epoch second have been seen."""
         return second < self.horizon
@@ -65,7 +69,6 @@ class SettlingJob(StreamJob):
     """
 
     lateness_seconds: int = BATCH_SECONDS
-    _draining: bool = field(default=False, init=False)
 
     grain_seconds: ClassVar[int] = 1
     """The horizon moves in steps of this length."""
@@ -78,21 +81,26 @@ class SettlingJob(StreamJob):
     def arrival_second(self) -> Column:
         """The record time of a summary row in epoch seconds, exact to ``grain_seconds``."""
 
-    @abstractmethod
     def merge(self, rows: DataFrame) -> DataFrame:
-        """Combine the summary rows of several deliveries."""
+        """Combine the summary rows of several deliveries, if they can be."""
+        return rows
 
     @abstractmethod
     def settle(self, pending: DataFrame, step: Step) -> Mapping[str, DataFrame]:
         """Write what has become final, as delivery ``step.name``, and return the frames to save.
 
         The frame named ``PENDING`` comes back in the next step, merged with the new summary rows.
+        In the last step nothing is saved, and ``pending`` is computed anew for each use of it.
         """
 
     def deliver(self, rows: DataFrame, delivery_id: int) -> None:
         if delivery_id <= self._state.note["delivery_id"]:
             return
-        if self.source.in_time_order and not self._draining and self._horizon < _END:
+        if self._horizon == _END:
+            self._set_late_aside(rows, delivery_id)
+        elif self._state.note.get("single_delivery"):
+            self._settle_everything(self.summarize(rows), delivery_id)
+        elif self.source.in_time_order:
             self._settle_delivery(rows, delivery_id)
         else:
             summary = self.summarize(self._set_late_aside(rows, delivery_id))
@@ -100,18 +108,14 @@ class SettlingJob(StreamJob):
 
     def drain(self) -> Self:
         """Read the rest of the source and settle everything. Any record after this one is late."""
-        self._draining = True
-        try:
-            self.run()
-        finally:
-            self._draining = False
+        if not self.has_started and not self.source.is_rate_limited:
+            # The first delivery will also be the last. Noted, so that a retry of it does the same.
+            self._state.commit({}, {"single_delivery": True})
+        self.run()
         pending = self._state.read(PENDING)
-        if pending is not None and self._horizon < _END and not self._stop_requested:
+        if pending is not None and not self._stop_requested:
             with scratch_scope(self.spark):
-                if self._state.parts(PENDING) > 1:
-                    pending = materialize(self.merge(pending))
-                no_longer_open = self.settle(pending, self._step_to(_END))
-            self._state.commit(dict.fromkeys(no_longer_open), {"horizon": _END})
+                self._settle_everything(self.merge(pending), self._state.note["delivery_id"])
         return self
 
     def late_records(self) -> DataFrame:
@@ -135,21 +139,26 @@ class SettlingJob(StreamJob):
         start = "start" if self._horizon == _BEGINNING else self._horizon
         return Step(f"{self._state.note['stream']}-from-{start}", self._horizon, horizon, self._state)
 
+    def _settle_everything(self, pending: DataFrame, delivery_id: int) -> None:
+        no_longer_open = self.settle(pending, self._step_to(_END))
+        self._state.commit(dict.fromkeys(no_longer_open), {"delivery_id": delivery_id, "horizon": _END})
+
     def _settle_delivery(self, records: DataFrame, delivery_id: int) -> None:
-        with ExitStack() as caches:
-            pending = caches.enter_context(cached(self.summarize(records)))
-            oldest, newest = pending.agg(F.min(self.arrival_second()), F.max(self.arrival_second())).first()
+        with cached(self.summarize(records)) as summary:
+            oldest, newest = summary.agg(F.min(self.arrival_second()), F.max(self.arrival_second())).first()
             if newest is None:
                 return
             if oldest < self._horizon:
                 self._set_late_aside(records, delivery_id)
-                pending = pending.where(self.arrival_second() >= self._horizon)
+            pending = summary.where(self.arrival_second() >= self._horizon)
             if (carried := self._state.read(PENDING)) is not None:
-                pending = caches.enter_context(cached(self.merge(pending.unionByName(carried))))
+                pending = self.merge(pending.unionByName(carried))
+            # A cache wouldn't do: a plan that uses a delivery twice finds it in the cache only once.
+            pending = materialize(pending)
 
-            reach = newest - self.lateness_seconds
-            step = self._step_to(max(self._horizon, reach - reach % self.grain_seconds))
-            self._state.commit(self.settle(pending, step), {"delivery_id": delivery_id, "horizon": step.horizon})
+        reach = newest - self.lateness_seconds
+        step = self._step_to(max(self._horizon, reach - reach % self.grain_seconds))
+        self._state.commit(self.settle(pending, step), {"delivery_id": delivery_id, "horizon": step.horizon})
 
     def _set_late_aside(self, records: DataFrame, delivery_id: int) -> DataFrame:
         """Write the records from before the horizon to the side output, and return the others."""

@@ -1,6 +1,6 @@
 """Jobs built on Spark's own streaming aggregations, whose state store is saved with the checkpoint.
 
-They run in update mode and revise their output, so they need no ``finish`` and no order of input.
+They run in update mode and revise their output, so they need neither an end nor an order of input.
 """
 
 from dataclasses import dataclass
@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faultline.functions.clock import MINUTE, period_start
+from faultline.functions.clock import MINUTE
 from faultline.operators.alerts import level
 from faultline.operators.arrival import TIMELY, TIMELY_SECONDS, with_timeliness
 from faultline.operators.counts import with_error_rate
 from faultline.operators.parsing import parse_requests
 from faultline.policy import GLOBAL
-from faultline.sources.scratch import cached
 from faultline.sources.tables import KeyedTable, read_or_empty
 from faultline.sources.topics import RECORD_ORDER
 from faultline.streaming.job import StreamJob
@@ -61,9 +60,7 @@ class EventTimeRates(StreamJob):
         return rates.withColumn("level", level(F.col("error_rate"), self.threshold, GLOBAL.high_severity_above))
 
     def deliver(self, rows: DataFrame, delivery_id: int) -> None:
-        with cached(rows):
-            if rows.count():
-                self._minutes.upsert(rows, ["minute_start"])
+        self._minutes.upsert(rows, ["minute_start"])
 
     def start(self, trigger_seconds: int | None = None) -> list[StreamingQuery]:
         requests = with_timeliness(parse_requests(self.source.read_stream(self.spark)))

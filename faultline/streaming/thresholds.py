@@ -1,8 +1,8 @@
 """Where a running monitor gets its thresholds."""
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from faultline.functions.clock import batch_start, period_start
 from faultline.functions.numbers import TOLERANCE
 from faultline.operators.alerts import checks_of, judge, raise_alerts
-from faultline.operators.calibration import THRESHOLD_COLUMNS, derive_thresholds, own_threshold
+from faultline.operators.calibration import HISTORY_COLUMNS, derive_thresholds, own_threshold
 from faultline.operators.counts import add_counts
 from faultline.operators.documents import with_version_in_force
 from faultline.policy import PERIOD_SECONDS, Thresholds, rule_value
@@ -26,14 +26,18 @@ Verdict = tuple[DataFrame, Mapping[str, DataFrame]]
 """The alerts of a step, and any frames to save with the monitor's progress."""
 
 
-class ThresholdPolicy(Protocol):
+class ThresholdPolicy(ABC):
     """Decides which threshold applies to each batch."""
 
+    needs_rare_entities = False
+    """Whether the policy must also see the counts that are too small to alert."""
+
+    @abstractmethod
     def alerts(self, counts: DataFrame, step: Step) -> Verdict:
         """Judge the entity counts of the batches that this step closes."""
 
 
-class FixedThresholds:
+class FixedThresholds(ThresholdPolicy):
     """The same thresholds for as long as the monitor runs."""
 
     def __init__(self, thresholds: Thresholds):
@@ -43,7 +47,7 @@ class FixedThresholds:
         return raise_alerts(counts, self.thresholds), {}
 
 
-class WatchedFile:
+class WatchedFile(ThresholdPolicy):
     """A threshold file, read again at every step. While it is broken, the last good one applies."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -59,7 +63,7 @@ class WatchedFile:
         return raise_alerts(counts, self.thresholds), {}
 
 
-class SavedVersions:
+class SavedVersions(ThresholdPolicy):
     """A table of the threshold file's versions, read again at every step.
 
     Each batch is judged by the latest usable version saved when it began, so a monitor that is
@@ -73,16 +77,19 @@ class SavedVersions:
     def alerts(self, counts: DataFrame, step: Step) -> Verdict:
         versions = read_or_empty(self.spark, self.path, SCHEMAS["threshold_files"])
         checks = with_version_in_force(checks_of(counts), batch_start(F.col("batch_id")), "entity", versions)
-        return judge(checks.withColumn("threshold", F.coalesce("saved_threshold", rule_value("default_threshold")))), {}
+        threshold = F.coalesce("saved_threshold", rule_value("default_threshold"))
+        return judge(checks.withColumn("threshold", threshold)), {}
 
 
-class PreviousPeriod:
+class PreviousPeriod(ThresholdPolicy):
     """Thresholds derived from the period just before a batch's own; the defaults after a quiet one.
 
     The counts of the unfinished period are saved with the monitor's progress. The thresholds of
     every finished period are appended to the table at ``history``.
     """
 
+    needs_rare_entities = True
+
     def __init__(self, history: str, period_seconds: int = PERIOD_SECONDS):
         self.history = history
         self.period_seconds = period_seconds
@@ -93,7 +100,7 @@ class PreviousPeriod:
         periods = add_counts(step.with_saved("open_period", counts.drop("batch_id")), ["period_start"])
 
         derived = derive_thresholds(periods.where(period_end <= step.horizon), ["period_start"])
-        derived = materialize(derived.select("period_start", "total_logs_analyzed", "method", *THRESHOLD_COLUMNS.values()))
+        derived = materialize(derived.select("period_start", *HISTORY_COLUMNS))
         if not derived.isEmpty():
             write_delivery(derived, self.history, step.name)
 

@@ -11,7 +11,15 @@ from faultline.functions.clock import MINUTE, period_number, period_start
 from faultline.operators.alerts import OK, checks_of, level, raise_alerts, with_thresholds
 from faultline.operators.counts import ENTITY, add_counts, count_by_batch, count_by_entity, top_offenders
 from faultline.operators.parsing import parse_requests
-from faultline.policy import BATCH_SECONDS, DEFAULT_THRESHOLDS, ENTITY_RULES, PERIOD_SECONDS, URL, Thresholds, rule_value
+from faultline.policy import (
+    BATCH_SECONDS,
+    DEFAULT_THRESHOLDS,
+    ENTITY_RULES,
+    PERIOD_SECONDS,
+    URL,
+    Thresholds,
+    rule_value,
+)
 from faultline.sources.tables import KeyedTable
 from faultline.streaming.settling import PENDING, AppendingJob, SettlingJob, Step
 
@@ -52,7 +60,8 @@ class SlidingAlerts(AppendingJob):
         closing = failing.withColumn("window", F.explode(starts)).where(
             step.is_past(last_second("window")) & (last_second("window") >= step.previous_horizon)
         )
-        windows = add_counts(closing, ["window"]).withColumn("window_start", F.timestamp_seconds(F.col("window") * MINUTE))
+        window_start = F.timestamp_seconds(F.col("window") * MINUTE)
+        windows = add_counts(closing, ["window"]).withColumn("window_start", window_start)
         self.append(raise_alerts(windows, self.thresholds, ["window_start"]), step)
         return {PENDING: pending.where(~step.is_past(last_second("minute")))}
 

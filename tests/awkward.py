@@ -9,7 +9,8 @@ from tests.builders import Entry, Record, alert, at, line, records
 DAY = 86_400
 HOT_CLIENT, HOT_URL = "192.0.2.1", "/home"
 
-CLIENTS = [f"10.{number % 2}.{number % 3}.{number}" for number in range(24)] + ["2001:db8::7", "10.01.0.1", "10.0.0.256"]
+CLIENTS = [f"10.{number % 2}.{number % 3}.{number}" for number in range(24)]
+CLIENTS += ["2001:db8::7", "10.01.0.1", "10.0.0.256"]
 # The first two sort one way by code point and the other way by UTF-16 unit.
 URLS = ["/～", "/😀", "/Home", "/a/1/22?x=3", "/a/7/8#top", "/7/", "?q=1", "/café", "/café", "/" + "x" * 9_000]
 URLS += [f"/item/{number}" for number in range(12)]
@@ -183,7 +184,9 @@ def tables() -> dict[str, list[tuple]]:
     return {
         "log_records": log_records(),
         "alert_records": alert_records(),
-        "threshold_files": [(number, at(30 + number // 2 * 43_205), body) for number, body in enumerate(THRESHOLD_BODIES)],
+        "threshold_files": [
+            (number, at(30 + number // 2 * 43_205), body) for number, body in enumerate(THRESHOLD_BODIES)
+        ],
         "offset_commits": [
             (number, dice.choice(["monitor", "Monitor", "audit", ""]), *position, at(dice.randrange(3)))
             for number, position in enumerate(positions)

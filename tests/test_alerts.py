@@ -9,7 +9,7 @@ from faultline.operators.payloads import decode_alerts, stored_alerts, with_payl
 from faultline.plans import monitoring
 from tests import awkward
 from tests.builders import FIRST_BATCH, alert, at, frame, records
-from tests.compare import rows
+from tests.compare import assert_same_rows, rows
 
 COUNT_SCHEMA = "batch_id bigint, dimension string, entity string, total bigint, errors bigint"
 
@@ -41,7 +41,7 @@ def test_sending_order_is_site_clients_urls_and_worst_first(spark):
 
 def test_each_alert_type_has_its_own_members_in_a_fixed_order(spark):
     alerts = with_payload(alerts_of(spark, ("global", "", 8, 1), ("ip", 'a"b', 32, 13), ("url", "", 3, 3)))
-    site, client, url = (list(json.loads(payload).items()) for _, payload in rows(alerts.select("alert_type", "payload")))
+    site, client, url = (list(json.loads(text).items()) for _, text in rows(alerts.select("alert_type", "payload")))
     assert client == [
         ("timestamp", "2024-02-27T00:00:10"),
         ("type", "IP_ERROR_RATE"),
@@ -62,7 +62,7 @@ def test_payloads_decode_to_the_alerts_they_came_from(spark, awkward_tables):
     payloads = rows(monitoring.alert_payloads(spark, awkward_tables).select("payload"))
     decoded = stored_alerts(frame(spark, records((0, payload) for (payload,) in payloads)))
     columns = ("batch_id", "alert_type", "entity", "severity", "error_rate", "threshold")
-    assert rows(decoded.select(*columns)) == rows(monitoring.ranked_batch_alerts(spark, awkward_tables).select(*columns))
+    assert_same_rows(decoded.select(*columns), monitoring.ranked_batch_alerts(spark, awkward_tables).select(*columns))
     assert payloads
 
 
@@ -72,7 +72,7 @@ def test_damaged_alert_records_are_invalid(spark):
 
 
 def test_optional_and_extra_members_never_invalidate_an_alert(spark):
-    totals = {alert(1, total_requests="10"): None, alert(2, total_requests=1.5): None, alert(3, total_requests=...): None}
+    totals = {alert(number, total_requests=total): None for number, total in enumerate(["10", 1.5, ...], 1)}
     totals |= {alert(4, url=[1], message={"a": None}): 10, alert(5, value=1, threshold=0): 10, f" {alert(6)}\n": 10}
     stored = stored_alerts(frame(spark, records((0, value) for value in totals)))
     assert rows(stored.select("batch_id", "total_requests")) == list(enumerate(totals.values(), 1))

@@ -103,7 +103,8 @@ def test_blame_split_is_near_the_exact_least_squares_solution(spark, awkward_tab
     exact = np.linalg.solve(design.T @ design + penalty, design.T @ (outcome - outcome.mean()))
 
     found = rows(split_blame(read_requests(spark, awkward_tables), requests_per_salt=100))
-    assert [row[:4] for row in found] == [(*e, *counts) for e, *counts in zip(entities, design.sum(0), outcome @ design)]
+    counts = zip(entities, design.sum(0), outcome @ design, strict=True)
+    assert [row[:4] for row in found] == [(*entity, total, failed) for entity, total, failed in counts]
     assert np.abs([row[4] for row in found] - exact).max() < 0.001
 
 

@@ -8,13 +8,28 @@ import numpy as np
 import pytest
 
 from faultline.jobs.calibrate import calibrate, validate
-from faultline.operators.calibration import derive_thresholds
+from faultline.operators.calibration import THRESHOLD_COLUMNS, derive_thresholds
+from faultline.operators.documents import parse_documents
 from faultline.policy import DEFAULT_THRESHOLDS
 from faultline.sources.threshold_file import InvalidThresholdFile, load_thresholds
 from faultline.sources.topics import TopicArchive
+from tests import awkward
 from tests.builders import archive, at, frame, records, traffic
 from tests.compare import assert_same_rows
 
+# Threshold files made up for the test, each damaged in one way.
+BROKEN_BODIES = [
+    "",
+    "null",
+    '{"global": 0.1, "ip": 0.3}',
+    '{"global": 0.1, "ip": 0.3, "url": "0.5"}',
+    '{"global": 0.1, "ip": 0.3, "url": true}',
+    '{"global": 0.1, "ip": 0.3, "url": NaN}',
+    '{"global": 0.1, "ip": 0.3, "url": 0.5,}',
+    '{"global": 0.1, "ip": 0.3, "url": 0.5} {}',
+    '{"global": 0.1, "ip": 0.3, "url": 0.5}, {}',
+]
+
 
 def twenty_clients() -> list:
     """Client ``n`` makes 25 requests, all for its own URL, and ``n`` of them fail."""
@@ -24,7 +39,8 @@ def twenty_clients() -> list:
 def test_calibration_saves_reports_and_replays(spark, tmp_path):
     outputs = [tmp_path / "new" / "folder" / "thresholds.json", tmp_path / "monitor.json"]
     outputs[1].write_text("an earlier document")
-    calibration = calibrate(spark, archive(tmp_path / "log", twenty_clients()), list(map(str, outputs)), period_minutes=45)
+    source = archive(tmp_path / "log", twenty_clients())
+    calibration = calibrate(spark, source, list(map(str, outputs)), period_minutes=45)
 
     document, copy = (json.loads(path.read_text()) for path in outputs)
     assert document == copy == calibration.document
@@ -112,21 +128,23 @@ def test_a_missing_file_means_the_defaults_with_a_warning(spark, tmp_path, caplo
     assert "none.json" in caplog.text
 
 
-@pytest.mark.parametrize(
-    "body",
-    [
-        "",
-        "null",
-        '{"global": 0.1, "ip": 0.3}',
-        '{"global": 0.1, "ip": 0.3, "url": "0.5"}',
-        '{"global": 0.1, "ip": 0.3, "url": true}',
-        '{"global": 0.1, "ip": 0.3, "url": NaN}',
-        '{"global": 0.1, "ip": 0.3, "url": 0.5,}',
-        '{"global": 0.1, "ip": 0.3, "url": 0.5} {}',
-        '{"global": 0.1, "ip": 0.3, "url": 0.5}, {}',
-    ],
-)
+@pytest.mark.parametrize("body", BROKEN_BODIES)
 def test_a_broken_file_is_refused(spark, tmp_path, body):
     (tmp_path / "broken.json").write_text(body)
     with pytest.raises(InvalidThresholdFile):
         load_thresholds(spark, str(tmp_path / "broken.json"))
+
+
+def test_a_file_and_a_saved_version_with_the_same_text_are_read_alike(spark, tmp_path):
+    def loaded(number: int, body: str | None) -> tuple:
+        path = tmp_path / f"{number}.json"
+        if body is not None:
+            path.write_text(body)
+        try:
+            return number, *load_thresholds(spark, str(path)).values()
+        except InvalidThresholdFile:
+            return number, None, None, None
+
+    versions = list(enumerate([*awkward.THRESHOLD_BODIES, *BROKEN_BODIES]))
+    parsed = parse_documents(frame(spark, versions, "number int, body string"))
+    assert_same_rows(parsed.select("number", *THRESHOLD_COLUMNS.values()), [loaded(*version) for version in versions])

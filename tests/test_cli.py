@@ -19,19 +19,20 @@ def faultline(spark, tmp_path):
     return lambda command: main([word.replace("@", f"{tmp_path}/") for word in command.split()])
 
 
-def test_publish_calibrate_monitor_and_notify(spark, faultline, tmp_path, capsys, monkeypatch):
+def test_publish_calibrate_monitor_and_notify(spark, faultline, tmp_path, caplog, capsys, monkeypatch):
     served = [(n, at(n / 10), "10.0.0.1", "GET", "/", 500 if n < 9 else 200, 1, None) for n in range(200)]
     add_file(tmp_path / "served", served, SCHEMAS["served_requests"])
     monkeypatch.setenv("ANALYSIS_DURATION_MINUTES", "5")
 
     assert faultline("publish --requests @served --sink @log --quarantine @rejected --delivery monday") == 0
     assert faultline("calibrate --source @log --output @thresholds.json") == 0
-    assert "- 10.0.0.1: 4.5% (200 req)" in capsys.readouterr().out
+    assert "- 10.0.0.1: 4.5% (200 req)" in caplog.text
     assert json.loads((tmp_path / "thresholds.json").read_text())["metadata"]["analysis_period_minutes"] == 5
     assert faultline("validate --source @log --thresholds @thresholds.json") == 0
     assert "total_alerts" in capsys.readouterr().out
 
-    assert faultline("monitor --source @log --thresholds @thresholds.json --sink @alerts --as-records --progress @a --drain") == 0
+    monitor = "monitor --source @log --thresholds @thresholds.json --sink @alerts --as-records --progress @a --drain"
+    assert faultline(monitor) == 0
     assert faultline("stream notifications --source @alerts --output @notified --progress @b --drain") == 0
     notified = spark.read.parquet(f"{tmp_path}/notified").select("batch_id", "alert_type", "severity")
     assert rows(notified) == [(FIRST_BATCH, "GLOBAL_ERROR_RATE", "MEDIUM")]
@@ -44,7 +45,8 @@ def test_backfill_and_totals(spark, faultline, tmp_path):
     assert read_alerts(spark, f"{tmp_path}/alerts").count() == 1
 
     archive(tmp_path / "log", records(traffic("a", "/", 3, 1)))
-    assert faultline("totals --source @log --day 2024-02-27 --day 2024-02-27 --output @totals") == 0
+    assert faultline("totals --source @log --day 2024-02-27 --day 2024-02-27 --output @totals --calibrate @t.json") == 0
+    assert json.loads((tmp_path / "t.json").read_text())["metadata"]["total_logs_analyzed"] == 3
     assert rows(RunningTotals(spark, f"{tmp_path}/totals").read().select("entity", "total")) == [("/", 3), ("a", 3)]
 
 

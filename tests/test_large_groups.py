@@ -17,13 +17,13 @@ from tests.compare import assert_same_rows, rows
 pytestmark = pytest.mark.usefixtures("spread_out")
 
 SCHEMA = "key string, place int, value bigint"
+KEYS = ["hot"] * 20 + ["", "a", "b", "z"]
 
 
 def skewed_rows(null_share: float) -> list[tuple]:
     dice = random.Random(9)
     return [
-        (dice.choice(["hot"] * 20 + ["", "a", "b", "z"]), place, None if dice.random() < null_share else dice.randrange(9))
-        for place in range(600)
+        (dice.choice(KEYS), place, None if dice.random() < null_share else dice.randrange(9)) for place in range(600)
     ]
 
 
@@ -34,7 +34,8 @@ def test_running_sums(spark):
         return sum(value or 0 for other, _, value in given[:before] if other == key)
 
     summed = running_sums(frame(spark, given[::-1], SCHEMA), ["key"], ["place"], ["value"])
-    assert_same_rows(summed, [(key, place, value, total(key, place), total(key)) for key, place, value in given])
+    expected = [(key, place, value, total(key, place), total(key)) for key, place, value in given]
+    assert_same_rows(summed.select("key", "place", "value", "value_before", "value_in_group"), expected)
 
 
 def test_previous_values_carry_over_slices_without_any(spark):

@@ -16,6 +16,8 @@ from tests import awkward
 from tests.builders import add_file, at, frame, line, records, request_frame, traffic
 from tests.compare import assert_same_rows, rows, side_by_side
 
+USUAL_STATUSES = [200] * 9 + [404]
+
 
 def log_loss(failed: np.ndarray, chance: np.ndarray | float) -> float:
     return -np.mean(np.log(np.where(failed, chance, 1 - chance)))
@@ -62,7 +64,7 @@ def visitors() -> tuple[list, dict[str, int]]:
         "scanner": lambda: {"url": f"/{dice.randrange(10**6)}.bak", "status": dice.choice([404, 404, 403, 200])},
         "guesser": lambda: {"url": "/login", "method": "POST", "status": dice.choice([401, 401, 429, 200])},
         "old-app": lambda: {"url": "/api/v1/cart", "status": dice.choice([404, 410, 500, 200])},
-        "shopper": lambda: {"url": f"/item/{dice.randrange(30)}", "status": dice.choice([200] * 9 + [404]), "referrer": "/"},
+        "shopper": lambda: {"url": f"/{dice.randrange(30)}", "status": dice.choice(USUAL_STATUSES), "referrer": "/"},
     }
     entries, verdicts = [(0, value) for value in awkward.DAMAGED_LINES], {}
     for number in range(160):
@@ -146,8 +148,12 @@ def test_planted_anomalies_score_highest_and_are_explained(spark):
     entries = [(0, value) for value in awkward.DAMAGED_LINES[:8]]
     for minute in range(120):
         for number in range(40):
-            usual = {"ip": f"10.0.{dice.randrange(4)}.1", "url": dice.choice(["/", "/item/7"]), "size": dice.choice([500, 5_000])}
-            usual["status"] = dice.choice([200] * 9 + [404])
+            usual = {
+                "ip": f"10.0.{dice.randrange(4)}.1",
+                "url": dice.choice(["/", "/item/7"]),
+                "size": dice.choice([500, 5_000]),
+                "status": dice.choice(USUAL_STATUSES),
+            }
             entries.append((minute * 60, line(**usual | (planted.get(minute, {}) if number < 25 else {}))))
     scores = anomalies.score_minutes(request_frame(spark, entries))
     assert scores.count() == 120

@@ -35,7 +35,7 @@ class Deployment:
         self.next_offset += len(entries)
 
     def monitor(self, **changes) -> Monitor:
-        settings = {"thresholds": str(self.threshold_file), "sink": self.sink, "progress": str(self.folder / "progress")}
+        settings = {"thresholds": str(self.threshold_file), "sink": self.sink, "progress": f"{self.folder}/progress"}
         return Monitor(self.spark, self.topic, **settings | changes)
 
     def files(self) -> dict[Path, int]:

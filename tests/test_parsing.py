@@ -76,7 +76,10 @@ def test_line_time_is_a_real_instant_in_the_first_brackets(spark):
 def test_parsing_a_rendered_line_gives_the_request_back(spark):
     schema = "ip string, line_time timestamp, method string, url string, status int, size int"
     methods = ("GET", "POST", "PUT", "DELETE", "PATCH")
-    served = [("2001:db8::1", at(n * 3_000_017), method, "/é?p=1%s", 99 + 101 * (n + 1), n or None) for n, method in enumerate(methods)]
+    served = [
+        ("2001:db8::1", at(number * 3_000_017), method, "/é?p=1%s", 200 + 101 * number, number or None)
+        for number, method in enumerate(methods)
+    ]
     requests = frame(spark, served, schema)
     fields = dict(zip(("ip", "time", "method", "url", "status", "size"), map(F.col, requests.columns), strict=True))
     rendered = requests.select(lines.render_line(**fields, agent=F.lit(None)).alias("log_line"))

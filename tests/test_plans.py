@@ -22,7 +22,12 @@ def nodes(plan: str) -> list[str]:
 
 @pytest.mark.parametrize(
     ("query", "shuffles"),
-    [(logs.parse_access_logs, 0), (errors.entity_error_stats, 1), (monitoring.alert_payloads, 1), (errors.top_error_offenders, 2)],
+    [
+        (logs.parse_access_logs, 0),
+        (errors.entity_error_stats, 1),
+        (monitoring.alert_payloads, 1),
+        (errors.top_error_offenders, 2),
+    ],
 )
 def test_the_log_is_scanned_once_without_joins_or_python(plan_of, query, shuffles):
     names = nodes(plan_of(query))

@@ -19,11 +19,19 @@ def test_kafka_is_read_whole_followed_from_its_end_and_written_safely():
     assert topic.read_options() == reading | {"startingOffsets": "earliest", "endingOffsets": "latest"}
     assert topic.stream_options() == reading | {"startingOffsets": "latest", "failOnDataLoss": "false"}
     assert topic.write_options() == common | {"topic": "logs", "kafka.acks": "all"}
-    assert KafkaTopic("broker:9092", "logs", {"startingOffsets": "earliest"}).stream_options()["startingOffsets"] == "earliest"
+    assert not topic.is_rate_limited
+
+
+def test_kafka_options_override_the_defaults():
+    topic = KafkaTopic("broker:9092", "logs", {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "1000"})
+    assert topic.stream_options()["startingOffsets"] == "earliest"
+    assert topic.is_rate_limited
 
 
 def test_kafka_rows_become_records(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    )
     converted = from_kafka_rows(frame(spark, [(None, b"line", "topic", 2, 2**33, at(0), 1)], schema))
     expected = frame(spark, records([(0, "line")], partition=2, first_offset=2**33))
     assert converted.dtypes == expected.dtypes

@@ -41,7 +41,8 @@ def test_log_ingest_splits_by_day_and_keeps_raw_bytes_in_quarantine(run, tmp_pat
     job = run(LogIngest, records([(0, line()), (86_400, line(status=500)), (1, b"\xff junk"), (2, None)]))
     assert rows(job.requests().select("day", "status")) == [(date(2024, 2, 27), 200), (date(2024, 2, 28), 500)]
     assert job.requests().where("processed_at is null").isEmpty()
-    assert rows(job.quarantine().select("reason", "record_value")) == [("no_status", b"\xff junk"), ("null_value", None)]
+    quarantine = job.quarantine().select("reason", "record_value")
+    assert rows(quarantine) == [("no_status", b"\xff junk"), ("null_value", None)]
     assert (tmp_path / "output" / "outcome=stored" / "day=2024-02-28").is_dir()
 
 
@@ -67,7 +68,8 @@ def test_a_clock_years_ahead_closes_no_minute(run):
     run(EventTimeRates, records([(0, line()), (1, line(second=10**9)), (2, line(second=-599)), (3, undated)]))
     job = run(EventTimeRates, records([(600, line(status=500))], first_offset=200))
     assert rows(job.result()) == [(at(0), 2, 1, 0.5, "HIGH")]
-    assert rows(job.untimely().select("record_offset", "timeliness")) == [(101, "early"), (102, "late"), (103, "undated")]
+    untimely = job.untimely().select("record_offset", "timeliness")
+    assert rows(untimely) == [(101, "early"), (102, "late"), (103, "undated")]
 
 
 def test_the_board_forgets_a_url_that_fell_back(run):

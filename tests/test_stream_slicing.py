@@ -5,12 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from faultline.sources.alert_files import read_alert_files
 from faultline.sources.catalog import SCHEMAS
 from faultline.sources.topics import TextFolder
 from faultline.streaming import cooldown, digests, ingest, sequences, stateful, windows
 from faultline.streaming.job import StreamJob
-from faultline.streaming.monitor import Monitor
+from faultline.streaming.monitor import Monitor, read_sent_alerts
 from faultline.streaming.thresholds import PreviousPeriod, SavedVersions
 from tests import awkward
 from tests.builders import Record, add_file, archive
@@ -80,6 +79,6 @@ def test_monitor(spark, tmp_path, policy):
         return Monitor(spark, source, thresholds=policies[policy], sink=sink, progress=f"{folder}/progress")
 
     def sent(monitor):
-        return read_alert_files(monitor.sink.path, monitor.batch_stats())
+        return read_sent_alerts(monitor.sink.path, monitor.batch_stats())
 
     assert_slicing_changes_nothing(awkward.log_records(), tmp_path, build, sent)
