@@ -2,9 +2,10 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultline.functions.bitmaps import bit_of, bits_from, word_of
 from faultline.operators.ordered import running_sums
 from faultline.operators.parsing import parse_records
 from faultline.sources.scratch import materialize
@@ -14,7 +15,6 @@ log = logging.getLogger(__name__)
 
 READER = ("reader", "record_partition")
 _COUNTS = ("records", "requests", "errors")
-_WORD_SHIFT = 6
 
 
 def resume_readers(records: DataFrame, commits: DataFrame, saved: KeyedTable) -> DataFrame:
@@ -61,16 +61,6 @@ def _starts(records: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def _word(offset: str) -> Column:
-    return F.shiftright(offset, _WORD_SHIFT)
-
-
-def _shifted_to(offset: str, bits: int) -> Column:
-    """``bits`` moved to the place of ``offset`` within its word."""
-    place = F.pmod(offset, F.lit(1 << _WORD_SHIFT)).cast("int")
-    return F.call_function("shiftleft", F.lit(bits).cast("bigint"), place)
-
-
 def _read_from(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Count what lies at or after each start, reading the records once for all readers together.
 
@@ -80,16 +70,16 @@ def _read_from(records: DataFrame, starts: DataFrame) -> DataFrame:
     # The broadcast side has one row per topic partition.
     earliest = F.broadcast(starts.groupBy("record_partition").agg(F.min("start_offset").alias("earliest")))
     unread = records.join(earliest, "record_partition").where(F.col("record_offset") >= F.col("earliest"))
-    bit = _shifted_to("record_offset", 1)
+    bit = bit_of("record_offset")
     kinds = {"records": F.lit(True), "requests": F.col("status").isNotNull(), "errors": F.col("is_error")}
     words = materialize(
         parse_records(unread)
-        .groupBy("record_partition", _word("record_offset").alias("word"))
+        .groupBy("record_partition", word_of("record_offset").alias("word"))
         .agg(*(F.bit_or(F.when(kind, bit).otherwise(0)).alias(name) for name, kind in kinds.items()))
     )
 
-    from_start = _shifted_to("start_offset", -1)
-    readers = starts.select(*READER, "start_offset", "expired_offsets", _word("start_offset").alias("word"))
+    from_start = bits_from("start_offset")
+    readers = starts.select(*READER, "start_offset", "expired_offsets", word_of("start_offset").alias("word"))
     first_words = readers.join(words, ["record_partition", "word"], "left").select(
         *readers.columns,
         *(F.bit_count(F.zeroifnull(name).bitwiseAND(from_start)).alias(f"{name}_in_word") for name in _COUNTS),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.numbers import rate
 from faultline.policy import ENTITY_RULES
-from faultline.sources.scratch import cached, materialize
+from faultline.sources.scratch import cached, materialize, tidy
 
 PENALTY = {rule.dimension: rule.min_requests_to_calibrate for rule in ENTITY_RULES}
 """Each effect is held back as if its entity had this many more requests of average outcome."""
@@ -24,6 +24,7 @@ _OTHER = {"ip": "url", "url": "ip"}
 _MAX_ITERATIONS = 1_000
 
 
+@tidy
 def split_blame(
     requests: DataFrame, max_error: float = MAX_ERROR, requests_per_salt: int = REQUESTS_PER_SALT
 ) -> DataFrame:

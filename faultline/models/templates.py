@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.addresses import url_path
 from faultline.operators.counts import with_error_rate
-from faultline.sources.scratch import materialize
+from faultline.sources.scratch import materialize, tidy
 
 MIN_VALUES = {"{number}": 3, "{token}": 6, "{slug}": 30}
 """How many different values make a slot variable: all digits, with some digits, or words only."""
@@ -22,6 +22,7 @@ NAME_POPULARITY = 20
 """Among variable words, one with this many times the typical requests is a name and stays."""
 
 
+@tidy
 def mine_templates(requests: DataFrame, min_values: Mapping[str, int] = MIN_VALUES) -> DataFrame:
     """Per template: how many ``paths`` it covers, an ``example``, and its requests and errors."""
     templates = materialize(

@@ -7,9 +7,10 @@ from faultline.operators.alerts import raise_alerts
 from faultline.operators.counts import ENTITY, per_entity
 from faultline.operators.grouping import with_group_totals
 from faultline.policy import DEFAULT_THRESHOLDS, ENTITY_RULES, Thresholds, is_dimension
-from faultline.sources.scratch import materialize
+from faultline.sources.scratch import materialize, tidy
 
 
+@tidy
 def offender_clusters(requests: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Every failing client and URL with the cluster it belongs to, named after its lowest member."""
     pairs = materialize(

@@ -5,8 +5,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.sources.scratch import materialize
-
 Fold = Callable[[Column | str], Column]
 """An aggregate that can be applied to its own results again: ``sum``, ``min`` or ``max``."""
 
@@ -28,18 +26,6 @@ def with_group_totals(
     return salted.join(whole, [*keys, "_salt"]).drop("_salt")
 
 
-def split_unique(frame: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """Rows whose value in ``column`` is known to occur only once, and all other rows.
-
-    Only hashes of the values are counted, so wide rows that are mostly unique need no grouping. The
-    repeated hashes are stored, which lets Spark choose the joins by their real size.
-    """
-    digest = F.xxhash64(column)
-    repeated = materialize(frame.groupBy(digest.alias("_digest")).count().where(F.col("count") > 1).drop("count"))
-    matches = digest == F.col("_digest")
-    return frame.join(repeated, matches, "left_anti"), frame.join(repeated, matches, "left_semi")
-
-
 def instant_span(time: str) -> list[Column]:
     """An instant as the ``start`` and ``end`` of a span without length, in microseconds."""
     return [F.unix_micros(time).alias(name) for name in ("start", "end")]

@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,12 +35,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now, into a table that later steps read in place of its lineage."""
-    spark = frame.sparkSession
-    path = new_folder(spark, "table")
-    if (scope := _scoped_tables.get()) is not None:
-        scope.append(path)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, _new_table(frame.sparkSession))
+
+
+def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For an operator that materializes many steps: store its result as well, and remove the steps."""
+
+    @wraps(operator)
+    def run(frame: DataFrame, *args, **kwargs) -> DataFrame:
+        path = _new_table(frame.sparkSession)
+        with scratch_scope(frame.sparkSession):
+            return _store(operator(frame, *args, **kwargs), path)
+
+    return run
 
 
 @contextmanager
@@ -62,3 +70,15 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame.persist()
     finally:
         frame.unpersist()
+
+
+def _new_table(spark: SparkSession) -> str:
+    path = new_folder(spark, "table")
+    if (scope := _scoped_tables.get()) is not None:
+        scope.append(path)
+    return path
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -1,6 +1,7 @@
 """Output tables in Parquet, written so that repeating a write changes nothing."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,25 +43,49 @@ def replace_partitions(rows: DataFrame, path: str, split_by: Sequence[str], file
     writer.save(path, file_format, mode="overwrite", partitionBy=list(split_by))
 
 
-def insert_missing(
-    rows: DataFrame, path: str, keys: Sequence[str], split_by: Sequence[str], ranges: Sequence[str]
-) -> None:
-    """Append the rows whose keys the table doesn't hold yet.
+@dataclass(frozen=True)
+class GrowingTable:
+    """A table that takes each key once and is only appended to.
 
-    Rows with equal keys must agree in the ``ranges`` columns. Only the part of the table within the
-    new rows' range of those columns is read, so the cost follows the delivery and not the table.
+    Rows with equal ``keys`` must agree in the ``split_by`` columns and in the number ``grows_with``.
+    Only the matching part of the table is listed and read, so the cost of an insert follows the new
+    rows and not the table.
     """
-    spark = rows.sparkSession
-    if not files.exists(spark, path):
-        rows.write.parquet(path, mode="append", partitionBy=list(split_by))
-        return
-    with cached(rows):
-        bounds = rows.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in ranges)).first()
-        stored = read_or_empty(spark, path, rows.schema)
-        for name in ranges:
-            stored = stored.where(F.col(name).between(*bounds[name]))
-        missing = rows.join(stored.select(*keys), list(keys), "left_anti")
-        missing.write.parquet(path, mode="append", partitionBy=list(split_by))
+
+    spark: SparkSession
+    path: str
+    schema: Schema
+    keys: Sequence[str]
+    split_by: Sequence[str]
+    grows_with: str
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return read_or_empty(self.spark, self.path, self.schema)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the partitions of ``rows`` and within their range of ``grows_with``."""
+        if not files.exists(self.spark, self.path):
+            return empty_frame(self.spark, self.schema)
+        levels = (F.concat(F.lit(f"/{name}="), F.col(name).cast("string")) for name in self.split_by)
+        folder = F.concat(F.lit(self.path), *levels)
+        folders, *bounds = rows.agg(F.collect_set(folder), F.min(self.grows_with), F.max(self.grows_with)).first()
+        written = [folder for folder in folders if files.exists(self.spark, folder)]
+        if not written:
+            return empty_frame(self.spark, self.schema)
+        stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*written)
+        return stored.where(F.col(self.grows_with).between(*bounds))
+
+    def insert_missing(self, rows: DataFrame) -> None:
+        """Append those of ``rows``, which must differ in their keys, whose keys aren't there yet."""
+        if not files.exists(self.spark, self.path):
+            self._append(rows)
+            return
+        with cached(rows):
+            self._append(rows.join(self.read_near(rows).select(*self.keys), list(self.keys), "left_anti"))
+
+    def _append(self, rows: DataFrame) -> None:
+        rows.write.parquet(self.path, mode="append", partitionBy=list(self.split_by))
 
 
 class KeyedTable:

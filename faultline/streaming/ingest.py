@@ -1,4 +1,4 @@
-"""Loading the two topics into tables. Both jobs go by keys, so no rerun can add a record twice."""
+"""Loading the two topics into tables. These jobs go by keys, so no rerun can add a record twice."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -12,8 +12,8 @@ from faultline.operators.alerts import ALERT_KEY
 from faultline.operators.parsing import REQUEST_FIELDS, parse_records
 from faultline.operators.payloads import DECODED_FIELDS, FIRST_SENT, decode_alerts, originals, stored_alerts
 from faultline.policy import BATCH_SECONDS
-from faultline.sources.scratch import cached
-from faultline.sources.tables import KeyedTable, insert_missing, read_or_empty, replace_partitions
+from faultline.sources.scratch import materialize
+from faultline.sources.tables import GrowingTable, KeyedTable, replace_partitions
 from faultline.sources.topics import RECORD_ID
 from faultline.streaming.job import StreamJob
 
@@ -29,6 +29,7 @@ _ALERT_SCHEMA = (
     "entity string, severity string, error_rate double, threshold double, total_requests bigint, bucket int"
 )
 _INVALID_SCHEMA = f"{_RECORD}, record_value binary"
+_LEDGER_SCHEMA = "batch_id bigint, alert_type string, entity string, counted_in int, bucket int"
 _STATE_SCHEMA = (
     "alert_type string, entity string, first_batch_id bigint, alerts bigint, last struct<batch_id: bigint, "
     "alert_time: timestamp, record_partition: bigint, record_offset: bigint, severity: string, error_rate: double>"
@@ -40,7 +41,7 @@ _BUCKETS = 1024
 
 def _bucket() -> Column:
     """The table partition of an alert: a day's worth of batches, so a delivery touches only a few."""
-    return F.pmod(F.floor(F.col("batch_id") / _BATCHES_PER_BUCKET), F.lit(_BUCKETS)).cast("int")
+    return F.pmod(F.floor(F.col("batch_id") / _BATCHES_PER_BUCKET), F.lit(_BUCKETS)).cast("int").alias("bucket")
 
 
 @dataclass(kw_only=True)
@@ -66,21 +67,21 @@ class LogIngest(StreamJob):
             outcome.alias("outcome"),
             utc_day("record_time").alias("day"),
         )
-        insert_missing(table_rows, self.output, RECORD_ID, split_by=["outcome", "day"], ranges=["day", "batch_id"])
+        self._table.insert_missing(table_rows)
 
     def requests(self) -> DataFrame:
         """The stored requests."""
-        return self._table().where(F.col("outcome") == STORED).drop("outcome", "record_value")
+        return self._table.read().where(F.col("outcome") == STORED).drop("outcome", "record_value")
 
     def quarantine(self) -> DataFrame:
         """The records that are no requests, with their raw bytes and the reason."""
-        rejected = self._table().where(F.col("outcome") != STORED)
+        rejected = self._table.read().where(F.col("outcome") != STORED)
         return rejected.drop(*REQUEST_FIELDS).withColumnRenamed("outcome", "reason")
 
     def result(self) -> DataFrame:
         """Counts per day and outcome, to reconcile the table with the topic."""
         return (
-            self._table()
+            self._table.read()
             .groupBy("day", "outcome")
             .agg(
                 F.count("*").alias("records"),
@@ -91,8 +92,9 @@ class LogIngest(StreamJob):
             )
         )
 
-    def _table(self) -> DataFrame:
-        return read_or_empty(self.spark, self.output, _LOG_SCHEMA)
+    @property
+    def _table(self) -> GrowingTable:
+        return GrowingTable(self.spark, self.output, _LOG_SCHEMA, RECORD_ID, ["outcome", "day"], "batch_id")
 
 
 @dataclass(kw_only=True)
@@ -100,44 +102,59 @@ class AlertIngest(StreamJob):
     """Loads the alert topic into three tables under ``output``.
 
     ``quarantine`` takes invalid records and ``received`` all valid ones. ``alerts`` has one row per
-    batch, type and entity: the record sent first, even if it arrives last. Its partitions are
-    merged anew from ``received`` when a delivery touches them, so a retry mends a broken write.
+    batch, type and entity: the record sent first. New alerts are appended to it. In the rare case that
+    an original arrives after its retry, that partition is merged anew from ``received``.
     """
 
     output: str
 
+    def __post_init__(self) -> None:
+        def alert_table(name: str, keys: tuple[str, ...]) -> GrowingTable:
+            return GrowingTable(self.spark, f"{self.output}/{name}", _ALERT_SCHEMA, keys, ["bucket"], "batch_id")
+
+        self._received = alert_table("received", RECORD_ID)
+        self._alerts = alert_table("alerts", ALERT_KEY)
+        self._quarantine = GrowingTable(
+            self.spark, f"{self.output}/quarantine", _INVALID_SCHEMA, RECORD_ID, [], "record_offset"
+        )
+
     def deliver(self, rows: DataFrame, delivery_id: int) -> None:
         raw_if_invalid = F.when(~F.col("valid"), F.col("record_value"))
-        with cached(decode_alerts(rows).withColumn("record_value", raw_if_invalid).distinct()) as decoded:
-            invalid = decoded.where(~F.col("valid")).select(*RECORD_ID, "record_time", "record_value")
-            if not invalid.isEmpty():
-                insert_missing(invalid, f"{self.output}/quarantine", RECORD_ID, split_by=[], ranges=["record_offset"])
-
-            valid = decoded.where("valid").select(*RECORD_ID, *DECODED_FIELDS, _bucket().alias("bucket"))
-            touched = valid.agg(F.collect_set("bucket")).first()[0]
-            if touched:
-                grouped = valid.hint("rebalance", "bucket")
-                insert_missing(grouped, f"{self.output}/received", RECORD_ID, ["bucket"], ranges=["bucket", "batch_id"])
-                merged = originals(self._table("received").where(F.col("bucket").isin(touched)))
-                replace_partitions(merged, f"{self.output}/alerts", ["bucket"])
+        decoded = materialize(decode_alerts(rows).withColumn("record_value", raw_if_invalid))
+        invalid = decoded.where(~F.col("valid")).select(*RECORD_ID, "record_time", "record_value")
+        if not invalid.isEmpty():
+            self._quarantine.insert_missing(invalid.distinct())
+
+        valid = decoded.where("valid").select(*RECORD_ID, *DECODED_FIELDS, _bucket())
+        overtaken = self._overtaken_buckets(valid)
+        self._received.insert_missing(valid.distinct().hint("rebalance", "bucket"))
+        self._alerts.insert_missing(originals(valid).hint("rebalance", "bucket"))
+        if overtaken:
+            merged = originals(self._received.read().where(F.col("bucket").isin(overtaken)))
+            replace_partitions(merged, self._alerts.path, ["bucket"])
 
     def alerts(self) -> DataFrame:
         """The stored alerts."""
-        return self._table("alerts").drop("bucket")
+        return self._alerts.read().drop("bucket")
 
     def quarantine(self) -> DataFrame:
         """The invalid records with their raw bytes."""
-        return read_or_empty(self.spark, f"{self.output}/quarantine", _INVALID_SCHEMA)
+        return self._quarantine.read()
 
     def result(self) -> DataFrame:
         """Every record with its ``outcome``: stored, retry or invalid."""
         stored = self.alerts().select(*RECORD_ID, F.lit(STORED).alias("outcome"))
-        valid = self._table("received").join(stored, list(RECORD_ID), "left").fillna({"outcome": "retry"})
+        valid = self._received.read().join(stored, list(RECORD_ID), "left").fillna({"outcome": "retry"})
         invalid = self.quarantine().select(*RECORD_ID, F.lit("invalid").alias("outcome"))
         return valid.unionByName(invalid, allowMissingColumns=True).select(*RECORD_ID, "outcome", *DECODED_FIELDS)
 
-    def _table(self, name: str) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.output}/{name}", _ALERT_SCHEMA)
+    def _overtaken_buckets(self, valid: DataFrame) -> list[int]:
+        """Where a delivery has a record sent before one that another delivery brought. A retry finds the same."""
+        others = self._received.read_near(valid).join(valid.select(*RECORD_ID), list(RECORD_ID), "left_anti")
+        sent = F.struct(*FIRST_SENT)
+        firsts = valid.groupBy(*ALERT_KEY).agg(F.min(sent).alias("first"))
+        overtaken = others.join(firsts, list(ALERT_KEY)).where(F.col("first") < sent)
+        return overtaken.agg(F.collect_set("bucket")).first()[0]
 
 
 @dataclass(kw_only=True)
@@ -151,16 +168,16 @@ class AlertState(StreamJob):
     output: str
 
     def deliver(self, rows: DataFrame, delivery_id: int) -> None:
-        ledger, version = f"{self.output}/ledger", self._table.version + 1
-        with cached(stored_alerts(rows)) as alerts:
-            entries = alerts.select(*ALERT_KEY, F.lit(version).alias("counted_in"))
-            insert_missing(entries, ledger, ALERT_KEY, split_by=["counted_in"], ranges=["batch_id"])
-            new = read_or_empty(self.spark, ledger, entries.schema).where(F.col("counted_in") == version)
-
-            last = F.struct("batch_id", *FIRST_SENT, "severity", "error_rate")
-            seen = alerts.select(*SUBJECT, F.col("batch_id").alias("first_batch_id"), last.alias("last"))
-            counted = new.select(*SUBJECT, F.lit(1).alias("alerts"))
-            self._table.merge(seen.unionByName(counted, allowMissingColumns=True), _fold_state)
+        alerts, version = materialize(stored_alerts(rows)), self._table.version + 1
+        ledger = GrowingTable(self.spark, f"{self.output}/ledger", _LEDGER_SCHEMA, ALERT_KEY, ["bucket"], "batch_id")
+        entries = alerts.select(*ALERT_KEY, F.lit(version).alias("counted_in"), _bucket())
+        ledger.insert_missing(entries.hint("rebalance", "bucket"))
+        new = ledger.read_near(entries).where(F.col("counted_in") == version)
+
+        last = F.struct("batch_id", *FIRST_SENT, "severity", "error_rate")
+        seen = alerts.select(*SUBJECT, F.col("batch_id").alias("first_batch_id"), last.alias("last"))
+        counted = new.select(*SUBJECT, F.lit(1).alias("alerts"))
+        self._table.merge(seen.unionByName(counted, allowMissingColumns=True), _fold_state)
 
     def result(self) -> DataFrame:
         """The current state of every subject."""

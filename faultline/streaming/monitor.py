@@ -23,7 +23,6 @@ from faultline.streaming.thresholds import FixedThresholds, ThresholdPolicy
 log = logging.getLogger(__name__)
 
 STATS_SCHEMA = "batch_id bigint, records bigint, requests bigint, errors bigint, error_rate double, alerts bigint"
-_FIGURES = ("records", "requests", "errors", "alerts")
 
 
 @dataclass(kw_only=True)
@@ -62,23 +61,19 @@ class Monitor(SettlingJob):
             closed = without_rare(closed)
         if step.is_last:
             closed = materialize(closed)
-        to_save = {} if closed.isEmpty() else self._judge(closed, step)
+
+        alerts, to_save = self.thresholds.alerts(closed, step)
+        account = write_delivery(_account(closed, alerts), self.stats, step.name)
+        totals = account.agg(F.count("*").alias("batches"), *_sums()).first()
+        if totals.alerts:
+            self.sink.send(alert_messages(alerts), step.name)
+        log.info("%(batches)d batches: %(requests)d requests, %(errors)d errors, %(alerts)d alerts", totals.asDict())
         return {PENDING: pending.where(~is_closed), **to_save}
 
     def batch_stats(self) -> DataFrame:
         """The account so far: one row for every batch that had a record."""
         return read_or_empty(self.spark, self.stats, STATS_SCHEMA)
 
-    def _judge(self, counts: DataFrame, step: Step) -> Mapping[str, DataFrame]:
-        """Account for closed batches and send their alerts. Returns what the policy wants saved."""
-        alerts, to_save = self.thresholds.alerts(counts, step)
-        account = write_delivery(_account(counts, alerts), self.stats, step.name)
-        totals = account.agg(F.count("*").alias("batches"), *(F.sum(name).alias(name) for name in _FIGURES)).first()
-        if totals.alerts:
-            self.sink.send(alert_messages(alerts), step.name)
-        log.info("%(batches)d batches: %(requests)d requests, %(errors)d errors, %(alerts)d alerts", totals.asDict())
-        return to_save
-
 
 def read_sent_alerts(folder: str, batch_stats: DataFrame) -> DataFrame:
     """The alerts that a monitor sent to a folder of JSON Lines, one row per line; none if it sent nothing.
@@ -101,9 +96,9 @@ def read_sent_alerts(folder: str, batch_stats: DataFrame) -> DataFrame:
 def _account(counts: DataFrame, alerts: DataFrame) -> DataFrame:
     site = counts.where(is_dimension(GLOBAL)).select("batch_id", "records", F.col("total").alias("requests"), "errors")
     raised = alerts.select("batch_id", F.lit(1).alias("alerts"))
-    return (
-        site.unionByName(raised, allowMissingColumns=True)
-        .groupBy("batch_id")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _FIGURES))
-        .withColumn("error_rate", rate("errors", "requests"))
-    )
+    account = site.unionByName(raised, allowMissingColumns=True).groupBy("batch_id").agg(*_sums())
+    return account.withColumn("error_rate", rate("errors", "requests"))
+
+
+def _sums() -> list[Column]:
+    return [F.zeroifnull(F.sum(name)).alias(name) for name in ("records", "requests", "errors", "alerts")]

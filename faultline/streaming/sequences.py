@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import MICROS_PER_SECOND, MINUTE, period_number
-from faultline.operators.grouping import chain_spans, instant_span, split_unique
+from faultline.operators.bloom import BloomFilter, split_unique
+from faultline.operators.grouping import chain_spans, instant_span
 from faultline.operators.ordered import with_previous
 from faultline.operators.parsing import parse_requests
 from faultline.policy import SERVER_ERROR_STATUS
@@ -133,11 +134,11 @@ class RetryRecovery(_RequestSequenceJob):
         failures = materialize(pending.where(is_failure & is_decided).distinct())
         failures = failures.where((F.col("ip") != "") & (F.col("url") != ""))
 
-        # Few successes come shortly after a failure, and only those need sorting. Hashes find them.
+        # Few successes come shortly after a failure, and only those need sorting.
         slot = period_number("record_time", self.retry_seconds)
         this_slot, next_slot = (F.xxhash64(*attempt, number) for number in (slot, slot + 1))
-        awaited = materialize(failures.select(F.explode(F.array(this_slot, next_slot)).alias("slot")).distinct())
-        successes = pending.where(~is_failure).join(awaited, this_slot == F.col("slot"), "left_semi").distinct()
+        awaited = BloomFilter(failures.select(F.explode(F.array(this_slot, next_slot)).alias("slot")), F.col("slot"))
+        successes = awaited.matches(pending.where(~is_failure), this_slot).distinct()
 
         # Newest first, and failures ahead of successes of the same instant, which don't count.
         order = [F.desc("record_time"), *(F.asc_nulls_last(name) for name in RECORD_ID)]

@@ -7,6 +7,7 @@ windows of a bounded input.
 """
 
 import logging
+import time
 import uuid
 from abc import abstractmethod
 from collections.abc import Mapping
@@ -63,9 +64,10 @@ class Step:
 class SettlingJob(StreamJob):
     """A job that keeps rows open until its horizon has passed them.
 
-    The horizon trails the newest record by ``lateness_seconds``. Records from before it go to
-    ``late_records``. If the source promises no order, nothing is settled until ``drain``, and the
-    result is the same however the records were cut into deliveries.
+    The horizon trails the newest record by ``lateness_seconds``, and the clock by as much, so that a
+    record stamped in the future closes nothing early. Records from before it go to ``late_records``.
+    If the source promises no order, nothing is settled until ``drain``, and the result is the same
+    however the records were cut into deliveries.
     """
 
     lateness_seconds: int = BATCH_SECONDS
@@ -156,7 +158,7 @@ class SettlingJob(StreamJob):
             # A cache wouldn't do: a plan that uses a delivery twice finds it in the cache only once.
             pending = materialize(pending)
 
-        reach = newest - self.lateness_seconds
+        reach = min(newest, int(time.time())) - self.lateness_seconds
         step = self._step_to(max(self._horizon, reach - reach % self.grain_seconds))
         self._state.commit(self.settle(pending, step), {"delivery_id": delivery_id, "horizon": step.horizon})
 

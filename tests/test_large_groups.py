@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from faultline.operators.bloom import split_unique
 from faultline.operators.clusters import with_components
 from faultline.operators.grouping import chain_spans, with_group_totals
 from faultline.operators.ordered import running_sums, with_previous
@@ -58,6 +59,15 @@ def test_group_totals(spark):
     assert_same_rows(with_group_totals(frame(spark, given, SCHEMA), ["key"], "place", totals), expected)
 
 
+@pytest.mark.parametrize(("words", "fewest_unique"), [(1, 0), (8, 500), (2**20, 1_000)])
+def test_no_repeated_value_passes_as_unique_however_full_the_filter(spark, words, fewest_unique):
+    values = [*map(str, range(1_200)), *map(str, range(200)), None, None, *["hot"] * 700]
+    unique, others = map(rows, split_unique(frame(spark, zip(values), "value string"), "value", words))
+    assert rows(unique + others) == rows(zip(values))
+    assert all(values.count(value) == 1 for (value,) in unique)
+    assert len(unique) >= fewest_unique
+
+
 def test_chained_spans(spark):
     dice = random.Random(10)
     starts = [dice.randrange(-1_500, 1_500) for _ in range(400)]

@@ -14,7 +14,7 @@ from faultline.sources.threshold_file import InvalidThresholdFile
 from faultline.sources.topics import TextFolder, TopicArchive
 from faultline.streaming.monitor import Monitor
 from faultline.streaming.thresholds import WatchedFile
-from tests.builders import FIRST_BATCH, add_file, archive, records, traffic
+from tests.builders import FIRST_BATCH, START, add_file, archive, records, traffic
 from tests.compare import rows
 
 ALL_TYPES = ("GLOBAL_ERROR_RATE", "IP_ERROR_RATE", "URL_ERROR_RATE")
@@ -134,6 +134,15 @@ def test_records_of_a_closed_batch_are_set_aside_with_a_warning(site, caplog):
     assert "too late" in caplog.text
 
 
+def test_a_record_from_the_future_makes_no_other_record_late(site):
+    now = time.time() - START.timestamp()
+    site.arrive(*calm(now + 10**8))
+    site.monitor().run()
+    site.arrive(*outage(now + 3_600))
+    assert site.monitor().drain().late_records().isEmpty()
+    assert site.sent() == alerts_in((now + 3_600) // 10)
+
+
 def test_thresholds_are_loaded_once_at_start(site):
     site.threshold_file.write_text('{"global": 0.25, "ip": 1, "url": 1}')
     monitor = site.monitor()

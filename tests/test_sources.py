@@ -5,8 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from faultline.sources.scratch import materialize, new_folder, scratch_scope, shared_folder
-from faultline.sources.tables import KeyedTable
+from faultline.sources.scratch import materialize, new_folder, scratch_scope, shared_folder, tidy
+from faultline.sources.tables import GrowingTable, KeyedTable
 from faultline.sources.topics import KafkaTopic, from_kafka_rows
 from tests.builders import at, frame, records
 from tests.compare import assert_same_rows, rows
@@ -55,6 +55,28 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused(master):
         shared_folder(session)
 
 
+def test_a_tidy_operator_leaves_only_its_result(spark):
+    steps = []
+
+    @tidy
+    def doubled(numbers):
+        steps.extend((numbers := materialize(numbers)).inputFiles())
+        return numbers.select((numbers.id * 2).alias("id"))
+
+    assert rows(doubled(spark.range(2))) == [(0,), (2,)]
+    assert steps and not any(Path(file.removeprefix("file://")).exists() for file in steps)
+
+
+def test_a_growing_table_takes_each_key_once_and_reads_only_the_partitions_in_question(spark, tmp_path):
+    schema = "key int, value string, part int"
+    table = GrowingTable(spark, str(tmp_path), schema, keys=["key"], split_by=["part"], grows_with="key")
+    table.insert_missing(frame(spark, [(1, "old", 0), (11, "first", 1)], schema))
+    for file in (tmp_path / "part=0").glob("*.parquet"):
+        file.write_text("made up for the test, so that reading it fails")
+    table.insert_missing(frame(spark, [(11, "again", 1), (12, "new", 1), (21, "new", 2)], schema))
+    assert rows(table.read().where("part > 0")) == [(11, "first", 1), (12, "new", 1), (21, "new", 2)]
+
+
 def test_a_keyed_table_tidies_up_its_own_versions_and_no_others(spark, tmp_path):
     schema = "key int, value int"
     KeyedTable(spark, str(tmp_path), schema).upsert(frame(spark, [(0, 0)], schema), ["key"])
