@@ -25,7 +25,7 @@ from faultline.sources.threshold_file import InvalidThresholdFile, load_threshol
 from faultline.sources.topics import KafkaTopic, TextFolder, TopicArchive
 from faultline.streaming import cooldown, digests, ingest, sequences, stateful, windows
 from faultline.streaming.job import StreamJob
-from faultline.streaming.monitor import Monitor
+from faultline.streaming.monitor import Monitor, TriggerMonitor
 from faultline.streaming.thresholds import PreviousPeriod, SavedVersions, ThresholdPolicy, WatchedFile
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,10 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "monitor" and args.per_trigger and not args.thresholds:
+        parser.error("--per-trigger needs --thresholds")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("faultline").setLevel(logging.INFO)
 
@@ -90,15 +93,13 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the log and send an alert for every ten-second error rate above its threshold."""
     is_topic = args.sink.startswith(KAFKA_SCHEME) or args.as_records
     sink = open_topic(args.sink, args.kafka_option) if is_topic else TextFolder(args.sink)
-    monitor = Monitor(
-        spark,
-        open_topic(args.source, args.kafka_option),
-        thresholds=_threshold_policy(spark, args),
-        sink=sink,
-        progress=args.progress,
-        stats=args.stats,
-        lateness_seconds=args.lateness_seconds,
-    )
+    source = open_topic(args.source, args.kafka_option)
+    places = {"sink": sink, "progress": args.progress, "stats": args.stats}
+    if args.per_trigger:
+        monitor = TriggerMonitor(spark, source, thresholds=load_thresholds(spark, args.thresholds), **places)
+    else:
+        policy = _threshold_policy(spark, args)
+        monitor = Monitor(spark, source, thresholds=policy, lateness_seconds=args.lateness_seconds, **places)
     _follow(monitor, args)
 
 
@@ -225,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--as-records", action="store_true", help="write the folder so that it can be a source")
     command.add_argument("--stats", help="the table of figures per batch; by default under --progress")
     command.add_argument("--lateness-seconds", type=int, default=BATCH_SECONDS, help="how long a batch stays open")
+    command.add_argument("--per-trigger", action="store_true", help="judge what each trigger brings as one batch")
 
     command = add_command("stream", _stream)
     command.add_argument("job", choices=STREAM_JOBS)

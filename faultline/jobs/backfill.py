@@ -10,7 +10,7 @@ from faultline.functions.lines import decode_line
 from faultline.operators.alerts import checks_of, raise_alerts
 from faultline.operators.counts import count_by_batch
 from faultline.operators.parsing import parse_lines, with_line_time
-from faultline.operators.payloads import with_payload
+from faultline.operators.payloads import raised_at_batch_end, with_payload
 from faultline.policy import DEFAULT_THRESHOLDS, GLOBAL, Thresholds, is_dimension
 from faultline.sources import files
 from faultline.sources.scratch import materialize, scratch_scope
@@ -49,7 +49,7 @@ def backfill_alerts(
     with scratch_scope(spark):
         checks = checks_of(count_by_batch(parsed.where(reason.isNull()), "line_time"))
         checks = materialize(checks.withColumn("day", utc_day(batch_start(F.col("batch_id")))))
-        alerts = with_payload(raise_alerts(checks, thresholds, ["day", "batch_id"]))
+        alerts = with_payload(raised_at_batch_end(raise_alerts(checks, thresholds, ["day", "batch_id"])))
         _clear_quiet_days(checks, alerts, output)
         replace_partitions(alerts, output, ["day"])
 

@@ -5,26 +5,31 @@ from pyspark.sql import functions as F
 
 from faultline.functions.clock import batch_of
 from faultline.operators.alerts import ALERT_KEY, raise_alerts
+from faultline.operators.bloom import BloomFilter
 from faultline.operators.counts import ENTITY, count_by_batch, count_by_entity, per_entity
 from faultline.operators.ordered import running_sums
 from faultline.policy import DEFAULT_THRESHOLDS, ENTITY_RULES, GLOBAL, IP, URL, Thresholds, is_dimension
+from faultline.sources.scratch import materialize
 
 
 def alert_evidence(requests: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """For each client or URL alert, the commonest status and counterpart among its errors.
 
-    A client's counterparts are the URLs it failed on, and a URL's the clients it failed. Errors are
-    tallied in a second pass of their own, which keeps the many successes out of the finer groups.
+    A client's counterparts are the URLs it failed on, and a URL's the clients it failed. The alerts are
+    found first, so that a second pass has only their errors to tally.
     """
     scope = ["batch_id", *ENTITY]
     batches = requests.withColumn("batch_id", batch_of("record_time"))
     counts = count_by_entity(batches, ["batch_id"], ENTITY_RULES)
-    alerts = raise_alerts(counts, thresholds, ["batch_id", "dimension", "errors"])
+    alerts = materialize(raise_alerts(counts, thresholds, ["batch_id", "dimension", "errors"]))
 
     failures = batches.where("is_error").withColumns({"failed_ip": F.col("ip"), "failed_url": F.col("url")})
+    failures = per_entity(failures, ["batch_id", "status", "failed_ip", "failed_url"], ENTITY_RULES)
     other_side = F.when(is_dimension(IP), F.col("failed_url")).otherwise(F.col("failed_ip"))
+    digest = F.xxhash64(*scope)
     tallies = (
-        per_entity(failures, ["batch_id", "status", "failed_ip", "failed_url"], ENTITY_RULES)
+        BloomFilter(alerts, digest)
+        .matches(failures, digest)
         .withColumn("counterpart", other_side)
         .groupingSets([[*scope, "status"], [*scope, "counterpart"]], *scope, "status", "counterpart")
         .agg(F.count("*").alias("tally"))

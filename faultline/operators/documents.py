@@ -1,6 +1,6 @@
 """Threshold documents: the JSON files that calibration saves and operators edit by hand."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.numbers import percent_text
@@ -22,6 +22,8 @@ DOCUMENT_MEMBERS = "`global` variant, ip variant, url variant, metadata variant"
 
 LOADED, DEFAULT, INVALID = "loaded", "default", "invalid"
 
+FEW_VERSIONS = 200
+
 # How the operator's report shows an offender.
 REPORT_LINE = "- {entity}: {rate} ({total} req)"
 
@@ -66,12 +68,24 @@ def saved_thresholds(versions: DataFrame) -> DataFrame:
     return usable_versions(versions).unpivot(["version_id", "saved_at"], by_name, "dimension", "saved_threshold")
 
 
-def with_version_in_force(rows: DataFrame, time: Column, spread_by: str, versions: DataFrame) -> DataFrame:
+def with_version_in_force(
+    rows: DataFrame, time: Column, spread_by: str, versions: DataFrame, few_versions: int = FEW_VERSIONS
+) -> DataFrame:
     """Add the ``version_id`` in force at ``time`` and its ``saved_threshold`` for the ``dimension``.
 
-    Both are null before the first usable version. Rows of one instant are split by ``spread_by``.
+    Both are null before the first usable version. Up to ``few_versions`` are broadcast. More than
+    that are sorted in among the rows, and rows of one instant are then split by ``spread_by``.
     """
-    changes = saved_thresholds(versions).withColumnRenamed("saved_at", "_time")
+    changes = saved_thresholds(versions)
+    if versions.count() <= few_versions:
+        in_order = Window.partitionBy("dimension").orderBy("saved_at", "version_id")
+        terms = changes.withColumn("replaced_at", F.lead("saved_at").over(in_order))
+        terms = F.broadcast(terms.withColumnRenamed("dimension", "saved_for"))
+        in_force = (time >= F.col("saved_at")) & F.coalesce(time < F.col("replaced_at"), F.lit(True))
+        matched = rows.join(terms, (F.col("dimension") == F.col("saved_for")) & in_force, "left")
+        return matched.select(*rows.columns, "version_id", "saved_threshold")
+
+    changes = changes.withColumnRenamed("saved_at", "_time")
     timeline = rows.withColumn("_time", time).unionByName(changes, allowMissingColumns=True)
     version = F.when(F.col("version_id").isNotNull(), F.struct("version_id", "saved_threshold"))
     order = ["_time", F.asc_nulls_last("version_id"), spread_by]

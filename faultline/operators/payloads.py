@@ -47,13 +47,13 @@ FIRST_SENT = ("alert_time", *RECORD_ID)
 """The order that decides which of several records of one alert is the original."""
 
 
-def _raised_at() -> Column:
-    """The end of the alert's batch: unlike the wall clock, it is the same when a batch is retried."""
-    return batch_start(F.col("batch_id") + 1)
+def raised_at_batch_end(alerts: DataFrame) -> DataFrame:
+    """Add ``raised_at``, the end of the batch. Unlike the wall clock, it is the same on a retry."""
+    return alerts.withColumn("raised_at", batch_start(F.col("batch_id") + 1))
 
 
 def with_payload(alerts: DataFrame) -> DataFrame:
-    """Add each alert's ``message`` text and JSON ``payload``."""
+    """Add the ``message`` text and JSON ``payload`` of alerts that have a ``raised_at`` time."""
     message, payload = _message_and_payload()
     return alerts.withColumn("message", message).withColumn("payload", payload)
 
@@ -67,7 +67,7 @@ def _message_and_payload() -> tuple[Column, Column]:
         *(F.when(alert_type == name, fill(text, entity=entity, rate=percent)) for name, text in MESSAGES.items())
     )
     record = F.struct(
-        utc_iso_text(_raised_at()).alias("timestamp"),
+        utc_iso_text("raised_at").alias("timestamp"),
         alert_type.alias("type"),
         "severity",
         "message",
@@ -84,7 +84,7 @@ def _message_and_payload() -> tuple[Column, Column]:
 def alert_messages(alerts: DataFrame) -> DataFrame:
     """Alerts as messages for a sink, keyed so that consumers can recognize a repeated one."""
     return with_payload(alerts).select(
-        F.concat_ws("|", *ALERT_KEY).alias("key"), F.col("payload").alias("value"), _raised_at().alias("sent_at")
+        F.concat_ws("|", *ALERT_KEY).alias("key"), F.col("payload").alias("value"), F.col("raised_at").alias("sent_at")
     )
 
 

@@ -10,14 +10,14 @@ from faultline.operators.alerts import ALERT_KEY, in_sending_order, raise_alerts
 from faultline.operators.counts import count_by_batch
 from faultline.operators.documents import latest_body
 from faultline.operators.holdout import last_day_start
-from faultline.operators.payloads import with_payload
+from faultline.operators.payloads import raised_at_batch_end, with_payload
 from faultline.plans.inputs import read_requests
 from faultline.policy import DEFAULT_THRESHOLDS
 from faultline.sources import files
 from faultline.sources.catalog import log_topic, read_table, table_path
 from faultline.sources.scratch import new_folder
 from faultline.sources.topics import Source, TextFolder
-from faultline.streaming.monitor import Monitor, read_sent_alerts
+from faultline.streaming.monitor import Monitor, TriggerMonitor, read_sent_alerts
 from faultline.streaming.thresholds import FixedThresholds, PreviousPeriod, SavedVersions, ThresholdPolicy
 
 
@@ -62,6 +62,14 @@ def stream_rolling_recalibration(spark: SparkSession, data_dir: str) -> DataFram
     return _sent_alerts(spark, log_topic(data_dir), PreviousPeriod(f"{folder}/thresholds"), folder)
 
 
+def stream_trigger_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts of a monitor without state, for which each trigger is a batch: here the whole archive."""
+    folder = new_folder(spark, "trigger-monitor")
+    sink = TextFolder(f"{folder}/alerts")
+    monitor = TriggerMonitor(spark, log_topic(data_dir), sink=sink, progress=f"{folder}/progress").drain()
+    return read_sent_alerts(sink.path, monitor.batch_stats())
+
+
 def stream_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's account of records, requests, errors and alerts per batch."""
     thresholds = FixedThresholds(DEFAULT_THRESHOLDS)
@@ -76,7 +84,7 @@ def ranked_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message text and JSON record of every alert under the default thresholds."""
     alerts = raise_alerts(count_by_batch(read_requests(spark, data_dir)))
-    return with_payload(alerts).select(*ALERT_KEY, "message", "payload")
+    return with_payload(raised_at_batch_end(alerts)).select(*ALERT_KEY, "message", "payload")
 
 
 def backfill_alerts_from_files(spark: SparkSession, data_dir: str) -> DataFrame:

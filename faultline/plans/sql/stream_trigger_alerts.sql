@@ -1,0 +1,5 @@
+-- One trigger brings the whole archive, which is therefore batch 0.
+WITH $parsed
+SELECT 0::BIGINT AS batch_id, alert_type, entity, total AS total_requests, error_rate, default_threshold AS threshold,
+       if(error_rate > high_above, 'HIGH', 'MEDIUM') AS severity
+FROM entities WHERE total >= fewest AND error_rate > default_threshold

@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression costs about a second per micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The stages of one micro-batch don't all fit in the default cache of generated code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

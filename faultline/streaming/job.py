@@ -1,7 +1,9 @@
 """What all streaming jobs share: starting, waiting, stopping cleanly and resuming."""
 
+import uuid
 from abc import ABC, abstractmethod
 from dataclasses import KW_ONLY, dataclass, field
+from functools import cached_property
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,14 @@ class StreamJob(ABC):
         """Whether this job has been started before, in this or an earlier process."""
         return files.exists(self.spark, f"{self.progress}/checkpoint")
 
+    @cached_property
+    def stream_name(self) -> str:
+        """A name that lasts across restarts, to tell this job's deliveries from others in a shared sink."""
+        path = f"{self.progress}/name"
+        if not files.exists(self.spark, path):
+            files.write_text(self.spark, path, uuid.uuid4().hex[:12])
+        return files.read_text(self.spark, path)
+
     def prepare(self, records: DataFrame) -> DataFrame:
         """The streaming plan ahead of ``deliver``. Columns are only pruned from the scan here."""
         return records.select(*RECORD_ID, "record_time", "record_value")

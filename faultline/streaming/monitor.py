@@ -1,4 +1,4 @@
-"""The live monitor: graded alerts for every ten-second batch of the log stream."""
+"""The live monitors: graded alerts for every batch of the log stream."""
 
 import logging
 from collections.abc import Mapping
@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.numbers import rate
-from faultline.operators.alerts import ALERT_COLUMNS
-from faultline.operators.counts import add_counts, count_by_batch, without_rare
+from faultline.operators.alerts import ALERT_COLUMNS, raise_alerts
+from faultline.operators.counts import add_counts, count_by_batch, count_by_entity, without_rare
 from faultline.operators.parsing import parse_records
-from faultline.operators.payloads import PAYLOAD_SCHEMA, alert_messages
-from faultline.policy import BATCH_SECONDS, GLOBAL, is_dimension
+from faultline.operators.payloads import PAYLOAD_SCHEMA, alert_messages, raised_at_batch_end
+from faultline.policy import BATCH_SECONDS, DEFAULT_THRESHOLDS, GLOBAL, Thresholds, is_dimension
 from faultline.sources.scratch import materialize
 from faultline.sources.tables import read_or_empty, write_delivery
 from faultline.sources.threshold_file import load_thresholds
 from faultline.sources.topics import Sink
+from faultline.streaming.job import StreamJob
 from faultline.streaming.settling import PENDING, SettlingJob, Step
 from faultline.streaming.thresholds import FixedThresholds, ThresholdPolicy
 
@@ -26,24 +27,48 @@ STATS_SCHEMA = "batch_id bigint, records bigint, requests bigint, errors bigint,
 
 
 @dataclass(kw_only=True)
-class Monitor(SettlingJob):
-    """Sends a JSON alert to ``sink`` for each error rate above its threshold, and keeps an account.
+class AlertingJob(StreamJob):
+    """A job that sends JSON alerts to ``sink``, and keeps an account of its batches at ``stats``.
+
+    By default the account is a table under ``progress``.
+    """
+
+    sink: Sink
+    stats: str | None = None
+
+    def __post_init__(self) -> None:
+        self.stats = self.stats or f"{self.progress}/batch_stats"
+
+    def batch_stats(self) -> DataFrame:
+        """The account so far: one row for every batch that had a record."""
+        return read_or_empty(self.spark, self.stats, STATS_SCHEMA)
+
+    def publish(self, counts: DataFrame, alerts: DataFrame, delivery: str) -> None:
+        """Account for the batches in ``counts``, and send their alerts if there are any."""
+        account = write_delivery(_account(counts, alerts), self.stats, delivery)
+        totals = account.agg(F.count("*").alias("batches"), *_sums()).first()
+        if totals.alerts:
+            self.sink.send(alert_messages(alerts), delivery)
+        log.info("%(batches)d batches: %(requests)d requests, %(errors)d errors, %(alerts)d alerts", totals.asDict())
+
+
+@dataclass(kw_only=True)
+class Monitor(AlertingJob, SettlingJob):
+    """Alerts on each error rate above its threshold, for every ten seconds of the log.
 
     Batches are cut by the records' own times and not by when they are processed, so a restart or
     a backlog changes no alert. ``thresholds`` is a policy, or the path of a threshold file to load
-    once, now. The per-batch account goes to ``stats``, by default a table under ``progress``.
+    once, now.
     """
 
     thresholds: str | ThresholdPolicy
-    sink: Sink
-    stats: str | None = None
 
     grain_seconds = BATCH_SECONDS
 
     def __post_init__(self) -> None:
+        super().__post_init__()
         if isinstance(self.thresholds, str):
             self.thresholds = FixedThresholds(load_thresholds(self.spark, self.thresholds))
-        self.stats = self.stats or f"{self.progress}/batch_stats"
 
     def summarize(self, records: DataFrame) -> DataFrame:
         return count_by_batch(parse_records(records))
@@ -61,18 +86,29 @@ class Monitor(SettlingJob):
             closed = without_rare(closed)
         if step.is_last:
             closed = materialize(closed)
-
         alerts, to_save = self.thresholds.alerts(closed, step)
-        account = write_delivery(_account(closed, alerts), self.stats, step.name)
-        totals = account.agg(F.count("*").alias("batches"), *_sums()).first()
-        if totals.alerts:
-            self.sink.send(alert_messages(alerts), step.name)
-        log.info("%(batches)d batches: %(requests)d requests, %(errors)d errors, %(alerts)d alerts", totals.asDict())
+        self.publish(closed, raised_at_batch_end(alerts), step.name)
         return {PENDING: pending.where(~is_closed), **to_save}
 
-    def batch_stats(self) -> DataFrame:
-        """The account so far: one row for every batch that had a record."""
-        return read_or_empty(self.spark, self.stats, STATS_SCHEMA)
+
+@dataclass(kw_only=True)
+class TriggerMonitor(AlertingJob):
+    """A monitor without state, which judges whatever a trigger brings as one batch, at once.
+
+    It never waits for a batch to be complete, and no record is ever late. In return its alerts
+    depend on timing: a backlog is one long batch. Batches are numbered from 0.
+    """
+
+    thresholds: Thresholds = DEFAULT_THRESHOLDS
+
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return parse_records(records).select("ip", "url", "is_error")
+
+    def deliver(self, rows: DataFrame, delivery_id: int) -> None:
+        counts = materialize(without_rare(count_by_entity(rows)))
+        counts = counts.withColumn("batch_id", F.lit(delivery_id).cast("bigint"))
+        alerts = raise_alerts(counts, self.thresholds).withColumn("raised_at", F.current_timestamp())
+        self.publish(counts, alerts, f"{self.stream_name}-{delivery_id}")
 
 
 def read_sent_alerts(folder: str, batch_stats: DataFrame) -> DataFrame:

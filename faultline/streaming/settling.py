@@ -8,7 +8,6 @@ windows of a bounded input.
 
 import logging
 import time
-import uuid
 from abc import abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -129,7 +128,7 @@ class SettlingJob(StreamJob):
         """The open rows, and in the same commits how far the job has come."""
         state = Snapshot(self.spark, f"{self.progress}/state")
         if not state.note:
-            state.commit({}, {"stream": uuid.uuid4().hex[:12], "delivery_id": -1, "horizon": _BEGINNING})
+            state.commit({}, {"delivery_id": -1, "horizon": _BEGINNING})
         return state
 
     @property
@@ -139,7 +138,7 @@ class SettlingJob(StreamJob):
     def _step_to(self, horizon: int) -> Step:
         """Named by where it starts, so that it replaces a failed attempt even if it reaches further."""
         start = "start" if self._horizon == _BEGINNING else self._horizon
-        return Step(f"{self._state.note['stream']}-from-{start}", self._horizon, horizon, self._state)
+        return Step(f"{self.stream_name}-from-{start}", self._horizon, horizon, self._state)
 
     def _settle_everything(self, pending: DataFrame, delivery_id: int) -> None:
         no_longer_open = self.settle(pending, self._step_to(_END))

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from faultline.operators.alerts import in_sending_order, raise_alerts
-from faultline.operators.payloads import decode_alerts, stored_alerts, with_payload
+from faultline.operators.payloads import decode_alerts, raised_at_batch_end, stored_alerts, with_payload
 from faultline.plans import monitoring
 from tests import awkward
 from tests.builders import FIRST_BATCH, alert, at, frame, records
@@ -40,7 +40,8 @@ def test_sending_order_is_site_clients_urls_and_worst_first(spark):
 
 
 def test_each_alert_type_has_its_own_members_in_a_fixed_order(spark):
-    alerts = with_payload(alerts_of(spark, ("global", "", 8, 1), ("ip", 'a"b', 32, 13), ("url", "", 3, 3)))
+    alerts = alerts_of(spark, ("global", "", 8, 1), ("ip", 'a"b', 32, 13), ("url", "", 3, 3))
+    alerts = with_payload(raised_at_batch_end(alerts))
     site, client, url = (list(json.loads(text).items()) for _, text in rows(alerts.select("alert_type", "payload")))
     assert client == [
         ("timestamp", "2024-02-27T00:00:10"),

@@ -8,14 +8,14 @@ import numpy as np
 import pytest
 
 from faultline.jobs.calibrate import calibrate, validate
-from faultline.operators.calibration import THRESHOLD_COLUMNS, derive_thresholds
+from faultline.operators.calibration import THRESHOLD_COLUMNS, derive_thresholds, rounded
 from faultline.operators.documents import parse_documents
 from faultline.policy import DEFAULT_THRESHOLDS
 from faultline.sources.threshold_file import InvalidThresholdFile, load_thresholds
 from faultline.sources.topics import TopicArchive
 from tests import awkward
 from tests.builders import archive, at, frame, records, traffic
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows
 
 # Threshold files made up for the test, each damaged in one way.
 BROKEN_BODIES = [
@@ -116,6 +116,15 @@ def test_percentiles_equal_those_of_numpy(spark):
     assert_same_rows(derived, [(scope, np.percentile(errors[scope], 99) / 1_000, scope) for scope in errors])
 
 
+def test_a_small_shops_history_gives_the_thresholds_worked_out_by_hand(spark):
+    clients = [(35, 13), (27, 8)] + [(34, 5)] * 98
+    urls = [(52, 17), (64, 16)] + [(60, 9)] * 55
+    entities = {"global": [(3_416, 539)], "ip": clients, "url": urls}
+    counts = [(dimension, total, total, errors) for dimension in entities for total, errors in entities[dimension]]
+    derived = derive_thresholds(frame(spark, counts, "dimension string, records bigint, total bigint, errors bigint"))
+    assert rows(rounded(derived)) == [(0.05, 0.297, 0.3, "percentile_99", 3_416, 539, 100, 57, 0.1578)]
+
+
 def test_a_hand_written_file_is_replayed_with_the_monitors_minimum_volumes(spark, tmp_path):
     (tmp_path / "edited.json").write_text('{"global": 1, "ip": 0.5, "url": 0.5}')
     log = records([*traffic("a", "/a", 5, 5), *traffic("b", "/b", 4, 4), *traffic("c", "/c", 2, 2)])

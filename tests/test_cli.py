@@ -50,6 +50,14 @@ def test_backfill_and_totals(spark, faultline, tmp_path):
     assert rows(RunningTotals(spark, f"{tmp_path}/totals").read().select("entity", "total")) == [("/", 3), ("a", 3)]
 
 
+def test_the_monitor_can_judge_by_trigger(spark, faultline, tmp_path):
+    archive(tmp_path / "log", records(traffic("a", "/", 5, 5)))
+    assert faultline("monitor --source @log --thresholds @none --sink @alerts --progress @a --once --per-trigger") == 0
+    assert spark.read.json(f"{tmp_path}/alerts").count() == 3
+    with pytest.raises(SystemExit):
+        faultline("monitor --source @log --watch @none --sink @alerts --progress @a --once --per-trigger")
+
+
 def test_a_query_is_saved_by_name(spark, faultline, tmp_path, awkward_tables):
     assert faultline(f"query top_error_offenders --tables {awkward_tables} --output @top") == 0
     assert spark.read.parquet(f"{tmp_path}/top").count() == 10

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from faultline.operators.bloom import split_unique
 from faultline.operators.clusters import with_components
+from faultline.operators.documents import with_version_in_force
 from faultline.operators.grouping import chain_spans, with_group_totals
 from faultline.operators.ordered import running_sums, with_previous
 from faultline.operators.overlap import co_alerting
-from tests.builders import frame
+from faultline.sources.catalog import SCHEMAS
+from tests.builders import at, frame
 from tests.compare import assert_same_rows, rows
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -49,6 +51,23 @@ def test_previous_values_carry_over_slices_without_any(spark):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("few_versions", [0, 200], ids=["sorted", "broadcast"])
+def test_version_in_force(spark, few_versions):
+    body = '{"global": 1, "ip": %s, "url": 1}'
+    saves = [(5, 10, body % 0.5), (2, 20, None), (3, 20, body % 0.25), (4, 30, "{"), (1, 40, None)]
+    versions = [(version_id, at(second), text) for version_id, second, text in saves]
+    expected = {9: (None, None), 10: (5, 0.5), 19: (5, 0.5), 20: (3, 0.25), 35: (3, 0.25), 99: (1, 0.3)}
+    checks = [("ip", str(entity), at(second)) for second in expected for entity in range(30)]
+    found = with_version_in_force(
+        frame(spark, checks, "dimension string, entity string, time timestamp"),
+        F.col("time"),
+        "entity",
+        frame(spark, versions, SCHEMAS["threshold_files"]),
+        few_versions,
+    )
+    assert_same_rows(found, [(*check, *expected[(check[2] - at(0)).seconds]) for check in checks])
+
+
 def test_group_totals(spark):
     given = skewed_rows(null_share=0)
     totals = {"sum": (F.sum, "value"), "first": (F.min, "place")}

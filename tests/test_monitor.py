@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from faultline.operators.payloads import stored_alerts
 from faultline.sources.threshold_file import InvalidThresholdFile
 from faultline.sources.topics import TextFolder, TopicArchive
-from faultline.streaming.monitor import Monitor
+from faultline.streaming.monitor import Monitor, TriggerMonitor
 from faultline.streaming.thresholds import WatchedFile
 from tests.builders import FIRST_BATCH, START, add_file, archive, records, traffic
 from tests.compare import rows
@@ -41,9 +41,9 @@ class Deployment:
     def files(self) -> dict[Path, int]:
         return {path: path.stat().st_mtime_ns for path in Path(self.sink.path).rglob("*.txt")}
 
-    def sent(self, member: str = "type") -> list[tuple]:
+    def sent(self, member: str = "type", first_batch: int = FIRST_BATCH) -> list[tuple]:
         alerts = [json.loads(text) for path in self.files() for text in path.read_text().splitlines()]
-        return sorted((alert["batch_id"] - FIRST_BATCH, alert[member]) for alert in alerts)
+        return sorted((alert["batch_id"] - first_batch, alert[member]) for alert in alerts)
 
 
 class HalfwaySink:
@@ -180,6 +180,21 @@ def test_a_running_monitor_follows_the_log_and_stops_cleanly(site):
     assert site.spark.streams.active == []
 
 
+def test_the_trigger_monitor_judges_each_delivery_alone_at_once_and_survives_a_failure(site):
+    def run(sink=site.sink) -> None:
+        TriggerMonitor(site.spark, site.topic, sink=sink, progress=f"{site.folder}/progress").run()
+
+    site.arrive(*outage(0)[:2])
+    run()
+    assert site.sent(first_batch=0) == [(0, "GLOBAL_ERROR_RATE")]
+
+    site.arrive(*outage(0)[:2], *outage(500)[:3])
+    with pytest.raises(StreamingQueryException, match="the sink went away"):
+        run(HalfwaySink(site.sink))
+    run()
+    assert site.sent(first_batch=0) == [(0, "GLOBAL_ERROR_RATE"), *alerts_in(1)]
+
+
 def test_alerts_sent_to_a_topic_archive_can_be_read_as_a_topic(site):
     alert_topic = TopicArchive(str(site.folder / "alert-topic"))
     site.arrive(*outage(0), *outage(30))
