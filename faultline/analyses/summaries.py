@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultline.analyses.breakdowns import ALL
 from faultline.functions.clock import utc_day
-from faultline.operators.breakdowns import ALL
 from faultline.operators.parsing import REQUEST_FIELDS, parse_requests
 from faultline.sources.topics import RECORD_ID
 

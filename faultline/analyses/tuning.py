@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.numbers import rate
-from faultline.operators.counts import ENTITY, dimension_rows
+from faultline.operators.counts import dimension_rows
 from faultline.operators.documents import saved_thresholds
 from faultline.operators.ordered import running_sums
 from faultline.operators.quantiles import covers_percent, cumulate, rate_histogram
@@ -23,16 +23,9 @@ def replay_versions(checks: DataFrame, versions: DataFrame) -> DataFrame:
     sorted in among the rates, and a running sum from the top gives each version its counts.
     """
     error_rate = F.col("error_rate")
-    sets = [["dimension", "error_rate"], ["dimension", "batch_id"]]
-    by_rate = F.col("batch_id").isNull()
-    histogram = (
-        checks.withColumn("own_rate", error_rate)
-        .groupingSets(sets, "dimension", "error_rate", "batch_id")
-        .agg(F.count("*").alias("checks"), F.max("own_rate").alias("highest_rate"))
-        .groupBy("dimension", F.col("highest_rate").alias("error_rate"))
-        .agg(F.sum(F.when(by_rate, F.col("checks"))).alias("alerts"), F.count_if(~by_rate).alias("batches"))
-        .withColumn("high_alerts", F.when(error_rate > rule_value("high_severity_above"), F.col("alerts")))
-    )
+    histogram = _tally_with_peaks(checks, error_rate, "batch_id").toDF("dimension", "error_rate", "alerts", "batches")
+    is_high = error_rate > rule_value("high_severity_above")
+    histogram = histogram.withColumn("high_alerts", F.when(is_high, F.col("alerts")))
     candidates = saved_thresholds(versions).drop("saved_at").withColumnRenamed("saved_threshold", "error_rate")
     measures = ("alerts", "high_alerts", "batches")
     from_the_top = [error_rate.desc(), F.asc_nulls_last("version_id")]
@@ -46,6 +39,21 @@ def replay_versions(checks: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def _tally_with_peaks(checks: DataFrame, value: Column, owner: str) -> DataFrame:
+    """Per dimension and ``value``: how many checks have it, and for how many ``owner`` values it is the highest.
+
+    A batch or an entity alerts if its highest check does, so the second count stands in for a distinct count.
+    """
+    is_owner = F.col(owner).isNotNull()
+    return (
+        checks.select("dimension", owner, value.alias("value"), value.alias("own_value"))
+        .groupingSets([["dimension", "value"], ["dimension", owner]], "dimension", "value", owner)
+        .agg(F.count("*").alias("checks"), F.max("own_value").alias("highest"))
+        .groupBy("dimension", "highest")
+        .agg(_sum_where(~is_owner, "checks"), F.count_if(is_owner))
+    )
+
+
 def _quiet_from() -> Column:
     """The lowest whole percentage that the row's error rate doesn't exceed, in exact integers."""
     return F.expr("(100 * errors + total - 1) div total").cast("int")
@@ -61,15 +69,8 @@ def _sum_where(condition: Column, measure: str) -> Column:
 
 def sweep_thresholds(checks: DataFrame) -> DataFrame:
     """Alerts and alerting entities for every alert type and whole threshold from 0% to 100%."""
-    by_level = F.col("entity").isNull()
-    levels = (
-        checks.withColumns({"level": _quiet_from(), "own_level": _quiet_from()})
-        .groupingSets([["dimension", "level"], list(ENTITY)], *ENTITY, "level")
-        .agg(F.count("*").alias("checks"), F.max("own_level").alias("quiet_from"))
-        .groupBy("dimension", "quiet_from")
-        .agg(_sum_where(by_level, "checks").alias("checks"), F.count_if(~by_level).alias("entities"))
-        .unionByName(dimension_rows(checks.sparkSession), allowMissingColumns=True)
-    )
+    levels = _tally_with_peaks(checks, _quiet_from(), "entity").toDF("dimension", "quiet_from", "checks", "entities")
+    levels = levels.unionByName(dimension_rows(checks.sparkSession), allowMissingColumns=True)
     alerting = F.col("threshold_pct") < F.col("quiet_from")
     return (
         _at_every_percent(levels)

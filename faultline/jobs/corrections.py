@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline.analyses.arrival import LATE, TIMELY, with_timeliness
 from faultline.functions.clock import MINUTE, period_start
 from faultline.functions.numbers import rate
-from faultline.operators.arrival import LATE, TIMELY, with_timeliness
 from faultline.policy import GLOBAL
 from faultline.sources.tables import KeyedTable
 

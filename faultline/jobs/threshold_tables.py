@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from faultline.analyses.estimators import url_thresholds
 from faultline.operators.calibration import thresholds_by_period
-from faultline.operators.estimators import url_thresholds
 from faultline.operators.parsing import parse_records, parse_requests
 from faultline.sources.tables import KeyedTable
 

@@ -6,9 +6,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline.analyses.tuning import latest_verdicts
 from faultline.functions import lines
 from faultline.operators.holdout import last_day_start
-from faultline.operators.tuning import latest_verdicts
 from faultline.policy import IP, SERVER_ERROR_STATUS
 from faultline.sources.scratch import materialize
 

@@ -1 +1 @@
-"""DataFrame-to-DataFrame transformations, shared by the batch and streaming jobs."""
+"""Building blocks: parsing, counting, alerting and calibrating, and operators for very large groups."""

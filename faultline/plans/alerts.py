@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.operators import alert_history, overlap
+from faultline.analyses import alert_history, overlap
 from faultline.operators.counts import count_by_entity
 from faultline.plans.inputs import drained, read_alerts, read_requests
 from faultline.policy import ENTITY_RULES

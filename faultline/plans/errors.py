@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faultline.analyses import breakdowns, budgets, change_points, clusters, diagnosis, summaries, trends
 from faultline.jobs.totals import RunningTotals, days_in
-from faultline.operators import breakdowns, budgets, change_points, clusters, counts, diagnosis, summaries, trends
+from faultline.operators import counts
 from faultline.plans.inputs import read_requests
 from faultline.policy import ENTITY_RULES
 from faultline.sources.catalog import read_table

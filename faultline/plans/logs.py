@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faultline.analyses import arrival
+from faultline.analyses.summaries import thin_requests
 from faultline.functions.clock import utc_day
 from faultline.jobs.corrections import MinuteFigures, count_minutes
 from faultline.jobs.publish import publication_outcomes, publish_requests
 from faultline.jobs.resume import resume_readers
-from faultline.operators import arrival
 from faultline.operators.parsing import REQUEST_FIELDS
-from faultline.operators.summaries import thin_requests
 from faultline.plans.inputs import drained, read_parsed_records, read_requests
 from faultline.sources.catalog import SCHEMAS, log_topic, read_table
 from faultline.sources.scratch import materialize, new_folder

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faultline.analyses import estimators, tuning
 from faultline.jobs.calibrate import calibrate, calibrate_on_counts, read_calibration
 from faultline.jobs.threshold_tables import save_period_thresholds, save_url_thresholds
 from faultline.jobs.totals import RunningTotals, days_in
-from faultline.operators import calibration, documents, estimators, tuning
+from faultline.operators import calibration, documents
 from faultline.operators.alerts import checks_of
 from faultline.operators.counts import count_by_batch, count_by_entity
 from faultline.plans.inputs import read_requests

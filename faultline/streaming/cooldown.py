@@ -11,8 +11,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.analyses.alert_history import SUBJECT
 from faultline.functions.clock import HOUR
-from faultline.operators.alert_history import SUBJECT
 from faultline.operators.alerts import ALERT_KEY, HIGH, MEDIUM
 from faultline.operators.ordered import top_per_group
 from faultline.operators.payloads import FIRST_SENT, decode_alerts, originals

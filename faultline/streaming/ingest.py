@@ -6,8 +6,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline.analyses.alert_history import SUBJECT
 from faultline.functions.clock import DAY, batch_of, utc_day
-from faultline.operators.alert_history import SUBJECT
 from faultline.operators.alerts import ALERT_KEY
 from faultline.operators.parsing import REQUEST_FIELDS, parse_records
 from faultline.operators.payloads import DECODED_FIELDS, FIRST_SENT, decode_alerts, originals, stored_alerts

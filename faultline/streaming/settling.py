@@ -157,6 +157,8 @@ class SettlingJob(StreamJob):
             # A cache wouldn't do: a plan that uses a delivery twice finds it in the cache only once.
             pending = materialize(pending)
 
+        if self.source.is_rate_limited:
+            newest = min(newest, _progress_of_slowest_partition(records))
         reach = min(newest, int(time.time())) - self.lateness_seconds
         step = self._step_to(max(self._horizon, reach - reach % self.grain_seconds))
         self._state.commit(self.settle(pending, step), {"delivery_id": delivery_id, "horizon": step.horizon})
@@ -172,6 +174,12 @@ class SettlingJob(StreamJob):
         return records.where(~is_late)
 
 
+def _progress_of_slowest_partition(records: DataFrame) -> int:
+    """A limited delivery of a backlog gets further in a quiet partition than in a busy one."""
+    partitions = records.groupBy("record_partition").agg(F.max("record_time").alias("newest"))
+    return partitions.agg(F.unix_seconds(F.min("newest"))).first()[0]
+
+
 @dataclass(kw_only=True)
 class AppendingJob(SettlingJob):
     """A settling job that appends its results to one Parquet table at ``output``."""

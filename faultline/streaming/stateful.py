@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from faultline.analyses.arrival import TIMELY, TIMELY_SECONDS, with_timeliness
 from faultline.functions.clock import MINUTE
 from faultline.operators.alerts import level
-from faultline.operators.arrival import TIMELY, TIMELY_SECONDS, with_timeliness
 from faultline.operators.counts import with_error_rate
 from faultline.operators.parsing import parse_requests
 from faultline.policy import GLOBAL

@@ -104,10 +104,9 @@ class PreviousPeriod(ThresholdPolicy):
         if not derived.isEmpty():
             write_delivery(derived, self.history, step.name)
 
-        # The broadcast side has one row per period that ended in this step, plus the one before.
         known = step.with_saved("last_thresholds", derived)
         in_force = known.withColumn("period_start", F.timestamp_seconds(period_end))
-        checks = checks_of(counts).join(F.broadcast(in_force), "period_start", "left")
+        checks = checks_of(counts).join(in_force, "period_start", "left")
         to_save = {
             "open_period": periods.where(period_end > step.horizon),
             "last_thresholds": known.where(period_end + self.period_seconds > step.horizon),

@@ -9,8 +9,8 @@ from itertools import groupby
 import numpy as np
 import pytest
 
+from faultline.analyses import estimators, summaries
 from faultline.models.blame import split_blame
-from faultline.operators import estimators, summaries
 from faultline.plans import alerts, errors, logs
 from faultline.plans.inputs import read_alerts, read_requests
 from faultline.streaming.digests import ErrorHeavyHitters

@@ -7,12 +7,12 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from faultline.analyses.overlap import co_alerting
 from faultline.operators.bloom import split_unique
-from faultline.operators.clusters import with_components
+from faultline.operators.components import with_components
 from faultline.operators.documents import with_version_in_force
 from faultline.operators.grouping import chain_spans, with_group_totals
 from faultline.operators.ordered import running_sums, with_previous
-from faultline.operators.overlap import co_alerting
 from faultline.sources.catalog import SCHEMAS
 from tests.builders import at, frame
 from tests.compare import assert_same_rows, rows

@@ -4,6 +4,7 @@ import json
 import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -134,6 +135,15 @@ def test_records_of_a_closed_batch_are_set_aside_with_a_warning(site, caplog):
     assert "too late" in caplog.text
 
 
+def test_a_limited_source_is_judged_no_faster_than_its_slowest_partition(site):
+    site.topic = replace(site.topic, files_per_delivery=1, files_in_time_order=True)
+    add_file(site.topic.path, records(calm(0), partition=0) + records(calm(900), partition=1))
+    site.monitor().run()
+    site.arrive(*outage(30), *calm(60))
+    assert site.monitor().run().late_records().isEmpty()
+    assert site.sent() == alerts_in(3)
+
+
 def test_a_record_from_the_future_makes_no_other_record_late(site):
     now = time.time() - START.timestamp()
     site.arrive(*calm(now + 10**8))
