@@ -25,9 +25,10 @@ def _entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrate_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document that the calibration job saves: thresholds, metadata and top offenders."""
-    path = f"{new_folder(spark, 'calibration')}/thresholds.json"
-    calibrate(spark, log_topic(data_dir), [path])
-    return read_calibration(spark, path).drop("calculated_at", "error")
+    folder = new_folder(spark, "calibration")
+    for_the_record, for_the_monitor = (f"{folder}/{name}/thresholds.json" for name in ("archive", "monitor"))
+    calibrate(spark, log_topic(data_dir), [for_the_record, for_the_monitor])
+    return read_calibration(spark, for_the_monitor).drop("calculated_at", "error")
 
 
 def validate_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

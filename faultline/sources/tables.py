@@ -1,5 +1,6 @@
 """Output tables in Parquet, written so that repeating a write changes nothing."""
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -27,9 +28,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: Schema, file_format: s
     return spark.read.load(path, file_format, declared).select(*declared.names)
 
 
+def delivery_folder(path: str, delivery: str) -> str:
+    """The folder of a delivery under ``path``. A retry replaces it, so its name must not lead elsewhere."""
+    if not re.fullmatch(r"[\w.-]+", delivery):
+        raise ValueError(f"a delivery's name may hold only letters, digits, '_', '.' and '-', unlike {delivery!r}")
+    return f"{path}/delivery={delivery}"
+
+
 def write_delivery(rows: DataFrame, path: str, delivery: str) -> DataFrame:
     """Append rows as a folder of their own, which a retry replaces. Returns them as written."""
-    folder = f"{path}/delivery={delivery}"
+    folder = delivery_folder(path, delivery)
     rows.write.parquet(folder, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.sources import files
+from faultline.sources.tables import delivery_folder
 
 RECORD_SCHEMA = (
     "record_offset bigint, record_partition bigint, topic string, record_time timestamp, "
@@ -162,7 +163,7 @@ class TopicArchive:
             F.lit(_SENDER_CLOCK).alias("timestamp_type"),
             F.col("key").cast("binary").alias("record_key"),
             F.col("value").cast("binary").alias("record_value"),
-        ).write.parquet(f"{self.path}/delivery={number:09d}-{delivery}", mode="overwrite")
+        ).write.parquet(delivery_folder(self.path, f"{number:09d}-{delivery}"), mode="overwrite")
 
     def _in_range(self, records: DataFrame) -> DataFrame:
         if self.since is not None:
@@ -180,4 +181,4 @@ class TextFolder:
 
     def send(self, messages: DataFrame, delivery: str) -> None:
         """Write the delivery to a folder of its own, which a retry replaces."""
-        messages.select("value").write.mode("overwrite").text(f"{self.path}/delivery={delivery}")
+        messages.select("value").write.mode("overwrite").text(delivery_folder(self.path, delivery))

@@ -7,7 +7,7 @@ import pytest
 
 from faultline.sources.scratch import materialize, new_folder, scratch_scope, shared_folder, tidy
 from faultline.sources.tables import GrowingTable, KeyedTable
-from faultline.sources.topics import KafkaTopic, from_kafka_rows
+from faultline.sources.topics import KafkaTopic, TextFolder, TopicArchive, from_kafka_rows
 from tests.builders import at, frame, records
 from tests.compare import assert_same_rows, rows
 
@@ -38,6 +38,13 @@ def test_kafka_rows_become_records(spark):
     assert_same_rows(converted, expected)
 
 
+@pytest.mark.parametrize("sink", [TextFolder, TopicArchive])
+def test_a_delivery_cannot_be_written_outside_its_sink(spark, tmp_path, sink):
+    messages = frame(spark, [("key", "value", at(0))], "key string, value string, sent_at timestamp")
+    with pytest.raises(ValueError, match="name"):
+        sink(f"{tmp_path}/sink").send(messages, "monday/../../elsewhere")
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_with_their_scope(spark):
     assert new_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
     lasting = materialize(spark.range(3))
