@@ -4,10 +4,12 @@ A SOURCE or SINK is kafka://BROKERS/TOPIC, or a folder on any file system that S
 """
 
 import argparse
+import json
 import logging
 import os
 import signal
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -52,10 +54,7 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    parser = _parser()
-    args = parser.parse_args(argv)
-    if args.command == "monitor" and args.per_trigger and not args.thresholds:
-        parser.error("--per-trigger needs --thresholds")
+    args = _parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("faultline").setLevel(logging.INFO)
 
@@ -93,7 +92,7 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the log and send an alert for every ten-second error rate above its threshold."""
     is_topic = args.sink.startswith(KAFKA_SCHEME) or args.as_records
     sink = open_topic(args.sink, args.kafka_option) if is_topic else TextFolder(args.sink)
-    source = open_topic(args.source, args.kafka_option)
+    source = _stream_source(args)
     places = {"sink": sink, "progress": args.progress, "stats": args.stats}
     if args.per_trigger:
         monitor = TriggerMonitor(spark, source, thresholds=load_thresholds(spark, args.thresholds), **places)
@@ -105,8 +104,8 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the other streaming jobs. A new one reads its topic from the beginning."""
-    source = open_topic(args.source, [("startingOffsets", "earliest"), *args.kafka_option])
-    _follow(STREAM_JOBS[args.job](spark, source, output=args.output, progress=args.progress), args)
+    source = _stream_source(args, startingOffsets="earliest")
+    _follow(STREAM_JOBS[args.job](spark, source, output=args.output, progress=args.progress, **dict(args.set)), args)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -140,6 +139,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=80)
 
 
+def _stream_source(args: argparse.Namespace, **kafka_defaults: str) -> KafkaTopic | TopicArchive:
+    source = open_topic(args.source, [*kafka_defaults.items(), *args.kafka_option])
+    if isinstance(source, TopicArchive):
+        return replace(source, files_per_delivery=args.files_per_delivery, files_in_time_order=True)
+    return source
+
+
 def _threshold_policy(spark: SparkSession, args: argparse.Namespace) -> str | ThresholdPolicy:
     if args.watch:
         return WatchedFile(spark, args.watch)
@@ -167,6 +173,11 @@ def _key_and_value(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _setting(text: str) -> tuple[str, object]:
+    name, value = _key_and_value(text)
+    return name, json.loads(value)
+
+
 def _add_kafka_options(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--kafka-option",
@@ -190,12 +201,24 @@ def _add_source(command: argparse.ArgumentParser) -> None:
 def _add_stream_options(command: argparse.ArgumentParser) -> None:
     _add_source(command)
     command.add_argument("--progress", required=True, help="the folder from which a restart goes on")
+    command.add_argument("--files-per-delivery", type=int, help="for a folder whose files were written in time order")
     pace = command.add_mutually_exclusive_group()
     pace.add_argument("--trigger-seconds", type=int, default=BATCH_SECONDS, help="how often to look for new records")
     pace.add_argument("--once", action="store_true", help="stop after the records that are there now")
     pace.add_argument("--drain", action="store_true", help="as --once, for a source that won't grow any more")
 
 
+def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "monitor" and args.per_trigger and not args.thresholds:
+        parser.error("--per-trigger needs --thresholds")
+    if args.command == "stream":
+        for name in dict(args.set).keys() - {field.name for field in fields(STREAM_JOBS[args.job])}:
+            parser.error(f"{args.job} has no setting {name}")
+    return args
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="faultline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -232,6 +255,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=STREAM_JOBS)
     _add_stream_options(command)
     command.add_argument("--output", required=True, help="the folder for the job's tables")
+    command.add_argument(
+        "--set", action="append", default=[], type=_setting, metavar="NAME=JSON", help="such as hold_seconds=30"
+    )
 
     command = add_command("publish", _publish)
     command.add_argument("--requests", required=True, help="the Parquet table of served requests")

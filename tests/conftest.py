@@ -28,6 +28,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.hadoop.fs.viewfs.mounttable.mounted.link./data": tmp_path_factory.mktemp("mounted").as_uri(),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

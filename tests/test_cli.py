@@ -58,6 +58,15 @@ def test_the_monitor_can_judge_by_trigger(spark, faultline, tmp_path):
         faultline("monitor --source @log --watch @none --sink @alerts --progress @a --once --per-trigger")
 
 
+def test_a_streaming_job_takes_its_settings(spark, faultline, tmp_path):
+    archive(tmp_path / "log", records([(0, line()), (61, line())]))
+    sessions = "stream sessions --source @log --output @visits --progress @a --drain --files-per-delivery 1"
+    assert faultline(f"{sessions} --set pause_seconds=60") == 0
+    assert spark.read.parquet(f"{tmp_path}/visits").count() == 2
+    with pytest.raises(SystemExit):
+        faultline(f"{sessions} --set pause=60")
+
+
 def test_a_query_is_saved_by_name(spark, faultline, tmp_path, awkward_tables):
     assert faultline(f"query top_error_offenders --tables {awkward_tables} --output @top") == 0
     assert spark.read.parquet(f"{tmp_path}/top").count() == 10

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from faultline.sources import files
 from faultline.sources.scratch import materialize, new_folder, scratch_scope, shared_folder, tidy
 from faultline.sources.tables import GrowingTable, KeyedTable
 from faultline.sources.topics import KafkaTopic, TextFolder, TopicArchive, from_kafka_rows
@@ -45,6 +46,14 @@ def test_a_delivery_cannot_be_written_outside_its_sink(spark, tmp_path, sink):
         sink(f"{tmp_path}/sink").send(messages, "monday/../../elsewhere")
 
 
+def test_a_small_file_is_replaced_on_any_file_system_without_leaving_a_draft(spark, tmp_path):
+    for folder in (f"{tmp_path}/new", "viewfs://mounted/data/new"):
+        for text in ("first", "sécond"):
+            files.write_text(spark, f"{folder}/note.txt", text)
+            assert files.read_text(spark, f"{folder}/note.txt") == text
+        assert files.list_names(spark, folder) == ["note.txt"]
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_with_their_scope(spark):
     assert new_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
     lasting = materialize(spark.range(3))
