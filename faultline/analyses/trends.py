@@ -7,6 +7,7 @@ from faultline.functions.clock import MINUTE, period_number, utc_day
 from faultline.functions.numbers import TOLERANCE, rate
 from faultline.operators.counts import calibration_rates, count_by_entity, with_error_rate
 from faultline.operators.ordered import with_previous
+from faultline.operators.parsing import without_empty
 from faultline.policy import GLOBAL, SERVER_ERROR_STATUS, URL
 from faultline.sources.topics import RECORD_ORDER
 
@@ -49,7 +50,7 @@ def outages(requests: DataFrame, min_failures: int = MIN_OUTAGE_FAILURES) -> Dat
     """
     failed = F.col("status") >= SERVER_ERROR_STATUS
     answers = (
-        requests.where(F.col("url") != "")
+        without_empty(requests, "url")
         .select("url", *RECORD_ORDER, F.when(failed, F.col("ip")).alias("failed_ip"))
         .distinct()
     )

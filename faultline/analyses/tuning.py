@@ -76,7 +76,7 @@ def sweep_thresholds(checks: DataFrame) -> DataFrame:
         _at_every_percent(levels)
         .groupBy(rule_value("alert_type"), "threshold_pct")
         .agg(
-            _sum_where(F.lit(True), "checks").alias("checks"),
+            F.zeroifnull(F.sum("checks")).alias("checks"),
             _sum_where(alerting, "checks").alias("alerts"),
             _sum_where(alerting, "entities").alias("entities"),
         )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.clock import DAY, period_number, utc_day
 from faultline.functions.numbers import TOLERANCE, rate, round_half_even
+from faultline.functions.reuse import built_once
 from faultline.operators.alerts import checks_of, with_thresholds
 from faultline.operators.counts import ENTITY, MEASURES, count_by_entity, with_error_rate
 from faultline.operators.quantiles import cumulate, interpolated_quantile
@@ -66,6 +67,11 @@ def _histogram(rates: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def _thresholds_of_histogram(histogram: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return cumulate(histogram, [*scope, "dimension"], "error_rate").groupBy(*scope).agg(*_calibration_aggregates())
+
+
+@built_once
+def _calibration_aggregates() -> tuple[Column, ...]:
     def total(rule: Rule, measure: str) -> Column:
         return F.coalesce(F.sum(F.when(is_dimension(rule), F.col(measure))), F.lit(0))
 
@@ -83,15 +89,11 @@ def _thresholds_of_histogram(histogram: DataFrame, scope: Sequence[str]) -> Data
     ]
     method = F.when(enough, PERCENTILE).when(records > 0, INSUFFICIENT_DATA).otherwise(DEFAULT_VALUES)
     return (
-        cumulate(histogram, [*scope, "dimension"], "error_rate")
-        .groupBy(*scope)
-        .agg(
-            *thresholds,
-            method.alias("method"),
-            requests.alias("total_logs_analyzed"),
-            errors.alias("total_errors"),
-            *(total(rule, "weight").alias(f"{rule.dimension}s_analyzed") for rule in ENTITY_RULES),
-        )
+        *thresholds,
+        method.alias("method"),
+        requests.alias("total_logs_analyzed"),
+        errors.alias("total_errors"),
+        *(total(rule, "weight").alias(f"{rule.dimension}s_analyzed") for rule in ENTITY_RULES),
     )
 
 

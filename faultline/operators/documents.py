@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.numbers import percent_text
+from faultline.functions.reuse import built_once
 from faultline.functions.strict_json import (
     json_integer,
     json_list,
@@ -34,13 +35,22 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     A null body is a missing file and means the defaults. A body without all three numbers is
     invalid and has no thresholds: filling in defaults would hide the mistake.
     """
+    return with_costly_column(documents, "_document", _document()).select(*documents.columns, *_document_fields())
+
+
+@built_once
+def _document() -> Column:
+    return json_object(F.col("body"), DOCUMENT_MEMBERS)
+
+
+@built_once
+def _document_fields() -> tuple[Column, ...]:
     document = F.col("_document")
     numbers = {rule: json_number(document[rule.dimension]) for rule in RULES}
     missing = F.col("body").isNull()
     loaded = F.least(*(number.isNotNull() for number in numbers.values()))
     metadata = F.when(loaded, document["metadata"])
-    return with_costly_column(documents, "_document", json_object(F.col("body"), DOCUMENT_MEMBERS)).select(
-        *documents.columns,
+    return (
         F.when(missing, DEFAULT).when(loaded, LOADED).otherwise(INVALID).alias("state"),
         *(
             F.when(missing, rule.default_threshold).when(loaded, number).alias(THRESHOLD_COLUMNS[rule.dimension])

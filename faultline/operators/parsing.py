@@ -45,6 +45,11 @@ def parse_requests(records: DataFrame) -> DataFrame:
     return parse_records(records).where(F.col("status").isNotNull())
 
 
+def without_empty(requests: DataFrame, field: str) -> DataFrame:
+    """The requests whose ``ip`` or ``url`` isn't empty. A plain filter would run its pattern a second time."""
+    return with_costly_column(requests, field, F.col(field)).where(F.col(field) != "")
+
+
 def with_line_time(parsed: DataFrame) -> DataFrame:
     """Add ``line_time``, the instant that the line itself states; null if it is unreadable."""
     return with_costly_column(parsed, "line_time", lines.line_time("log_line"))

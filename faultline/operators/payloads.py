@@ -1,12 +1,11 @@
 """The JSON records of the alert topic: writing them, and reading them back with validation."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import batch_start, parse_utc_iso, utc_iso_text
 from faultline.functions.numbers import percent_text
+from faultline.functions.reuse import built_once
 from faultline.functions.strict_json import json_integer, json_object, json_text
 from faultline.functions.text import fill
 from faultline.operators.alerts import ALERT_KEY, HIGH, MEDIUM
@@ -58,9 +57,8 @@ def with_payload(alerts: DataFrame) -> DataFrame:
     return alerts.withColumn("message", message).withColumn("payload", payload)
 
 
-@cache
+@built_once
 def _message_and_payload() -> tuple[Column, Column]:
-    """Built once, and not again for every micro-batch."""
     alert_type, entity = F.col("alert_type"), F.col("entity")
     percent = percent_text(F.col("error_rate"), 2)
     message = F.coalesce(
@@ -93,7 +91,19 @@ def decode_alerts(records: DataFrame) -> DataFrame:
 
     The fields of an invalid record are whatever could be read. Only ``total_requests`` is optional.
     """
-    text = F.try_validate_utf8(F.col("record_value").cast("string"))
+    parsed = with_costly_column(records, "_document", _document())
+    decoded = with_costly_column(parsed, "_alert", _alert_fields()).select(*records.columns, "_alert.*")
+    missing = F.greatest(*(F.isnull(name) for name in DECODED_FIELDS if name != "total_requests"))
+    return decoded.withColumn("valid", ~missing)
+
+
+@built_once
+def _document() -> Column:
+    return json_object(F.try_validate_utf8(F.col("record_value").cast("string")), _MEMBERS_TO_VALIDATE)
+
+
+@built_once
+def _alert_fields() -> Column:
     document = F.col("_document")
     alert_type, severity = document["type"], document["severity"]
     entity = (
@@ -101,7 +111,7 @@ def decode_alerts(records: DataFrame) -> DataFrame:
         .when(alert_type == IP.alert_type, json_text(document["ip"]))
         .when(alert_type == URL.alert_type, json_text(document["url"]))
     )
-    fields = F.struct(
+    return F.struct(
         parse_utc_iso(document["timestamp"]).alias("alert_time"),
         document["batch_id"].alias("batch_id"),
         alert_type.alias("alert_type"),
@@ -111,10 +121,6 @@ def decode_alerts(records: DataFrame) -> DataFrame:
         document["threshold"].alias("threshold"),
         json_integer(document["total_requests"]).alias("total_requests"),
     )
-    parsed = with_costly_column(records, "_document", json_object(text, _MEMBERS_TO_VALIDATE))
-    decoded = with_costly_column(parsed, "_alert", fields).select(*records.columns, "_alert.*")
-    missing = F.greatest(*(F.col(name).isNull() for name in DECODED_FIELDS if name != "total_requests"))
-    return decoded.withColumn("valid", ~missing)
 
 
 def originals(valid_alerts: DataFrame) -> DataFrame:

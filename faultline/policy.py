@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cache
 from types import MappingProxyType
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from faultline.functions.reuse import built_once
+
 Thresholds = Mapping[str, float]
 """The error rate above which to alert, by dimension."""
 
@@ -76,7 +77,7 @@ SAVED_OFFENDERS = 5
 REPORTED_OFFENDERS = 3
 
 
-@cache
+@built_once
 def is_dimension(rule: Rule) -> Column:
     """Whether the row's ``dimension`` is the one that ``rule`` judges."""
     return F.col("dimension") == rule.dimension
@@ -87,7 +88,7 @@ def by_dimension(values: Mapping[str, object]) -> Column:
     return F.coalesce(*(F.when(F.col("dimension") == name, value) for name, value in values.items()))
 
 
-@cache
+@built_once
 def rule_value(setting: str) -> Column:
     """One setting of the rule for the row's ``dimension``."""
     return by_dimension({rule.dimension: getattr(rule, setting) for rule in RULES}).alias(setting)

@@ -14,7 +14,7 @@ from faultline.functions.clock import MICROS_PER_SECOND, MINUTE, period_number
 from faultline.operators.bloom import BloomFilter, split_unique
 from faultline.operators.grouping import chain_spans, instant_span
 from faultline.operators.ordered import with_previous
-from faultline.operators.parsing import parse_requests
+from faultline.operators.parsing import parse_requests, without_empty
 from faultline.policy import SERVER_ERROR_STATUS
 from faultline.sources.scratch import materialize
 from faultline.sources.topics import RECORD_ID, RECORD_ORDER
@@ -44,11 +44,11 @@ class ClientSessions(_RequestSequenceJob):
     )
 
     def summarize(self, records: DataFrame) -> DataFrame:
-        return parse_requests(records).select(*RECORD_ORDER, "ip", "is_error")
+        return without_empty(parse_requests(records), "ip").select(*RECORD_ORDER, "ip", "is_error")
 
     def settle(self, pending: DataFrame, step: Step) -> Mapping[str, DataFrame]:
         is_settled = step.is_past(self.arrival_second())
-        requests = pending.where(is_settled & (F.col("ip") != "")).distinct()
+        requests = pending.where(is_settled).distinct()
         spans = requests.select(
             "ip",
             *instant_span("record_time"),
@@ -124,6 +124,7 @@ class RetryRecovery(_RequestSequenceJob):
     def summarize(self, records: DataFrame) -> DataFrame:
         failed = F.col("status") >= SERVER_ERROR_STATUS
         attempts = parse_requests(records).where(failed | ~F.col("is_error"))
+        # Successes go without their place in the topic, so that those of one instant count as one.
         failure_id = (F.when(failed, F.col(name)).alias(name) for name in RECORD_ID)
         return attempts.select("ip", "method", "url", "record_time", "is_error", *failure_id)
 

@@ -3,10 +3,13 @@
 They run in update mode and revise their output, so they need neither an end nor an order of input.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from threading import Lock
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +17,7 @@ from faultline.analyses.arrival import TIMELY, TIMELY_SECONDS, with_timeliness
 from faultline.functions.clock import MINUTE
 from faultline.operators.alerts import level
 from faultline.operators.counts import with_error_rate
-from faultline.operators.parsing import parse_requests
+from faultline.operators.parsing import parse_requests, without_empty
 from faultline.policy import GLOBAL
 from faultline.sources.tables import KeyedTable, read_or_empty
 from faultline.sources.topics import RECORD_ORDER
@@ -22,6 +25,7 @@ from faultline.streaming.job import StreamJob
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = Lock()
 
 _UNTIMELY_SCHEMA = (
     "record_time timestamp, record_partition bigint, record_offset bigint, log_line string, timeliness string"
@@ -32,6 +36,21 @@ _SIGHTING_SCHEMA = (
 )
 
 
+@contextmanager
+def _starting_with(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Change a setting only for the queries started in the block, which keep a copy of the session."""
+    with _STARTING:
+        before = spark.conf.get(setting, None)
+        spark.conf.set(setting, value)
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, before)
+
+
 @dataclass(kw_only=True)
 class EventTimeRates(StreamJob):
     """Error rates per minute of the time in the lines, in the table ``minutes`` under ``output``.
@@ -43,6 +62,8 @@ class EventTimeRates(StreamJob):
     output: str
     threshold: float = GLOBAL.default_threshold
     lateness_seconds: int = MINUTE
+    state_partitions: int = 8
+    """The state has one row per open minute, so it needs few partitions however large the cluster is."""
 
     schema = "minute_start timestamp, total bigint, errors bigint, error_rate double, level string"
     output_mode = "update"
@@ -66,7 +87,8 @@ class EventTimeRates(StreamJob):
         requests = with_timeliness(parse_requests(self.source.read_stream(self.spark)))
         untimely = requests.where(F.col("timeliness") != TIMELY).select(*RECORD_ORDER, "log_line", "timeliness")
         side_output = untimely.writeStream.format("parquet").option("path", f"{self.output}/untimely")
-        return [*super().start(trigger_seconds), self._start(side_output, "untimely_checkpoint", trigger_seconds)]
+        with _starting_with(self.spark, "spark.sql.shuffle.partitions", self.state_partitions):
+            return [*super().start(trigger_seconds), self._start(side_output, "untimely_checkpoint", trigger_seconds)]
 
     def result(self) -> DataFrame:
         """The current figures of every minute, open ones included."""
@@ -96,8 +118,7 @@ class FirstSeenErrors(StreamJob):
     def prepare(self, records: DataFrame) -> DataFrame:
         # The delivery's clock rides along, to tell a new first request from one found before.
         return (
-            parse_requests(records)
-            .where(F.col("url") != "")
+            without_empty(parse_requests(records), "url")
             .withColumn("found_at", F.current_timestamp())
             .groupBy("url", F.when(F.col("is_error"), F.col("status")).alias("status"))
             .agg(F.min(F.struct(*RECORD_ORDER, "ip", "found_at")).alias("first"), F.max("found_at").alias("now"))
@@ -109,13 +130,8 @@ class FirstSeenErrors(StreamJob):
         rows.write.parquet(self.output, mode="append")
 
     def start(self, trigger_seconds: int | None = None) -> list[StreamingQuery]:
-        if self.spark.conf.get(_STATE_STORE, None) is not None:
+        with _starting_with(self.spark, _STATE_STORE, self.spark.conf.get(_STATE_STORE, _ROCKSDB)):
             return super().start(trigger_seconds)
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return super().start(trigger_seconds)
-        finally:
-            self.spark.conf.unset(_STATE_STORE)
 
     def result(self) -> DataFrame:
         """One row per URL and error status. Taking the earliest also absorbs retried deliveries."""

@@ -10,7 +10,7 @@ from faultline.streaming.digests import SilenceAlerts
 from faultline.streaming.ingest import AlertIngest, AlertState, LogIngest
 from faultline.streaming.monitor import Monitor
 from faultline.streaming.sequences import CleanLog
-from faultline.streaming.stateful import EventTimeRates
+from faultline.streaming.stateful import EventTimeRates, FirstSeenErrors
 from faultline.streaming.thresholds import PreviousPeriod
 from faultline.streaming.windows import TopFailingUrls
 from tests import awkward
@@ -72,6 +72,22 @@ def test_a_clock_years_ahead_closes_no_minute(run):
     assert rows(untimely) == [(101, "early"), (102, "late"), (103, "undated")]
 
 
+def test_state_settings_apply_to_their_own_query_and_leave_the_session_alone(spark, tmp_path):
+    topic = archive(tmp_path / "topic", records([(0, line(status=500))]))
+    before = spark.conf.getAll
+
+    def state_of(job, **settings):
+        folder = f"{tmp_path}/{job.__name__}"
+        queries = job(spark, topic, output=f"{folder}/output", progress=f"{folder}/progress", **settings).start()
+        for query in queries:
+            query.awaitTermination()
+        return queries[0].lastProgress.stateOperators[0]
+
+    assert state_of(EventTimeRates, state_partitions=2).numShufflePartitions == 2
+    assert "rocksdbPutCount" in state_of(FirstSeenErrors).customMetrics
+    assert spark.conf.getAll == before
+
+
 def test_the_board_forgets_a_url_that_fell_back(run):
     first = [entry for n in range(6) for entry in traffic("a", f"/{n}", 10, 9 - n)]
     assert rows(run(TopFailingUrls, records(first)).result().select("rank", "url"))[0] == (1, "/0")
