@@ -4,6 +4,8 @@
 member declared as ``variant`` keeps its JSON type, and the functions here then read it by type.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,13 +18,15 @@ _STRICT = {
 
 def json_object(text: Column, members: str) -> Column:
     """The declared ``members`` as a struct, or null unless ``text`` is exactly one JSON object."""
-    # The parser only reaches the closing flag if nothing but the document comes before it.
-    envelope = F.concat(F.lit('{"documents":['), text, F.lit('],"whole":true}'))
-    schema = f"documents array<struct<{members}>>, whole boolean, damaged string"
+    # The text is the first of a list of two. It can't know the secret name of the list and of the mark
+    # in the second, so it can't close the list early and make up an ending of its own.
+    secret = f"_{uuid.uuid4().hex}"
+    envelope = F.concat(F.lit(f'{{"{secret}":['), text, F.lit(f',{{"{secret}":true}}]}}'))
+    schema = f"{secret} array<struct<{members}, {secret} boolean>>, damaged string"
 
     def only_document(parsed: Column) -> Column:
-        intact = parsed["whole"] & parsed["damaged"].isNull() & (F.size(parsed["documents"]) == 1)
-        return F.when(intact, F.get(parsed["documents"], 0))
+        listed = parsed[secret]
+        return F.when(parsed["damaged"].isNull() & F.get(listed, 1)[secret], F.get(listed, 0))
 
     # Bound to a lambda variable, the text is parsed once however often the result is used.
     return F.transform(F.array(F.from_json(envelope, schema, _STRICT)), only_document)[0]

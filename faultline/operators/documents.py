@@ -19,7 +19,8 @@ from faultline.operators.ordered import with_previous
 from faultline.operators.parsing import with_costly_column
 from faultline.policy import ENTITY_RULES, REPORTED_OFFENDERS, RULES
 
-DOCUMENT_MEMBERS = "`global` variant, ip variant, url variant, metadata variant"
+_THRESHOLD_MEMBERS = "`global` variant, ip variant, url variant"
+_METADATA_MEMBERS = ("method", "total_logs_analyzed", "top_error_ips", "top_error_urls")
 
 LOADED, DEFAULT, INVALID = "loaded", "default", "invalid"
 
@@ -40,7 +41,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 
 @built_once
 def _document() -> Column:
-    return json_object(F.col("body"), DOCUMENT_MEMBERS)
+    return json_object(F.col("body"), _THRESHOLD_MEMBERS)
 
 
 @built_once
@@ -49,16 +50,20 @@ def _document_fields() -> tuple[Column, ...]:
     numbers = {rule: json_number(document[rule.dimension]) for rule in RULES}
     missing = F.col("body").isNull()
     loaded = F.least(*(number.isNotNull() for number in numbers.values()))
-    metadata = F.when(loaded, document["metadata"])
+    # Each is read by itself, so that nothing odd in the metadata can spoil the thresholds or another member.
+    members = {
+        name: F.when(loaded, json_object(F.col("body"), f"metadata struct<{name}: variant>")["metadata"][name])
+        for name in _METADATA_MEMBERS
+    }
     return (
         F.when(missing, DEFAULT).when(loaded, LOADED).otherwise(INVALID).alias("state"),
         *(
             F.when(missing, rule.default_threshold).when(loaded, number).alias(THRESHOLD_COLUMNS[rule.dimension])
             for rule, number in numbers.items()
         ),
-        metadata.alias("metadata"),
-        json_text(json_member(metadata, "method")).alias("method"),
-        json_integer(json_member(metadata, "total_logs_analyzed")).alias("total_logs_analyzed"),
+        F.struct(*(member.alias(name) for name, member in members.items())).alias("metadata"),
+        json_text(members["method"]).alias("method"),
+        json_integer(members["total_logs_analyzed"]).alias("total_logs_analyzed"),
     )
 
 
@@ -110,7 +115,7 @@ def offender_report(documents: DataFrame) -> DataFrame:
     """The first entries of each document's offender lists, in stored order, as display lines."""
     keys = [name for name in documents.columns if name != "body"]
     lists = [
-        json_list(json_member(F.col("metadata"), f"top_error_{rule.dimension}s")).alias(rule.dimension)
+        json_list(F.col("metadata")[f"top_error_{rule.dimension}s"]).alias(rule.dimension)
         for rule in ENTITY_RULES
     ]
     entries = parse_documents(documents).unpivot(keys, lists, "dimension", "entries")
