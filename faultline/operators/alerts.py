@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline.functions.reuse import built_once
 from faultline.operators.counts import with_error_rate
 from faultline.operators.ordered import with_rank
 from faultline.policy import DEFAULT_THRESHOLDS, RULES, Thresholds, by_dimension, rule_value
@@ -17,6 +18,10 @@ HIGH, MEDIUM, OK = "HIGH", "MEDIUM", "OK"
 
 ALERT_KEY = ("batch_id", "alert_type", "entity")
 ALERT_COLUMNS = (*ALERT_KEY, "total_requests", "error_rate", "threshold", "severity")
+ALERT_SCHEMA = (
+    "batch_id bigint, alert_type string, entity string, total_requests bigint, "
+    "error_rate double, threshold double, severity string"
+)
 
 
 def checks_of(counts: DataFrame) -> DataFrame:
@@ -29,18 +34,25 @@ def level(error_rate: Column, threshold: Column | float, high_above: Column | fl
     return F.when(error_rate <= threshold, OK).when(error_rate > high_above, HIGH).otherwise(MEDIUM)
 
 
+def grade(checks: DataFrame, margin: float = 0.0) -> DataFrame:
+    """Give checks that carry their own ``threshold`` the columns of an alert.
+
+    ``severity`` is null unless there are requests, and their rate is over the threshold by more than ``margin``.
+    """
+    return checks.withColumns(_alert_fields(margin))
+
+
+@built_once
+def _alert_fields(margin: float) -> dict[str, Column]:
+    error_rate, threshold, total = F.col("error_rate"), F.col("threshold"), F.col("total")
+    is_alert = (total > 0) & (error_rate > threshold + margin)
+    severity = F.when(is_alert, level(error_rate, threshold, rule_value("high_severity_above")))
+    return {"alert_type": rule_value("alert_type"), "total_requests": total, "severity": severity}
+
+
 def judge(checks: DataFrame, scope: Sequence[str] = ("batch_id",), margin: float = 0.0) -> DataFrame:
-    """The alerts among checks that carry their own ``threshold``: those over it by more than ``margin``."""
-    error_rate, threshold = F.col("error_rate"), F.col("threshold")
-    return checks.where(error_rate > threshold + margin).select(
-        *scope,
-        rule_value("alert_type"),
-        "entity",
-        F.col("total").alias("total_requests"),
-        error_rate,
-        threshold,
-        level(error_rate, threshold, rule_value("high_severity_above")).alias("severity"),
-    )
+    """The alerts among checks that carry their own ``threshold``."""
+    return grade(checks, margin).where(F.col("severity").isNotNull()).select(*scope, *ALERT_COLUMNS[1:])
 
 
 def with_thresholds(checks: DataFrame, thresholds: Thresholds) -> DataFrame:

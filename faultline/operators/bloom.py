@@ -25,23 +25,8 @@ class BloomFilter:
         """The rows whose ``digest`` may be in the set."""
         return rows.join(self._bitmap, self._is_set(digest), "left_semi")
 
-    def misses(self, rows: DataFrame, digest: Column) -> DataFrame:
-        """All other rows: those whose ``digest`` is certainly not in the set."""
-        return rows.join(self._bitmap, self._is_set(digest), "left_anti")
-
     def _word(self, digest: Column) -> Column:
         return F.pmod(word_of(digest), F.lit(self._words))
 
     def _is_set(self, digest: Column) -> Column:
         return (self._word(digest) == F.col("_word")) & (bit_of(digest).bitwiseAND(F.col("_bits")) != 0)
-
-
-def split_unique(frame: DataFrame, column: str, words: int = FILTER_WORDS) -> tuple[DataFrame, DataFrame]:
-    """Rows whose value in ``column`` is known to occur only once, and all other rows.
-
-    Only hashes of the values are counted, so wide rows that are mostly unique are never shuffled.
-    """
-    digest = F.xxhash64(column)
-    repeated = frame.groupBy(digest.alias("digest")).count().where(F.col("count") > 1)
-    suspects = BloomFilter(repeated, F.col("digest"), words)
-    return suspects.misses(frame, digest), suspects.matches(frame, digest)

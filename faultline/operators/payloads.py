@@ -52,13 +52,16 @@ def raised_at_batch_end(alerts: DataFrame) -> DataFrame:
 
 
 def with_payload(alerts: DataFrame) -> DataFrame:
-    """Add the ``message`` text and JSON ``payload`` of alerts that have a ``raised_at`` time."""
-    message, payload = _message_and_payload()
+    """Add the ``message`` text and JSON ``payload`` of alerts that have a ``raised_at`` time.
+
+    The correction of an alert has an ``action``, which becomes the last member of its record.
+    """
+    message, payload = _message_and_payload("action" in alerts.columns)
     return alerts.withColumn("message", message).withColumn("payload", payload)
 
 
 @built_once
-def _message_and_payload() -> tuple[Column, Column]:
+def _message_and_payload(has_action: bool) -> tuple[Column, Column]:
     alert_type, entity = F.col("alert_type"), F.col("entity")
     percent = percent_text(F.col("error_rate"), 2)
     message = F.coalesce(
@@ -75,12 +78,13 @@ def _message_and_payload() -> tuple[Column, Column]:
         "threshold",
         F.when(alert_type != GLOBAL.alert_type, F.col("total_requests")).alias("total_requests"),
         "batch_id",
+        *["action"] * has_action,
     )
     return message, F.to_json(record, {"ignoreNullFields": "true"})
 
 
 def alert_messages(alerts: DataFrame) -> DataFrame:
-    """Alerts as messages for a sink, keyed so that consumers can recognize a repeated one."""
+    """Alerts as messages for a sink, keyed so that consumers can recognize a repeated or corrected one."""
     return with_payload(alerts).select(
         F.concat_ws("|", *ALERT_KEY).alias("key"), F.col("payload").alias("value"), F.col("raised_at").alias("sent_at")
     )

@@ -5,6 +5,7 @@ Sources give rows of ``RECORD_SCHEMA``. Sinks take *messages*: rows with a text
 retry from new messages.
 """
 
+import json
 import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -33,19 +34,11 @@ _ROW_NUMBER_BITS = 33
 class Source(Protocol):
     """Something that records can be read from, whole or as a stream."""
 
-    @property
-    def in_time_order(self) -> bool:
-        """Whether later deliveries of the stream hold later records."""
-
-    @property
-    def is_rate_limited(self) -> bool:
-        """Whether a delivery of the stream may leave records that are already there to the next."""
-
     def read(self, spark: SparkSession) -> DataFrame:
         """All records that are there now."""
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The records as an unbounded stream."""
+    def read_stream(self, spark: SparkSession, progress: str) -> DataFrame:
+        """The records as an unbounded stream, for a reader that keeps its progress in that folder."""
 
 
 class Sink(Protocol):
@@ -67,11 +60,6 @@ class KafkaTopic:
     brokers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
-    in_time_order: bool = True
-
-    @property
-    def is_rate_limited(self) -> bool:
-        return "maxoffsetspertrigger" in map(str.lower, self.options)
 
     def read_options(self) -> dict[str, str]:
         """Connector options for reading the whole topic once."""
@@ -88,7 +76,7 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_rows(spark.read.format("kafka").options(**self.read_options()).load())
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
+    def read_stream(self, spark: SparkSession, progress: str) -> DataFrame:
         return from_kafka_rows(spark.readStream.format("kafka").options(**self.stream_options()).load())
 
     def send(self, messages: DataFrame, delivery: str) -> None:
@@ -115,29 +103,21 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
 class TopicArchive:
     """A topic's records in a Parquet file or folder, optionally only those in ``[since, until)``.
 
-    As a stream, each delivery takes all files that are new, so their order is of no concern.
-    ``files_per_delivery`` makes deliveries smaller. Jobs then assume that any file may hold any
-    time, unless ``files_in_time_order`` says that the files were written in record order.
+    As a stream, each delivery takes all files that are new, or ``files_per_delivery`` of them. Any file
+    may hold any time. With ``start_at_latest``, a stream passes over the records that were there when
+    it was first started: in each partition, those up to the highest offset.
     """
 
     path: str
     since: datetime | None = None
     until: datetime | None = None
     files_per_delivery: int | None = None
-    files_in_time_order: bool = False
-
-    @property
-    def in_time_order(self) -> bool:
-        return self.files_in_time_order or not self.is_rate_limited
-
-    @property
-    def is_rate_limited(self) -> bool:
-        return self.files_per_delivery is not None
+    start_at_latest: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._in_range(spark.read.schema(RECORD_SCHEMA).parquet(self.path))
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
+    def read_stream(self, spark: SparkSession, progress: str) -> DataFrame:
         # Declared beforehand, because delivery folders may only appear once the stream has started.
         reader = spark.readStream.schema(f"{RECORD_SCHEMA}, delivery string")
         if self.files_per_delivery is not None:
@@ -147,7 +127,8 @@ class TopicArchive:
             # A file stream wants a folder or a pattern, so name the one file by a pattern.
             folder, name = posixpath.split(path)
             path = posixpath.join(folder, f"{{{name}}}")
-        return self._in_range(reader.parquet(path))
+        records = self._in_range(reader.parquet(path))
+        return self._after_first_start(records, f"{progress}/start_offsets.json") if self.start_at_latest else records
 
     def send(self, messages: DataFrame, delivery: str) -> None:
         """Write the delivery to a numbered folder and range of offsets, which a retry takes again."""
@@ -165,6 +146,16 @@ class TopicArchive:
             F.col("value").cast("binary").alias("record_value"),
         ).write.parquet(delivery_folder(self.path, f"{number:09d}-{delivery}"), mode="overwrite")
 
+    def _after_first_start(self, records: DataFrame, saved: str) -> DataFrame:
+        """The records beyond the offsets in the file ``saved``, which has one for each partition of the topic."""
+        spark = records.sparkSession
+        if not files.exists(spark, saved):
+            highest = self.read(spark).groupBy("record_partition").agg(F.max("record_offset"))
+            files.write_text(spark, saved, json.dumps(dict(highest.collect())))
+        offsets = F.from_json(F.lit(files.read_text(spark, saved)), "map<string, bigint>").cast("map<bigint, bigint>")
+        skipped_to = F.try_element_at(offsets, "record_partition")
+        return records.where(F.coalesce(F.col("record_offset") > skipped_to, F.lit(True)))
+
     def _in_range(self, records: DataFrame) -> DataFrame:
         if self.since is not None:
             records = records.where(F.col("record_time") >= F.lit(self.since))

@@ -1,107 +1,101 @@
 """Turning the alert stream into notifications that people can bear to receive."""
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.analyses.alert_history import SUBJECT
-from faultline.functions.clock import HOUR
-from faultline.operators.alerts import ALERT_KEY, HIGH, MEDIUM
-from faultline.operators.ordered import top_per_group
+from faultline.operators.alerts import ALERT_KEY, HIGH
 from faultline.operators.payloads import FIRST_SENT, decode_alerts, originals
-from faultline.sources.scratch import materialize
-from faultline.streaming.settling import PENDING, AppendingJob, Step
+from faultline.sources.history import TICK
+from faultline.streaming.revising import FoldingJob
 
 # Tasks receive this module's functions themselves, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass(kw_only=True)
-class AlertCooldown(AppendingJob):
+class AlertCooldown(FoldingJob):
     """Notifies of a subject at most once in ``cooldown_batches``, unless its severity rises.
 
-    Alerts are judged in batch order, though they may arrive out of it. So each is held back for
-    ``hold_seconds``, the longest that an earlier one is expected to lag. An alert that turns up
-    after a later one of its subject was judged is a repeat or stale news, and notifies nobody.
+    A subject's state is its last notified alert, and how many were suppressed since. If an alert turns
+    up after later ones, the notifications from there on are corrected.
     """
 
     cooldown_batches: int = 30
-    hold_seconds: int = HOUR
 
     schema = "alert_type string, entity string, batch_id bigint, severity string, suppressed_before bigint"
+    step_schema = "alert_type string, entity string, batch_id bigint, severity string"
+    state_type = "struct<batch_id: bigint, is_high: boolean, suppressed: bigint>"
+
+    @property
+    def memory_ticks(self) -> int:
+        return self.cooldown_batches
 
     def summarize(self, records: DataFrame) -> DataFrame:
         valid = decode_alerts(records).where("valid")
-        return self.merge(valid.select(*ALERT_KEY, *FIRST_SENT, "record_time", "severity"))
-
-    def arrival_second(self) -> Column:
-        return F.unix_seconds("record_time")
-
-    def merge(self, rows: DataFrame) -> DataFrame:
-        return originals(rows)
-
-    def settle(self, pending: DataFrame, step: Step) -> Mapping[str, DataFrame]:
-        # A subject has at most one alert per ten-second batch, so its rows don't grow with traffic.
-        held_long_enough = step.is_past(self.arrival_second() + self.hold_seconds)
-        from_the_newest = Window.partitionBy(*SUBJECT).orderBy(F.desc("batch_id"))
-        alerts = pending.withColumn("due", F.bool_or(held_long_enough).over(from_the_newest))
-
-        # Each alert starts out as if it were its subject's first.
-        due = alerts.where("due").select(
-            *ALERT_KEY,
-            "severity",
-            F.lit(True).alias("is_new"),
-            F.lit(0).cast("bigint").alias("suppressed_before"),
-            F.col("batch_id").alias("notified_batch_id"),
-            F.col("severity").alias("notified_severity"),
-        )
-        decisions = materialize(
-            step.with_saved("last_decisions", due)
-            .repartition(*SUBJECT)
-            .sortWithinPartitions(*SUBJECT, "is_new", "batch_id")
-            .mapInPandas(partial(_decide, cooldown_batches=self.cooldown_batches), due.schema)
-        )
-        self.append(decisions.where(F.col("is_new") & (F.col("notified_batch_id") == F.col("batch_id"))), step)
-
-        last_decisions = top_per_group(decisions, SUBJECT, [F.desc("batch_id")], 1).drop("rank")
-        return {
-            PENDING: alerts.where(~F.col("due")).drop("due"),
-            "last_decisions": last_decisions.withColumn("is_new", F.lit(False)),
-        }
-
-
-def _decide(chunks: Iterator[pd.DataFrame], cooldown_batches: int) -> Iterator[pd.DataFrame]:
-    """Walk through sorted alerts, each subject's saved decision first, in constant memory.
-
-    Whether an alert is notified depends on the last one that was, which no window can express.
-    """
-    last = None
+        return valid.select(*ALERT_KEY, *FIRST_SENT, "severity", F.col("batch_id").alias(TICK))
+
+    def steps(self, summaries: DataFrame) -> DataFrame:
+        return originals(summaries)
+
+    def fold(self, steps: DataFrame, states: DataFrame) -> DataFrame:
+        # Each alert carries the state that notifying it would leave. A saved state has no batch, and sorts first.
+        if_notified = F.struct("batch_id", F.col("severity") == HIGH, F.lit(0)).cast(self.state_type)
+        rows = steps.withColumn("state", if_notified).unionByName(states, allowMissingColumns=True)
+        in_order = Window.partitionBy(*self.subject).orderBy("batch_id")
+        rows = rows.withColumn("is_first", F.row_number().over(in_order) == 1).sortWithinPartitions(*self.key)
+        schema = rows.withColumns({"before": F.col("state"), "after": F.col("state")}).schema.toNullable()
+        decided = rows.mapInArrow(partial(_decide, cooldown_batches=max(self.cooldown_batches, 1)), schema)
+        return decided.where(F.col("batch_id").isNotNull()).drop("state", "is_first")
+
+    def reported(self, folded: DataFrame) -> DataFrame:
+        notified = folded.where(F.col("after.batch_id") == F.col("batch_id"))
+        return notified.withColumn("suppressed_before", F.zeroifnull("before.suppressed"))
+
+    def outlasts_memory(self, state: Column) -> Column:
+        return state["suppressed"] > 0
+
+
+def _decide(chunks: Iterator[pa.RecordBatch], cooldown_batches: int) -> Iterator[pa.RecordBatch]:
+    """Add the state before and after each of the sorted alerts. A chunk goes on from the last one's state."""
+    carried = None
     for chunk in chunks:
-        decisions = []
-        for alert in chunk.itertuples(index=False):
-            if last is None or (last.alert_type, last.entity) != (alert.alert_type, alert.entity):
-                decisions.append(last := alert)
-            elif alert.batch_id > last.batch_id:
-                decisions.append(last := _decide_after(last, alert, cooldown_batches))
-        if decisions:
-            yield pd.DataFrame(decisions)
-
-
-def _decide_after(last: NamedTuple, alert: NamedTuple, cooldown_batches: int) -> NamedTuple:
-    """``alert`` as decided. A suppressed one keeps pointing at the last notified one."""
-    suppressed = 0 if last.notified_batch_id == last.batch_id else last.suppressed_before + 1
-    has_cooled_down = alert.batch_id - last.notified_batch_id >= cooldown_batches
-    has_worsened = (last.notified_severity, alert.severity) == (MEDIUM, HIGH)
-    notified = alert if has_cooled_down or has_worsened else last
-    return alert._replace(
-        suppressed_before=suppressed,
-        notified_batch_id=notified.notified_batch_id,
-        notified_severity=notified.notified_severity,
-    )
+        offered = pa.concat_arrays([chunk["state"][:1] if carried is None else carried, chunk["state"]])
+        is_first = np.append(True, chunk["is_first"].to_numpy(zero_copy_only=False))
+        batches, is_high, suppressed = (field.to_numpy(zero_copy_only=False) for field in offered.flatten())
+
+        places = np.arange(len(offered))
+        last = np.maximum.accumulate(places * _notified(batches, is_high, is_first, cooldown_batches))
+        fields = [batches[last], is_high[last], suppressed[last] + places - last]
+        after = pa.StructArray.from_arrays(fields, fields=list(offered.type))
+        carried = after[-1:]
+        before = pc.if_else(chunk["is_first"], None, after[:-1])
+        yield chunk.append_column("before", before).append_column("after", after[1:])
+
+
+def _notified(batches: np.ndarray, is_high: np.ndarray, is_first: np.ndarray, cooldown_batches: int) -> np.ndarray:
+    """Which alerts are notified. That depends on the last one that was, which no window can express.
+
+    Each alert points to the one that would be notified next after it. The notified ones are the chain
+    from the first, which is followed in jumps of doubling length.
+    """
+    count = len(batches)
+    gaps = np.minimum(np.diff(batches, prepend=0).view(np.uint64), cooldown_batches).astype(np.int64)
+    clock = np.cumsum(np.where(is_first, cooldown_batches, gaps))
+    cooled_down = np.searchsorted(clock, clock + cooldown_batches)
+    next_high = np.minimum.accumulate(np.where(is_high, np.arange(count), count)[::-1])[::-1]
+    jumps = np.append(np.where(is_high, cooled_down, np.minimum(cooled_down, next_high)), count)
+
+    is_reached = np.arange(count + 1) == 0
+    while jumps[0] < count:
+        is_reached[jumps[is_reached]] = True
+        jumps = jumps[jumps]
+    return is_reached[:-1]

@@ -33,11 +33,6 @@ class StreamJob(ABC):
 
     output_mode: ClassVar[str] = "append"
 
-    @property
-    def has_started(self) -> bool:
-        """Whether this job has been started before, in this or an earlier process."""
-        return files.exists(self.spark, f"{self.progress}/checkpoint")
-
     @cached_property
     def stream_name(self) -> str:
         """A name that lasts across restarts, to tell this job's deliveries from others in a shared sink."""
@@ -56,7 +51,8 @@ class StreamJob(ABC):
 
     def start(self, trigger_seconds: int | None = None) -> list[StreamingQuery]:
         """Start in the background: every ``trigger_seconds``, or else just for the records there are."""
-        writer = self.prepare(self.source.read_stream(self.spark)).writeStream.outputMode(self.output_mode)
+        records = self.source.read_stream(self.spark, self.progress)
+        writer = self.prepare(records).writeStream.outputMode(self.output_mode)
         return [self._start(writer.foreachBatch(self._deliver_and_tidy), "checkpoint", trigger_seconds)]
 
     def run(self, trigger_seconds: int | None = None) -> Self:
@@ -76,7 +72,7 @@ class StreamJob(ABC):
         self._stop_requested = True
 
     def drain(self) -> Self:
-        """Process a source that won't grow any more, to its very last record."""
+        """Process the records that are there now, and stop. A later run goes on from there."""
         return self.run()
 
     def _start(self, writer: DataStreamWriter, name: str, trigger_seconds: int | None) -> StreamingQuery:

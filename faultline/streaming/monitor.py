@@ -1,24 +1,27 @@
 """The live monitors: graded alerts for every batch of the log stream."""
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline.functions.clock import batch_of
 from faultline.functions.numbers import rate
-from faultline.operators.alerts import ALERT_COLUMNS, raise_alerts
-from faultline.operators.counts import add_counts, count_by_batch, count_by_entity, without_rare
+from faultline.functions.reuse import built_once
+from faultline.operators.alerts import ALERT_COLUMNS, ALERT_KEY, ALERT_SCHEMA, grade, with_thresholds
+from faultline.operators.counts import add_counts, count_by_entity, with_error_rate
 from faultline.operators.parsing import parse_records
 from faultline.operators.payloads import PAYLOAD_SCHEMA, alert_messages, raised_at_batch_end
-from faultline.policy import BATCH_SECONDS, DEFAULT_THRESHOLDS, GLOBAL, Thresholds, is_dimension
-from faultline.sources.scratch import materialize
-from faultline.sources.tables import read_or_empty, write_delivery
+from faultline.policy import DEFAULT_THRESHOLDS, GLOBAL, Thresholds, is_dimension, rule_value
+from faultline.sources.history import DELIVERY, TICK, Spans, upsert_by_day
+from faultline.sources.scratch import cached, materialize
+from faultline.sources.tables import read_or_empty
 from faultline.sources.threshold_file import load_thresholds
 from faultline.sources.topics import Sink
 from faultline.streaming.job import StreamJob
-from faultline.streaming.settling import PENDING, SettlingJob, Step
+from faultline.streaming.revising import RAISED, ChangeLog, Delivery, RevisingJob, in_effect
 from faultline.streaming.thresholds import FixedThresholds, ThresholdPolicy
 
 log = logging.getLogger(__name__)
@@ -43,60 +46,66 @@ class AlertingJob(StreamJob):
         """The account so far: one row for every batch that had a record."""
         return read_or_empty(self.spark, self.stats, STATS_SCHEMA)
 
-    def publish(self, counts: DataFrame, alerts: DataFrame, delivery: str) -> None:
-        """Account for the batches in ``counts``, and send their alerts if there are any."""
-        account = write_delivery(_account(counts, alerts), self.stats, delivery)
-        totals = account.agg(F.count("*").alias("batches"), *_sums()).first()
-        if totals.alerts:
-            self.sink.send(alert_messages(alerts), delivery)
+    def publish(self, graded: DataFrame, spans: Spans, alerts: DataFrame, delivery_id: int) -> None:
+        """Send ``alerts`` if there are any, and account for the batches whose checks were ``graded``."""
+        both = graded.unionByName(alerts.select("raised_at"), allowMissingColumns=True)
+        batches, messages = F.count_if(is_dimension(GLOBAL)).alias("batches"), F.count("raised_at").alias("messages")
+        totals = both.agg(batches, messages, *_figures()).first()
+        if totals.messages:
+            self.sink.send(alert_messages(alerts), f"{self.stream_name}-{delivery_id}")
+        account = graded.groupBy(TICK, "batch_id").agg(*_figures()).withColumn("error_rate", rate("errors", "requests"))
+        upsert_by_day(account, self.stats, spans)
         log.info("%(batches)d batches: %(requests)d requests, %(errors)d errors, %(alerts)d alerts", totals.asDict())
 
 
 @dataclass(kw_only=True)
-class Monitor(AlertingJob, SettlingJob):
+class Monitor(AlertingJob, RevisingJob):
     """Alerts on each error rate above its threshold, for every ten seconds of the log.
 
-    Batches are cut by the records' own times and not by when they are processed, so a restart or
-    a backlog changes no alert. ``thresholds`` is a policy, or the path of a threshold file to load
-    once, now.
+    Batches are cut by the records' own times, and judged as soon as they have any. A batch that gets
+    more records, however late, is judged again. An alert that changes is then sent once more under
+    the same key, with the ``action`` revised or withdrawn. ``thresholds`` is a policy, or the path of a
+    threshold file to load once, now.
     """
 
     thresholds: str | ThresholdPolicy
 
-    grain_seconds = BATCH_SECONDS
-
     def __post_init__(self) -> None:
         super().__post_init__()
         if isinstance(self.thresholds, str):
             self.thresholds = FixedThresholds(load_thresholds(self.spark, self.thresholds))
 
     def summarize(self, records: DataFrame) -> DataFrame:
-        return count_by_batch(parse_records(records))
+        return count_by_entity(parse_records(records).withColumn(TICK, batch_of("record_time")), [TICK])
+
+    def revise(self, delivery: Delivery) -> None:
+        reopened = self.thresholds.take_in(delivery)
+        spans = delivery.touched | reopened
+        # Batches that merely lie between touched ones keep the verdict of the thresholds of their time.
+        is_due = reopened.holds() | F.col(TICK).isin(delivery.rows.where(is_dimension(GLOBAL)).select(TICK))
+        counts = add_counts(delivery.rows.union(delivery.earlier(spans).where(is_due)), [TICK])
 
-    def arrival_second(self) -> Column:
-        return F.col("batch_id") * BATCH_SECONDS
+        with cached(grade(self.thresholds.apply(_checks(counts), spans), self.thresholds.margin)) as graded:
+            standing = self._alerts.standing(delivery, spans).where(is_due)
+            changes = self._alerts.revise(delivery, standing, graded, stands=F.col("severity").isNotNull())
+            marked = changes.withColumn("action", F.nullif("action", F.lit(RAISED)))
+            self.publish(graded, spans, raised_at_batch_end(marked), delivery.number)
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        return add_counts(rows, ["batch_id"])
+    def changes(self) -> DataFrame:
+        """Every alert as it was raised, revised or withdrawn, and by which ``delivery``."""
+        return self._alerts.table.read().drop(TICK)
 
-    def settle(self, pending: DataFrame, step: Step) -> Mapping[str, DataFrame]:
-        is_closed = step.is_past(self.arrival_second())
-        closed = pending.where(is_closed)
-        if not self.thresholds.needs_rare_entities:
-            closed = without_rare(closed)
-        if step.is_last:
-            closed = materialize(closed)
-        alerts, to_save = self.thresholds.alerts(closed, step)
-        self.publish(closed, raised_at_batch_end(alerts), step.name)
-        return {PENDING: pending.where(~is_closed), **to_save}
+    @cached_property
+    def _alerts(self) -> ChangeLog:
+        return self.change_log(f"{self.progress}/alerts", ALERT_SCHEMA, ALERT_KEY)
 
 
 @dataclass(kw_only=True)
 class TriggerMonitor(AlertingJob):
-    """A monitor without state, which judges whatever a trigger brings as one batch, at once.
+    """A monitor without state, which judges whatever a trigger brings as one batch.
 
-    It never waits for a batch to be complete, and no record is ever late. In return its alerts
-    depend on timing: a backlog is one long batch. Batches are numbered from 0.
+    It keeps no counts and never corrects an alert. In return its alerts depend on timing: a backlog
+    is one long batch. Batches are numbered from 0.
     """
 
     thresholds: Thresholds = DEFAULT_THRESHOLDS
@@ -105,36 +114,49 @@ class TriggerMonitor(AlertingJob):
         return parse_records(records).select("ip", "url", "is_error")
 
     def deliver(self, rows: DataFrame, delivery_id: int) -> None:
-        counts = materialize(without_rare(count_by_entity(rows)))
-        counts = counts.withColumn("batch_id", F.lit(delivery_id).cast("bigint"))
-        alerts = raise_alerts(counts, self.thresholds).withColumn("raised_at", F.current_timestamp())
-        self.publish(counts, alerts, f"{self.stream_name}-{delivery_id}")
+        counts = count_by_entity(rows).withColumn(TICK, F.lit(delivery_id).cast("bigint"))
+        graded = materialize(grade(with_thresholds(_checks(counts), self.thresholds)))
+        alerts = graded.dropna(subset="severity").withColumn("raised_at", F.current_timestamp())
+        self.publish(graded, Spans.around([(delivery_id, delivery_id)]), alerts, delivery_id)
 
 
-def read_sent_alerts(folder: str, batch_stats: DataFrame) -> DataFrame:
-    """The alerts that a monitor sent to a folder of JSON Lines, one row per line; none if it sent nothing.
+def read_sent_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What a monitor sent to a folder of JSON Lines: one row per line, with its ``delivery`` and ``action``.
 
-    The record of a site-wide alert has no request count, so that comes from ``batch_stats``.
+    The record of a site-wide alert has no request count.
     """
-    records = read_or_empty(batch_stats.sparkSession, folder, PAYLOAD_SCHEMA, "json")
-    alerts = records.withColumnsRenamed({"type": "alert_type", "value": "error_rate"})
-    alerts = alerts.withColumn("entity", F.coalesce("ip", "url", F.lit("")))
+    records = read_or_empty(spark, folder, f"{PAYLOAD_SCHEMA}, action string, {DELIVERY} string", "json")
+    fields = {
+        DELIVERY: F.substring_index(DELIVERY, "-", -1).cast("int"),
+        "action": F.coalesce("action", F.lit(RAISED)),
+        "alert_type": F.col("type"),
+        "entity": F.coalesce("ip", "url", F.lit("")),
+        "error_rate": F.col("value"),
+    }
+    return records.withColumns(fields).select(DELIVERY, "action", *ALERT_COLUMNS)
+
+
+def read_sent_alerts(folder: str, batch_stats: DataFrame) -> DataFrame:
+    """The alerts in such a folder once all corrections are applied. The site's count comes from ``batch_stats``."""
+    alerts = in_effect(read_sent_changes(batch_stats.sparkSession, folder), ALERT_KEY)
     site_totals = batch_stats.select(
         "batch_id", F.lit(GLOBAL.alert_type).alias("alert_type"), F.lit("").alias("entity"), "requests"
     )
     return (
-        alerts.join(site_totals, ["batch_id", "alert_type", "entity"], "left")
+        alerts.join(site_totals, list(ALERT_KEY), "left")
         .withColumn("total_requests", F.coalesce("total_requests", "requests"))
         .select(*ALERT_COLUMNS)
     )
 
 
-def _account(counts: DataFrame, alerts: DataFrame) -> DataFrame:
-    site = counts.where(is_dimension(GLOBAL)).select("batch_id", "records", F.col("total").alias("requests"), "errors")
-    raised = alerts.select("batch_id", F.lit(1).alias("alerts"))
-    account = site.unionByName(raised, allowMissingColumns=True).groupBy("batch_id").agg(*_sums())
-    return account.withColumn("error_rate", rate("errors", "requests"))
+def _checks(counts: DataFrame) -> DataFrame:
+    """The counts that can be judged, and the site's in any case, which the account is made of."""
+    can_be_judged = F.col("total") >= rule_value("min_requests_to_alert")
+    return with_error_rate(counts.where(can_be_judged | is_dimension(GLOBAL))).withColumn("batch_id", F.col(TICK))
 
 
-def _sums() -> list[Column]:
-    return [F.zeroifnull(F.sum(name)).alias(name) for name in ("records", "requests", "errors", "alerts")]
+@built_once
+def _figures() -> tuple[Column, ...]:
+    of_site = {"records": "records", "requests": "total", "errors": "errors"}
+    sums = (F.sum(F.when(is_dimension(GLOBAL), F.col(count))) for count in of_site.values())
+    return *(F.zeroifnull(total).alias(name) for name, total in zip(of_site, sums)), F.count("severity").alias("alerts")

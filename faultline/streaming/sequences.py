@@ -1,113 +1,128 @@
 """Jobs that follow requests in order: visits, lines sent twice, and retries after server errors.
 
-Until the horizon passes them, requests are kept one by one, so that a repeated row is recognized
-even when its copy comes in another delivery.
+Their summaries keep a narrow row for each request, so that a repeated row is recognized even when
+its copy comes in another delivery.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.functions.clock import MICROS_PER_SECOND, MINUTE, period_number
-from faultline.operators.bloom import BloomFilter, split_unique
-from faultline.operators.grouping import chain_spans, instant_span
+from faultline.functions.clock import MICROS_PER_SECOND, MINUTE, batch_of, period_number
+from faultline.operators.grouping import chain_spans
 from faultline.operators.ordered import with_previous
 from faultline.operators.parsing import parse_requests, without_empty
 from faultline.policy import SERVER_ERROR_STATUS
+from faultline.sources.history import TICK, ticks_in
 from faultline.sources.scratch import materialize
 from faultline.sources.topics import RECORD_ID, RECORD_ORDER
-from faultline.streaming.settling import PENDING, AppendingJob, Step
+from faultline.streaming.revising import Delivery, ReportingJob
 
+_DIGEST_BYTES = 16
 
-class _RequestSequenceJob(AppendingJob):
-    """A job whose summary rows are single records with their ``record_time``."""
 
-    def arrival_second(self) -> Column:
-        return F.unix_seconds("record_time")
+def _requests(records: DataFrame) -> DataFrame:
+    return parse_requests(records).withColumn(TICK, batch_of("record_time"))
 
 
-def _has_ended(step: Step, gap_seconds: int) -> Column:
-    """Whether no later request can extend a span any more."""
-    return step.is_past(F.unix_seconds(F.timestamp_micros("end")) + gap_seconds)
+class _ChainingJob(ReportingJob):
+    """A job whose results are chains of requests, filed under the time of their last one.
+
+    New requests only ever lengthen or join chains, so the standing chains take the place of their
+    requests, however far back they begin.
+    """
+
+    def new_and_standing(self, delivery: Delivery, key: str, gap_seconds: int) -> tuple[DataFrame, DataFrame]:
+        """The requests that no earlier delivery had, each once, and the chains that they might join."""
+        new = delivery.rows.join(delivery.earlier(delivery.touched), list(RECORD_ID), "left_anti").distinct()
+        standing = self.results.standing(delivery, delivery.touched.widened(before=ticks_in(gap_seconds)).onwards())
+        return new, standing.join(delivery.rows, key, "left_semi")
 
 
 @dataclass(kw_only=True)
-class ClientSessions(_RequestSequenceJob):
+class ClientSessions(_ChainingJob):
     """Groups each client's requests into visits, which end after a pause of over ``pause_seconds``."""
 
     pause_seconds: int = 30 * MINUTE
 
     schema = (
-        "ip string, started_at timestamp, ended_at timestamp, requests bigint, errors bigint, ended_in_error boolean"
+        "ip string, started_at timestamp, requests bigint, errors bigint, "
+        "last struct<record_time: timestamp, record_partition: bigint, record_offset: bigint, is_error: boolean>"
     )
+    key = ("ip", "started_at")
 
     def summarize(self, records: DataFrame) -> DataFrame:
-        return without_empty(parse_requests(records), "ip").select(*RECORD_ORDER, "ip", "is_error")
+        return without_empty(_requests(records), "ip").select(TICK, *RECORD_ORDER, "ip", "is_error")
 
-    def settle(self, pending: DataFrame, step: Step) -> Mapping[str, DataFrame]:
-        is_settled = step.is_past(self.arrival_second())
-        requests = pending.where(is_settled).distinct()
-        spans = requests.select(
+    def revise(self, delivery: Delivery) -> None:
+        new, standing = self.new_and_standing(delivery, "ip", self.pause_seconds)
+        single = new.select(
             "ip",
-            *instant_span("record_time"),
+            F.col("record_time").alias("started_at"),
             F.lit(1).alias("requests"),
             F.col("is_error").cast("int").alias("errors"),
             F.struct(*RECORD_ORDER, "is_error").alias("last"),
         )
-        folds = {"requests": F.sum, "errors": F.sum, "last": F.max}
-        gap = self.pause_seconds * MICROS_PER_SECOND
-        sessions = chain_spans(step.with_saved("open", spans), ["ip"], gap, folds)
+        ends = {"start": F.unix_micros("started_at"), "end": F.unix_micros("last.record_time")}
+        spans = standing.drop(TICK).unionByName(single).withColumns(ends)
+        folds = {"started_at": F.min, "requests": F.sum, "errors": F.sum, "last": F.max}
+        sessions = chain_spans(spans, ["ip"], self.pause_seconds * MICROS_PER_SECOND, folds)
+        self.results.revise(delivery, standing, sessions.withColumn(TICK, batch_of("last.record_time")))
 
-        ended = _has_ended(step, self.pause_seconds)
-        figures = {
-            "started_at": F.timestamp_micros("start"),
-            "ended_at": F.timestamp_micros("end"),
-            "ended_in_error": F.col("last.is_error"),
-        }
-        self.append(sessions.where(ended).withColumns(figures), step)
-        return {PENDING: pending.where(~is_settled), "open": sessions.where(~ended)}
+    def result(self) -> DataFrame:
+        """All visits so far, those that may still go on included."""
+        ended_at, in_error = F.col("last.record_time").alias("ended_at"), F.col("last.is_error").alias("ended_in_error")
+        return super().result().select("ip", "started_at", ended_at, "requests", "errors", in_error)
 
 
 @dataclass(kw_only=True)
-class CleanLog(_RequestSequenceJob):
+class CleanLog(_ChainingJob):
     """Writes the log without resent lines, noting on each kept line how many ``copies`` followed.
 
-    A request is a copy if the same bytes arrived at most ``resend_seconds`` before it.
+    A request is a copy if the same bytes arrived at most ``resend_seconds`` before it. Lines are
+    grouped by 128 bits of their SHA-256 digest, and the kept ones get their bytes back afterwards.
     """
 
     resend_seconds: int = 10 * MINUTE
 
     schema = (
         "record_partition bigint, record_offset bigint, record_time timestamp, record_value binary, "
-        "status int, copies bigint"
+        "status int, copies bigint, digest binary, last_sent_at timestamp"
     )
+    key = ("digest", *RECORD_ID)
 
     def summarize(self, records: DataFrame) -> DataFrame:
-        return records.select(*RECORD_ORDER, "record_value")
-
-    def settle(self, pending: DataFrame, step: Step) -> Mapping[str, DataFrame]:
-        is_settled = step.is_past(self.arrival_second())
-        spans = pending.where(is_settled).select(
-            "record_value",
-            *instant_span("record_time"),
-            F.struct(*RECORD_ORDER).alias("first"),
-            F.lit(1).alias("arrivals"),
+        digest = F.unhex(F.substring(F.sha2("record_value", 256), 1, 2 * _DIGEST_BYTES))
+        return _requests(records).select(TICK, *RECORD_ORDER, "status", digest.alias("digest"))
+
+    def revise(self, delivery: Delivery) -> None:
+        new, standing = self.new_and_standing(delivery, "digest", self.resend_seconds)
+        single = new.withColumns({"copies": F.lit(0), "last_sent_at": F.col("record_time")})
+        spans = single.unionByName(standing.drop("record_value")).select(
+            "digest",
+            F.unix_micros("record_time").alias("start"),
+            F.unix_micros("last_sent_at").alias("end"),
+            F.struct(*RECORD_ORDER, "status").alias("first"),
+            (F.col("copies") + 1).alias("arrivals"),
         )
-        unique, others = split_unique(step.with_saved("open", spans), "record_value")
         gap = self.resend_seconds * MICROS_PER_SECOND
-        chains = chain_spans(others.distinct(), ["record_value"], gap, {"first": F.min, "arrivals": F.sum})
-        chains = chains.unionByName(unique)
+        chains = chain_spans(spans, ["digest"], gap, {"first": F.min, "arrivals": F.sum})
+
+        last_sent = F.timestamp_micros("end")
+        figures = {"copies": F.col("arrivals") - 1, "last_sent_at": last_sent, TICK: batch_of(last_sent)}
+        lines = delivery.records.select(*RECORD_ID, "record_value")
+        lines = lines.union(standing.select(lines.columns)).dropDuplicates(RECORD_ID)
+        kept = chains.select("*", "first.*").withColumns(figures).join(lines, list(RECORD_ID))
+        self.results.revise(delivery, standing, kept)
 
-        ended = _has_ended(step, self.resend_seconds)
-        kept = chains.where(ended).select("first.*", "record_value", (F.col("arrivals") - 1).alias("copies"))
-        self.append(parse_requests(kept), step)
-        return {PENDING: pending.where(~is_settled), "open": chains.where(~ended)}
+    def result(self) -> DataFrame:
+        """The kept lines so far."""
+        return super().result().drop("digest", "last_sent_at")
 
 
 @dataclass(kw_only=True)
-class RetryRecovery(_RequestSequenceJob):
+class RetryRecovery(ReportingJob):
     """Matches each server error with the next success of the same client, method and URL.
 
     This is an as-of join by sorting. A stream-stream join would pair every failure of a busy client
@@ -120,33 +135,31 @@ class RetryRecovery(_RequestSequenceJob):
         "record_partition bigint, record_offset bigint, ip string, url string, failed_at timestamp, "
         "recovered_at timestamp"
     )
+    key = RECORD_ID
 
     def summarize(self, records: DataFrame) -> DataFrame:
         failed = F.col("status") >= SERVER_ERROR_STATUS
-        attempts = parse_requests(records).where(failed | ~F.col("is_error"))
+        attempts = _requests(records).where(failed | ~F.col("is_error"))
         # Successes go without their place in the topic, so that those of one instant count as one.
         failure_id = (F.when(failed, F.col(name)).alias(name) for name in RECORD_ID)
-        return attempts.select("ip", "method", "url", "record_time", "is_error", *failure_id)
+        return attempts.select(TICK, "ip", "method", "url", "record_time", "is_error", *failure_id)
 
-    def settle(self, pending: DataFrame, step: Step) -> Mapping[str, DataFrame]:
-        attempt = ["ip", "method", "url"]
-        is_failure = F.col("is_error")
-        is_decided = step.is_past(self.arrival_second() + self.retry_seconds)
-        failures = materialize(pending.where(is_failure & is_decided).distinct())
-        failures = failures.where((F.col("ip") != "") & (F.col("url") != ""))
+    def revise(self, delivery: Delivery) -> None:
+        attempt, is_failure = ["ip", "method", "url"], F.col("is_error")
+        affected = delivery.touched.widened(before=ticks_in(self.retry_seconds))
+        attempts = delivery.so_far(affected.widened(after=ticks_in(self.retry_seconds)))
+        failures = materialize(attempts.where(is_failure & (F.col("ip") != "") & (F.col("url") != "")).distinct())
 
         # Few successes come shortly after a failure, and only those need sorting.
         slot = period_number("record_time", self.retry_seconds)
-        this_slot, next_slot = (F.xxhash64(*attempt, number) for number in (slot, slot + 1))
-        awaited = BloomFilter(failures.select(F.explode(F.array(this_slot, next_slot)).alias("slot")), F.col("slot"))
-        successes = awaited.matches(pending.where(~is_failure), this_slot).distinct()
+        awaited = failures.select(*attempt, F.explode(F.array(slot, slot + 1)).alias("slot"))
+        successes = attempts.where(~is_failure).withColumn("slot", slot).join(awaited, awaited.columns, "left_semi")
 
         # Newest first, and failures ahead of successes of the same instant, which don't count.
         order = [F.desc("record_time"), *(F.asc_nulls_last(name) for name in RECORD_ID)]
-        timeline = failures.unionByName(successes)
+        timeline = failures.unionByName(successes.drop("slot").distinct())
         matched = with_previous(timeline, attempt, order, F.when(~is_failure, F.col("record_time")), "next_success")
         wait = F.unix_micros("next_success") - F.unix_micros("record_time")
         recovered_at = F.when(wait <= self.retry_seconds * MICROS_PER_SECOND, F.col("next_success"))
         outcomes = matched.withColumns({"failed_at": F.col("record_time"), "recovered_at": recovered_at})
-        self.append(outcomes.where(is_failure), step)
-        return {PENDING: pending.where(~is_decided)}
+        self.report(delivery, affected, outcomes.where(is_failure))

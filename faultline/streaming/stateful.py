@@ -6,20 +6,21 @@ They run in update mode and revise their output, so they need neither an end nor
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faultline.analyses.arrival import TIMELY, TIMELY_SECONDS, with_timeliness
-from faultline.functions.clock import MINUTE
+from faultline.analyses.arrival import TIMELY, with_timeliness
+from faultline.functions.clock import batch_of
 from faultline.operators.alerts import level
 from faultline.operators.counts import with_error_rate
 from faultline.operators.parsing import parse_requests, without_empty
 from faultline.policy import GLOBAL
-from faultline.sources.tables import KeyedTable, read_or_empty
+from faultline.sources.history import TICK, Spans, upsert_by_day
+from faultline.sources.scratch import materialize
+from faultline.sources.tables import read_or_empty
 from faultline.sources.topics import RECORD_ORDER
 from faultline.streaming.job import StreamJob
 
@@ -55,15 +56,14 @@ def _starting_with(spark: SparkSession, setting: str, value: str | int) -> Itera
 class EventTimeRates(StreamJob):
     """Error rates per minute of the time in the lines, in the table ``minutes`` under ``output``.
 
-    Late, early and undated requests go to ``untimely`` instead. They are set aside before the
-    watermark sees them, so a clock that is years ahead can't close minutes that are still open.
+    Late, early and undated requests go to ``untimely`` instead. There is no watermark, so a timely
+    request counts however long its delivery was delayed.
     """
 
     output: str
     threshold: float = GLOBAL.default_threshold
-    lateness_seconds: int = MINUTE
     state_partitions: int = 8
-    """The state has one row per open minute, so it needs few partitions however large the cluster is."""
+    """The state has one row per minute, so it needs few partitions however large the cluster is."""
 
     schema = "minute_start timestamp, total bigint, errors bigint, error_rate double, level string"
     output_mode = "update"
@@ -71,9 +71,6 @@ class EventTimeRates(StreamJob):
     def prepare(self, records: DataFrame) -> DataFrame:
         timely = with_timeliness(parse_requests(records)).where(F.col("timeliness") == TIMELY)
         timely = timely.select("line_time", "is_error")
-        if self.source.in_time_order:
-            # One timely line may be that far ahead of its arrival, and the next that far behind.
-            timely = timely.withWatermark("line_time", f"{2 * TIMELY_SECONDS + self.lateness_seconds} seconds")
         minutes = timely.groupBy(F.window("line_time", "1 minute")).agg(
             F.count("*").alias("total"), F.count_if("is_error").alias("errors")
         )
@@ -81,10 +78,11 @@ class EventTimeRates(StreamJob):
         return rates.withColumn("level", level(F.col("error_rate"), self.threshold, GLOBAL.high_severity_above))
 
     def deliver(self, rows: DataFrame, delivery_id: int) -> None:
-        self._minutes.upsert(rows, ["minute_start"])
+        changed = materialize(rows.withColumn(TICK, batch_of("minute_start")))
+        upsert_by_day(changed, f"{self.output}/minutes", Spans.of(changed))
 
     def start(self, trigger_seconds: int | None = None) -> list[StreamingQuery]:
-        requests = with_timeliness(parse_requests(self.source.read_stream(self.spark)))
+        requests = with_timeliness(parse_requests(self.source.read_stream(self.spark, self.progress)))
         untimely = requests.where(F.col("timeliness") != TIMELY).select(*RECORD_ORDER, "log_line", "timeliness")
         side_output = untimely.writeStream.format("parquet").option("path", f"{self.output}/untimely")
         with _starting_with(self.spark, "spark.sql.shuffle.partitions", self.state_partitions):
@@ -92,16 +90,12 @@ class EventTimeRates(StreamJob):
 
     def result(self) -> DataFrame:
         """The current figures of every minute, open ones included."""
-        return self._minutes.read()
+        return read_or_empty(self.spark, f"{self.output}/minutes", self.schema)
 
     def untimely(self) -> DataFrame:
         """The requests that count in no minute, and why."""
         return read_or_empty(self.spark, f"{self.output}/untimely", _UNTIMELY_SCHEMA)
 
-    @cached_property
-    def _minutes(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output}/minutes", self.schema)
-
 
 @dataclass(kw_only=True)
 class FirstSeenErrors(StreamJob):

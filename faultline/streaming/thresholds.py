@@ -2,39 +2,39 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.functions.clock import batch_start, period_start
+from faultline.functions.clock import batch_of, batch_start, period_start
 from faultline.functions.numbers import TOLERANCE
-from faultline.operators.alerts import checks_of, judge, raise_alerts
-from faultline.operators.calibration import HISTORY_COLUMNS, derive_thresholds, own_threshold
+from faultline.operators.alerts import with_thresholds
+from faultline.operators.calibration import HISTORY_COLUMNS, THRESHOLD_COLUMNS, derive_thresholds, own_threshold
 from faultline.operators.counts import add_counts
 from faultline.operators.documents import with_version_in_force
-from faultline.policy import PERIOD_SECONDS, Thresholds, rule_value
+from faultline.policy import BATCH_SECONDS, PERIOD_SECONDS, Thresholds, rule_value
 from faultline.sources.catalog import SCHEMAS
-from faultline.sources.scratch import materialize
-from faultline.sources.tables import read_or_empty, write_delivery
+from faultline.sources.history import TICK, Spans, ticks_in, upsert_by_day
+from faultline.sources.tables import read_or_empty
 from faultline.sources.threshold_file import InvalidThresholdFile, load_thresholds
-from faultline.streaming.settling import Step
+from faultline.streaming.revising import Delivery
 
 log = logging.getLogger(__name__)
 
-Verdict = tuple[DataFrame, Mapping[str, DataFrame]]
-"""The alerts of a step, and any frames to save with the monitor's progress."""
-
 
 class ThresholdPolicy(ABC):
     """Decides which threshold applies to each batch."""
 
-    needs_rare_entities = False
-    """Whether the policy must also see the counts that are too small to alert."""
+    margin = 0.0
+    """By how much a rate must exceed its threshold."""
+
+    def take_in(self, delivery: Delivery) -> Spans:
+        """Prepare for a delivery of entity counts. Returns the times whose thresholds it changes after the fact."""
+        return Spans()
 
     @abstractmethod
-    def alerts(self, counts: DataFrame, step: Step) -> Verdict:
-        """Judge the entity counts of the batches that this step closes."""
+    def apply(self, checks: DataFrame, spans: Spans) -> DataFrame:
+        """Give checks, whose batches lie in ``spans``, their ``threshold``."""
 
 
 class FixedThresholds(ThresholdPolicy):
@@ -43,28 +43,28 @@ class FixedThresholds(ThresholdPolicy):
     def __init__(self, thresholds: Thresholds):
         self.thresholds = thresholds
 
-    def alerts(self, counts: DataFrame, step: Step) -> Verdict:
-        return raise_alerts(counts, self.thresholds), {}
+    def apply(self, checks: DataFrame, spans: Spans) -> DataFrame:
+        return with_thresholds(checks, self.thresholds)
 
 
-class WatchedFile(ThresholdPolicy):
-    """A threshold file, read again at every step. While it is broken, the last good one applies."""
+class WatchedFile(FixedThresholds):
+    """A threshold file, read again for every delivery. While it is broken, the last good one applies."""
 
     def __init__(self, spark: SparkSession, path: str):
+        super().__init__(load_thresholds(spark, path))
         self.spark = spark
         self.path = path
-        self.thresholds = load_thresholds(spark, path)
 
-    def alerts(self, counts: DataFrame, step: Step) -> Verdict:
+    def take_in(self, delivery: Delivery) -> Spans:
         try:
             self.thresholds = load_thresholds(self.spark, self.path)
         except InvalidThresholdFile as error:
             log.warning("Keeping the thresholds %s: %s", self.thresholds, error)
-        return raise_alerts(counts, self.thresholds), {}
+        return Spans()
 
 
 class SavedVersions(ThresholdPolicy):
-    """A table of the threshold file's versions, read again at every step.
+    """A table of the threshold file's versions, read again for every delivery.
 
     Each batch is judged by the latest usable version saved when it began, so a monitor that is
     catching up raises the same alerts as one that never stopped.
@@ -74,41 +74,42 @@ class SavedVersions(ThresholdPolicy):
         self.spark = spark
         self.path = path
 
-    def alerts(self, counts: DataFrame, step: Step) -> Verdict:
+    def apply(self, checks: DataFrame, spans: Spans) -> DataFrame:
         versions = read_or_empty(self.spark, self.path, SCHEMAS["threshold_files"])
-        checks = with_version_in_force(checks_of(counts), batch_start(F.col("batch_id")), "entity", versions)
-        threshold = F.coalesce("saved_threshold", rule_value("default_threshold"))
-        return judge(checks.withColumn("threshold", threshold)), {}
+        checks = with_version_in_force(checks, batch_start(F.col("batch_id")), "entity", versions)
+        return checks.withColumn("threshold", F.coalesce("saved_threshold", rule_value("default_threshold")))
 
 
 class PreviousPeriod(ThresholdPolicy):
     """Thresholds derived from the period just before a batch's own; the defaults after a quiet one.
 
-    The counts of the unfinished period are saved with the monitor's progress. The thresholds of
-    every finished period are appended to the table at ``history``.
+    Each period's thresholds are kept in the table at ``history``. When a period gets more records they
+    are derived anew, and the period after it is judged again.
     """
 
-    needs_rare_entities = True
+    margin = TOLERANCE
 
     def __init__(self, history: str, period_seconds: int = PERIOD_SECONDS):
+        if period_seconds % BATCH_SECONDS:
+            raise ValueError(f"a period must be made of whole batches of {BATCH_SECONDS} seconds")
         self.history = history
         self.period_seconds = period_seconds
-
-    def alerts(self, counts: DataFrame, step: Step) -> Verdict:
-        counts = counts.withColumn("period_start", period_start(batch_start(F.col("batch_id")), self.period_seconds))
-        period_end = F.unix_seconds("period_start") + self.period_seconds
-        periods = add_counts(step.with_saved("open_period", counts.drop("batch_id")), ["period_start"])
-
-        derived = derive_thresholds(periods.where(period_end <= step.horizon), ["period_start"])
-        derived = materialize(derived.select("period_start", *HISTORY_COLUMNS))
-        if not derived.isEmpty():
-            write_delivery(derived, self.history, step.name)
-
-        known = step.with_saved("last_thresholds", derived)
-        in_force = known.withColumn("period_start", F.timestamp_seconds(period_end))
-        checks = checks_of(counts).join(in_force, "period_start", "left")
-        to_save = {
-            "open_period": periods.where(period_end > step.horizon),
-            "last_thresholds": known.where(period_end + self.period_seconds > step.horizon),
-        }
-        return judge(checks.withColumn("threshold", own_threshold()), margin=TOLERANCE), to_save
+        self._ticks = ticks_in(period_seconds)
+
+    def take_in(self, delivery: Delivery) -> Spans:
+        periods = delivery.touched.aligned(self._ticks)
+        counts = add_counts(self._with_period(delivery.so_far(periods)), ["period_start"])
+        derived = derive_thresholds(counts, ["period_start"]).select("period_start", *HISTORY_COLUMNS)
+        upsert_by_day(derived.withColumn(TICK, batch_of("period_start")), self.history, periods)
+        return periods.widened(before=-self._ticks, after=self._ticks)
+
+    def apply(self, checks: DataFrame, spans: Spans) -> DataFrame:
+        schema = f"day bigint, {TICK} bigint, " + ", ".join(f"{name} double" for name in THRESHOLD_COLUMNS.values())
+        known = read_or_empty(checks.sparkSession, self.history, schema)
+        in_force = known.where(spans.widened(before=2 * self._ticks).holds_day()).select(
+            batch_start(F.col(TICK) + self._ticks).alias("period_start"), *THRESHOLD_COLUMNS.values()
+        )
+        return self._with_period(checks).join(in_force, "period_start", "left").withColumn("threshold", own_threshold())
+
+    def _with_period(self, counts: DataFrame) -> DataFrame:
+        return counts.withColumn("period_start", period_start(batch_start(F.col(TICK)), self.period_seconds))

@@ -1,15 +1,13 @@
 """Other views of the live error rates: sliding windows, changes of level, and a top-five board."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.functions.clock import MINUTE, period_number, period_start
+from faultline.functions.clock import MINUTE, batch_of, batch_start, period_start
 from faultline.operators.alerts import OK, checks_of, level, raise_alerts, with_thresholds
-from faultline.operators.counts import ENTITY, add_counts, count_by_batch, count_by_entity, top_offenders
+from faultline.operators.counts import ENTITY, add_counts, count_by_entity, top_offenders
 from faultline.operators.parsing import parse_requests
 from faultline.policy import (
     BATCH_SECONDS,
@@ -20,14 +18,20 @@ from faultline.policy import (
     Thresholds,
     rule_value,
 )
-from faultline.sources.tables import KeyedTable
-from faultline.streaming.settling import PENDING, AppendingJob, SettlingJob, Step
+from faultline.sources.history import TICK, ticks_in, upsert_by_day
+from faultline.sources.tables import read_or_empty
+from faultline.streaming.revising import Delivery, FoldingJob, ReportingJob, RevisingJob
 
 WINDOW_MINUTES = 5
 
 
+def _requests_by_period(records: DataFrame, seconds: int) -> DataFrame:
+    """Requests with the first ``tick`` of their period."""
+    return parse_requests(records).withColumn(TICK, batch_of(period_start("record_time", seconds)))
+
+
 @dataclass(kw_only=True)
-class SlidingAlerts(AppendingJob):
+class SlidingAlerts(ReportingJob):
     """Alerts over windows that start every minute, for offenders too slow to show in one batch."""
 
     thresholds: Thresholds = DEFAULT_THRESHOLDS
@@ -37,103 +41,74 @@ class SlidingAlerts(AppendingJob):
         "window_start timestamp, alert_type string, entity string, total_requests bigint, "
         "error_rate double, severity string"
     )
-    grain_seconds = MINUTE
+    key = ("window_start", "alert_type", "entity")
 
     def summarize(self, records: DataFrame) -> DataFrame:
-        requests = parse_requests(records).withColumn("minute", period_number("record_time", MINUTE))
-        return count_by_entity(requests, ["minute"], ENTITY_RULES)
-
-    def arrival_second(self) -> Column:
-        return F.col("minute") * MINUTE
+        return count_by_entity(_requests_by_period(records, MINUTE), [TICK], ENTITY_RULES)
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        return add_counts(rows, ["minute"])
+    def revise(self, delivery: Delivery) -> None:
+        reach = ticks_in((self.minutes - 1) * MINUTE)
+        starts = delivery.touched.widened(before=reach)
+        counts = delivery.so_far(starts.widened(after=reach))
 
-    def settle(self, pending: DataFrame, step: Step) -> Mapping[str, DataFrame]:
-        def last_second(first_minute: str) -> Column:
-            return (F.col(first_minute) + self.minutes) * MINUTE - 1
-
-        # An entity has one row per minute. With its rows in one place, those without any error drop
+        # An entity has a few rows per minute. With its rows in one place, those without any error drop
         # out, and the others are copied into their windows and added up without another shuffle.
-        failing = pending.withColumn("failing", F.max("errors").over(Window.partitionBy(*ENTITY)) > 0).where("failing")
-        starts = F.sequence(F.col("minute") - (self.minutes - 1), "minute")
-        closing = failing.withColumn("window", F.explode(starts)).where(
-            step.is_past(last_second("window")) & (last_second("window") >= step.previous_horizon)
-        )
-        window_start = F.timestamp_seconds(F.col("window") * MINUTE)
-        windows = add_counts(closing, ["window"]).withColumn("window_start", window_start)
-        self.append(raise_alerts(windows, self.thresholds, ["window_start"]), step)
-        return {PENDING: pending.where(~step.is_past(last_second("minute")))}
+        failing = counts.withColumn("failing", F.max("errors").over(Window.partitionBy(*ENTITY)) > 0).where("failing")
+        windows = F.sequence(F.col(TICK) - reach, TICK, F.lit(ticks_in(MINUTE)))
+        alerts = raise_alerts(add_counts(failing.withColumn(TICK, F.explode(windows)), [TICK]), self.thresholds, [TICK])
+        self.report(delivery, starts, alerts.withColumn("window_start", batch_start(F.col(TICK))))
 
 
 @dataclass(kw_only=True)
-class AlertTransitions(AppendingJob):
+class AlertTransitions(FoldingJob):
     """Reports only changes: when an entity starts alerting, changes severity or recovers.
 
-    Only levels other than OK are remembered, so the state is as large as the list of open alerts.
+    Only levels other than OK are carried from one delivery to the next.
     """
 
     thresholds: Thresholds = DEFAULT_THRESHOLDS
 
     schema = "alert_type string, entity string, batch_id bigint, previous_level string, level string, error_rate double"
-    grain_seconds = BATCH_SECONDS
+    step_schema = "alert_type string, entity string, batch_id bigint, level string, error_rate double"
+    state_type = "string"
 
     def summarize(self, records: DataFrame) -> DataFrame:
-        return count_by_batch(parse_requests(records))
-
-    def arrival_second(self) -> Column:
-        return F.col("batch_id") * BATCH_SECONDS
+        return count_by_entity(_requests_by_period(records, BATCH_SECONDS), [TICK])
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        return add_counts(rows, ["batch_id"])
-
-    def settle(self, pending: DataFrame, step: Step) -> Mapping[str, DataFrame]:
-        is_closed = step.is_past(self.arrival_second())
-        checks = with_thresholds(checks_of(pending.where(is_closed)), self.thresholds)
+    def steps(self, summaries: DataFrame) -> DataFrame:
+        checks = with_thresholds(checks_of(add_counts(summaries, [TICK])), self.thresholds)
         own_level = level(F.col("error_rate"), F.col("threshold"), rule_value("high_severity_above"))
-        levels = step.with_saved("levels", checks.select(*ENTITY, "batch_id", own_level.alias("level"), "error_rate"))
+        return checks.withColumns({"alert_type": rule_value("alert_type"), "batch_id": F.col(TICK), "level": own_level})
+
+    def fold(self, steps: DataFrame, states: DataFrame) -> DataFrame:
+        previous = F.lag("level").over(Window.partitionBy(*self.subject).orderBy("batch_id"))
+        levels = {"before": F.coalesce(previous, "state", F.lit(OK)), "after": F.col("level")}
+        return steps.join(states, list(self.subject), "left").withColumns(levels)
 
-        # An entity has at most one check per ten-second batch, so the window doesn't grow with traffic.
-        in_order = Window.partitionBy(*ENTITY).orderBy("batch_id")
-        changes = levels.withColumn("previous_level", F.lag("level", default=OK).over(in_order)).where(
-            (F.col("level") != F.col("previous_level")) & (self.arrival_second() >= step.previous_horizon)
-        )
-        self.append(changes.withColumn("alert_type", rule_value("alert_type")), step)
+    def reported(self, folded: DataFrame) -> DataFrame:
+        return folded.where(F.col("before") != F.col("after")).withColumnRenamed("before", "previous_level")
 
-        latest = levels.groupBy(*ENTITY).agg(F.max(F.struct("batch_id", "level", "error_rate")).alias("latest"))
-        alerting = latest.select(*ENTITY, "latest.*").where(F.col("level") != OK)
-        return {PENDING: pending.where(~is_closed), "levels": alerting}
+    def outlasts_memory(self, state: Column) -> Column:
+        return state != OK
 
 
 @dataclass(kw_only=True)
-class TopFailingUrls(SettlingJob):
+class TopFailingUrls(RevisingJob):
     """A board of the five URLs with the highest error rates in each period, redrawn as records arrive."""
 
     output: str
 
     schema = "period_start timestamp, rank int, url string, total_requests bigint, error_rate double"
-    grain_seconds = PERIOD_SECONDS
 
     def summarize(self, records: DataFrame) -> DataFrame:
-        requests = parse_requests(records).withColumn("period_start", period_start("record_time", PERIOD_SECONDS))
-        return count_by_entity(requests, ["period_start"], [URL])
-
-    def arrival_second(self) -> Column:
-        return F.unix_seconds("period_start")
+        return count_by_entity(_requests_by_period(records, PERIOD_SECONDS), [TICK], [URL])
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        return add_counts(rows, ["period_start"])
-
-    def settle(self, pending: DataFrame, step: Step) -> Mapping[str, DataFrame]:
-        top = top_offenders(pending, ["period_start"])
-        rows = top.select("period_start", "rank", F.col("entity").alias("url"), "total_requests", "error_rate")
-        self._board.upsert(rows, ["period_start"])
-        return {PENDING: pending.where(~step.is_past(self.arrival_second()))}
+    def revise(self, delivery: Delivery) -> None:
+        top = top_offenders(add_counts(delivery.so_far(delivery.touched), [TICK]), [TICK])
+        start = batch_start(F.col(TICK)).alias("period_start")
+        rows = top.select(TICK, start, "rank", F.col("entity").alias("url"), "total_requests", "error_rate")
+        upsert_by_day(rows, self.output, delivery.touched)
 
     def result(self) -> DataFrame:
         """The board as it stands."""
-        return self._board.read()
-
-    @cached_property
-    def _board(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.output, self.schema)
+        return read_or_empty(self.spark, self.output, self.schema)

@@ -13,9 +13,9 @@ from pyspark.errors import StreamingQueryException
 from faultline.operators.payloads import stored_alerts
 from faultline.sources.threshold_file import InvalidThresholdFile
 from faultline.sources.topics import TextFolder, TopicArchive
-from faultline.streaming.monitor import Monitor, TriggerMonitor
+from faultline.streaming.monitor import Monitor, TriggerMonitor, read_sent_alerts
 from faultline.streaming.thresholds import WatchedFile
-from tests.builders import FIRST_BATCH, START, add_file, archive, records, traffic
+from tests.builders import FIRST_BATCH, add_file, archive, records, traffic
 from tests.compare import rows
 
 ALL_TYPES = ("GLOBAL_ERROR_RATE", "IP_ERROR_RATE", "URL_ERROR_RATE")
@@ -44,7 +44,11 @@ class Deployment:
 
     def sent(self, member: str = "type", first_batch: int = FIRST_BATCH) -> list[tuple]:
         alerts = [json.loads(text) for path in self.files() for text in path.read_text().splitlines()]
-        return sorted((alert["batch_id"] - first_batch, alert[member]) for alert in alerts)
+        return sorted((alert["batch_id"] - first_batch, alert.get(member, "")) for alert in alerts)
+
+    def standing(self) -> list[tuple]:
+        alerts = read_sent_alerts(self.sink.path, self.monitor().batch_stats())
+        return rows(alerts.select(alerts.batch_id - FIRST_BATCH, "alert_type"))
 
 
 class HalfwaySink:
@@ -75,14 +79,59 @@ def alerts_in(*batches: int) -> list[tuple]:
     return [(batch, alert_type) for batch in batches for alert_type in ALL_TYPES]
 
 
-def test_a_batch_is_judged_once_it_is_complete_even_across_a_restart(site):
-    site.arrive(*outage(1)[:2])
-    site.monitor().run()
+def test_a_batch_is_judged_at_once_and_corrected_as_it_fills(site):
+    for entries in (outage(1)[:2], outage(9.999999)[2:], traffic("10.0.0.2", "/pay", 5, 0)):
+        site.arrive(*entries)
+        monitor = site.monitor().drain()
+
+    site_wide, client, url = ALL_TYPES
+    assert rows(monitor.changes().select("delivery", "alert_type", "action", "total_requests", "severity")) == [
+        (0, site_wide, "raised", 2, "HIGH"),
+        (1, site_wide, "revised", 5, "HIGH"),
+        (1, client, "raised", 5, "HIGH"),
+        (1, url, "raised", 5, "HIGH"),
+        (2, site_wide, "revised", 10, "HIGH"),
+        (2, url, "withdrawn", 10, None),
+    ]
+    assert [action for _, action in site.sent("action")] == ["", "", "", "revised", "revised", "withdrawn"]
+    assert site.standing() == [(0, site_wide), (0, client)]
+    assert rows(monitor.batch_stats()) == [(FIRST_BATCH, 10, 10, 5, 0.5, 2)]
+
+
+def test_a_drained_monitor_goes_on_when_more_arrives_even_if_its_source_was_empty(site):
+    site.monitor().drain()
+    for second in (0, 86_400):
+        site.arrive(*outage(second))
+        site.monitor().drain()
+    assert site.sent() == alerts_in(0, 8_640)
+
+
+def test_a_monitor_can_start_after_what_its_folder_holds(site):
+    site.topic = replace(site.topic, start_at_latest=True)
+    site.arrive(*outage(0), *outage(50))
+    site.monitor().drain()
     assert site.sent() == []
 
-    site.arrive(*outage(9.999999)[2:], *calm(20))
-    site.monitor().run()
-    assert site.sent() == alerts_in(0)
+    site.arrive(*calm(0), *outage(10))
+    add_file(site.topic.path, records(outage(20), partition=1, first_offset=0))
+    site.monitor().drain()
+    assert site.sent() == alerts_in(1, 2)
+
+
+def test_a_delivery_reads_its_records_once_and_takes_a_fixed_number_of_actions(site):
+    def executions() -> int:
+        site.spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return site.spark._jsparkSession.sharedState().statusStore().executionsList().last().executionId()
+
+    site.arrive(*outage(0))
+    site.monitor().drain()
+    site.arrive(*(entry for batch in range(20) for entry in outage(10 * batch)))
+    before = executions()
+    [query] = site.monitor().start()
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 100
+    the_micro_batch_itself = 1
+    assert executions() - before - the_micro_batch_itself == 6
 
 
 def test_a_restart_needs_no_finished_input_and_writes_nothing_without_new_input(site):
@@ -102,15 +151,13 @@ def test_a_restart_needs_no_finished_input_and_writes_nothing_without_new_input(
     assert site.files() == written
 
 
-@pytest.mark.parametrize("first_attempt", [Monitor.run, Monitor.drain])
-@pytest.mark.parametrize("second_attempt", [Monitor.run, Monitor.drain])
-def test_a_failed_delivery_is_repeated_without_doubling_alerts(site, first_attempt, second_attempt):
-    site.arrive(*outage(0), *outage(10), *outage(40))
-    with pytest.raises((StreamingQueryException, ConnectionError), match="the sink went away"):
-        first_attempt(site.monitor(sink=HalfwaySink(site.sink)))
+def test_a_failed_delivery_is_repeated_without_doubling_alerts(site):
+    site.arrive(*outage(0), *outage(10))
+    with pytest.raises(StreamingQueryException, match="the sink went away"):
+        site.monitor(sink=HalfwaySink(site.sink)).drain()
     assert len(site.sent()) == 2
 
-    second_attempt(site.monitor())
+    site.arrive(*outage(40))
     monitor = site.monitor().drain()
     assert site.sent() == alerts_in(0, 1, 4)
     assert rows(monitor.batch_stats().select("alerts")) == [(3,)] * 3
@@ -125,32 +172,21 @@ def test_quiet_batches_are_accounted_for_and_send_nothing(site, caplog):
     assert "10 requests, 1 errors, 0 alerts" in caplog.text
 
 
-def test_records_of_a_closed_batch_are_set_aside_with_a_warning(site, caplog):
-    site.arrive(*calm(0), *calm(60))
-    site.monitor().run()
-    site.arrive(*outage(5), *outage(55))
-    monitor = site.monitor().run().drain()
-    assert site.sent() == alerts_in(5)
-    assert monitor.late_records().count() == 5
-    assert "too late" in caplog.text
-
-
-def test_a_limited_source_is_judged_no_faster_than_its_slowest_partition(site):
-    site.topic = replace(site.topic, files_per_delivery=1, files_in_time_order=True)
-    add_file(site.topic.path, records(calm(0), partition=0) + records(calm(900), partition=1))
-    site.monitor().run()
-    site.arrive(*outage(30), *calm(60))
-    assert site.monitor().run().late_records().isEmpty()
-    assert site.sent() == alerts_in(3)
+def test_no_record_is_too_late_even_after_one_from_the_future(site):
+    site.arrive(*calm(0), *calm(10**9))
+    site.monitor().drain()
+    site.arrive(*outage(-86_400), *outage(5))
+    site.monitor().drain()
+    assert site.sent() == alerts_in(-8_640, 0)
 
 
-def test_a_record_from_the_future_makes_no_other_record_late(site):
-    now = time.time() - START.timestamp()
-    site.arrive(*calm(now + 10**8))
-    site.monitor().run()
-    site.arrive(*outage(now + 3_600))
-    assert site.monitor().drain().late_records().isEmpty()
-    assert site.sent() == alerts_in((now + 3_600) // 10)
+def test_new_thresholds_leave_the_batches_without_new_records_alone(site):
+    site.arrive(*outage(10))
+    site.monitor().drain()
+    site.threshold_file.write_text('{"global": 1, "ip": 1, "url": 1}')
+    site.arrive(*outage(0), *outage(20))
+    site.monitor().drain()
+    assert site.sent() == site.standing() == alerts_in(1)
 
 
 def test_thresholds_are_loaded_once_at_start(site):
@@ -174,12 +210,12 @@ def test_a_watched_file_is_taken_up_unless_it_is_broken(site):
     assert site.sent("threshold") == [(0, 0.25), (10, 0.25), (20, 0.75)]
 
 
-def test_a_running_monitor_follows_the_log_and_stops_cleanly(site):
+def test_a_running_monitor_alerts_without_a_further_record_and_stops_cleanly(site):
     monitor = site.monitor()
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(monitor.run, trigger_seconds=1)
         try:
-            site.arrive(*outage(0), *calm(30))
+            site.arrive(*outage(0))
             deadline = time.monotonic() + 120
             while not list(Path(site.sink.path).rglob("_SUCCESS")) and time.monotonic() < deadline:
                 time.sleep(0.2)
@@ -208,7 +244,7 @@ def test_the_trigger_monitor_judges_each_delivery_alone_at_once_and_survives_a_f
 def test_alerts_sent_to_a_topic_archive_can_be_read_as_a_topic(site):
     alert_topic = TopicArchive(str(site.folder / "alert-topic"))
     site.arrive(*outage(0), *outage(30))
-    site.monitor(sink=alert_topic).run().drain()
+    site.monitor(sink=alert_topic).drain()
     stored = stored_alerts(alert_topic.read(site.spark))
     assert rows(stored.select(stored.batch_id - FIRST_BATCH, "alert_type")) == alerts_in(0, 3)
     assert stored.select("record_partition", "record_offset").distinct().count() == 6

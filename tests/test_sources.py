@@ -20,13 +20,12 @@ def test_kafka_is_read_whole_followed_from_its_end_and_written_safely():
     assert topic.read_options() == reading | {"startingOffsets": "earliest", "endingOffsets": "latest"}
     assert topic.stream_options() == reading | {"startingOffsets": "latest", "failOnDataLoss": "false"}
     assert topic.write_options() == common | {"topic": "logs", "kafka.acks": "all"}
-    assert not topic.is_rate_limited
 
 
 def test_kafka_options_override_the_defaults():
     topic = KafkaTopic("broker:9092", "logs", {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "1000"})
     assert topic.stream_options()["startingOffsets"] == "earliest"
-    assert topic.is_rate_limited
+    assert topic.stream_options()["maxOffsetsPerTrigger"] == "1000"
 
 
 def test_kafka_rows_become_records(spark):

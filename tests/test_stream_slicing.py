@@ -31,26 +31,29 @@ ALERT_JOBS = [ingest.AlertIngest, ingest.AlertState, cooldown.AlertCooldown]
 
 
 def assert_slicing_changes_nothing(topic: list[Record], folder: Path, build: Callable, read: Callable) -> None:
-    """Compare one delivery with three in time order, each after a restart, and with three in no order."""
-
-    def whole() -> StreamJob:
-        return build(archive(folder / "whole" / "topic", topic), folder / "whole").drain()
-
-    def restarted() -> StreamJob:
-        in_order = sorted(topic, key=lambda record: record.record_time)
-        first_cut, second_cut = len(topic) // 9, len(topic) // 2
-        source = archive(folder / "restarted" / "topic")
-        for part in (in_order[:first_cut], in_order[first_cut:second_cut]):
+    """Compare one delivery with several: by partition, forwards and backwards in time, and in no order."""
+    topic = [row._replace(record_partition=row.record_partition * 2 + row.record_offset % 2) for row in topic]
+    in_order = sorted(topic, key=lambda record: record.record_time)
+    first_cut, second_cut = len(topic) // 9, len(topic) // 2
+    by_time = [in_order[:first_cut], in_order[first_cut:second_cut], in_order[second_cut:]]
+    slicings = {
+        "whole": [topic],
+        "forwards": by_time,
+        "backwards": by_time[::-1],
+        "by-partition": [[record for record in topic if record.record_partition % 2 == side] for side in (0, 1)],
+        "interleaved": [topic[::3], topic[1::3], topic[2::3]],
+    }
+
+    def run(name: str) -> StreamJob:
+        if name == "interleaved":
+            return build(archive(folder / name / "topic", *slicings[name], files_per_delivery=1), folder / name).drain()
+        source = archive(folder / name / "topic")
+        for part in slicings[name]:
             add_file(source.path, part)
-            build(source, folder / "restarted").run()
-        add_file(source.path, in_order[second_cut:])
-        return build(source, folder / "restarted").drain()
-
-    def shuffled() -> StreamJob:
-        source = archive(folder / "shuffled" / "topic", topic[::3], topic[1::3], topic[2::3], files_per_delivery=1)
-        return build(source, folder / "shuffled").drain()
+            restarted = build(source, folder / name).drain()
+        return restarted
 
-    expected, *others = side_by_side(lambda run: read(run()).toArrow(), [whole, restarted, shuffled])
+    expected, *others = side_by_side(lambda name: read(run(name)).toArrow(), list(slicings))
     assert len(expected) > 0
     for other in others:
         assert_same_rows(other, expected)
@@ -79,6 +82,7 @@ def test_monitor(spark, tmp_path, policy):
         return Monitor(spark, source, thresholds=policies[policy], sink=sink, progress=f"{folder}/progress")
 
     def sent(monitor):
-        return read_sent_alerts(monitor.sink.path, monitor.batch_stats())
+        account = monitor.batch_stats()
+        return read_sent_alerts(monitor.sink.path, account).unionByName(account, allowMissingColumns=True)
 
     assert_slicing_changes_nothing(awkward.log_records(), tmp_path, build, sent)
