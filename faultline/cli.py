@@ -34,6 +34,9 @@ log = logging.getLogger(__name__)
 
 KAFKA_SCHEME = "kafka://"
 
+Command = Callable[[SparkSession, argparse.Namespace], int | None]
+"""A command may return an exit status."""
+
 STREAM_JOBS: dict[str, type[StreamJob]] = {
     "ingest-logs": ingest.LogIngest,
     "clean-log": sequences.CleanLog,
@@ -61,11 +64,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = get_session(f"faultline {args.command}")
     try:
         with scratch_scope(spark):
-            args.run(spark, args)
+            return args.run(spark, args) or 0
     except InvalidThresholdFile as error:
         log.error("%s", error)
         return 1
-    return 0
 
 
 def open_topic(location: str, kafka_options: Sequence[tuple[str, str]] = ()) -> KafkaTopic | TopicArchive:
@@ -78,9 +80,10 @@ def open_topic(location: str, kafka_options: Sequence[tuple[str, str]] = ()) ->
     return KafkaTopic(brokers, name, options=dict(kafka_options))
 
 
-def _calibrate(spark: SparkSession, args: argparse.Namespace) -> None:
+def _calibrate(spark: SparkSession, args: argparse.Namespace) -> int:
     """Derive thresholds from all history, save them, and report how many alerts they would raise."""
-    calibrate(spark, open_topic(args.source, args.kafka_option), args.output, args.period_minutes)
+    calibration = calibrate(spark, open_topic(args.source, args.kafka_option), args.output, args.period_minutes)
+    return 1 if calibration.source_failed else 0
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,14 +100,13 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.per_trigger:
         monitor = TriggerMonitor(spark, source, thresholds=load_thresholds(spark, args.thresholds), **places)
     else:
-        policy = _threshold_policy(spark, args)
-        monitor = Monitor(spark, source, thresholds=policy, lateness_seconds=args.lateness_seconds, **places)
+        monitor = Monitor(spark, source, thresholds=_threshold_policy(spark, args), **places)
     _follow(monitor, args)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one of the other streaming jobs. A new one reads its topic from the beginning."""
-    source = _stream_source(args, startingOffsets="earliest")
+    """Run one of the other streaming jobs. By default a new one reads its topic from the beginning."""
+    source = _stream_source(args)
     _follow(STREAM_JOBS[args.job](spark, source, output=args.output, progress=args.progress, **dict(args.set)), args)
 
 
@@ -139,10 +141,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=80)
 
 
-def _stream_source(args: argparse.Namespace, **kafka_defaults: str) -> KafkaTopic | TopicArchive:
-    source = open_topic(args.source, [*kafka_defaults.items(), *args.kafka_option])
+def _stream_source(args: argparse.Namespace) -> KafkaTopic | TopicArchive:
+    position = [("startingOffsets", args.start_at)] if args.start_at else []
+    source = open_topic(args.source, [*position, *args.kafka_option])
     if isinstance(source, TopicArchive):
-        return replace(source, files_per_delivery=args.files_per_delivery, files_in_time_order=True)
+        return replace(source, files_per_delivery=args.files_per_delivery, start_at_latest=args.start_at == "latest")
     return source
 
 
@@ -157,8 +160,6 @@ def _threshold_policy(spark: SparkSession, args: argparse.Namespace) -> str | Th
 def _follow(job: StreamJob, args: argparse.Namespace) -> None:
     if args.drain:
         job.drain()
-    elif args.once:
-        job.run()
     else:
         for number in (signal.SIGINT, signal.SIGTERM):
             signal.signal(number, lambda *_: job.stop())
@@ -201,11 +202,15 @@ def _add_source(command: argparse.ArgumentParser) -> None:
 def _add_stream_options(command: argparse.ArgumentParser) -> None:
     _add_source(command)
     command.add_argument("--progress", required=True, help="the folder from which a restart goes on")
-    command.add_argument("--files-per-delivery", type=int, help="for a folder whose files were written in time order")
+    command.add_argument("--files-per-delivery", type=int, help="take a folder's backlog in deliveries of this size")
+    command.add_argument(
+        "--start-at",
+        choices=("earliest", "latest"),
+        help="where a first start begins; by default latest for a monitor on Kafka, else earliest",
+    )
     pace = command.add_mutually_exclusive_group()
     pace.add_argument("--trigger-seconds", type=int, default=BATCH_SECONDS, help="how often to look for new records")
-    pace.add_argument("--once", action="store_true", help="stop after the records that are there now")
-    pace.add_argument("--drain", action="store_true", help="as --once, for a source that won't grow any more")
+    pace.add_argument("--drain", "--once", action="store_true", help="stop after the records that are there now")
 
 
 def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
@@ -223,7 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="faultline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add_command(name: str, run: Callable[[SparkSession, argparse.Namespace], None]) -> argparse.ArgumentParser:
+    def add_command(name: str, run: Command) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added
@@ -248,15 +253,15 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--sink", required=True, help="a topic, or a folder for JSON Lines files")
     command.add_argument("--as-records", action="store_true", help="write the folder so that it can be a source")
     command.add_argument("--stats", help="the table of figures per batch; by default under --progress")
-    command.add_argument("--lateness-seconds", type=int, default=BATCH_SECONDS, help="how long a batch stays open")
     command.add_argument("--per-trigger", action="store_true", help="judge what each trigger brings as one batch")
 
     command = add_command("stream", _stream)
     command.add_argument("job", choices=STREAM_JOBS)
     _add_stream_options(command)
+    command.set_defaults(start_at="earliest")
     command.add_argument("--output", required=True, help="the folder for the job's tables")
     command.add_argument(
-        "--set", action="append", default=[], type=_setting, metavar="NAME=JSON", help="such as hold_seconds=30"
+        "--set", action="append", default=[], type=_setting, metavar="NAME=JSON", help="such as pause_seconds=600"
     )
 
     command = add_command("publish", _publish)

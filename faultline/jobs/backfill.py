@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.clock import batch_start, utc_day
 from faultline.functions.lines import decode_line
-from faultline.operators.alerts import checks_of, raise_alerts
+from faultline.operators.alerts import ALERT_SCHEMA, checks_of, raise_alerts
 from faultline.operators.counts import count_by_batch
 from faultline.operators.parsing import parse_lines, with_line_time
 from faultline.operators.payloads import raised_at_batch_end, with_payload
@@ -16,11 +16,6 @@ from faultline.sources import files
 from faultline.sources.scratch import materialize, scratch_scope
 from faultline.sources.tables import read_or_empty, replace_partitions, write_delivery
 
-ALERT_SCHEMA = (
-    "batch_id bigint, alert_type string, entity string, total_requests bigint, "
-    "error_rate double, threshold double, severity string"
-)
-
 
 def land_files(collected: DataFrame, folder: str) -> None:
     """Write collected ``file_text`` values to a new folder of text files, identical ones once.
@@ -37,16 +32,18 @@ def backfill_alerts(
 ) -> None:
     """Write the alerts of the text files in ``logs`` to one folder per UTC day under ``output``.
 
-    The days that these logs cover are replaced and all others are left alone. Lines without a
-    status or a readable time go to ``quarantine`` with the reason; empty lines are passed over.
+    Files with the same bytes count once. The days that these logs cover are replaced and all others are
+    left alone. Lines without a status or a readable time go to ``quarantine`` with the reason; empty
+    lines are passed over.
     """
-    lines = spark.read.text(logs, recursiveFileLookup=True).where(F.col("value") != "")
-    parsed = with_line_time(parse_lines(lines.select(decode_line(F.col("value")).alias("log_line"))))
-    reason = F.when(F.col("status").isNull(), "no_status").when(F.col("line_time").isNull(), "unreadable_time")
-    rejected = parsed.select("log_line", reason.alias("reason")).where(F.col("reason").isNotNull())
-    write_delivery(rejected, quarantine, "logs-" + hashlib.sha256(logs.encode()).hexdigest()[:16])
-
     with scratch_scope(spark):
+        lines = spark.read.text(logs, recursiveFileLookup=True).select("value", "_metadata.file_path")
+        lines = lines.join(_copied_files(spark, logs), "file_path", "left_anti").where(F.col("value") != "")
+        parsed = with_line_time(parse_lines(lines.select(decode_line(F.col("value")).alias("log_line"))))
+        reason = F.when(F.col("status").isNull(), "no_status").when(F.col("line_time").isNull(), "unreadable_time")
+        rejected = parsed.select("log_line", reason.alias("reason")).where(F.col("reason").isNotNull())
+        write_delivery(rejected, quarantine, "logs-" + hashlib.sha256(logs.encode()).hexdigest()[:16])
+
         checks = checks_of(count_by_batch(parsed.where(reason.isNull()), "line_time"))
         checks = materialize(checks.withColumn("day", utc_day(batch_start(F.col("batch_id")))))
         alerts = with_payload(raised_at_batch_end(raise_alerts(checks, thresholds, ["day", "batch_id"])))
@@ -59,6 +56,14 @@ def read_alerts(spark: SparkSession, output: str) -> DataFrame:
     return read_or_empty(spark, output, ALERT_SCHEMA)
 
 
+def _copied_files(spark: SparkSession, logs: str) -> DataFrame:
+    """The ``file_path`` of all but one of equal files. A file is hashed whole, and so must be under 2 GB."""
+    contents = spark.read.load(logs, "binaryFile", recursiveFileLookup=True)
+    digests = materialize(contents.select("_metadata.file_path", F.sha2("content", 256).alias("digest")))
+    firsts = digests.groupBy("digest").agg(F.min("file_path").alias("file_path"))
+    return materialize(digests.join(firsts, "file_path", "left_anti").select("file_path"))
+
+
 def _clear_quiet_days(checks: DataFrame, alerts: DataFrame, output: str) -> None:
     """Empty the covered days that had alerts and now have none, which an overwrite wouldn't touch."""
     written = [name.removeprefix("day=") for name in files.list_names(alerts.sparkSession, output)]

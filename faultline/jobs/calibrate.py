@@ -31,6 +31,8 @@ from faultline.sources.topics import RECORD_SCHEMA, Source
 
 log = logging.getLogger(__name__)
 
+_SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 DOCUMENT_SCHEMA = """
     `global` double, ip double, url double,
     metadata struct<
@@ -51,6 +53,11 @@ class Calibration:
     report: list[str]
     validation: DataFrame
 
+    @property
+    def source_failed(self) -> bool:
+        """Whether the defaults were saved because the source couldn't be read."""
+        return self.document["metadata"]["method"] == ERROR_FALLBACK
+
 
 def calibrate(
     spark: SparkSession, source: Source, outputs: Sequence[str], period_minutes: int = PERIOD_MINUTES
@@ -59,11 +66,14 @@ def calibrate(
 
     The source is read once; thresholds, offenders and the replay all come from its entity counts.
     If it can't be read, the document holds the defaults and the error, so that a monitor can still
-    start. ``period_minutes`` is recorded but selects nothing: to use less history, bound the source.
+    start. Any other failure is raised and leaves the files as they were. ``period_minutes`` is recorded
+    but selects nothing: to use less history, bound the source.
     """
     try:
         counts = materialize(_judged_counts(source.read(spark)))
-    except (PySparkException, Py4JJavaError) as error:
+    except _SPARK_ERRORS:
+        if (error := _reading_error(spark, source)) is None:
+            raise
         log.error("The source can't be read; saving the default thresholds: %s", error)
         return _save_and_replay(_fallback_document(error), _judged_counts(empty_frame(spark, RECORD_SCHEMA)), outputs)
     return _save_and_replay(_calibrated_document(counts, period_minutes), counts, outputs)
@@ -88,6 +98,15 @@ def read_calibration(spark: SparkSession, path: str) -> DataFrame:
     return document.select(*thresholds, "document.metadata.*")
 
 
+def _reading_error(spark: SparkSession, source: Source) -> Exception | None:
+    """What goes wrong when the source is only read, with nothing shuffled or written."""
+    try:
+        source.read(spark).select("record_value").write.save(format="noop", mode="overwrite")
+    except _SPARK_ERRORS as error:
+        return error
+    return None
+
+
 def _judged_counts(records: DataFrame) -> DataFrame:
     return without_rare(count_by_entity(parse_records(records)))
 
@@ -96,7 +115,8 @@ def _save_and_replay(document: dict, counts: DataFrame, outputs: Sequence[str])
     spark = counts.sparkSession
     for path in outputs:
         save_document(spark, path, document)
-    validation = replay_thresholds(counts, load_thresholds(spark, outputs[0]))
+    # The replay is one row. Kept as a value, it isn't computed again when the caller reads it.
+    validation = spark.createDataFrame(replay_thresholds(counts, load_thresholds(spark, outputs[0])).toArrow())
     report = [*_summary(document), *_offender_lines(document["metadata"]), _replay_line(validation.first())]
     log.info("Saved %s\n%s", " and ".join(outputs), "\n".join(report))
     return Calibration(document, report, validation)

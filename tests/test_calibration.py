@@ -6,11 +6,13 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from faultline.jobs.calibrate import calibrate, validate
 from faultline.operators.calibration import THRESHOLD_COLUMNS, derive_thresholds, rounded
 from faultline.operators.documents import parse_documents
 from faultline.policy import DEFAULT_THRESHOLDS
+from faultline.sources import scratch
 from faultline.sources.threshold_file import InvalidThresholdFile, load_thresholds
 from faultline.sources.topics import TopicArchive
 from tests import awkward
@@ -21,6 +23,8 @@ from tests.compare import assert_same_rows, rows
 BROKEN_BODIES = [
     "",
     "null",
+    '{"global": 0.1, "ip": 0.3, "url": 0.5}],"x":[1',
+    '{}],"documents":[{"global": 0.1, "ip": 0.3, "url": 0.5}',
     '{"global": 0.1, "ip": 0.3}',
     '{"global": 0.1, "ip": 0.3, "url": "0.5"}',
     '{"global": 0.1, "ip": 0.3, "url": true}',
@@ -154,6 +158,20 @@ def test_a_file_and_a_saved_version_with_the_same_text_are_read_alike(spark, tmp
         except InvalidThresholdFile:
             return number, None, None, None
 
-    versions = list(enumerate([*awkward.THRESHOLD_BODIES, *BROKEN_BODIES]))
+    repeated_keys = [
+        '{"global": 0.1, "ip": 0.3, "url": 0.5, "metadata": {"method": "a", "method": "b"}}',
+        '{"global": 0.1, "ip": 0.3, "url": 0.5, "ip": 0.4}',
+        '{"global": 0.1, "ip": 0.3, "url": 0.5, "ip": null}',
+    ]
+    versions = list(enumerate([*awkward.THRESHOLD_BODIES, *BROKEN_BODIES, *repeated_keys]))
     parsed = parse_documents(frame(spark, versions, "number int, body string"))
     assert_same_rows(parsed.select("number", *THRESHOLD_COLUMNS.values()), [loaded(*version) for version in versions])
+
+
+def test_a_failure_of_the_scratch_folder_leaves_the_saved_thresholds_alone(spark, tmp_path, monkeypatch):
+    tuned = tmp_path / "thresholds.json"
+    tuned.write_text('{"global": 0.2, "ip": 0.4, "url": 0.6}')
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: f"{tuned}/under-a-file")
+    with pytest.raises(Py4JJavaError):
+        calibrate(spark, archive(tmp_path / "log", records(traffic("a", "/", 5, 1))), [str(tuned)])
+    assert load_thresholds(spark, str(tuned)) == {"global": 0.2, "ip": 0.4, "url": 0.6}

@@ -83,3 +83,26 @@ def test_kafka_locations():
     assert topic == KafkaTopic("a:9092,b:9092", "logs", {"minPartitions": "64"})
     with pytest.raises(ValueError, match="BROKERS/TOPIC"):
         open_topic("kafka://a:9092")
+
+
+def test_backfill_counts_a_copied_file_once(spark, faultline, tmp_path):
+    for folder, ending in (("web 1", "\n"), ("backup", "\n"), ("web 2", "")):
+        (tmp_path / "files" / folder).mkdir(parents=True)
+        (tmp_path / "files" / folder / "access.log").write_text(f"{line(status=500)}\n{line(status=500)}{ending}")
+    assert faultline("backfill --logs @files --output @alerts --quarantine @rejected") == 0
+    alerts = read_alerts(spark, f"{tmp_path}/alerts").select("alert_type", "total_requests")
+    assert rows(alerts) == [("GLOBAL_ERROR_RATE", 4), ("URL_ERROR_RATE", 4)]
+
+
+def test_calibration_fails_after_saving_the_defaults_for_an_unreadable_source(faultline, tmp_path):
+    assert faultline("calibrate --source @missing --output @thresholds.json") == 1
+    assert json.loads((tmp_path / "thresholds.json").read_text())["metadata"]["method"] == "error_fallback"
+
+
+def test_a_backlog_taken_file_by_file_loses_no_alert_unless_it_is_skipped(spark, faultline, tmp_path):
+    archive(tmp_path / "log", records(traffic("a", "/", 5, 5, 900)), records(traffic("a", "/", 5, 5), partition=1))
+    monitor = "monitor --source @log --thresholds @none --files-per-delivery 1 --drain"
+    assert faultline(f"{monitor} --sink @alerts --progress @a") == 0
+    assert spark.read.json(f"{tmp_path}/alerts").count() == 6
+    assert faultline(f"{monitor} --sink @new-alerts --progress @b --start-at latest") == 0
+    assert not (tmp_path / "new-alerts").exists()
