@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.analyses.arrival import LATE, TIMELY, with_timeliness
-from faultline.functions.clock import MINUTE, period_start
+from faultline.functions.clock import DAY, MINUTE, period_number, period_start
 from faultline.functions.numbers import rate
 from faultline.policy import GLOBAL
 from faultline.sources.tables import KeyedTable
@@ -27,6 +27,7 @@ class MinuteFigures:
     """The published table: each minute's requests and errors, and how many of them came late.
 
     Changes are named by their ``load``, and one that was applied before is not applied again.
+    A change rewrites only the days that it has minutes of.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -66,4 +67,5 @@ class MinuteFigures:
         def add_up(rows: DataFrame) -> DataFrame:
             return rows.groupBy("minute_start").agg(*(F.sum(name).alias(name) for name in _FIGURES))
 
-        return self._table.merge(figures.select("minute_start", *_FIGURES), add_up, load)
+        day = period_number("minute_start", DAY)
+        return self._table.merge(figures.select("minute_start", *_FIGURES), add_up, load, part=day)

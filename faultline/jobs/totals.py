@@ -9,6 +9,7 @@ from faultline.functions.clock import utc_day
 from faultline.operators.counts import ENTITY, per_entity
 from faultline.operators.parsing import parse_requests
 from faultline.policy import ENTITY_RULES, GLOBAL, IP, is_dimension
+from faultline.sources import files
 from faultline.sources.tables import KeyedTable
 
 TOTALS_SCHEMA = (
@@ -17,9 +18,13 @@ TOTALS_SCHEMA = (
 )
 
 
-def days_in(records: DataFrame) -> list[date]:
-    """The UTC days on which there are records, in order."""
-    return sorted(day for (day,) in records.select(utc_day("record_time")).distinct().collect())
+def split_by_day(records: DataFrame, path: str) -> dict[date, DataFrame]:
+    """Write records to a new table with a folder for each UTC day, and return each day's, in order."""
+    needed = records.select("record_time", "record_value")
+    needed.withColumn("day", utc_day("record_time")).write.parquet(path, partitionBy="day")
+    reader = records.sparkSession.read.schema(needed.schema)
+    folders = (name for name in files.list_names(records.sparkSession, path) if name.startswith("day="))
+    return {date.fromisoformat(name.removeprefix("day=")): reader.parquet(f"{path}/{name}") for name in folders}
 
 
 class RunningTotals:

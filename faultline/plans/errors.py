@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.analyses import breakdowns, budgets, change_points, clusters, diagnosis, summaries, trends
-from faultline.jobs.totals import RunningTotals, days_in
+from faultline.jobs.totals import RunningTotals, split_by_day
 from faultline.operators import counts
 from faultline.plans.inputs import read_requests
 from faultline.policy import ENTITY_RULES
@@ -24,10 +24,9 @@ def top_error_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_stats_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals after merging history day by day, and the last day once more, as a rerun would."""
-    records = read_table(spark, data_dir, "log_records")
+    loads = list(split_by_day(read_table(spark, data_dir, "log_records"), new_folder(spark, "days")).items())
     totals = RunningTotals(spark, new_folder(spark, "totals"))
-    days = days_in(records)
-    for day in days + days[-1:]:
+    for day, records in loads + loads[-1:]:
         totals.merge_day(records, day)
     return totals.read()
 

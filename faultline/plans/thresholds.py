@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faultline.analyses import estimators, tuning
 from faultline.jobs.calibrate import calibrate, calibrate_on_counts, read_calibration
 from faultline.jobs.threshold_tables import save_period_thresholds, save_url_thresholds
-from faultline.jobs.totals import RunningTotals, days_in
+from faultline.jobs.totals import RunningTotals, split_by_day
 from faultline.operators import calibration, documents
 from faultline.operators.alerts import checks_of
 from faultline.operators.counts import count_by_batch, count_by_entity
@@ -39,9 +39,9 @@ def validate_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrate_from_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thresholds and their replay, calibrated on totals that were merged day by day and not on the log."""
-    folder, records = new_folder(spark, "calibration"), read_table(spark, data_dir, "log_records")
+    folder = new_folder(spark, "calibration")
     totals = RunningTotals(spark, f"{folder}/totals")
-    for day in days_in(records):
+    for day, records in split_by_day(read_table(spark, data_dir, "log_records"), f"{folder}/days").items():
         totals.merge_day(records, day)
     return calibrate_on_counts(totals.entity_counts(), [f"{folder}/thresholds.json"]).validation
 

@@ -2,9 +2,9 @@
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from faultline.sources import files
@@ -37,22 +37,21 @@ class Snapshot:
         """The values that commits have noted; the latest one for each name."""
         return self._commit["note"]
 
-    def read(self, name: str) -> DataFrame | None:
-        """The saved frame of this name, if there is one."""
-        saved = self._commit["frames"].get(name)
-        if saved is None:
-            return None
-        folders = [f"{self.path}/{folder}" for folder in saved["folders"]]
-        return self.spark.read.schema(StructType.fromJson(saved["schema"])).parquet(*folders)
+    def read(self, name: str, parts: Collection[int] | None = None) -> DataFrame | None:
+        """The saved frame of this name, or some of its ``parts``, if there are any rows of them."""
+        saved = self._commit["frames"].get(name, {"folders": []})
+        folders = [f"{self.path}/{folder}" for folder in saved["folders"] if parts is None or _part(folder) in parts]
+        return self.spark.read.schema(StructType.fromJson(saved["schema"])).parquet(*folders) if folders else None
 
-    def commit(self, frames: Mapping[str, DataFrame | None], note: dict | None = None, append: bool = False) -> None:
-        """Replace the named frames, or append to them. None drops a frame; others stay as they are."""
+    def commit(self, frames: Mapping[str, DataFrame], note: dict | None = None, part: Column | None = None) -> None:
+        """Replace the named frames. With a ``part`` number for each row, replace only the parts that have rows."""
         saved = dict(self._commit["frames"])
         for name, frame in frames.items():
-            earlier = saved.pop(name, None)
-            if frame is not None:
-                kept = earlier["folders"] if append and earlier else []
-                saved[name] = {"schema": frame.schema.jsonValue(), "folders": [*kept, self._write(name, frame)]}
+            folders = self._write(name, frame, part)
+            if part is not None and name in saved:
+                replaced = set(map(_part, folders))
+                folders += [folder for folder in saved[name]["folders"] if _part(folder) not in replaced]
+            saved[name] = {"schema": frame.schema.jsonValue(), "folders": folders}
 
         commit = {"version": self.version + 1, "note": self.note | (note or {}), "frames": saved}
         files.write_text(self.spark, f"{self.path}/{_commit_file(commit)}", json.dumps(commit))
@@ -64,11 +63,21 @@ class Snapshot:
             files.remove_own(self.spark, f"{self.path}/{replaced}")
         self._written &= in_use
 
-    def _write(self, name: str, frame: DataFrame) -> str:
+    def _write(self, name: str, frame: DataFrame, part: Column | None) -> list[str]:
         folder = f"{name}/{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        frame.write.parquet(f"{self.path}/{folder}")
+        path = f"{self.path}/{folder}"
+        if part is None:
+            frame.write.parquet(path)
+            written = [folder]
+        else:
+            frame.withColumn("part", part).hint("rebalance", "part").write.parquet(path, partitionBy="part")
+            written = [f"{folder}/{entry}" for entry in files.list_names(self.spark, path) if entry.startswith("part=")]
         self._written.add(folder)
-        return folder
+        return written
+
+
+def _part(folder: str) -> int:
+    return int(folder.partition("/part=")[2])
 
 
 def _commit_file(commit: dict) -> str:
@@ -76,4 +85,5 @@ def _commit_file(commit: dict) -> str:
 
 
 def _files_of(commit: dict) -> set[str]:
-    return {_commit_file(commit)}.union(*(frame["folders"] for frame in commit["frames"].values()))
+    folders = (folder for frame in commit["frames"].values() for folder in frame["folders"])
+    return {_commit_file(commit), *(folder.partition("/part=")[0] for folder in folders)}

@@ -1,10 +1,10 @@
 """Output tables in Parquet, written so that repeating a write changes nothing."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -108,9 +108,9 @@ class KeyedTable:
         """How many changes have been applied."""
         return self._snapshot.version
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        rows = self._snapshot.read("rows")
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those of some parts."""
+        rows = self._snapshot.read("rows", parts)
         return empty_frame(self._snapshot.spark, self._schema) if rows is None else rows
 
     def replace(self, rows: DataFrame) -> None:
@@ -128,15 +128,22 @@ class KeyedTable:
                 untouched = self.read().join(rows.select(*keys), list(keys), "left_anti")
                 self.replace(rows.unionByName(untouched))
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: str | None = None) -> bool:
-        """Save ``combine`` of the stored rows and ``rows`` together.
-
-        A named ``load`` is recorded in the same commit and is never merged again. Returns whether
-        the table was changed.
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        load: str | None = None,
+        part: Column | None = None,
+    ) -> bool:
+        """Save ``combine`` of the stored rows and ``rows`` together. Returns whether the table was changed.
+
+        A named ``load`` is recorded in the same commit and is never merged again. If all merges name the
+        same ``part``, a number that follows from a row's key, each reads and rewrites only its rows' parts.
         """
         loads = self._snapshot.note.get("loads", [])
         if load in loads:
             return False
         note = None if load is None else {"loads": [*loads, load]}
-        self._snapshot.commit({"rows": combine(self.read().unionByName(rows))}, note)
+        touched = None if part is None else set(rows.agg(F.collect_set(part)).first()[0])
+        self._snapshot.commit({"rows": combine(self.read(touched).unionByName(rows))}, note, part)
         return True

@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.analyses.alert_history import SUBJECT
-from faultline.functions.clock import DAY, batch_of, utc_day
+from faultline.functions.clock import DAY, HOUR, batch_of, period_number, utc_day
 from faultline.operators.alerts import ALERT_KEY
 from faultline.operators.parsing import REQUEST_FIELDS, parse_records
 from faultline.operators.payloads import DECODED_FIELDS, FIRST_SENT, decode_alerts, originals, stored_alerts
 from faultline.policy import BATCH_SECONDS
 from faultline.sources.scratch import materialize
 from faultline.sources.tables import GrowingTable, KeyedTable, replace_partitions
-from faultline.sources.topics import RECORD_ID
+from faultline.sources.topics import RECORD_ID, RECORD_ORDER
 from faultline.streaming.job import StreamJob
 
 STORED = "stored"
@@ -22,7 +22,7 @@ STORED = "stored"
 _RECORD = "record_partition bigint, record_offset bigint, record_time timestamp"
 _LOG_SCHEMA = (
     f"{_RECORD}, batch_id bigint, processed_at timestamp, log_line string, ip string, method string, "
-    "url string, status int, size int, is_error boolean, record_value binary, outcome string, day date"
+    "url string, status int, size int, is_error boolean, record_value binary, outcome string, day date, hour int"
 )
 _ALERT_SCHEMA = (
     "record_partition bigint, record_offset bigint, alert_time timestamp, batch_id bigint, alert_type string, "
@@ -46,7 +46,7 @@ def _bucket() -> Column:
 
 @dataclass(kw_only=True)
 class LogIngest(StreamJob):
-    """Parses the log topic into a table split by ``outcome`` and UTC day.
+    """Parses the log topic into a table split by ``outcome``, UTC day and hour.
 
     Requests go to ``outcome=stored``. The other outcomes, ``null_value`` and ``no_status``, are the
     quarantine and keep the raw bytes. One write fills both, so a delivery is parsed once.
@@ -57,7 +57,9 @@ class LogIngest(StreamJob):
     def deliver(self, rows: DataFrame, delivery_id: int) -> None:
         is_request, value = F.col("status").isNotNull(), F.col("record_value")
         outcome = F.when(is_request, STORED).when(value.isNull(), "null_value").otherwise("no_status")
-        table_rows = parse_records(rows.distinct()).select(
+        # One shuffle brings copies together, and gives each task few hours and so few files to write.
+        distinct = rows.repartitionByRange(*RECORD_ORDER).dropDuplicates(RECORD_ORDER)
+        table_rows = parse_records(distinct).select(
             *RECORD_ID,
             "record_time",
             batch_of("record_time").alias("batch_id"),
@@ -66,6 +68,7 @@ class LogIngest(StreamJob):
             F.when(~is_request, value).alias("record_value"),
             outcome.alias("outcome"),
             utc_day("record_time").alias("day"),
+            F.pmod(period_number("record_time", HOUR), F.lit(DAY // HOUR)).cast("int").alias("hour"),
         )
         self._table.insert_missing(table_rows)
 
@@ -94,7 +97,7 @@ class LogIngest(StreamJob):
 
     @property
     def _table(self) -> GrowingTable:
-        return GrowingTable(self.spark, self.output, _LOG_SCHEMA, RECORD_ID, ["outcome", "day"], "batch_id")
+        return GrowingTable(self.spark, self.output, _LOG_SCHEMA, RECORD_ID, ["outcome", "day", "hour"], "batch_id")
 
 
 @dataclass(kw_only=True)
@@ -166,6 +169,8 @@ class AlertState(StreamJob):
     """
 
     output: str
+    buckets: int = 32
+    """Subjects are hashed into so many parts, and a delivery rewrites only theirs. Fixed for the table's life."""
 
     def deliver(self, rows: DataFrame, delivery_id: int) -> None:
         alerts, version = materialize(stored_alerts(rows)), self._table.version + 1
@@ -177,7 +182,8 @@ class AlertState(StreamJob):
         last = F.struct("batch_id", *FIRST_SENT, "severity", "error_rate")
         seen = alerts.select(*SUBJECT, F.col("batch_id").alias("first_batch_id"), last.alias("last"))
         counted = new.select(*SUBJECT, F.lit(1).alias("alerts"))
-        self._table.merge(seen.unionByName(counted, allowMissingColumns=True), _fold_state)
+        bucket = F.pmod(F.xxhash64(*SUBJECT), F.lit(self.buckets))
+        self._table.merge(seen.unionByName(counted, allowMissingColumns=True), _fold_state, part=bucket)
 
     def result(self) -> DataFrame:
         """The current state of every subject."""

@@ -11,7 +11,7 @@ from faultline.jobs.corrections import MinuteFigures, count_minutes
 from faultline.jobs.publish import publish_requests
 from faultline.jobs.resume import resume_readers
 from faultline.jobs.threshold_tables import save_period_thresholds, save_url_thresholds
-from faultline.jobs.totals import RunningTotals
+from faultline.jobs.totals import RunningTotals, split_by_day
 from faultline.operators.parsing import parse_requests
 from faultline.sources.catalog import SCHEMAS
 from faultline.sources.tables import KeyedTable
@@ -125,3 +125,19 @@ def test_url_thresholds_are_kept_by_url(spark, tmp_path):
 
     assert save(*traffic("a", "/a", 5, 0), *traffic("a", "/b", 4, 4)) == [("/a", 1, 0.0, 0.3), ("/b", 0, None, 0.5)]
     assert save(*traffic("a", "/b", 5, 4)) == [("/a", 1, 0.0, 0.3), ("/b", 1, 0.8, 0.8)]
+
+
+def test_each_daily_load_has_files_of_its_own(spark, tmp_path):
+    loads = split_by_day(frame(spark, records((n % 2 * DAY, line()) for n in range(5))), f"{tmp_path}/days")
+    assert {day.day: load.count() for day, load in loads.items()} == {27: 3, 28: 2}
+    assert all(f"day={day}" in file for day, load in loads.items() for file in load.inputFiles())
+
+
+def test_a_correction_leaves_other_days_their_files(spark, tmp_path):
+    minutes = count_minutes(request_frame(spark, [(0, line()), (DAY, line(second=DAY)), (DAY, line())]))
+    figures = MinuteFigures(spark, str(tmp_path))
+    figures.publish(minutes, "monday")
+    before = set(figures.read().inputFiles())
+    figures.correct(minutes, "monday")
+    assert len(before & set(figures.read().inputFiles())) == 1
+    assert rows(figures.read().select("minute_start", "requests")) == [(at(0), 2), (at(DAY), 1)]

@@ -6,10 +6,11 @@ from datetime import date
 import pytest
 
 from faultline.sources.topics import TextFolder
+from faultline.streaming.cooldown import AlertCooldown
 from faultline.streaming.digests import SilenceAlerts
 from faultline.streaming.ingest import AlertIngest, AlertState, LogIngest
 from faultline.streaming.monitor import Monitor
-from faultline.streaming.sequences import CleanLog
+from faultline.streaming.sequences import CleanLog, ClientSessions
 from faultline.streaming.stateful import EventTimeRates, FirstSeenErrors
 from faultline.streaming.thresholds import PreviousPeriod
 from faultline.streaming.windows import TopFailingUrls
@@ -117,3 +118,53 @@ def test_a_self_tuning_monitor_saves_and_then_uses_each_periods_thresholds(spark
     assert rows(history) == [(at(0), 0.05), (at(1_800), 0.05), (at(5_400), 0.05)]
     sent = [json.loads(text) for (text,) in rows(spark.read.text(sink.path).select("value"))]
     assert [(record["timestamp"], record["threshold"]) for record in sent] == [("2024-02-27T00:30:10", 0.05)]
+
+
+def test_a_late_alert_corrects_the_notifications_after_it(run):
+    run(AlertCooldown, records([(0, alert(batch)) for batch in (100, 129, 900)]))
+    run(AlertCooldown, records([(1, alert(batch)) for batch in (10, 71, 901)], first_offset=200))
+    job = run(AlertCooldown, records([(2, alert(5_000))], first_offset=300))
+    assert rows(job.changes().select("delivery", "batch_id", "action", "suppressed_before")) == [
+        (0, 100, "raised", 0),
+        (0, 900, "raised", 1),
+        (1, 10, "raised", 0),
+        (1, 71, "raised", 0),
+        (1, 100, "withdrawn", 0),
+        (1, 129, "raised", 1),
+        (1, 900, "revised", 0),
+        (2, 5_000, "raised", 1),
+    ]
+
+
+def test_cooldowns_carry_over_from_one_arrow_batch_to_the_next(spark, run):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    sent = [alert(batch, ip, severity="HIGH" if batch == 7 else "MEDIUM") for ip in "ab" for batch in range(70)]
+    spark.conf.set(setting, 4)
+    try:
+        notified = run(AlertCooldown, records((0, text) for text in sent)).result()
+    finally:
+        spark.conf.unset(setting)
+    expected = [(ip, *notification) for ip in "ab" for notification in [(0, 0), (7, 6), (37, 29), (67, 29)]]
+    assert rows(notified.select("entity", "batch_id", "suppressed_before")) == expected
+
+
+def test_a_late_request_joins_two_visits(run):
+    run(ClientSessions, records([(0, line(status=500)), (3_600, line())]))
+    job = run(ClientSessions, records([(1_800, line())], first_offset=200))
+    assert rows(job.result()) == [("10.0.0.1", at(0), at(3_600), 3, 1, False)]
+    with pytest.raises(ValueError, match="other progress"):
+        run(ClientSessions, progress="lost-progress")
+
+
+def test_alert_state_rewrites_only_the_buckets_of_a_deliverys_subjects(run):
+    before = set(run(AlertState, records((0, alert(1, f"ip{n}")) for n in range(20))).result().inputFiles())
+    after = set(run(AlertState, records([(0, alert(2, "ip0"))], first_offset=200)).result().inputFiles())
+    assert len(before) > 5
+    assert (len(before - after), len(after - before)) == (1, 1)
+
+
+def test_an_alert_that_tries_to_close_its_envelope_is_invalid(run):
+    # Crafted texts, made up for the test.
+    tails = ['],"x":[1', '],"documents":[{}', ",{}", "]}"]
+    job = run(AlertIngest, records((0, alert(batch) + tail) for batch, tail in enumerate(tails)))
+    assert rows(job.result().select("outcome")) == [("invalid",)] * len(tails)
