@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline.functions.bitmaps import bit_of, word_of
 from faultline.functions.clock import HOUR, MICROS_PER_SECOND, period_start
 from faultline.functions.lines import line_time
 from faultline.operators.ordered import with_previous
 from faultline.operators.parsing import with_line_time
 from faultline.operators.quantiles import cumulate, lowest_covering
-from faultline.sources.topics import RECORD_ID
 
 TIMELY_SECONDS = 600
 """How far a line's own time may be from its arrival, either way, for the line to be timely."""
@@ -64,17 +64,17 @@ def parse_quality(parsed: DataFrame) -> DataFrame:
         "null_size": is_request & F.col("size").isNull(),
         "unreadable_time": is_request & line_time("log_line").isNull(),
     }
-    copies = F.col("copies")
+    # A bitmap of the offsets reveals repeated rows, with one shuffled row for up to 64 records.
+    hour_start = period_start("record_time", HOUR).alias("hour_start")
     return (
-        parsed.withColumns({"hour_start": period_start("record_time", HOUR), **findings})
-        .groupBy("hour_start", *RECORD_ID, *findings)
-        .agg(F.count("*").alias("copies"))
-        .groupBy("hour_start")
+        parsed.groupBy(hour_start, "record_partition", word_of("record_offset"))
         .agg(
-            F.sum(copies).alias("records"),
-            *(F.sum(F.when(F.col(name), copies).otherwise(0)).alias(name) for name in findings),
-            F.sum(copies - 1).alias("repeated_rows"),
+            F.count("*").alias("records"),
+            *(F.count_if(finding).alias(name) for name, finding in findings.items()),
+            (F.count("*") - F.bit_count(F.bit_or(bit_of("record_offset")))).alias("repeated_rows"),
         )
+        .groupBy("hour_start")
+        .agg(*(F.sum(name).alias(name) for name in ("records", *findings, "repeated_rows")))
     )
 
 

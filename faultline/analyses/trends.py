@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.functions.bitmaps import bit_of, bits_from, word_of
 from faultline.functions.clock import MINUTE, period_number, utc_day
 from faultline.functions.numbers import TOLERANCE, rate
 from faultline.operators.counts import calibration_rates, count_by_entity, with_error_rate
 from faultline.operators.ordered import with_previous
 from faultline.operators.parsing import without_empty
 from faultline.policy import GLOBAL, SERVER_ERROR_STATUS, URL
+from faultline.sources.scratch import materialize
 from faultline.sources.topics import RECORD_ORDER
 
 SIGNIFICANT_Z = 2.33
@@ -49,11 +51,11 @@ def outages(requests: DataFrame, min_failures: int = MIN_OUTAGE_FAILURES) -> Dat
     All failures of a run are followed by the same first good answer, which therefore names the run.
     """
     failed = F.col("status") >= SERVER_ERROR_STATUS
-    answers = (
-        without_empty(requests, "url")
-        .select("url", *RECORD_ORDER, F.when(failed, F.col("ip")).alias("failed_ip"))
-        .distinct()
-    )
+    failures = without_empty(requests.where(failed), "url").select("url", *RECORD_ORDER, F.col("ip").alias("failed_ip"))
+    failures = materialize(failures.distinct())
+    recoveries = _possible_recoveries(requests.where(~failed), failures)
+    answers = materialize(failures.unionByName(recoveries, allowMissingColumns=True))
+
     is_failure = F.col("failed_ip").isNotNull()
     place = F.struct(*RECORD_ORDER)
     newest_first = [F.desc(name) for name in RECORD_ORDER]
@@ -80,6 +82,23 @@ def outages(requests: DataFrame, min_failures: int = MIN_OUTAGE_FAILURES) -> Dat
     )
 
 
+def _possible_recoveries(successes: DataFrame, failures: DataFrame) -> DataFrame:
+    """The good answers that might end a run. Of those between two failing minutes of a URL, only the first can."""
+    minute = period_number("record_time", MINUTE)
+    failing = failures.groupBy("url", word_of(minute).alias("word")).agg(F.bit_or(bit_of(minute)).alias("minutes"))
+    failing = materialize(failing)
+    nearby = without_empty(successes, "url").join(failing, "url", "left_semi").withColumn("word", word_of(minute))
+
+    place, minutes = F.struct(*RECORD_ORDER), F.col("minutes")
+    own_cell = F.when(minutes.bitwiseAND(bit_of(minute)) != 0, place)
+    return (
+        nearby.join(failing, ["url", "word"], "left")
+        .groupBy("url", "word", minutes.bitwiseAND(bits_from(minute)), own_cell)
+        .agg(F.min(place).alias("first"))
+        .select("url", "first.*")
+    )
+
+
 def spikes(requests: DataFrame) -> DataFrame:
     """Each minute's error rate against the mean and spread of the 30 minutes before it.
 

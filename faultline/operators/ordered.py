@@ -75,8 +75,10 @@ def with_previous(frame: DataFrame, keys: Sequence[str], order: Order, value: Co
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``rank``.
 
-    For up to 1,000 rows Spark applies the limit in every task before it shuffles, so large groups
-    need no slicing here.
+    Up to a count that is 1,000 by default, Spark applies the limit in every task before it shuffles.
+    Beyond it a whole group would go to one task, so the rows are ranked in slices instead.
     """
+    if count > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return with_rank(frame, keys, order, "rank").where(F.col("rank") <= count)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn("rank", rank).where(F.col("rank") <= count)

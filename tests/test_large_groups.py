@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultline.analyses.overlap import co_alerting
-from faultline.operators.bloom import split_unique
+from faultline.operators.bloom import BloomFilter
 from faultline.operators.components import with_components
 from faultline.operators.documents import with_version_in_force
 from faultline.operators.grouping import chain_spans, with_group_totals
-from faultline.operators.ordered import running_sums, with_previous
+from faultline.operators.ordered import running_sums, top_per_group, with_previous
 from faultline.sources.catalog import SCHEMAS
 from tests.builders import at, frame
 from tests.compare import assert_same_rows, rows
@@ -78,13 +78,17 @@ def test_group_totals(spark):
     assert_same_rows(with_group_totals(frame(spark, given, SCHEMA), ["key"], "place", totals), expected)
 
 
-@pytest.mark.parametrize(("words", "fewest_unique"), [(1, 0), (8, 500), (2**20, 1_000)])
-def test_no_repeated_value_passes_as_unique_however_full_the_filter(spark, words, fewest_unique):
-    values = [*map(str, range(1_200)), *map(str, range(200)), None, None, *["hot"] * 700]
-    unique, others = map(rows, split_unique(frame(spark, zip(values), "value string"), "value", words))
-    assert rows(unique + others) == rows(zip(values))
-    assert all(values.count(value) == 1 for (value,) in unique)
-    assert len(unique) >= fewest_unique
+@pytest.mark.parametrize(("words", "most_matches"), [(1, 1_200), (8, 700), (2**20, 200)])
+def test_a_bloom_filter_misses_nothing_however_full_it_is(spark, words, most_matches):
+    digest = F.xxhash64("id")
+    matches = rows(BloomFilter(spark.range(200), digest, words).matches(spark.range(1_200), digest))
+    assert matches[:200] == list(zip(range(200)))
+    assert len(matches) <= most_matches
+
+
+def test_a_long_top_list_is_ranked_in_slices(spark):
+    top = top_per_group(spark.range(3_000).withColumn("key", F.lit(0)), ["key"], [F.desc("id")], 1_001)
+    assert rows(top.select("rank", "id")) == [(rank, 3_000 - rank) for rank in range(1, 1_002)]
 
 
 def test_chained_spans(spark):
