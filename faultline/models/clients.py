@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from faultline.analyses.tuning import latest_verdicts
 from faultline.functions import lines
+from faultline.models.fitting import Stopping
 from faultline.operators.holdout import last_day_start
 from faultline.policy import IP, SERVER_ERROR_STATUS
 from faultline.sources.scratch import materialize
@@ -62,7 +63,7 @@ def _abuse_features() -> Column:
     return F.array(evidence, *signals, *(signal * evidence for signal in signals))
 
 
-def score_abuse(requests: DataFrame, labels: DataFrame) -> DataFrame:
+def score_abuse(requests: DataFrame, labels: DataFrame, stopping: Stopping = Stopping()) -> DataFrame:
     """Every client's abuse ``score``. Verdicts of the labels' last day are held out as the test split."""
     verdict_time = F.col("labeled_at")
     split = (
@@ -77,8 +78,8 @@ def score_abuse(requests: DataFrame, labels: DataFrame) -> DataFrame:
     training = clients.where(F.col("split") == "train")
     if training.select("abusive").distinct().count() < 2:
         return clients.select("ip", "requests", "split", F.lit(0.5).alias("score"))
-    regression = LogisticRegression(labelCol="abusive", regParam=0.02, maxIter=30)
-    model = regression.fit(training.withColumn("features", array_to_vector(F.col("features"))))
+    regression = LogisticRegression(labelCol="abusive", regParam=0.02)
+    model = stopping.fit(regression, training.withColumn("features", array_to_vector(F.col("features"))))
     terms = F.zip_with("features", F.lit(model.coefficients.toArray()), lambda value, weight: value * weight)
     log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
     return clients.select("ip", "requests", "split", F.round(1 / (1 + F.exp(-log_odds)), 6).alias("score"))

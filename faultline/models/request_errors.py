@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions import lines
 from faultline.functions.addresses import url_path, url_route
+from faultline.models.fitting import Stopping
 from faultline.sources.scratch import materialize
 from faultline.sources.topics import RECORD_ID
 
@@ -31,12 +32,16 @@ FEATURE_SLOTS = 2**16
 PRIOR_PRECISION = 5.0
 """The L2 penalty, in units of single requests, so that it fades as the history grows."""
 
-_ITERATIONS = 25
 _DECIMALS = 4
 
 
-def fit_error_model(history: DataFrame, path: str) -> PipelineModel | None:
-    """A logistic regression on past requests, saved at ``path``; None unless they hold both outcomes."""
+def fit_error_model(
+    history: DataFrame, path: str, feature_slots: int = FEATURE_SLOTS, stopping: Stopping = Stopping()
+) -> PipelineModel | None:
+    """A logistic regression on past requests, saved at ``path``; None unless they hold both outcomes.
+
+    Traits are hashed into ``feature_slots`` weights. Raise that for a site with more busy paths than slots.
+    """
     facts = _facts(history).drop(*RECORD_ID)
     cases = _with_traits(facts.groupBy(facts.columns).count())
     examples = materialize(cases.select("traits", "count", F.col("is_error").cast("int").alias("label")))
@@ -44,11 +49,9 @@ def fit_error_model(history: DataFrame, path: str) -> PipelineModel | None:
     if errors in (0, total):
         return None
 
-    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURE_SLOTS)
-    regression = LogisticRegression(
-        weightCol="count", regParam=PRIOR_PRECISION / total, standardization=False, maxIter=_ITERATIONS
-    )
-    regression.fit(hasher.transform(examples)).save(path)
+    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=feature_slots)
+    regression = LogisticRegression(weightCol="count", regParam=PRIOR_PRECISION / total, standardization=False)
+    stopping.fit(regression, hasher.transform(examples)).save(path)
     # The loaded model has no training summary, which would drag the session into every scoring task.
     return PipelineModel([hasher, LogisticRegressionModel.load(path)])
 
