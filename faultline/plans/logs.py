@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.analyses import arrival
+from faultline.analyses.reader_lag import lag_history
 from faultline.analyses.summaries import thin_requests
 from faultline.functions.clock import utc_day
 from faultline.jobs.corrections import MinuteFigures, count_minutes
@@ -49,6 +50,11 @@ def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival.offset_gaps(read_table(spark, data_dir, "log_records"))
 
 
+def reader_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, how many records and errors each reader of the log topic had yet to read."""
+    return lag_history(read_parsed_records(spark, data_dir), read_table(spark, data_dir, "offset_commits"))
+
+
 def parse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of dropped, half-understood and repeated records, which reveal a format change."""
     return arrival.parse_quality(read_parsed_records(spark, data_dir))
