@@ -57,6 +57,8 @@ def spread_out(spark) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """A folder with a few days of an invented web shop's logs and alerts."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
