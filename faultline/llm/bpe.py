@@ -8,9 +8,10 @@ which makes the time linear in the length of the text.
 
 import base64
 import os
-from array import array
 from collections.abc import Mapping
-from functools import partial
+from functools import cached_property
+from itertools import chain, pairwise
+from math import inf
 from pathlib import Path
 from typing import Self
 
@@ -18,63 +19,79 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.arrays import bounds_of
+from faultline.llm.arrays import GOLDEN, bounds_of, ranges
 from faultline.llm.frames import Columns, whole_text, with_computed
+from faultline.llm.pieces import character_classes, split_pieces
+from faultline.llm.texts import Texts
 
-# How the public 50k vocabularies cut a text into pieces; no token crosses from one piece to the next.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 _NONE = -1
-_MEMO_ENTRIES = 400_000
-_LONGEST_MEMOISED_PIECE = 64
+_GAP = 256
+"""A symbol that is no byte, and so keeps matches within a piece."""
+
+_MEMO_BITS = 21
+_SCATTER = GOLDEN.view(np.int64)
+_BYTES_AT_ONCE = 2**22
 
 
 class Vocabulary:
     """Ranked tokens, and the tables that encoding needs. A token's rank is its id.
 
-    Tokens are held as Latin-1 strings, one character for each byte, which is what the automaton takes.
+    The automaton matches text, so it gets bytes as Latin-1: one character for each.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self.pattern = pattern
-        self.ids = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self.size = max(ranks.values()) + 1
-        self.lengths = [0] * self.size
-        self.shorter = [_NONE] * self.size
-        self.parts: list[tuple[int, int] | None] = [None] * self.size
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-
-        # A token that merging never arrives at can only stand for a whole piece, and stays out of the automaton.
-        for token in sorted(self.ids, key=len):
-            rank = self.ids[token]
-            self.lengths[rank], self.parts[rank] = len(token), self._last_merge(token)
-            if len(token) == 1 or self.parts[rank]:
-                prefixes = (token[:end] for end in range(len(token) - 1, 0, -1))
-                self.shorter[rank] = next((self.ids[prefix] for prefix in prefixes if prefix in self.automaton), _NONE)
-                self.automaton.add_word(token, rank)
-        self.automaton.make_automaton()
-        self.merges = {parts: rank for rank, parts in enumerate(self.parts) if parts}
-        if any(part > rank and self.parts[part] for parts, rank in self.merges.items() for part in parts):
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self.spellings = pa.array(map(by_rank.get, range(self.size)), pa.binary())
+        self.lengths = Texts.of(self.spellings).lengths
+
+        ids = {token.decode("latin-1"): rank for token, rank in ranks.items()}
+        self.parts = {rank: parts for token, rank in ids.items() if (parts := _last_merge(token, ids))}
+        self.merges = {parts: rank for rank, parts in self.parts.items()}
+        if any(part > rank and part in self.parts for rank, parts in self.parts.items() for part in parts):
             raise ValueError("the ranks are not in merge order: a token ranks before one of its parts")
 
+        # A token that merging never arrives at can only stand for a whole piece, and is not matched.
+        usable = {token: rank for token, rank in ids.items() if len(token) == 1 or rank in self.parts}
+        self.shorter = np.full(self.size, _NONE)
+        self._by_two_bytes = np.full((_GAP + 1, _GAP + 1), _NONE)
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for token in sorted(usable, key=len):
+            prefixes = (token[:end] for end in range(len(token) - 1, 0, -1))
+            self.shorter[usable[token]] = next((usable[prefix] for prefix in prefixes if prefix in usable), _NONE)
+            if len(token) > 2:
+                self._automaton.add_word(token, usable[token])
+            else:
+                self._by_two_bytes[tuple(map(ord, token))] = usable[token]
+        self._automaton.make_automaton()
+
     @classmethod
-    def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> Self:
+    def load(cls, path: str | None = None) -> Self:
         """Read lines of a base64 token and its rank; by default ``DEFAULT_RANK_FILE`` in ``$TOKENIZER_DIR``."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE)
         lines = (line.rpartition(b" ") for line in file.read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, _, rank in lines}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, _, rank in lines})
 
-    def spellings(self) -> pa.Array:
-        """The bytes of each id; null for an id without a token."""
-        tokens = {rank: token.encode("latin-1") for token, rank in self.ids.items()}
-        return pa.array([tokens.get(rank) for rank in range(self.size)], pa.binary())
+    def longest_matches(self, symbols: np.ndarray) -> np.ndarray:
+        """The longest token that begins at each position.
+
+        Tokens of one or two bytes begin nearly everywhere, and so come from a table and not from the automaton.
+        """
+        longest = self._by_two_bytes[symbols, np.roll(symbols, -1)]
+        matches = self._automaton.iter(symbols.tobytes().decode("utf-16-le")) if len(self._automaton) else ()
+        lasts, tokens = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
+        starts, reach = lasts + 1 - self.lengths[tokens], np.zeros(len(symbols), np.int64)
+        np.maximum.at(reach, starts, lasts)
+        is_longest = lasts == reach[starts]
+        longest[starts[is_longest]] = tokens[is_longest]
+        return longest
 
     def are_compatible(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens gives these two tokens.
@@ -84,25 +101,14 @@ class Vocabulary:
         """
         limit = self.size
         while self.merges.get((left, right), limit) >= limit:
-            if self.parts[left] and (left > right or not self.parts[right]):
+            if left in self.parts and (left > right or right not in self.parts):
                 limit, left = left, self.parts[left][1]
-            elif self.parts[right]:
+            elif right in self.parts:
                 limit, right = right + 1, self.parts[right][0]
             else:
                 return True
         return False
 
-    def _last_merge(self, token: str) -> tuple[int, int] | None:
-        """The two tokens from which merging by rank makes ``token``, if it ever does."""
-        parts = list(token)
-        while len(parts) > 2:
-            ranks = [self.ids.get(left + right, self.size) for left, right in zip(parts, parts[1:])]
-            if (best := min(ranks)) == self.size:
-                return None
-            place = ranks.index(best)
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return (self.ids[parts[0]], self.ids[parts[1]]) if len(parts) == 2 else None
-
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, replacing any column of that name. Nothing is shuffled.
@@ -110,12 +116,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no tokens, and the names of special tokens are ordinary text. Each row is
     encoded by itself, whatever its other columns hold, and no rows give no rows.
     """
-    return with_computed(docs, whole_text(), partial(_encode_texts, _Encodings(vocabulary)), "token_ids array<int>")
+    return with_computed(docs, whole_text(), _Encoder(vocabulary), "token_ids array<int>", _BYTES_AT_ONCE)
 
 
 def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for. Null if the array or an id is null, or an id has no token."""
-    spellings = vocabulary.spellings()
+    spellings = vocabulary.spellings
 
     def decode(lists: pa.Array) -> pa.Array:
         ids = lists.flatten()
@@ -126,57 +132,75 @@ def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     return F.arrow_udf(decode, "binary")(token_ids)
 
 
-class _Encodings(dict):
-    """From a piece of text to its ids as packed integers. Each task remembers a bounded number of them."""
+def _last_merge(token: str, ids: Mapping[str, int]) -> tuple[int, int] | None:
+    """The two tokens from which merging by rank makes ``token``, if it ever does."""
+    parts = list(token)
+    while len(parts) > 2:
+        ranks = [ids.get(left + right, inf) for left, right in pairwise(parts)]
+        if (best := min(ranks)) == inf:
+            return None
+        place = ranks.index(best)
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    return (ids[parts[0]], ids[parts[1]]) if len(parts) == 2 else None
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
-        self.compatible: dict[int, bool] = {}
-
-    def __missing__(self, piece: str) -> bytes:
-        latin = piece.encode().decode("latin-1")
-        whole = self.vocabulary.ids.get(latin)
-        packed = array("i", self._backtrack(latin) if whole is None else [whole]).tobytes()
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        if len(self.compatible) >= _MEMO_ENTRIES:
-            self.compatible.clear()
-        if len(piece) <= _LONGEST_MEMOISED_PIECE:
-            self[piece] = packed
-        return packed
-
-    def _backtrack(self, piece: str) -> list[int]:
-        vocabulary, compatible = self.vocabulary, self.compatible
-        lengths, shorter, size = vocabulary.lengths, vocabulary.shorter, vocabulary.size
-        longest = [_NONE] * (len(piece) + 1)
-        for last, token in vocabulary.automaton.iter(piece):
-            longest[last + 1 - lengths[token]] = token
-
-        tokens: list[int] = []
-        is_dead_end = bytearray(len(piece) + 1)
-        position, token = 0, longest[0]
-        while position < len(piece):
-            if token == _NONE:
-                is_dead_end[position] = True
-                position -= lengths[tokens[-1]]
-                token = shorter[tokens.pop()]
-                continue
-            fits = not is_dead_end[position + lengths[token]]
-            if fits and tokens:
-                pair = tokens[-1] * size + token
-                if (fits := compatible.get(pair)) is None:
-                    fits = compatible[pair] = vocabulary.are_compatible(tokens[-1], token)
-            if fits:
-                tokens.append(token)
-                position += lengths[token]
-                token = longest[position]
-            else:
-                token = shorter[token]
-        return tokens
 
+class _Encoder:
+    """Encodes each distinct piece of a batch once. The pieces backtrack in step, one array operation for all."""
 
-def _encode_texts(encodings: _Encodings, texts: pa.Array) -> Columns:
-    split = regex.compile(encodings.vocabulary.pattern).findall
-    packed = [b"".join(map(encodings.__getitem__, split(text, concurrent=False))) for text in texts.to_pylist()]
-    bounds = bounds_of(np.array([len(ids) // 4 for ids in packed]))
-    return {"token_ids": pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))}
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self.classes = character_classes()
+
+    def __call__(self, column: pa.Array) -> Columns:
+        texts = Texts.of(column)
+        pieces = split_pieces(texts, self.classes)
+        numbered = Texts(texts.data, np.append(0, pieces.ends)).to_arrow().dictionary_encode()
+        ids, bounds = self._encode_pieces(numbered.dictionary)
+        numbers = numbered.indices.to_numpy()
+        counts = np.diff(bounds).take(numbers)
+        all_ids = ids[ranges(bounds.take(numbers), counts)]
+        return {"token_ids": pa.ListArray.from_arrays(bounds_of(counts)[pieces.bounds], all_ids)}
+
+    def _encode_pieces(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces end to end, and where those of each begin."""
+        vocabulary, pieces = self.vocabulary, Texts.of(distinct)
+        longest = vocabulary.longest_matches(np.insert(pieces.data.astype("<u2"), pieces.bounds[1:], _GAP))
+        bounds = pieces.bounds + np.arange(len(pieces) + 1)
+
+        # ``taken`` has the token that ends at each position on the way so far. A piece that is a token is done.
+        taken, is_dead_end = np.full(len(longest), _NONE), np.zeros(len(longest), bool)
+        whole = pc.fill_null(pc.index_in(distinct.cast(pa.binary()), vocabulary.spellings), _NONE).to_numpy()
+        taken[bounds[1:] - 1] = whole
+        position, goal = bounds[:-1][whole == _NONE], bounds[1:][whole == _NONE] - 1
+        token = longest[position]
+        while len(position):
+            while len(stuck := np.flatnonzero(token == _NONE)):
+                here = position[stuck]
+                last = taken[here]
+                is_dead_end[here], taken[here] = True, _NONE
+                position[stuck], token[stuck] = here - vocabulary.lengths[last], vocabulary.shorter[last]
+            end = position + vocabulary.lengths[token]
+            fits = ~is_dead_end[end] & self._are_compatible(taken[position], token)
+            taken[end[fits]] = token[fits]
+            position, token = np.where(fits, end, position), np.where(fits, longest[end], vocabulary.shorter[token])
+            unfinished = np.flatnonzero(position < goal)
+            position, token, goal = position[unfinished], token[unfinished], goal[unfinished]
+
+        ends = np.flatnonzero(taken != _NONE)
+        return taken[ends].astype(np.int32), np.searchsorted(ends, bounds)
+
+    def _are_compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Answers come from the task's memo, in which a slot holds the last pair that hashed there, and its answer."""
+        size = self.vocabulary.size
+        pairs = (left + 1) * size + right
+        slots = pairs * _SCATTER >> 64 - _MEMO_BITS
+        known = self._memo[slots]
+        if len(missing := np.flatnonzero(known >> 1 != pairs)):
+            new, places = np.unique(pairs[missing], return_inverse=True)
+            answers = map(self.vocabulary.are_compatible, (new // size - 1).tolist(), (new % size).tolist())
+            known[missing] = self._memo[slots[missing]] = (2 * new + np.fromiter(answers, bool))[places]
+        return known & 1 == 1
+
+    @cached_property
+    def _memo(self) -> np.ndarray:
+        return np.full(2**_MEMO_BITS, _NONE)

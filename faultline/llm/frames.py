@@ -100,12 +100,14 @@ def map_portions(frame: DataFrame, compute: Callable[[pa.RecordBatch], Columns],
     return frame.mapInArrow(run, schema)
 
 
-def with_computed(frame: DataFrame, text: Column, compute: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
+def with_computed(
+    frame: DataFrame, text: Column, compute: Callable[[pa.Array], Columns], schema: str, portion: int = PORTION_BYTES
+) -> DataFrame:
     """Add the columns that ``compute`` derives from each text, replacing any of the same names."""
     types = arrow_schema(schema)
 
     def run(texts: pa.Array) -> pa.Array:
-        batches = [to_batch(compute(texts[rows]), types) for rows in _portions_of(texts)]
+        batches = [to_batch(compute(texts[rows]), types) for rows in _portions_of(texts, portion)]
         return pa.concat_batches(batches).to_struct_array()
 
     # Otherwise a filter on one of the columns would be given its own, second run of the function.
@@ -123,8 +125,8 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return _unpack(keyed.join(packed, key, "left").drop(key), found, findings.drop("doc_id", "text_hash").columns)
 
 
-def _portions_of(texts: pa.Array) -> list[slice]:
-    return list(portions(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), PORTION_BYTES))
+def _portions_of(texts: pa.Array, size: int = PORTION_BYTES) -> list[slice]:
+    return list(portions(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), size))
 
 
 def _unused_name(frame: DataFrame) -> str:

@@ -9,7 +9,8 @@ from pathlib import Path
 
 import tiktoken
 
-from faultline.llm.bpe import DEFAULT_RANK_FILE, SPLIT_PATTERN
+from faultline.llm.bpe import DEFAULT_RANK_FILE
+from faultline.llm.pieces import SPLIT_PATTERN
 
 Documents = list[tuple[int | None, str | None]]
 
