@@ -11,6 +11,8 @@ from tests.llm.corpus import documents, prose
 FIRST, SECOND, OTHER = (prose(seed, 70) for seed in range(3))
 LINKS = "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(30))
 
+SCRAPS = "< > </ <! -- = \" ' & # p li td div article main svg script a x".split()
+
 FURNITURE = f"""
     <header><h1>The site</h1></header><nav><ul>{LINKS}</ul></nav><aside><p>{OTHER}</aside>
     <div id="cookieNotice">{OTHER}</div><div class='ad-300'>{OTHER}</div><form><p>{OTHER}</p></form>
@@ -59,7 +61,7 @@ def test_markup_within_an_article(body, expected):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from("< > </ <! -- = \" ' & # p li td div article main svg script a x".split())).map("".join))
+@given(st.lists(st.sampled_from(SCRAPS)).map("".join))
 def test_no_jumble_fails_or_leaves_blank_lines(html):
     text = main_text(html)
     assert not text or all(line and line == line.strip() for line in text.split("\n"))
