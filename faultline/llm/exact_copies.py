@@ -1,8 +1,8 @@
 """Exact deduplication by most-significant-digit radix partitioning.
 
-All documents start in one group. Each round splits the groups by their next bytes, the *digit*, and
+All documents start in one group. Each pass splits the groups by their next bytes, the *digit*, and
 a document leaves once it is alone or its group's text has ended. Texts are compared byte for byte,
-so no hash collision can drop a document. Digits grow, which keeps the rounds few for long texts.
+so no hash collision can drop a document. Digits grow, which keeps the passes few for long texts.
 """
 
 from collections.abc import Sequence
@@ -31,7 +31,7 @@ def mark_exact_copies(docs: DataFrame, columns: Sequence[Column | str] = ("*",),
     Texts are equal if ``normalised_text`` is, so null equals empty. Exactly one row of a group is
     kept: that with the smallest ``doc_id``, nulls last, and any one of several with that id. The new
     columns replace others of the same names, and no rows give no rows. ``first_digit`` is how many
-    bytes the first round looks at; it changes no result.
+    bytes the first pass looks at; it changes no result.
     """
     if first_digit < 1:
         raise ValueError("a digit must have at least one byte")
@@ -45,7 +45,7 @@ def mark_exact_copies(docs: DataFrame, columns: Sequence[Column | str] = ("*",),
     settled: list[DataFrame] = []
     width = first_digit
     while not settled or not rows.isEmpty():
-        # Rows have numbers only once they are stored, so no group can pick its row in the first round.
+        # Rows have numbers only once they are stored, so no group can pick its row in the first pass.
         split = _split(rows, width, may_end=bool(settled))
         settled.append(split.where(F.col("group").isNull()))
         rows = split.where(F.col("group").isNotNull()).drop(*_VERDICT)
@@ -61,7 +61,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 
 
 def _split(rows: DataFrame, width: int, may_end: bool) -> DataFrame:
-    """One round. Rows that go on get their new ``group`` and shorter ``rest``; the others have their verdict.
+    """One pass. Rows that go on get their new ``group`` and shorter ``rest``; the others have their verdict.
 
     Counting combines a large group within each task, and since the counts are stored, adaptive
     execution can split that group in the join.
