@@ -42,7 +42,7 @@ class Spans:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Self:
-        """Ranges that hold every row's tick. The driver gets one row for each hour that has any."""
+        """Ranges that hold every row's tick. One row is collected for each hour that has any."""
         hours = rows.groupBy(_number_of("hour")).agg(F.min(TICK), F.max(TICK)).collect()
         return cls.around((first, last) for _, first, last in hours)
 
