@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.arrays import owners_of, ranges
-from faultline.llm.frames import Columns, whole_text, with_computed
+from faultline.llm.frames import Columns, broadcast_if_small, whole_text, with_computed
 from faultline.llm.gru import PADDING, Network
 from faultline.llm.texts import Texts
-from faultline.operators.ordered import top_per_group
+from faultline.operators.ordered import with_rank
+from faultline.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 
@@ -72,7 +73,8 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     Rows without a language or a letter are passed over, and copies count once. If no row is left,
     the model knows no language.
     """
-    sample = _sample(labelled, training)
+    with scratch_scope(labelled.sparkSession):
+        sample = _sample(labelled, training)
     languages, classes = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
     random = np.random.default_rng(training.seed)
     network = Network.random(training.units, len(languages), random)
@@ -99,14 +101,18 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _sample(labelled: DataFrame, training: Training) -> pa.Table:
+    """Excerpts of each language's texts with the lowest hashes. Only about twice as many are shuffled."""
     rows = labelled.select(F.col("lang").cast("string"), whole_text())
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).withColumn("draw", F.xxhash64("text"))
+    sizes = materialize(rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("texts")
+    rows = rows.join(broadcast_if_small(sizes), "lang").where(expected_rank <= 2 * training.per_language + 20)
+
     places = F.greatest(F.octet_length("text") - training.excerpt_bytes + 1, F.lit(1))
     excerpt = F.substring(F.col("text").cast("binary"), F.pmod("draw", places).cast("int") + 1, training.excerpt_bytes)
-    excerpts = rows.select("lang", "draw", excerpt.alias("excerpt"))
-    drawn = top_per_group(excerpts, ["lang"], ["draw"], training.per_language)
-    distinct = drawn.groupBy("lang", "excerpt").agg(F.min("rank").alias("rank"))
-    return distinct.orderBy("rank", "lang").limit(training.documents).toArrow()
+    excerpts = rows.select("lang", "draw", excerpt.alias("excerpt")).distinct()
+    drawn = with_rank(materialize(excerpts), ["lang"], ["draw"], "rank").where(F.col("rank") <= training.per_language)
+    return drawn.orderBy("rank", "lang").limit(training.documents).toArrow()
 
 
 def _batches(
