@@ -5,7 +5,6 @@ import re
 import zlib
 from collections import Counter
 from hashlib import sha256
-from importlib.resources import files
 
 import duckdb
 import numpy as np
@@ -13,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from faultline.llm import queries
+from faultline.llm import queries, sql
 from faultline.sources.catalog import table_path
 from tests.builders import add_file
 from tests.compare import assert_same_rows, rows
@@ -40,8 +39,7 @@ def texts(sample_tables) -> list[tuple]:
 def test_query_equals_its_sql(spark, sample_tables, query):
     database = duckdb.connect()
     database.read_parquet(table_path(sample_tables, "documents")).create_view("documents")
-    statement = (files("faultline.llm") / "sql" / f"{query.__name__}.sql").read_text()
-    assert_same_rows(query(spark, sample_tables), database.sql(statement))
+    assert_same_rows(query(spark, sample_tables), database.sql(sql.statement(query.__name__)))
 
 
 def test_document_quality_agrees_with_labels_it_was_not_given(spark, sample_tables, texts, tmp_path):
