@@ -88,13 +88,18 @@ def to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema=schema)
 
 
+def portions_of(texts: pa.Array, size: int = PORTION_BYTES) -> list[slice]:
+    """Stretches of rows with about ``size`` bytes of text. No text is cut."""
+    return list(portions(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), size))
+
+
 def map_portions(frame: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """The rows that ``compute`` makes of each portion of a frame with a ``text`` column."""
     types = arrow_schema(schema)
 
     def run(batches):
         for batch in batches:
-            for rows in _portions_of(batch["text"]):
+            for rows in portions_of(batch["text"]):
                 yield to_batch(compute(batch[rows]), types)
 
     return frame.mapInArrow(run, schema)
@@ -107,7 +112,7 @@ def with_computed(
     types = arrow_schema(schema)
 
     def run(texts: pa.Array) -> pa.Array:
-        batches = [to_batch(compute(texts[rows]), types) for rows in _portions_of(texts, portion)]
+        batches = [to_batch(compute(texts[rows]), types) for rows in portions_of(texts, portion)]
         return pa.concat_batches(batches).to_struct_array()
 
     # Otherwise a filter on one of the columns would be given its own, second run of the function.
@@ -125,10 +130,6 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return _unpack(keyed.join(packed, key, "left").drop(key), found, findings.drop("doc_id", "text_hash").columns)
 
 
-def _portions_of(texts: pa.Array, size: int = PORTION_BYTES) -> list[slice]:
-    return list(portions(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), size))
-
-
 def _unused_name(frame: DataFrame) -> str:
     return "_" * (1 + max(map(len, frame.columns)))
 

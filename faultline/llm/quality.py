@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.arrays import GOLDEN, mix, number_distinct, portions, sorted_distinct, sums_between
-from faultline.llm.frames import PORTION_BYTES, Columns, whole_text, with_computed
+from faultline.llm.arrays import GOLDEN, mix, number_distinct, sorted_distinct, sums_between
+from faultline.llm.frames import Columns, portions_of, whole_text, with_computed
 from faultline.llm.texts import LINES, TERMS_AND_MARKS, WORDS, Texts, Tokens
 
 MIN_WORDS = 50
@@ -53,7 +53,7 @@ def count_ngrams(docs: DataFrame, buckets: int) -> np.ndarray:
     def count(batches):
         counts = np.zeros(buckets, np.int64)
         for batch in batches:
-            for rows in portions(Texts.of(batch["text"]).lengths, PORTION_BYTES):
+            for rows in portions_of(batch["text"]):
                 counts += np.bincount(_ngrams(Texts.of(batch["text"][rows]), buckets)[0], minlength=buckets)
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "ngrams": counts[used]})

@@ -7,7 +7,7 @@ the entity's information content, so at 1 the term never occurs without the enti
 discloses too much is generalised to its first letters, or removed if those disclose too much as well.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.arrays import mix, runs_of, sorted_distinct
-from faultline.llm.frames import Columns, document_id, map_portions, stepwise, text_hash, whole_text, with_findings
+from faultline.llm.frames import (
+    Columns,
+    document_id,
+    map_portions,
+    portions_of,
+    stepwise,
+    text_hash,
+    whole_text,
+    with_findings,
+)
 from faultline.llm.personal_data import Mention, entity_of, find_mentions
 from faultline.llm.texts import TERMS, Texts, Tokens
 from faultline.sources.scratch import materialize
@@ -30,6 +39,7 @@ STEM_LETTERS = 3
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 _SUSPECTS = "array<struct<term: long, start: long, end: long>>"
 _MOST_FILTER_WORDS = 2**22
+_MOST_TALLIED_FORMS = 2**19
 
 
 @dataclass(frozen=True)
@@ -73,7 +83,7 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     entities = counts.where(F.col("form").isNull()).select("entity", F.col("together").alias("with_entity"))
     pairs = counts.where(F.col("form").isNotNull())
 
-    occurrences = map_portions(texts, partial(_count_forms, _filter_of(pairs, "form")), "form long, documents long")
+    occurrences = texts.mapInArrow(partial(_count_forms, _filter_of(pairs, "form")), "form long, documents long")
     forms = materialize(occurrences.groupBy("form").agg(F.sum("documents").alias("with_form")))
 
     # One more document, without any entity, keeps the content of an entity that is everywhere above 0.
@@ -175,13 +185,26 @@ def _near_mentions(policy: Policy, batch: pa.RecordBatch) -> Columns:
     return {name: [row[place] for row in rows] for place, name in enumerate(("entity", "form", "stem"))}
 
 
-def _count_forms(wanted: Broadcast, batch: pa.RecordBatch) -> Columns:
-    terms = _Terms(batch["text"])
+def _count_forms(wanted: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's documents have each wanted form. The tally is handed on whenever it grows large."""
+    tally: list[pa.Table] = []
+    for batch in batches:
+        tally += (_forms_in(batch["text"][rows], wanted.value) for rows in portions_of(batch["text"]))
+        sums = pa.concat_tables(tally).group_by("form", use_threads=False).aggregate([("documents", "sum")])
+        tally = [sums.rename_columns({"documents_sum": "documents"})]
+        if len(sums) > _MOST_TALLIED_FORMS:
+            yield from tally.pop().to_batches()
+    for rest in tally:
+        yield from rest.to_batches()
+
+
+def _forms_in(texts: pa.Array, wanted: np.ndarray) -> pa.Table:
+    terms = _Terms(texts)
     forms, owners = np.concatenate([terms.hashes, terms.stems()]), np.tile(terms.tokens.owners, 2)
-    chosen = _passes(forms, wanted.value)
+    chosen = _passes(forms, wanted)
     numbered = pa.array(forms[chosen]).dictionary_encode()
     in_documents = sorted_distinct(numbered.indices.to_numpy().astype(np.int64) << 32 | owners[chosen])
-    return {"form": numbered.dictionary, "documents": runs_of(in_documents >> 32)[1]}
+    return pa.table({"form": numbered.dictionary, "documents": runs_of(in_documents >> 32)[1]})
 
 
 def _mark(policy: Policy, suspect: Broadcast, batch: pa.RecordBatch) -> Columns:
