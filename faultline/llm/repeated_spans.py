@@ -29,6 +29,7 @@ from faultline.llm.arrays import (
     ranges,
     runs_of,
     sorted_distinct,
+    sums_between,
 )
 from faultline.llm.blocks import BLOCK_BYTES, PARCELS, Block, Blocks, pack, read_answers, records, relay, unpack
 from faultline.llm.frames import Columns
@@ -40,9 +41,11 @@ SCHEMA = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: l
 _EXCERPT_WINDOWS = 32
 _REPEATS = np.dtype([("start", np.uint32), ("windows", "<u4")])
 
-# Excerpts are told apart by a 7-bit hash. An anchor with this many of its values is crowded.
+# A common phrase turns up in ever new surroundings, so that its anchor has ever more different excerpts.
+# Beyond what suits one suffix array, its windows become their own anchors. Beyond what suits one task,
+# that happens before the shuffle. The census tells excerpts apart by 7 bits, which some 700 use up.
+_EXCERPTS_PER_ARRAY = 16
 _VARIANTS = 128
-_CROWDED_VARIANTS = 48
 
 _HASHED_AT_ONCE = 2**15
 _SORTED_AT_ONCE = 2**18
@@ -74,6 +77,7 @@ class _Excerpts:
     windows: np.ndarray
     anchors: np.ndarray
     variants: np.ndarray
+    owners: np.ndarray
 
     @classmethod
     def of(cls, texts: Texts, window: int) -> "_Excerpts":
@@ -95,14 +99,21 @@ class _Excerpts:
             running = np.cumsum(hashes)
             contents = running[starts + windows + reach - 2] - running[starts] + hashes[starts]
             found.append((starts + offset, windows, mix(anchors[starts]), mix(contents) % _VARIANTS))
-        return cls(*map(np.concatenate, zip(*found)))
+        starts, *others = map(np.concatenate, zip(*found))
+        return cls(starts, *others, np.searchsorted(texts.bounds, starts, "right") - 1)
 
     def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """An anchor and a note for each distinct variant, and each excerpt's entry. Odd notes mean repeats."""
+        """An anchor and a note for each distinct variant, and each excerpt's entry.
+
+        A note holds the variant, and is odd if several texts of the block have it.
+        """
         tags = self.anchors - self.anchors % _VARIANTS + self.variants
-        tags, entries, counts = np.unique(tags, return_inverse=True, return_counts=True)
+        tags, entries = np.unique(tags, return_inverse=True)
+        some_owner = np.empty(len(tags), np.int64)
+        some_owner[entries] = self.owners
+        in_several = np.bincount(entries, self.owners != some_owner[entries]) > 0
         variants = tags % _VARIANTS
-        return tags - variants, 2 * variants + (counts > 1), entries
+        return tags - variants, 2 * variants + in_several, entries
 
 
 def _substring_hashes(octets: np.ndarray, window: int) -> tuple[np.ndarray, int]:
@@ -125,7 +136,7 @@ def _sliding_minimum(values: np.ndarray, reach: int) -> np.ndarray:
 
 
 def _count_variants(anchors: np.ndarray, notes: np.ndarray) -> np.ndarray:
-    """For each anchor, how many variants of excerpts it has; 0 if it occurs just once."""
+    """For each anchor, how many variants of excerpts it has; 0 if it is known to be in just one text."""
     variants = np.bincount(sorted_distinct(anchors * _VARIANTS + notes // 2) // _VARIANTS)
     return np.where(np.bincount(anchors, 1 + notes % 2) > 1, variants, 0)
 
@@ -142,67 +153,81 @@ def _distinct(excerpts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs_of(np.maximum.accumulate(sets))[0], sets
 
 
+def _single_windows(excerpts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every window as an excerpt of its own, anchored by a hash of all its bytes; and those hashes."""
+    counts = excerpts["windows"].astype(np.int64)
+    owners, steps = owners_of(counts), ranges(0, counts)
+    singles = np.zeros(len(owners), excerpts.dtype)
+    singles["text"][:, :window] = sliding_window_view(excerpts["text"], window, axis=1)[owners, steps]
+    anchors = np.zeros(len(singles), np.uint64)
+    for octets in np.ascontiguousarray(singles["text"][:, : window + -window % 8]).view("<u8").T:
+        anchors = mix(anchors + octets)
+    singles["doc_id"], singles["start"] = excerpts["doc_id"][owners], excerpts["start"][owners] + steps
+    singles["anchor"], singles["windows"] = anchors, 1
+    return singles, anchors
+
+
 def _send_excerpts(window: int, receivers: int, block: Block, answers: pa.Table) -> Columns:
     found = _Excerpts.of(block.texts, window)
     variants = read_answers(answers)[found.entries()[2]]
-    is_crowded = variants >= _CROWDED_VARIANTS
-    is_shared = (variants > 0) & ~is_crowded
-
-    # A common phrase in ever new surroundings would swamp one task, so there each window is its own anchor.
-    singles = ranges(found.starts[is_crowded], found.windows[is_crowded])
-    octets, own_anchors = block.texts.octets(), np.zeros(len(singles), np.uint64)
-    for shift in (*range(0, window - 8, 8), window - 8):
-        own_anchors = mix(own_anchors + octets[singles + shift])
-
-    starts = np.concatenate([found.starts[is_shared], singles])
-    windows = np.concatenate([found.windows[is_shared], np.ones_like(singles)])
-    anchors = np.concatenate([found.anchors[is_shared], own_anchors])
-    excerpts = _copy_out(block, window, starts, windows, anchors)
+    shared = np.flatnonzero(variants)
+    excerpts, anchors = _copy_out(block, window, found, shared), found.anchors[shared]
 
     # Other blocks need only hear of the earliest document here that has an excerpt. Later ones are compared
     # with it under this block's own number, so a passage in a third of all documents stays spread out.
     firsts, sets = _distinct(excerpts)
     is_later = excerpts["doc_id"] > excerpts["doc_id"][firsts][sets]
-    abroad = np.flatnonzero(~is_later)
-    at_home = np.append(firsts[sorted_distinct(sets[is_later])], np.flatnonzero(is_later))
-    addresses = np.append((anchors[abroad] >> 32).astype(np.int64) % receivers, np.full(len(at_home), block.number))
-    return pack(excerpts.take(np.append(abroad, at_home)), addresses, block.number)
+    at_home = excerpts.take(np.append(firsts[sorted_distinct(sets[is_later])], np.flatnonzero(is_later)))
+
+    is_crowded = variants[shared] == _VARIANTS
+    whole = np.flatnonzero(~is_later & ~is_crowded)
+    singles, own_anchors = _single_windows(excerpts.compress(~is_later & is_crowded), window)
+    abroad = (np.append(anchors[whole], own_anchors) >> 32).astype(np.int64) % receivers
+    addresses = np.append(abroad, np.full(len(at_home), block.number))
+    return pack(np.concatenate([excerpts.take(whole), singles, at_home]), addresses, block.number)
 
 
-def _copy_out(block: Block, window: int, starts: np.ndarray, windows: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    layout = _excerpt_layout(window)
+def _copy_out(block: Block, window: int, found: _Excerpts, chosen: np.ndarray) -> np.ndarray:
+    layout, starts, windows = _excerpt_layout(window), found.starts[chosen], found.windows[chosen]
     width = layout["text"].itemsize
     text = sliding_window_view(np.append(block.texts.data, np.zeros(width, np.uint8)), width)[starts]
     text[:, window:] *= np.arange(1, _EXCERPT_WINDOWS) < windows[:, None]
-    ids = pc.fill_null(block.keys["doc_id"], np.iinfo(np.int64).max).to_numpy()
-    owners = np.searchsorted(block.texts.bounds, starts, "right") - 1
-    return records(layout, doc_id=ids[owners], start=starts, anchor=anchors, windows=windows, text=text)
+    ids = pc.fill_null(block.keys["doc_id"], np.iinfo(np.int64).max).to_numpy()[found.owners[chosen]]
+    return records(layout, doc_id=ids, start=starts, anchor=found.anchors[chosen], windows=windows, text=text)
 
 
 def _find_repeats(window: int, number: int, parcels: pa.Table) -> Columns:
-    """Tell the sender of each excerpt, as a bit mask, which of its windows an earlier document has."""
     excerpts, senders = unpack(parcels, _excerpt_layout(window))
+    masks = _repeated_windows(excerpts, window, _EXCERPTS_PER_ARRAY)
+    hit = masks > 0
+    return pack(records(_REPEATS, start=excerpts["start"][hit], windows=masks[hit]), senders[hit], number)
+
+
+def _repeated_windows(excerpts: np.ndarray, window: int, most_per_array: int) -> np.ndarray:
+    """For each excerpt, a bit mask of the windows that an earlier document's excerpt has too."""
     firsts, sets = _distinct(excerpts)
     distinct = excerpts.take(firsts)
     earliest = distinct["doc_id"].copy()
     np.minimum.at(earliest, sets, excerpts["doc_id"])
     distinct["doc_id"] = earliest
+    anchors, windows = number_distinct(distinct["anchor"].copy()), distinct["windows"].astype(np.int64)
+    masks = np.zeros(len(distinct), np.int64)
+
+    if (is_split := np.bincount(anchors)[anchors] > most_per_array).any():
+        singles, _ = _single_windows(distinct.compress(is_split), window)
+        bits = _repeated_windows(singles, window, len(singles)) << ranges(0, windows[is_split])
+        masks[is_split] = sums_between(bits, bounds_of(windows[is_split]))
 
     # Anchors with about as much text are sorted together, so that they finish together.
-    anchors = number_distinct(distinct["anchor"].copy())
-    sizes = np.bincount(anchors, distinct["windows"].astype(np.int64) + window).astype(np.int64)
-    order = np.lexsort((anchors, sizes[anchors]))
-    order = order[np.bincount(anchors[sets])[anchors[order]] > 1]
+    sizes = np.bincount(anchors, windows + window).astype(np.int64)[anchors]
+    order = np.lexsort((anchors, sizes))
+    order = order[~is_split[order] & (np.bincount(anchors[sets])[anchors[order]] > 1)]
     starts, counts = runs_of(anchors[order])
-    masks = np.zeros(len(distinct), np.int64)
-    for some in portions(sizes[anchors[order[starts]]], _SORTED_AT_ONCE):
+    for some in portions(sizes[order[starts]], _SORTED_AT_ONCE):
         chosen = order[ranges(starts[some], counts[some])]
         masks[chosen] = _windows_seen_earlier(distinct.take(chosen), counts[some], window)
 
-    every_window = (1 << excerpts["windows"].astype(np.int64)) - 1
-    masks = np.where(excerpts["doc_id"] > earliest[sets], every_window, masks[sets])
-    hit = masks > 0
-    return pack(records(_REPEATS, start=excerpts["start"][hit], windows=masks[hit]), senders[hit], number)
+    return np.where(excerpts["doc_id"] > earliest[sets], (1 << windows[sets]) - 1, masks[sets])
 
 
 def _windows_seen_earlier(excerpts: np.ndarray, per_anchor: np.ndarray, window: int) -> np.ndarray:
