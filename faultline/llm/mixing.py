@@ -4,6 +4,9 @@ Each source is a queue of its documents in shuffled order, once for every epoch.
 finish time is the words of its queue up to its end, divided by the source's target. Sorting all queues
 by that time interleaves them so that every stretch of the result has about the target shares, and the
 mix is the part of that order that fits the budget.
+
+Documents are taken whole. One that is too long for what is left of its source's target would hold up
+its queue until the budget is spent, so it is passed over and shorter ones move up.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,6 +20,8 @@ from faultline.llm.texts import WORD_PATTERN
 from faultline.operators.ordered import running_sums, with_rank
 from faultline.sources.scratch import materialize
 
+_MOST_REFILLS = 4
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -24,18 +29,20 @@ class Recipe:
 
     ``weights`` maps sources to weights, and leaves out the sources it doesn't name. A sequence is dealt
     to the sources in code point order, null last, and repeats. The mix has ``budget`` times the words
-    of the corpus, and takes no document more than ``max_epochs`` times.
+    of the corpus, and takes no document more than ``max_epochs`` times. Long documents are passed over
+    only where a source would otherwise miss more than the share ``tolerance`` of its target.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     budget: float = 1.0
     max_epochs: int = 3
     seed: int = 0
+    tolerance: float = 0.01
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not weights or min(weights) < 0 or self.budget < 0 or self.max_epochs < 1:
-            raise ValueError("a recipe needs weights and a budget of at least 0, and at least one epoch")
+        if not weights or min(weights) < 0 or min(self.budget, self.tolerance) < 0 or self.max_epochs < 1:
+            raise ValueError("a recipe needs weights, a budget and a tolerance of at least 0, and at least one epoch")
 
 
 @stepwise
@@ -109,11 +116,35 @@ def _schedule(targeted: DataFrame, recipe: Recipe) -> DataFrame:
     wanted = targeted.where((F.col("size") > 0) & (F.col("target") > 0))
     epochs = F.explode(F.sequence(F.lit(1), F.lit(recipe.max_epochs))).alias("epoch")
     queued = wanted.select("row", "source", "size", "identity", "target", "budget", epochs)
-    queued = queued.withColumn("draw", F.xxhash64(F.lit(recipe.seed), "epoch", "identity"))
-    queued = running_sums(queued, ["source"], ["epoch", "draw", "row"], ["size"])
+    queued = queued.withColumn("draw", F.xxhash64(F.lit(recipe.seed), "epoch", "identity")).drop("identity")
+    queued = _without_blockers(_lined_up(queued), recipe.tolerance)
 
     finish = (F.col("size_before") + F.col("size")) / F.col("target")
-    timed = materialize(queued.select("row", "source", "size", "budget", finish.alias("finish")))
+    timed = queued.select("row", "source", "size", "budget", finish.alias("finish"))
     served = running_sums(timed, [], ["finish", "source"], ["size"])
     fits = F.col("size_before") + F.col("size") <= F.col("budget")
     return served.where(fits).select("row", F.col("size_before").alias("position"))
+
+
+@stepwise
+def _lined_up(queued: DataFrame) -> DataFrame:
+    """Add ``size_before``: the words ahead of each row in its source's queue."""
+    return running_sums(queued, ["source"], ["epoch", "draw", "row"], ["size"]).drop("size_in_group")
+
+
+def _without_blockers(queued: DataFrame, tolerance: float) -> DataFrame:
+    """Where a queue stops well short of its target, pass over the waiting rows that exceed the gap.
+
+    Each refill leaves a smaller gap, and none leaves one as large as the source's longest document.
+    """
+    left = F.col("target") - F.col("size_before")
+    waits = F.col("size") > left
+    for _ in range(_MOST_REFILLS):
+        blockers = queued.where(waits & (left > tolerance * F.col("target")))
+        gaps = blockers.select(F.col("source").alias("name"), left.alias("gap"))
+        if gaps.isEmpty():
+            break
+        beside = queued.join(broadcast_if_small(gaps), F.col("source").eqNullSafe(F.col("name")), "left")
+        stays = F.col("gap").isNull() | ~waits | (F.col("size") <= F.col("gap"))
+        queued = _lined_up(beside.where(stays).drop("name", "gap", "size_before"))
+    return queued

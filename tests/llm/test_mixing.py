@@ -51,6 +51,14 @@ def test_every_stretch_of_the_mix_has_the_target_shares(spark):
     assert sorted(first_epoch) == list(range(0, 120, 3)) != first_epoch
 
 
+@pytest.mark.parametrize("source", ["a", None])
+def test_documents_too_long_for_a_target_make_way_for_shorter_ones(spark, source):
+    texts = [("word " * 500, source)] * 30 + [("two words", source)] * 60 + [("two words", "b")] * 440
+    docs = documents(spark, [(doc_id, *rest) for doc_id, rest in enumerate(texts)], SOURCED)
+    plan = plan_mix(docs, Recipe({source: 1, "b": 1}, budget=1 / 80))
+    assert_same_rows(plan.groupBy("source", "target").sum("taken"), [(source, 100.0, 100), ("b", 100.0, 100)])
+
+
 def test_a_budget_beyond_all_supply_takes_every_epoch(spark):
     docs = documents(spark, [(1, "a b", "x"), (2, "c", "y")], SOURCED)
     plan = plan_mix(docs, Recipe((1,), budget=10, max_epochs=2))
