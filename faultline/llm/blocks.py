@@ -1,9 +1,4 @@
-"""A corpus dealt into blocks of a few megabytes, which exchange small records in bulk.
-
-Operators that look at every shingle or byte window make a record for every few bytes of text. As
-Spark rows these would be many times the corpus. So all the records that one block has for another
-travel through the shuffle as one compressed row, a *parcel*.
-"""
+"""A corpus dealt into blocks of a few megabytes, which exchange small records in parcels."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -11,16 +6,14 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from faultline.llm.arrays import runs_of
 from faultline.llm.frames import Columns, arrow_schema, document_id, text_hash, to_batch, whole_text
+from faultline.llm.parcels import PARCELS, Routes, records, relay, unpack
 from faultline.llm.texts import Texts
 
 BLOCK_BYTES = 2**22
-PARCELS = "receiver int, sender int, records int, parcel binary"
 
 _ENTRY = np.dtype([("key", np.uint32), ("note", np.uint16)])
 _ANSWER = np.dtype([("answer", np.uint8)])
@@ -51,16 +44,17 @@ class Blocks:
 
     grouped: GroupedData
     count: int
+    routes: Routes
 
     @classmethod
-    def of(cls, docs: DataFrame, block_bytes: int) -> Self:
-        """Measure the corpus, and deal it into blocks of about ``block_bytes``."""
+    def of(cls, docs: DataFrame, block_bytes: int, fan_out: int) -> Self:
+        """Measure the corpus, and deal it into blocks of about ``block_bytes`` that each address ``fan_out`` others."""
         row_overhead = 32
         total = docs.agg(F.sum(F.octet_length(whole_text()).cast("long") + row_overhead)).first()[0] or 0
         count = max(total // block_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
         rows = docs.select(document_id(), text_hash(), whole_text())
         block = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(count)).cast("int")
-        return cls(rows.withColumn("block", block).groupBy("block"), count)
+        return cls(rows.withColumn("block", block).groupBy("block"), count, Routes.between(count, fan_out))
 
     def census(
         self,
@@ -74,85 +68,33 @@ class Blocks:
         fingerprint. Only 32 bits travel beyond those that pick the receiver, so about one fingerprint
         in 10,000 is judged together with another. Read the result with ``read_answers``.
         """
-        count, types = self.count, arrow_schema(PARCELS)
+        count, routes, types = self.count, self.routes, arrow_schema(PARCELS)
 
         def report(rows):
             block = Block.of(rows)
             fingerprints, notes = entries_of(block.texts)
             places = fingerprints // np.uint64(2**32 // count + 1)
             entries = records(_ENTRY, key=places, note=notes)
-            return pa.table(to_batch(pack(entries, places >> 32, block.number), types))
+            return pa.table(to_batch(routes.pack(entries, places >> 32, block.number), types))
 
         def answer(number: int, parcels: pa.Table) -> Columns:
             entries, senders = unpack(parcels, _ENTRY)
             _, keys = np.unique(entries["key"], return_inverse=True)
-            return pack(records(_ANSWER, answer=judge(keys, entries["note"])[keys]), senders, number)
+            return routes.pack(records(_ANSWER, answer=judge(keys, entries["note"])[keys]), senders, number)
 
-        return relay(self.grouped.applyInArrow(report, PARCELS), answer)
+        reports = routes.deliver(self.grouped.applyInArrow(report, PARCELS), _ENTRY)
+        return routes.deliver(relay(reports, answer), _ANSWER)
 
     def receive(self, parcels: DataFrame, compute: Callable[[Block, pa.Table], Columns], schema: str) -> DataFrame:
-        """The rows that ``compute`` makes of each block and the parcels for it."""
+        """The rows that ``compute`` makes of each block and the parcels delivered to it."""
         types = arrow_schema(schema)
 
         def run(rows, received):
             return pa.table(to_batch(compute(Block.of(rows), received), types))
 
-        return self.grouped.cogroup(parcels.groupBy("receiver")).applyInArrow(run, schema)
-
-
-def relay(parcels: DataFrame, reply: Callable[[int, pa.Table], Columns]) -> DataFrame:
-    """The parcels that ``reply`` makes of each receiver's number and parcels."""
-    types = arrow_schema(PARCELS)
-
-    def run(received):
-        return pa.table(to_batch(reply(received["receiver"][0].as_py(), received), types))
-
-    return parcels.groupBy("receiver").applyInArrow(run, PARCELS)
+        return self.grouped.cogroup(parcels.groupBy("stop")).applyInArrow(run, schema)
 
 
 def read_answers(parcels: pa.Table) -> np.ndarray:
     """A census's answers to one block, in the order of that block's entries."""
     return unpack(parcels, _ANSWER)[0]["answer"]
-
-
-def records(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
-    """Arrays as the fields of one record array."""
-    result = np.empty(len(fields[layout.names[0]]), layout)
-    for name, values in fields.items():
-        result[name] = values
-    return result
-
-
-def pack(items: np.ndarray, receivers: np.ndarray, sender: int) -> Columns:
-    """One parcel for each receiver, with its records in their present order."""
-    order = np.argsort(receivers, kind="stable")
-    starts, counts = runs_of(receivers[order])
-    compressor = zstandard.ZstdCompressor(level=1)
-    as_bytes, numbers = items.view(np.uint8).reshape(-1, items.itemsize), _number_bytes(items.dtype)
-    parcels = []
-    for start, count in zip(starts, counts):
-        rows = as_bytes[order[start : start + count]]
-        # Numbers compress best with their bytes of equal weight side by side.
-        parcels.append(compressor.compress(rows[:, :numbers].T.tobytes() + rows[:, numbers:].tobytes()))
-    senders = np.full(len(starts), sender)
-    return {"receiver": receivers[order[starts]], "sender": senders, "records": counts, "parcel": parcels}
-
-
-def unpack(parcels: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of all parcels in the order of their senders, and the sender of each."""
-    parcels = parcels.sort_by("sender")
-    counts = parcels["records"].to_pylist()
-    decompressor = zstandard.ZstdDecompressor()
-    as_bytes, numbers = np.empty((sum(counts), layout.itemsize), np.uint8), _number_bytes(layout)
-    start = 0
-    for count, parcel in zip(counts, parcels["parcel"].to_pylist()):
-        plain, rows = np.frombuffer(decompressor.decompress(parcel), np.uint8), as_bytes[start : start + count]
-        rows[:, :numbers] = plain[: count * numbers].reshape(numbers, count).T
-        rows[:, numbers:] = plain[count * numbers :].reshape(count, -1)
-        start += count
-    return as_bytes.ravel().view(layout), np.repeat(parcels["sender"].to_numpy(), counts)
-
-
-def _number_bytes(layout: np.dtype) -> int:
-    """Records hold numbers, and may end with a field ``text``."""
-    return layout.fields["text"][1] if "text" in layout.names else layout.itemsize

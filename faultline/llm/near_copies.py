@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from faultline.llm.arrays import owners_of
 from faultline.llm.blocks import BLOCK_BYTES
 from faultline.llm.frames import arrow_schema, document_id, stepwise, text_hash, to_batch
+from faultline.llm.parcels import FAN_OUT
 from faultline.llm.shingles import shingle_sets
 from faultline.llm.token_groups import GROUP_TYPE, TokenGroup, spanning_links
 from faultline.operators.components import with_components
@@ -46,6 +47,7 @@ class Similarity:
     group_members: int = 256
     group_tokens: int = 2**18
     block_bytes: int = BLOCK_BYTES
+    fan_out: int = FAN_OUT
 
     def __post_init__(self) -> None:
         if self.words < 1 or not 0 < self.percent <= 100:
@@ -70,7 +72,7 @@ def near_copy_components(docs: DataFrame, similarity: Similarity = Similarity())
     and no rows give no rows. Links within a core, or between cores that are already known to be
     linked, can't change a component and aren't looked for, so many near copies take linear time.
     """
-    rows = materialize(shingle_sets(docs, similarity.words, similarity.percent, similarity.block_bytes))
+    rows = _stored_sets(docs, similarity)
     nodes = _cluster(rows, similarity)
     matrix = _Matrix.of(nodes.withColumn("node", F.col("hub")), similarity)
 
@@ -102,7 +104,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarityJoin:
     """All links, with odd rows treated as by ``near_copy_components``. Their number may be quadratic."""
-    rows = materialize(shingle_sets(docs, similarity.words, similarity.percent, similarity.block_bytes))
+    rows = _stored_sets(docs, similarity)
     nodes = _cluster(rows, similarity)
     matrix = _Matrix.of(nodes, similarity)
     links = matrix.compare(_group_pairs(matrix.cluster_pairs()), spanning=False)
@@ -116,6 +118,11 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Simi
     )
 
 
+def _stored_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    sets = shingle_sets(docs, similarity.words, similarity.percent, similarity.block_bytes, similarity.fan_out)
+    return materialize(sets)
+
+
 def _is_core(cluster: str) -> Column:
     return F.col(cluster) % 2 == 0
 

@@ -31,8 +31,9 @@ from faultline.llm.arrays import (
     sorted_distinct,
     sums_between,
 )
-from faultline.llm.blocks import BLOCK_BYTES, PARCELS, Block, Blocks, pack, read_answers, records, relay, unpack
+from faultline.llm.blocks import BLOCK_BYTES, Block, Blocks, read_answers
 from faultline.llm.frames import Columns
+from faultline.llm.parcels import FAN_OUT, PARCELS, Routes, records, relay, unpack
 from faultline.llm.suffix_array import suffix_arrays
 from faultline.llm.texts import Texts
 
@@ -51,22 +52,25 @@ _HASHED_AT_ONCE = 2**15
 _SORTED_AT_ONCE = 2**18
 
 
-def remove_repeated_spans(docs: DataFrame, window: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeated_spans(
+    docs: DataFrame, window: int = 50, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Remove every byte in a string of ``window`` bytes that a document with a smaller ``doc_id`` also has.
 
     Each input row gives one row of ``SCHEMA``: the removed byte ranges as ``spans``, and the rest as
     ``kept``, which is binary since a cut may fall inside a character. Strings are judged on the input
     and never cross documents. A null text is empty, and a text shorter than the window stays whole.
     Rows with the same id take nothing from each other, and a null id comes after all others. Other
-    columns are ignored, and no rows give no rows.
+    columns are ignored, and no rows give no rows. ``block_bytes`` and ``fan_out`` change no result.
     """
     if window < 16:
         raise ValueError("a window must have at least 16 bytes")
-    blocks = Blocks.of(docs, block_bytes)
+    blocks = Blocks.of(docs, block_bytes, fan_out)
+    routes = blocks.routes
     variety = blocks.census(lambda texts: _Excerpts.of(texts, window).entries()[:2], _count_variants)
-    excerpts = blocks.receive(variety, partial(_send_excerpts, window, blocks.count), PARCELS)
-    repeats = relay(excerpts, partial(_find_repeats, window))
-    return blocks.receive(repeats, partial(_cut_out, window), SCHEMA)
+    excerpts = blocks.receive(variety, partial(_send_excerpts, window, blocks.count, routes), PARCELS)
+    repeats = relay(routes.deliver(excerpts, _excerpt_layout(window)), partial(_find_repeats, window, routes))
+    return blocks.receive(routes.deliver(repeats, _REPEATS), partial(_cut_out, window), SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -167,7 +171,7 @@ def _single_windows(excerpts: np.ndarray, window: int) -> tuple[np.ndarray, np.n
     return singles, anchors
 
 
-def _send_excerpts(window: int, receivers: int, block: Block, answers: pa.Table) -> Columns:
+def _send_excerpts(window: int, receivers: int, routes: Routes, block: Block, answers: pa.Table) -> Columns:
     found = _Excerpts.of(block.texts, window)
     variants = read_answers(answers)[found.entries()[2]]
     shared = np.flatnonzero(variants)
@@ -184,7 +188,7 @@ def _send_excerpts(window: int, receivers: int, block: Block, answers: pa.Table)
     singles, own_anchors = _single_windows(excerpts.compress(~is_later & is_crowded), window)
     abroad = (np.append(anchors[whole], own_anchors) >> 32).astype(np.int64) % receivers
     addresses = np.append(abroad, np.full(len(at_home), block.number))
-    return pack(np.concatenate([excerpts.take(whole), singles, at_home]), addresses, block.number)
+    return routes.pack(np.concatenate([excerpts.take(whole), singles, at_home]), addresses, block.number)
 
 
 def _copy_out(block: Block, window: int, found: _Excerpts, chosen: np.ndarray) -> np.ndarray:
@@ -196,11 +200,11 @@ def _copy_out(block: Block, window: int, found: _Excerpts, chosen: np.ndarray) -
     return records(layout, doc_id=ids, start=starts, anchor=found.anchors[chosen], windows=windows, text=text)
 
 
-def _find_repeats(window: int, number: int, parcels: pa.Table) -> Columns:
+def _find_repeats(window: int, routes: Routes, number: int, parcels: pa.Table) -> Columns:
     excerpts, senders = unpack(parcels, _excerpt_layout(window))
     masks = _repeated_windows(excerpts, window, _EXCERPTS_PER_ARRAY)
     hit = masks > 0
-    return pack(records(_REPEATS, start=excerpts["start"][hit], windows=masks[hit]), senders[hit], number)
+    return routes.pack(records(_REPEATS, start=excerpts["start"][hit], windows=masks[hit]), senders[hit], number)
 
 
 def _repeated_windows(excerpts: np.ndarray, window: int, most_per_array: int) -> np.ndarray:

@@ -15,14 +15,14 @@ from faultline.llm.texts import WORDS, Texts
 _SCHEMA = "doc_id long, text_hash long, n_shingles long, digest binary, shared array<long>, typicality double"
 
 
-def shingle_sets(docs: DataFrame, words: int, percent: int, block_bytes: int) -> DataFrame:
+def shingle_sets(docs: DataFrame, words: int, percent: int, block_bytes: int, fan_out: int) -> DataFrame:
     """For each row, the size ``n_shingles`` and the 128-bit ``digest`` of its set of hashed shingles.
 
     A shingle that no other row has adds to no intersection. ``shared`` lists the rest, rarest first,
     in an order that all rows agree on. It is null if they are under ``percent`` of the set, since
     nothing can then be that similar to it. ``typicality`` grows with how common the shingles are.
     """
-    blocks = Blocks.of(docs, block_bytes)
+    blocks = Blocks.of(docs, block_bytes, fan_out)
     commonness = blocks.census(partial(_count_documents, words), _grade)
     return blocks.receive(commonness, partial(_describe, words, percent), _SCHEMA)
 

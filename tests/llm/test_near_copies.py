@@ -55,6 +55,11 @@ def test_components_equal_brute_force_however_clusters_are_cut(spark, spread_out
     assert_same_rows(found, plain.components(docs, words, percent))
 
 
+def test_more_blocks_than_one_can_address(spark):
+    docs = tangled_corpus()
+    assert_same_rows(components(spark, docs, block_bytes=5_000, fan_out=3), plain.components(docs))
+
+
 def test_the_join_returns_every_link_between_different_sets_once(spark):
     docs = tangled_corpus()
     sets = [plain.shingles_of(text) for _, text in docs]

@@ -62,6 +62,11 @@ def test_a_line_in_most_documents_and_a_large_group_of_copies(spark, spread_out)
     assert_equals_brute_force(spark, docs, block_bytes=50_000)
 
 
+def test_more_blocks_than_one_can_address(spark):
+    docs = [(n, f"{prose(n % 7, 15)} {prose(n, 10)} {prose(n % 11, 15)}") for n in range(150)]
+    assert_equals_brute_force(spark, docs, block_bytes=3_000, fan_out=3)
+
+
 @pytest.mark.parametrize("docs", [ODD_DOCUMENTS, [(1, None)], []], ids=["odd", "only null", "no rows"])
 def test_odd_rows(spark, docs):
     assert_equals_brute_force(spark, docs)
