@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.numbers import rate
 from faultline.policy import ENTITY_RULES
-from faultline.sources.scratch import cached, materialize, tidy
+from faultline.sources.scratch import cached, materialize, materialize_observing, tidy
 
 PENALTY = {rule.dimension: rule.min_requests_to_calibrate for rule in ENTITY_RULES}
 """Each effect is held back as if its entity had this many more requests of average outcome."""
@@ -101,25 +101,31 @@ def _solve(system: DataFrame, by_url: DataFrame, by_ip: DataFrame, max_error: fl
     The matrix is diagonally dominant with no positive entry off the diagonal. So no effect is
     further from its optimum than the largest residual over its row sum, and nor is a client's,
     which is a damped average of them.
+
+    An iteration is one write, which also observes all the sums that the next one needs.
     """
     residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
     preconditioned = residual / F.col("diagonal")
-    state = materialize(system).withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
-    previous_size = float("inf")
+    figures = (
+        F.max(F.abs(residual) / F.col("row_sum")).alias("error"),
+        F.sum(residual * preconditioned).alias("size"),
+        F.sum(direction * product).alias("curvature"),
+        F.sum(product * preconditioned).alias("overlap"),
+        F.sum(product * product / F.col("diagonal")).alias("product_size"),
+    )
+    state = materialize(system).withColumns({"effect": F.lit(0.0), "direction": preconditioned})
     for _ in range(_MAX_ITERATIONS):
-        size, error = state.agg(F.sum(residual * preconditioned), F.max(F.abs(residual) / F.col("row_sum"))).first()
-        if error is None or error <= max_error:
-            return state
-        state = state.withColumn("direction", preconditioned + size / previous_size * direction)
-
         at_clients = _send(state, "url", direction, by_url)
         returned = _send(at_clients, "ip", F.col("received") / _weight("ip"), by_ip).select("url", "received")
         state = state.join(returned, "url").withColumn("product", _weight("url") * direction - F.col("received"))
-        state = materialize(state.drop("received"))
+        state, seen = materialize_observing(state.drop("received"), *figures)
+        if seen.error is None or seen.error <= max_error:
+            return state
 
-        step = size / state.agg(F.sum(direction * product)).first()[0]
+        step = seen.size / seen.curvature
+        next_size = seen.size - 2 * step * seen.overlap + step**2 * seen.product_size
         state = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * product})
-        previous_size = size
+        state = state.withColumn("direction", preconditioned + next_size / seen.size * direction)
     raise RuntimeError(f"the effects did not converge in {_MAX_ITERATIONS} iterations")
 
 

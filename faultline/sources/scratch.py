@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from faultline.sources import files
 
@@ -38,6 +38,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _store(frame, _new_table(frame.sparkSession))
 
 
+def materialize_observing(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, Row]:
+    """As ``materialize``, along with named aggregates of all rows, taken while they are written."""
+    observation = Observation()
+    return materialize(frame.observe(observation, *aggregates)), Row(**observation.get)
+
+
 def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """For an operator that materializes many steps: store its result as well, and remove the steps."""
 
