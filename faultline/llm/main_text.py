@@ -7,6 +7,9 @@ blocks (Wu et al., "Web News Extraction via Path Ratios", 2013). For each page:
 2. *Fuse* the four figures into one score, and weigh it by links and by what the path's elements are called.
 3. *Smooth* scores over the tree of paths, so that headings and lists beside the prose share its score.
 4. *Threshold* at a share of the page's best score.
+
+Names can mislead: a whole page may lie in a form, or in a ``sidebar-left`` layout. If they leave no prose,
+the ratios overrule those of the elements around the title and the best path.
 """
 
 import re
@@ -58,8 +61,11 @@ def main_text(html: str, threshold: float = 0.3) -> str:
         by_path[block.path].append(block)
 
     paths = root.walk()
-    weights = _weights(paths, by_path)
-    smoothed = _smooth(paths, {path: weights[path] * _fuse(own) for path, own in by_path.items()})
+    fused = {path: _fuse(own) for path, own in by_path.items()}
+    weights = _weights(paths, by_path, _around_main(paths))
+    if blocks and not any(weights[path] and _prose_share(own) for path, own in by_path.items()):
+        weights = _weights(paths, by_path, _around_main(paths) | _around_titled(paths, max(fused, key=fused.get)))
+    smoothed = _smooth(paths, {path: weights[path] * fused[path] for path in by_path})
     scores = {path: smoothed[path] * _prose_share(own) * (weights[path] > 0) for path, own in by_path.items()}
     least = threshold * max(scores.values(), default=0)
     return "\n".join(block.text for block in blocks if scores[block.path] >= least and scores[block.path] > 0)
@@ -83,17 +89,33 @@ def _prose_share(blocks: list[TextBlock]) -> float:
     return 1 - sum(block.linked for block in blocks) / sum(len(block.text) for block in blocks)
 
 
-def _weights(paths: list[TagPath], by_path: dict[TagPath, list[TextBlock]]) -> dict[TagPath, float]:
-    """0 for furniture. If the page declares an article with text, little for what is outside it; else 1."""
+def _around_main(paths: list[TagPath]) -> set[TagPath]:
+    """The elements that hold what the page declares as its main content."""
     holds_main = {path for path in paths if path.tag == "main" or "main" in path.names.split()}
     for path in reversed(paths[1:]):
         if path in holds_main or (path.tag == "article" and path.parent.tag == "form"):
             holds_main.add(path.parent)
+    return holds_main
+
+
+def _around_titled(paths: list[TagPath], best: TagPath) -> set[TagPath]:
+    """The containers and forms that hold both a title and the ``best`` path."""
+    holds_title, holds_best = {path for path in paths if path.tag == "h1"}, {best}
+    for path in reversed(paths[1:]):
+        for holders in (holds_title, holds_best):
+            if path in holders:
+                holders.add(path.parent)
+    return {path for path in holds_title & holds_best if path.tag in _CONTAINERS or path.tag == "form"}
+
 
+def _weights(
+    paths: list[TagPath], by_path: dict[TagPath, list[TextBlock]], wrappers: set[TagPath]
+) -> dict[TagPath, float]:
+    """0 for furniture, which ``wrappers`` never are. Little outside a declared article with text; else 1."""
     in_article, in_furniture = {paths[0]: False}, {paths[0]: False}
     for path in paths[1:]:
         in_article[path] = in_article[path.parent] or path.tag in ("article", "main")
-        is_furniture = path not in holds_main and _is_furniture(path, in_article[path])
+        is_furniture = path not in wrappers and _is_furniture(path, in_article[path])
         in_furniture[path] = in_furniture[path.parent] or is_furniture
 
     is_declared = any(in_article[path] and not in_furniture[path] for path in by_path)

@@ -44,6 +44,17 @@ def test_a_tiny_article_wins_over_long_furniture_around_and_inside_it():
     assert main_text(f"{FURNITURE}<article></article>") == ""
 
 
+@pytest.mark.parametrize(
+    "wrapper", ['<form id="page">', '<div class="content-sidebar-wrap">', '<div class="layout sidebar-left">']
+)
+@pytest.mark.parametrize("element", ["div", "article", 'article class="post comments-open"'])
+def test_a_wrapper_named_like_furniture_does_not_empty_the_page(wrapper, element):
+    article = f"<{element}><h1>Title</h1><p>{FIRST} {SECOND}</p><p>{SECOND}</p></{element.split()[0]}>"
+    page = f'<a href="#top">Skip to content</a>{wrapper}{article}{FURNITURE}'
+    assert main_text(page) == f"Title\n{FIRST} {SECOND}\n{SECOND}"
+    assert main_text(f"{wrapper}{FURNITURE}") == ""
+
+
 @pytest.mark.parametrize(
     ("body", "expected"),
     [
