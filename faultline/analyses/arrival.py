@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline.functions.bitmaps import bit_of, word_of
+from faultline.functions.bitmaps import bit_of, runs_in, word_of
 from faultline.functions.clock import HOUR, MICROS_PER_SECOND, period_start
 from faultline.functions.lines import line_time
 from faultline.operators.ordered import with_previous
 from faultline.operators.parsing import with_line_time
 from faultline.operators.quantiles import cumulate, lowest_covering
+from faultline.sources.scratch import materialize
+from faultline.sources.topics import RECORD_ID
 
 TIMELY_SECONDS = 600
 """How far a line's own time may be from its arrival, either way, for the line to be timely."""
@@ -81,24 +83,30 @@ def parse_quality(parsed: DataFrame) -> DataFrame:
 def offset_gaps(records: DataFrame) -> DataFrame:
     """The stretches of offsets that are missing between the records of each partition.
 
-    Every record marks the boundary before and after its offset. A boundary marked from both sides
-    lies inside an unbroken run and cancels out, so only the ends of runs have to be put in order.
+    Gaps are found in a bitmap of the offsets, with one shuffled row for up to 64 records. A second scan
+    fetches the times on either side. The gaps are stored first, so Spark knows their size and shuffles
+    the records only if there are too many gaps to broadcast.
     """
-    offset, time, nothing = F.col("record_offset"), F.col("record_time"), F.lit(None).cast("timestamp")
-    marks = F.stack(F.lit(2), offset, nothing, time, offset + 1, time, nothing)
-    below, above = F.col("time_below"), F.col("time_above")
-    run_ends = (
-        records.select("record_partition", marks.alias("boundary", "time_below", "time_above"))
-        .groupBy("record_partition", "boundary")
-        .agg(F.max(below).alias("time_below"), F.max(above).alias("time_above"))
-        .where(below.isNull() | above.isNull())
+    words = records.groupBy("record_partition", word_of("record_offset").alias("word")).agg(
+        F.bit_or(bit_of("record_offset")).alias("bits")
     )
-    ordered = with_previous(run_ends, ["record_partition"], ["boundary"], F.struct("boundary", below), "previous")
-    return ordered.where(below.isNull() & F.col("previous").isNotNull()).select(
-        "record_partition",
-        F.col("previous.boundary").alias("first_missing"),
-        (F.col("boundary") - 1).alias("last_missing"),
-        (F.col("boundary") - F.col("previous.boundary")).alias("missing"),
-        F.col("previous.time_below").alias("time_before"),
-        above.alias("time_after"),
+    runs = words.select("record_partition", F.inline(runs_in(F.col("word"), F.col("bits"))))
+    ordered = with_previous(runs, ["record_partition"], ["first"], F.col("last"), "below")
+    below, above, offset = F.col("below"), F.col("first"), F.col("record_offset")
+    gaps = materialize(ordered.where(below + 1 < above).drop("last"))
+
+    sides = gaps.withColumn("record_offset", F.explode(F.array(below, above)))
+    return (
+        records.select(*RECORD_ID, "record_time")
+        .join(sides, list(RECORD_ID))
+        .groupBy(
+            "record_partition",
+            (below + 1).alias("first_missing"),
+            (above - 1).alias("last_missing"),
+            (above - below - 1).alias("missing"),
+        )
+        .agg(
+            F.max(F.when(offset == below, F.col("record_time"))).alias("time_before"),
+            F.max(F.when(offset == above, F.col("record_time"))).alias("time_after"),
+        )
     )

@@ -21,6 +21,22 @@ def bits_from(number: Column | str) -> Column:
     return _shifted_to(number, -1)
 
 
+def runs_in(word: Column, bits: Column) -> Column:
+    """The unbroken runs of numbers in a word, in order, each with its ``first`` and ``last``."""
+    firsts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
+    lasts = bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1)))
+    return F.zip_with(
+        _numbers_in(word, firsts),
+        _numbers_in(word, lasts),
+        lambda first, last: F.struct(first.alias("first"), last.alias("last")),
+    )
+
+
+def _numbers_in(word: Column, bits: Column) -> Column:
+    places = F.filter(F.sequence(F.lit(0), F.lit((1 << _WORD_SHIFT) - 1)), lambda place: F.getbit(bits, place) == 1)
+    return F.transform(places, lambda place: F.shiftleft(word, _WORD_SHIFT) + place)
+
+
 def _shifted_to(number: Column | str, bits: int) -> Column:
     place = F.pmod(number, F.lit(1 << _WORD_SHIFT)).cast("int")
     return F.call_function("shiftleft", F.lit(bits).cast("bigint"), place)

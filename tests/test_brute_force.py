@@ -4,18 +4,19 @@ import math
 import random
 import statistics
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
 
 from faultline.analyses import estimators, summaries
+from faultline.analyses.arrival import offset_gaps
 from faultline.models.blame import split_blame
 from faultline.plans import alerts, errors, logs
 from faultline.plans.inputs import read_alerts, read_requests
 from faultline.streaming.digests import ErrorHeavyHitters
 from tests import awkward, plain
-from tests.builders import archive, frame, line, records, request_frame
+from tests.builders import archive, at, frame, line, records, request_frame
 from tests.compare import assert_same_rows, rows
 
 REQUESTS = plain.requests_in(awkward.log_records())
@@ -35,6 +36,29 @@ def assert_near_quantile(value, values, fraction: float, tolerance: float) -> No
     assert sum(other <= value for other in values) >= (fraction - tolerance) * len(values) - 1
 
 
+def test_offset_gaps_within_and_between_bitmap_words(spark, spread_out):
+    draw = random.Random(5)
+    partitions = [
+        [0, 63, 64, 127, 129, 191, 256, 2**40, 2**63 - 1],
+        list(range(60, 260)),
+        *([offset for offset in range(2**32 - 200, 2**32 + 200) if draw.random() < kept] for kept in (0.02, 0.5, 0.98)),
+    ]
+    topic = [
+        record
+        for partition, offsets in enumerate(partitions)
+        for offset in offsets
+        for record in records([(offset % 1000, None)], partition, offset) * draw.randint(1, 2)
+    ]
+    draw.shuffle(topic)
+    expected = [
+        (partition, below + 1, above - 1, above - below - 1, at(below % 1000), at(above % 1000))
+        for partition, offsets in enumerate(partitions)
+        for below, above in pairwise(offsets)
+        if above - below > 1
+    ]
+    assert_same_rows(offset_gaps(frame(spark, topic)), expected)
+
+
 def test_cooldown(spark, awkward_tables):
     stored = rows(read_alerts(spark, awkward_tables).select("alert_type", "entity", "batch_id", "severity"))
     expected = []
