@@ -15,10 +15,10 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.arrays import mix, runs_of, sorted_distinct
+from faultline.llm.arrays import bounds_of, mix, runs_of, sorted_distinct
 from faultline.llm.frames import (
     Columns,
     document_id,
@@ -38,6 +38,7 @@ STEM_LETTERS = 3
 
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 _SUSPECTS = "array<struct<term: long, start: long, end: long>>"
+_FORMS = "array<struct<form: long, stem: long, is_masked: boolean>>"
 _MOST_FILTER_WORDS = 2**22
 _MOST_TALLIED_FORMS = 2**19
 
@@ -46,13 +47,12 @@ _MOST_TALLIED_FORMS = 2**19
 class Policy:
     """When a term counts as disclosing.
 
-    A term co-occurs with an entity in a document if it is among the ``context`` terms on either side
-    of a mention. Fewer than ``min_documents`` such documents are no evidence. ``more_kinds`` protects
+    A term co-occurs with an entity in every document that has both, however far apart they stand.
+    Fewer than ``min_documents`` such documents are no evidence. ``more_kinds`` protects
     the matches of further regular expressions, by the name of their kind.
     """
 
     max_disclosure: float = 0.99
-    context: int = 8
     min_documents: int = 2
     more_kinds: Mapping[str, str] = field(default_factory=dict)
 
@@ -73,23 +73,27 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The hash of each ``term`` that discloses too much, its greatest ``disclosure``, and the ``kind`` of its spans.
 
-    A term and its stem are both *forms*, and are counted alike over all documents. Every join is
-    between stored tables, so adaptive execution can split a frequent form or entity.
+    A term and its stem are both *forms*. Forms, entities and their pairs are all counted by the whole
+    documents that have them. A term that never stands outside a mention is masked anyway, and isn't listed.
+    Every join is between stored tables, so adaptive execution can split a frequent form or entity.
     """
     texts = docs.select(whole_text())
-    near = map_portions(texts, partial(_near_mentions, policy), "entity long, form long, stem long")
-    counts = near.groupBy("entity", "form", "stem").agg(F.count("*").alias("together"))
-    counts = materialize(counts.where(F.col("together") >= policy.min_documents))
-    entities = counts.where(F.col("form").isNull()).select("entity", F.col("together").alias("with_entity"))
-    pairs = counts.where(F.col("form").isNotNull())
-
-    occurrences = texts.mapInArrow(partial(_count_forms, _filter_of(pairs, "form")), "form long, documents long")
-    forms = materialize(occurrences.groupBy("form").agg(F.sum("documents").alias("with_form")))
+    found = map_portions(texts, partial(_entities_and_forms, policy), f"entities array<long>, forms {_FORMS}")
+    found = materialize(found.withColumn("document", F.monotonically_increasing_id()))
+    entities, forms = materialize(_counted_entities(found)), materialize(_counted_forms(found, texts))
 
     # One more document, without any entity, keeps the content of an entity that is everywhere above 0.
     content = F.log((docs.count() + 1) / F.col("with_entity"))
-    mutual = content + F.log(F.col("together") / F.col("with_form"))
-    scored = pairs.join(entities, "entity").join(forms, "form").withColumn("disclosure", mutual / content)
+
+    def disclosure(together: Column) -> Column:
+        return (content + F.log(together / F.col("with_form"))) / content
+
+    # A pair shares at most the documents of its rarer half. Where even that is harmless, it needs no count.
+    may_disclose = disclosure(F.least("with_entity", "with_form")) >= policy.max_disclosure
+    pairs = forms.join(entities, "document").where(may_disclose)
+    counts = pairs.groupBy("entity", "with_entity", "form", "stem", "with_form").agg(F.count("*").alias("together"))
+    counts = counts.where(F.col("together") >= policy.min_documents)
+    scored = counts.select("form", "stem", disclosure(F.col("together")).alias("disclosure"))
     risky = materialize(scored.where(F.col("disclosure") >= policy.max_disclosure))
 
     stems = risky.where(F.col("stem").isNull()).select(F.col("form").alias("stem"), F.lit(REMOVED).alias("kind"))
@@ -98,6 +102,29 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return judged.select(F.col("form").alias("term"), "disclosure", "kind")
 
 
+def _counted_entities(found: DataFrame) -> DataFrame:
+    """Each ``entity`` of each ``document``, and the number of documents ``with_entity``.
+
+    Entities that are in the very same documents score alike, so one stands for all. A list of addresses
+    therefore doesn't pair every one of them with every term.
+    """
+    held = found.select("document", F.explode("entities").alias("entity"))
+    whereabouts = F.bit_xor(F.xxhash64("document")).alias("whereabouts")
+    counts = held.groupBy("entity").agg(F.count("*").alias("with_entity"), whereabouts)
+    unlike = counts.groupBy("with_entity", "whereabouts").agg(F.min("entity").alias("entity"))
+    return held.join(materialize(unlike.drop("whereabouts")), "entity")
+
+
+def _counted_forms(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each ``form`` of each ``document``, its ``stem`` if it is a term, and the number of all texts ``with_form``."""
+    held = found.select("document", F.inline("forms"))
+    wanted = materialize(held.groupBy("form").agg(F.count_if("is_masked").alias("masked")))
+    occurrences = texts.mapInArrow(partial(_count_forms, _filter_of(wanted, "form")), "form long, documents long")
+    counts = materialize(occurrences.groupBy("form").agg(F.sum("documents").alias("with_form")))
+    readable = counts.join(wanted, "form").where(F.col("with_form") > F.col("masked"))
+    return held.drop("is_masked").join(materialize(readable.drop("masked")), "form")
+
+
 @stepwise
 def _find_spans(docs: DataFrame, policy: Policy) -> DataFrame:
     """The spans of the rows that have any. Texts aren't shuffled, only the places of suspect terms."""
@@ -165,24 +192,28 @@ def _outside(mentions: list[Mention], starts: np.ndarray, ends: np.ndarray) -> n
     return reach[np.searchsorted([mention.start for mention in mentions], ends)] <= starts
 
 
-def _near_mentions(policy: Policy, batch: pa.RecordBatch) -> Columns:
-    """Once for each document: its entities alone, with each stem near them, and with each term and its stem."""
-    rows = []
+def _entities_and_forms(policy: Policy, batch: pa.RecordBatch) -> Columns:
+    """For each document that has any mention, its distinct entities and forms."""
+    entities, forms = [], []
     for text in batch["text"].to_pylist():
-        if not (mentions := find_mentions(text, policy.more_kinds)):
-            continue
-        terms = _Terms(pa.array([text]))
-        starts, ends = terms.places(np.arange(len(terms.hashes)))
-        is_free = _outside(mentions, starts, ends)
-        forms = list(zip(terms.hashes[is_free].tolist(), terms.stems()[is_free].tolist()))
-        seen = set()
-        for mention, place in zip(mentions, np.searchsorted(starts[is_free], [mention.start for mention in mentions])):
-            entity = xxhash.xxh3_64_intdigest(entity_of(text, mention).encode()) >> 1
-            seen.add((entity, None, None))
-            for term, stem in forms[max(place - policy.context, 0) : place + policy.context]:
-                seen.update([(entity, stem, None), (entity, term, stem)])
-        rows += seen
-    return {name: [row[place] for row in rows] for place, name in enumerate(("entity", "form", "stem"))}
+        if mentions := find_mentions(text, policy.more_kinds):
+            names = {entity_of(text, mention) for mention in mentions}
+            entities.append([xxhash.xxh3_64_intdigest(name.encode()) >> 1 for name in names])
+            forms.append(_distinct_forms(text, mentions))
+    if forms:
+        forms = pa.ListArray.from_arrays(bounds_of(list(map(len, forms))), pa.concat_arrays(forms))
+    return {"entities": entities, "forms": forms}
+
+
+def _distinct_forms(text: str, mentions: list[Mention]) -> pa.StructArray:
+    """Each term with its stem, and each stem alone. A form ``is_masked`` if the text has it only in mentions."""
+    terms = _Terms(pa.array([text]))
+    stems = terms.stems()
+    is_free = _outside(mentions, *terms.places(np.arange(len(stems))))
+    forms, firsts, numbers = np.unique(np.append(terms.hashes, stems), return_index=True, return_inverse=True)
+    is_masked = np.bincount(numbers[np.tile(is_free, 2)], minlength=len(forms)) == 0
+    own_stems = pa.array(np.tile(stems, 2)[firsts], mask=firsts >= len(stems))
+    return pa.StructArray.from_arrays([forms, own_stems, is_masked], ["form", "stem", "is_masked"])
 
 
 def _count_forms(wanted: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,9 @@
 """Personal data and disclosing terms. All addresses, numbers and names here are made up for the test."""
 
 import math
+import random
+import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -68,6 +71,46 @@ def test_disclosure_is_mutual_information_over_the_entitys_content(spark, spread
     assert_same_rows(terms, [(math.log(2 / 3 / 0.02) / math.log(1 / 0.02), "generalised"), (1.0, "removed")])
 
 
+def test_a_term_discloses_wherever_it_stands_in_the_document(spark):
+    filler = "and so on " * 20
+    letters = [
+        (1, f"Quill {filler}Zither Wren wren@example.com"),
+        (2, f"Quill {filler}Zither Wren wren@example.com"),
+        (3, f"Quill Zither {filler}wren@example.com"),
+    ]
+    result = sanitise(documents(spark, [*letters, *((number, filler) for number in range(4, 100))]))
+    assert rows(result.where("text != sanitised").select("doc_id", "sanitised")) == [
+        (1, f"[REMOVED] {filler}[REMOVED] [REMOVED] [EMAIL]"),
+        (2, f"[REMOVED] {filler}[REMOVED] [REMOVED] [EMAIL]"),
+        (3, f"[REMOVED] [REMOVED] {filler}[EMAIL]"),
+    ]
+
+
+@pytest.mark.parametrize("limit", [0.5, 0.99])
+def test_disclosures_equal_those_of_counting_every_pair(spark, spread_out, limit):
+    dice, texts = random.Random(0), []
+    for _ in range(150):
+        people = dice.sample(range(40), dice.choice([0, 0, 1, 2]))
+        words = [f"w{int(dice.paretovariate(0.5))}" for _ in range(40)]
+        words += [f"p{person}" for person in [*people, dice.randrange(200)] if dice.random() < 0.7]
+        words += [f"p{person}@{host}.example" for person in people for host in ("home", "work")]
+        texts.append(" ".join(dice.sample(words, len(words))))
+
+    held = [({word for word in text.split() if "@" in word}, set(re.findall(r"\w+", text))) for text in texts]
+    having = Counter(item for entities, terms in held for item in entities | terms)
+    pairs = Counter((entity, term) for entities, terms in held for entity in entities for term in terms)
+    readable, greatest = set(" ".join(texts).split()), Counter()
+    for (entity, term), together in pairs.items():
+        if term in readable and together >= Policy().min_documents:
+            content = math.log((len(texts) + 1) / having[entity])
+            greatest[term] = max(greatest[term], 1 + math.log(together / having[term]) / content)
+    expected = sorted(disclosure for disclosure in greatest.values() if disclosure >= limit)
+
+    terms = disclosing_terms(documents(spark, list(enumerate(texts))), Policy(max_disclosure=limit))
+    assert expected
+    assert sorted(row.disclosure for row in terms.collect()) == pytest.approx(expected)
+
+
 def test_further_kinds_are_protected_and_overlapping_spans_are_masked_once(spark):
     docs = documents(spark, [(1, "Ann Example: 1.2.3.4@example.com!")])
     result = sanitise(docs, Policy(more_kinds={"name": "Ann Example"})).select("spans", "sanitised")
