@@ -48,12 +48,11 @@ class Policy:
     """When a term counts as disclosing.
 
     A term co-occurs with an entity in every document that has both, however far apart they stand.
-    Fewer than ``min_documents`` such documents are no evidence. ``more_kinds`` protects
-    the matches of further regular expressions, by the name of their kind.
+    One is enough: a term that no other document has leads straight back to the entities of its own.
+    ``more_kinds`` protects the matches of further regular expressions, by the name of their kind.
     """
 
     max_disclosure: float = 0.99
-    min_documents: int = 2
     more_kinds: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -92,7 +91,6 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     may_disclose = disclosure(F.least("with_entity", "with_form")) >= policy.max_disclosure
     pairs = forms.join(entities, "document").where(may_disclose)
     counts = pairs.groupBy("entity", "with_entity", "form", "stem", "with_form").agg(F.count("*").alias("together"))
-    counts = counts.where(F.col("together") >= policy.min_documents)
     scored = counts.select("form", "stem", disclosure(F.col("together")).alias("disclosure"))
     risky = materialize(scored.where(F.col("disclosure") >= policy.max_disclosure))
 

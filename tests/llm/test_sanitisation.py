@@ -86,6 +86,12 @@ def test_a_term_discloses_wherever_it_stands_in_the_document(spark):
     ]
 
 
+def test_an_entity_in_a_single_document_is_protected_too(spark):
+    docs = [(1, "ask Quill at q@example.com"), *((number, "ask at home") for number in range(2, 20))]
+    result = sanitise(documents(spark, docs)).where("text != sanitised").select("doc_id", "sanitised")
+    assert rows(result) == [(1, "ask [REMOVED] at [EMAIL]")]
+
+
 @pytest.mark.parametrize("limit", [0.5, 0.99])
 def test_disclosures_equal_those_of_counting_every_pair(spark, spread_out, limit):
     dice, texts = random.Random(0), []
@@ -101,7 +107,7 @@ def test_disclosures_equal_those_of_counting_every_pair(spark, spread_out, limit
     pairs = Counter((entity, term) for entities, terms in held for entity in entities for term in terms)
     readable, greatest = set(" ".join(texts).split()), Counter()
     for (entity, term), together in pairs.items():
-        if term in readable and together >= Policy().min_documents:
+        if term in readable:
             content = math.log((len(texts) + 1) / having[entity])
             greatest[term] = max(greatest[term], 1 + math.log(together / having[term]) / content)
     expected = sorted(disclosure for disclosure in greatest.values() if disclosure >= limit)
@@ -120,6 +126,8 @@ def test_further_kinds_are_protected_and_overlapping_spans_are_masked_once(spark
 def test_odd_rows(spark):
     docs = [*ODD_DOCUMENTS, *[(None, "10.0.0.1")] * 2, (5, "😀 10.0.0.2")]
     expected = [(doc_id, plain.base_spans(text)) for doc_id, text in docs]
+    # No other text has the lone emoji, so it gives the address beside it away.
+    expected[-1][1].insert(0, ("removed", 0, 1))
     assert_same_rows(sanitise(documents(spark, docs)).select("doc_id", "spans"), expected)
     assert rows(sanitise(documents(spark, [(1, None)])).select("sanitised")) == [("",)]
     assert sanitise(documents(spark, [])).isEmpty()
