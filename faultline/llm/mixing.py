@@ -20,8 +20,6 @@ from faultline.llm.texts import WORD_PATTERN
 from faultline.operators.ordered import running_sums, with_rank
 from faultline.sources.scratch import materialize
 
-_MOST_REFILLS = 4
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -135,16 +133,16 @@ def _lined_up(queued: DataFrame) -> DataFrame:
 def _without_blockers(queued: DataFrame, tolerance: float) -> DataFrame:
     """Where a queue stops well short of its target, pass over the waiting rows that exceed the gap.
 
-    Each refill leaves a smaller gap, and none leaves one as large as the source's longest document.
+    Refills go on until each queue is within the tolerance or has no row left that fits. They end, since
+    each drops the blocking row and then either narrows the gap or leaves nothing waiting.
     """
     left = F.col("target") - F.col("size_before")
     waits = F.col("size") > left
-    for _ in range(_MOST_REFILLS):
+    while True:
         blockers = queued.where(waits & (left > tolerance * F.col("target")))
         gaps = blockers.select(F.col("source").alias("name"), left.alias("gap"))
         if gaps.isEmpty():
-            break
+            return queued
         beside = queued.join(broadcast_if_small(gaps), F.col("source").eqNullSafe(F.col("name")), "left")
         stays = F.col("gap").isNull() | ~waits | (F.col("size") <= F.col("gap"))
         queued = _lined_up(beside.where(stays).drop("name", "gap", "size_before"))
-    return queued

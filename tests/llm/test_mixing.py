@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from faultline.llm.mixing import Recipe, mix_documents, plan_mix
+from faultline.llm.mixing import Recipe, _lined_up, _without_blockers, mix_documents, plan_mix
 from tests.compare import assert_same_rows, rows
 from tests.llm import plain
 from tests.llm.corpus import ODD_DOCUMENTS, documents
@@ -59,6 +59,15 @@ def test_documents_too_long_for_a_target_make_way_for_shorter_ones(spark, source
     assert_same_rows(plan.groupBy("source", "target").sum("taken"), [(source, 100.0, 100), ("b", 100.0, 100)])
 
 
+def test_a_queue_is_refilled_for_as_long_as_shorter_documents_fit(spark):
+    # Every other row is one word too long for its gap, but would have fitted the gap before.
+    sizes = [101, 50, 51, 25, 26, 12, 14, 6, 8, 3, 5, 4]
+    queue = [(place, "a", 1, place, size, 100.0) for place, size in enumerate(sizes)]
+    queued = spark.createDataFrame(queue, "row long, source string, epoch int, draw long, size long, target double")
+    refilled = _without_blockers(_lined_up(queued), CYCLE.tolerance)
+    assert rows(refilled.select("size_before", "size")) == [(0, 50), (50, 25), (75, 12), (87, 6), (93, 3), (96, 4)]
+
+
 def test_a_budget_beyond_all_supply_takes_every_epoch(spark):
     docs = documents(spark, [(1, "a b", "x"), (2, "c", "y")], SOURCED)
     plan = plan_mix(docs, Recipe((1,), budget=10, max_epochs=2))
