@@ -30,6 +30,34 @@ def _requests_by_period(records: DataFrame, seconds: int) -> DataFrame:
     return parse_requests(records).withColumn(TICK, batch_of(period_start("record_time", seconds)))
 
 
+def _window_runs(counts: DataFrame, reach: int) -> DataFrame:
+    """Counts per minute, added up over windows whose last minute is ``reach`` ticks after their first.
+
+    A row holds the counts of each window that starts from ``tick`` to ``last_tick``. Entities without any error
+    are left out. A minute joins its entity's running sums at the first window that holds it and leaves after the
+    last, so a task sorts two rows for each that it reads, and keeps no table of its windows.
+    """
+    minute, measures = ticks_in(MINUTE), ("total", "errors")
+
+    def change(shift: int, sign: int) -> Column:
+        return F.struct((F.col(TICK) + shift).alias(TICK), *((F.col(name) * sign).alias(name) for name in measures))
+
+    # Rows are doubled only after the shuffle.
+    changes = counts.repartition(*ENTITY).select(*ENTITY, F.inline(F.array(change(-reach, 1), change(minute, -1))))
+    in_order = Window.partitionBy(*ENTITY).orderBy(TICK)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ever = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    runs = changes.select(
+        *ENTITY,
+        TICK,
+        (F.lead(TICK).over(in_order) - minute).alias("last_tick"),
+        *(F.sum(name).over(so_far).alias(name) for name in measures),
+        (F.max("errors").over(ever) > 0).alias("failing"),
+    )
+    # Of several changes at one tick, only the last has the whole sums, and only its run holds any window.
+    return runs.where(F.col("failing") & (F.col("total") > 0) & (F.col(TICK) <= F.col("last_tick"))).drop("failing")
+
+
 @dataclass(kw_only=True)
 class SlidingAlerts(ReportingJob):
     """Alerts over windows that start every minute, for offenders too slow to show in one batch."""
@@ -50,12 +78,8 @@ class SlidingAlerts(ReportingJob):
         reach = ticks_in((self.minutes - 1) * MINUTE)
         starts = delivery.touched.widened(before=reach)
         counts = delivery.so_far(starts.widened(after=reach))
-
-        # An entity has a few rows per minute. With its rows in one place, those without any error drop
-        # out, and the others are copied into their windows and added up without another shuffle.
-        failing = counts.withColumn("failing", F.max("errors").over(Window.partitionBy(*ENTITY)) > 0).where("failing")
-        windows = F.sequence(F.col(TICK) - reach, TICK, F.lit(ticks_in(MINUTE)))
-        alerts = raise_alerts(add_counts(failing.withColumn(TICK, F.explode(windows)), [TICK]), self.thresholds, [TICK])
+        runs = raise_alerts(_window_runs(counts, reach), self.thresholds, [TICK, "last_tick"])
+        alerts = runs.withColumn(TICK, F.explode(F.sequence(TICK, "last_tick", F.lit(ticks_in(MINUTE)))))
         self.report(delivery, starts, alerts.withColumn("window_start", batch_start(F.col(TICK))))
 
 
