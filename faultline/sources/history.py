@@ -73,6 +73,10 @@ class Spans:
         """Everything from the first tick on."""
         return self.around((first, _LAST_TICK) for first, _ in self.ranges)
 
+    def length(self) -> int:
+        """How many ticks the ranges hold."""
+        return sum(last - first + 1 for first, last in self.ranges)
+
     def holds(self) -> Column:
         """Whether a row's tick is in a range."""
         return self._between(TICK, 1)

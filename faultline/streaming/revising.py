@@ -8,6 +8,7 @@ far, in whatever order and slices they came.
 
 from abc import abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -27,11 +28,12 @@ RAISED, REVISED, WITHDRAWN = "raised", "revised", "withdrawn"
 
 @dataclass(frozen=True)
 class Delivery:
-    """One delivery's ``records``, their stored summary ``rows``, and the times that these have ``touched``."""
+    """One delivery's ``records``, their stored summary ``rows``, the ``ticks`` of these and the times ``touched``."""
 
     number: int
     records: DataFrame
     rows: DataFrame
+    ticks: DataFrame
     touched: Spans
     summaries: DeliveryTable
 
@@ -51,9 +53,13 @@ class ChangeLog:
     table: DeliveryTable
     key: Sequence[str]
 
-    def standing(self, delivery: Delivery, spans: Spans) -> DataFrame:
-        """The results in ``spans`` as they were before a delivery."""
-        return in_effect(self.table.read_before(delivery.number, spans), self.key)
+    def standing(self, delivery: Delivery, spans: Spans, wanted: Column | None = None) -> DataFrame:
+        """The results in ``spans`` as they were before a delivery.
+
+        ``wanted`` picks some of them, and must hold for either all changes of a key or none.
+        """
+        changes = self.table.read_before(delivery.number, spans)
+        return in_effect(changes if wanted is None else changes.where(wanted), self.key)
 
     def revise(
         self, delivery: Delivery, standing: DataFrame, current: DataFrame, stands: Column | None = None
@@ -94,11 +100,16 @@ class RevisingJob(StreamJob):
     def revise(self, delivery: Delivery) -> None:
         """Bring the outputs up to date. A retry must replace what a failed attempt wrote."""
 
+    def ticks_of(self, summary: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Every tick of a summary at least once, for the length of its delivery."""
+        return nullcontext(summary.select(TICK))
+
     def deliver(self, rows: DataFrame, delivery_id: int) -> None:
         summary = self.summarize(rows)
         summaries = DeliveryTable(self.spark, f"{self.progress}/summaries", summary.schema.toNullable())
         stored = summaries.append(summary, delivery_id)
-        self.revise(Delivery(delivery_id, rows, stored, Spans.of(stored), summaries))
+        with self.ticks_of(stored) as ticks:
+            self.revise(Delivery(delivery_id, rows, stored, ticks, Spans.of(ticks), summaries))
 
     def change_log(self, path: str, columns: str, key: Sequence[str]) -> ChangeLog:
         """The log at ``path`` of results with these columns and a ``tick``."""

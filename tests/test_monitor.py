@@ -17,8 +17,10 @@ from faultline.streaming.monitor import Monitor, TriggerMonitor, read_sent_alert
 from faultline.streaming.thresholds import WatchedFile
 from tests.builders import FIRST_BATCH, add_file, archive, records, traffic
 from tests.compare import rows
+from tests.work import work_of
 
 ALL_TYPES = ("GLOBAL_ERROR_RATE", "IP_ERROR_RATE", "URL_ERROR_RATE")
+CROWD = 1_000
 
 
 class Deployment:
@@ -75,6 +77,10 @@ def calm(second: float) -> list:
     return traffic("10.0.0.2", "/home", 1, 0, second)
 
 
+def crowd(second: float) -> list:
+    return [entry for number in range(CROWD) for entry in traffic(f"client-{number}", "/home", 1, 0, second)]
+
+
 def alerts_in(*batches: int) -> list[tuple]:
     return [(batch, alert_type) for batch in batches for alert_type in ALL_TYPES]
 
@@ -134,6 +140,32 @@ def test_a_delivery_reads_its_records_once_and_takes_a_fixed_number_of_actions(s
     assert executions() - before - the_micro_batch_itself == 6
 
 
+def test_a_delivery_lists_its_batches_once_and_shuffles_earlier_counts_once(site, spread_out):
+    site.arrive(*crowd(0), *crowd(10))
+    site.monitor().drain()
+    # So many batches that every file of counts has a row of the site, and no scan can pass over it.
+    site.arrive(*crowd(0), *(entry for batch in range(2, 32) for entry in calm(10 * batch)))
+    work = work_of(site.spark, site.monitor().drain)
+
+    # The records, their counts for the batches and for the sums, and two earlier batches.
+    assert work.rows_read // CROWD == 1 + 2 + 2
+    # The records to count them, and then the new and the earlier counts of the batch that they share.
+    assert work.rows_shuffled // CROWD == 1 + 2
+
+
+@pytest.mark.parametrize("seconds_apart", [20, 10**7])
+def test_odd_records_reopen_their_own_batches_only_however_long_the_delivery(site, spread_out, seconds_apart):
+    twice = records([*outage(0)[:3], *outage(10)[:3]]) * 2
+    add_file(site.topic.path, twice)
+    site.monitor().drain()
+    site.threshold_file.write_text('{"global": 1, "ip": 1, "url": 1}')
+    site.arrive((0, ""), *((seconds_apart * number**2, None) for number in range(10)))
+    monitor = site.monitor().drain()
+
+    assert site.sent("action") == [(0, "")] * 3 + [(0, "withdrawn")] * 3 + [(1, "")] * 3
+    assert rows(monitor.batch_stats())[:2] == [(FIRST_BATCH, 8, 6, 6, 1.0, 0), (FIRST_BATCH + 1, 6, 6, 6, 1.0, 3)]
+
+
 def test_a_restart_needs_no_finished_input_and_writes_nothing_without_new_input(site):
     site.arrive(*outage(0), *outage(30))
     site.monitor().run()
