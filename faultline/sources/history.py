stream_alerts_restart: add up counts only on days seen before

Symptom: The monitor shuffled and summed every delivery's counts a second time, even with nothing earlier to add to them.
Evidence: On 2.5 million records, the delivery before the stop sent 2,246,422 finished counts through a second aggregation and a 56 MB shuffle.
Fix: Tell from folder names which days earlier deliveries wrote to, add up only those, and judge the counts of other days as they are stored.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 989 -> 802 s, shuffle 4.30 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 3.72 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 471 -> 471 MB; at 6 GB of input CPU 3939 -> 2794 s, shuffle 22.31 -> 8.42 GB, spill 2.44 -> 1.47 GB, read 26.82 -> 21.26 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 886 -> 953 MB; with hot keys, at 1 GB of input CPU 1086 -> 805 s, shuffle 4.30 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 3.72 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 471 -> 471 MB.

@@ -61,6 +61,10 @@ class Spans:
     def __or__(self, other: Self) -> Self:
         return self.around(self.ranges + other.ranges)
 
+    def __and__(self, other: Self) -> Self:
+        overlaps = ((max(first, low), min(last, high)) for first, last in self.ranges for low, high in other.ranges)
+        return self.around((first, last) for first, last in overlaps if first <= last)
+
     def widened(self, before: int = 0, after: int = 0) -> Self:
         """Each range with more ticks on either side."""
         return self.around((first - before, last + after) for first, last in self.ranges)
@@ -83,10 +87,14 @@ class Spans:
 
     def folders(self, spark: SparkSession, path: str, unit: str) -> list[str]:
         """The folders of days or hours under ``path`` that a range reaches into."""
+        return [f"{path}/{unit}={number}" for number in self.folder_numbers(spark, path, unit)]
+
+    def folder_numbers(self, spark: SparkSession, path: str, unit: str) -> list[int]:
+        """The numbers of the days or hours that have such a folder."""
         bounds = [(_divide(first, _TICKS[unit]), _divide(last, _TICKS[unit])) for first, last in self.ranges]
         names = (name.partition("=") for name in files.list_names(spark, path))
         numbers = (int(number) for name, _, number in names if name == unit)
-        return [f"{path}/{unit}={number}" for number in numbers if any(low <= number <= high for low, high in bounds)]
+        return [number for number in numbers if any(low <= number <= high for low, high in bounds)]
 
     def holds_day(self) -> Column:
         """Whether a range reaches into a row's ``day``."""
@@ -117,14 +125,24 @@ class DeliveryTable:
             packed = finished.withColumns({"hour": _number_of("hour"), "packed_by": F.lit(delivery)})
             replace_partitions(packed, f"{self.path}/packed", ["day", "hour", "packed_by"])
 
-        folder = f"{self.path}/recent/slot={delivery % (DELIVERIES_PER_PACK + 1)}"
+        folder = self._slot(delivery)
         stamps = {DELIVERY: F.lit(delivery).cast("long"), "day": _number_of("day")}
         rows.to(self.schema).withColumns(stamps).write.parquet(folder, mode="overwrite", partitionBy="day")
         return self._load([folder]).drop(DELIVERY)
 
+    def written_before(self, delivery: int, spans: Spans) -> Spans:
+        """Ranges that cover ``spans`` on the days that earlier deliveries wrote to. Only folder names are read."""
+        slots = [self._slot(number) for number in range(max(0, delivery - DELIVERIES_PER_PACK), delivery)]
+        written = Spans()
+        for folder in [*reversed(slots), f"{self.path}/packed"]:
+            written |= spans & Spans.around(map(_ticks_of_day, spans.folder_numbers(self.spark, folder, "day")))
+            if written == spans:
+                break
+        return written
+
     def read_before(self, delivery: int, spans: Spans) -> DataFrame:
         """The rows in ``spans`` that earlier deliveries wrote, each with the number of its own."""
-        if delivery == 0:
+        if delivery == 0 or not spans.ranges:
             return self._load([])
         packed_before = (delivery - 1) // DELIVERIES_PER_PACK * DELIVERIES_PER_PACK
         days = spans.folders(self.spark, f"{self.path}/packed", "day")
@@ -138,6 +156,9 @@ class DeliveryTable:
         packed_before = packed.agg(F.zeroifnull(F.max("packed_by"))).scalar()
         return packed.drop("packed_by").union(self._recent().where(F.col(DELIVERY) >= packed_before).drop("day"))
 
+    def _slot(self, delivery: int) -> str:
+        return f"{self.path}/recent/slot={delivery % (DELIVERIES_PER_PACK + 1)}"
+
     def _recent(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.path}/recent", self._with_numbers(DELIVERY, "day"))
 
@@ -171,6 +192,12 @@ def _number_of(unit: str) -> Column:
     return F.expr(f"{TICK} div {_TICKS[unit]}")
 
 
+def _ticks_of_day(day: int) -> tuple[int, int]:
+    """The first and last tick of a day's folder. Day 0 lies on both sides of the epoch."""
+    nearest, reach = day * _TICKS["day"], _TICKS["day"] - 1
+    return (nearest if day > 0 else nearest - reach), (nearest if day < 0 else nearest + reach)
+
+
 def _divide(tick: int, ticks: int) -> int:
     """As SQL's ``div``, which rounds towards zero."""
     return tick // ticks if tick >= 0 else -(-tick // ticks)

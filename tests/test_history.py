@@ -53,6 +53,24 @@ def test_a_delivery_reads_no_other_day(spark, tmp_path, monkeypatch):
     assert rows(second_day) == [(TICKS_PER_DAY, 1, 0), (TICKS_PER_DAY, 1, 1)]
 
 
+def test_written_days_hold_all_earlier_rows_whether_packed_or_not(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "DELIVERIES_PER_PACK", 2)
+    table, day = DeliveryTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA)), TICKS_PER_DAY
+    days = [(1 - day, day - 1), (1 - 3 * day, -2 * day), *((n * day, (n + 1) * day - 1) for n in (2, 4, 6, 8))]
+    always = Spans.around([(-10 * day, 10 * day)])
+    for delivery, ends in enumerate(days):
+        table.append(frame(spark, [(tick, 0) for tick in ends], SCHEMA), delivery)
+        assert table.written_before(delivery, always) == Spans.around(days[:delivery])
+    assert table.written_before(5, Spans.around([(5, day + 5)])).ranges == ((5, day - 1),)
+    assert table.written_before(5, Spans()) == Spans()
+
+
+def test_written_days_are_all_covered_when_they_outnumber_the_ranges(spark, tmp_path):
+    table = DeliveryTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA))
+    stored = table.append(frame(spark, [(number**2 * TICKS_PER_DAY, 0) for number in range(12)], SCHEMA), 0)
+    assert table.read_before(1, table.written_before(1, Spans.of(stored))).count() == 12
+
+
 def test_an_upsert_replaces_whole_ticks_and_leaves_other_days_their_files(spark, tmp_path):
     def upsert(*new: tuple) -> None:
         given = frame(spark, new, SCHEMA)

@@ -166,6 +166,31 @@ def test_odd_records_reopen_their_own_batches_only_however_long_the_delivery(sit
     assert rows(monitor.batch_stats())[:2] == [(FIRST_BATCH, 8, 6, 6, 1.0, 0), (FIRST_BATCH + 1, 6, 6, 6, 1.0, 3)]
 
 
+def test_counts_are_not_added_up_again_on_a_day_without_earlier_ones(site):
+    for day in range(2):
+        site.arrive(*crowd(day * 86_400), *outage(10)[:3])
+        assert work_of(site.spark, site.monitor().drain).rows_shuffled // CROWD == 1
+    assert site.standing() == alerts_in(1)
+    assert rows(site.monitor().batch_stats().select("requests", "errors")) == [(6, 6), (CROWD, 0), (CROWD, 0)]
+
+
+def test_a_retry_over_old_and_new_days_counts_each_odd_record_once(site):
+    site.arrive(*outage(86_399)[:2])
+    site.monitor().drain()
+    odd = [*outage(86_399)[:2], (86_399, None), *outage(86_400)[:3], (86_400, ""), (86_410, None)]
+    add_file(site.topic.path, records(odd) * 2)
+    with pytest.raises(StreamingQueryException, match="the sink went away"):
+        site.monitor(sink=HalfwaySink(site.sink)).drain()
+
+    account = site.monitor().drain().batch_stats()
+    assert site.standing() == alerts_in(8_639, 8_640)
+    assert rows(account.select(account.batch_id - FIRST_BATCH, "records", "requests")) == [
+        (8_639, 8, 6),
+        (8_640, 8, 6),
+        (8_641, 2, 0),
+    ]
+
+
 def test_a_restart_needs_no_finished_input_and_writes_nothing_without_new_input(site):
     site.arrive(*outage(0), *outage(30))
     site.monitor().run()
