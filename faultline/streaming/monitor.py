@@ -94,7 +94,9 @@ class Monitor(AlertingJob, RevisingJob):
         counts = _counts_so_far(delivery, spans, is_due)
 
         with cached(grade(self.thresholds.apply(_checks(counts), spans), self.thresholds.margin)) as graded:
-            standing = self._alerts.standing(delivery, spans, is_due)
+            # Without earlier alerts on these days, the join with them and its shuffle drop out of the plan.
+            alerted = self._alerts.table.written_before(delivery.number, spans)
+            standing = self._alerts.standing(delivery, alerted, is_due)
             changes = self._alerts.revise(delivery, standing, graded, stands=F.col("severity").isNotNull())
             marked = changes.withColumn("action", F.nullif("action", F.lit(RAISED)))
             self.publish(graded, spans, raised_at_batch_end(marked), delivery.number)

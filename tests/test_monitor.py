@@ -124,6 +124,18 @@ def test_a_monitor_can_start_after_what_its_folder_holds(site):
     assert site.sent() == alerts_in(1, 2)
 
 
+def test_the_first_checks_after_a_skipped_backlog_are_compared_with_no_earlier_alerts(site):
+    site.topic = replace(site.topic, start_at_latest=True)
+    site.arrive(*outage(0))
+    site.monitor().drain()
+
+    site.arrive(*(entry for number in range(CROWD) for entry in traffic("10.0.0.2", f"/{number}", 3, 0, 10)))
+    add_file(site.topic.path, records([*outage(0)[:3], (0, None), (0, "")], partition=1) * 2)
+    assert work_of(site.spark, site.monitor().drain).rows_shuffled // CROWD == 1
+    assert site.sent() == alerts_in(0)
+    assert rows(site.monitor().batch_stats().select("records", "errors")) == [(10, 6), (3 * CROWD, 0)]
+
+
 def test_a_delivery_reads_its_records_once_and_takes_a_fixed_number_of_actions(site):
     def executions() -> int:
         site.spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
