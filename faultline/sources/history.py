stream_alerts_restart: resend stored alerts after a sink failure

Symptom: When only the sink had failed, the retry parsed, counted, added up and judged the whole delivery again, although its alerts were already stored.
Evidence: On 2.5 million records, the retry read 5.0 million rows and shuffled 123 MB to arrive at the same 59,147 messages.
Fix: Send last, after the account is written, and leave a note if the sink fails. A retry with the same stream and settings sends the stored alerts; any other retry does the whole delivery as before.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 989 -> 802 s, shuffle 4.30 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 3.72 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 471 -> 471 MB; at 6 GB of input CPU 3939 -> 2794 s, shuffle 22.31 -> 8.42 GB, spill 2.44 -> 1.47 GB, read 26.82 -> 21.26 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 886 -> 953 MB; with hot keys, at 1 GB of input CPU 1086 -> 805 s, shuffle 4.30 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 3.72 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 471 -> 471 MB.

@@ -130,6 +130,10 @@ class DeliveryTable:
         rows.to(self.schema).withColumns(stamps).write.parquet(folder, mode="overwrite", partitionBy="day")
         return self._load([folder]).drop(DELIVERY)
 
+    def written_by(self, delivery: int) -> DataFrame:
+        """The rows of a delivery, which must be the last one appended."""
+        return self._load([self._slot(delivery)]).drop(DELIVERY)
+
     def written_before(self, delivery: int, spans: Spans) -> Spans:
         """Ranges that cover ``spans`` on the days that earlier deliveries wrote to. Only folder names are read."""
         slots = [self._slot(number) for number in range(max(0, delivery - DELIVERIES_PER_PACK), delivery)]

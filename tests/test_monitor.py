@@ -232,6 +232,43 @@ def test_a_failed_delivery_is_repeated_without_doubling_alerts(site):
     assert rows(monitor.batch_stats().select("alerts")) == [(3,)] * 3
 
 
+def fail_in_the_sink(site: Deployment, **changes) -> None:
+    with pytest.raises(StreamingQueryException, match="the sink went away"):
+        site.monitor(sink=HalfwaySink(site.sink), **changes).drain()
+
+
+def test_a_retry_after_failures_of_the_sink_reads_only_the_stored_alerts(site):
+    add_file(site.topic.path, records([*outage(0)[:3], (0, None), (0, ""), *crowd(10)]) * 2)
+    for _ in range(2):
+        fail_in_the_sink(site)
+
+    assert work_of(site.spark, site.monitor().drain) == (len(ALL_TYPES), 0)
+    assert site.sent() == alerts_in(0)
+    assert site.sent("action") == [(0, "")] * 3
+    assert rows(site.monitor().batch_stats().select("records", "alerts")) == [(10, 3), (2 * CROWD, 0)]
+
+
+@pytest.mark.parametrize("is_watched", [False, True])
+def test_a_retry_takes_up_thresholds_that_changed_since_the_failure(site, is_watched):
+    policy = {"thresholds": WatchedFile(site.spark, str(site.threshold_file))} if is_watched else {}
+    site.arrive(*outage(0))
+    fail_in_the_sink(site, **policy)
+    site.threshold_file.write_text('{"global": 0.25, "ip": 1, "url": 1}')
+    site.monitor(**policy).drain()
+    assert site.sent("threshold") == [(0, 0.25)]
+
+
+def test_a_retry_does_not_send_the_alerts_of_an_attempt_that_was_cut_short(site):
+    site.arrive(*outage(0))
+    fail_in_the_sink(site)
+    lenient = site.folder / "lenient.json"
+    lenient.write_text('{"global": 0.25, "ip": 1, "url": 1}')
+    with pytest.raises(StreamingQueryException):
+        site.monitor(thresholds=str(lenient), stats=f"{lenient}/no-folder").drain()
+    site.monitor().drain()
+    assert site.sent() == alerts_in(0)
+
+
 def test_quiet_batches_are_accounted_for_and_send_nothing(site, caplog):
     caplog.set_level(logging.INFO, "faultline")
     site.arrive((0, None), (1, "no status"), *traffic("a", "/", 10, 1, 25), (26, ""))
