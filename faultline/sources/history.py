@@ -4,7 +4,7 @@ Time is counted in *ticks*: ten-second batches since the epoch. Folders are name
 the day or hour, counted likewise.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -28,6 +28,9 @@ _TICKS = {"day": DAY // BATCH_SECONDS, "hour": HOUR // BATCH_SECONDS}
 _FIRST_TICK, _LAST_TICK = -(2**63), 2**63 - 1
 _MOST_RANGES = 8
 
+# A filtered scan reads whole Parquet pages, which by default hold 20,000 rows.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+
 
 def ticks_in(seconds: int) -> int:
     """How many ticks cover a length of time."""
@@ -118,8 +121,11 @@ class DeliveryTable:
     path: str
     schema: StructType
 
-    def append(self, rows: DataFrame, delivery: int) -> DataFrame:
-        """Write a delivery's rows, even if there are none, and return them as written."""
+    def append(self, rows: DataFrame, delivery: int, order: Sequence[str] = ()) -> DataFrame:
+        """Write a delivery's rows, even if there are none, and return them as written.
+
+        Each file is sorted by the columns in ``order``, so that a filter on them skips most of its pages.
+        """
         if delivery and delivery % DELIVERIES_PER_PACK == 0:
             finished = self._recent().where(F.col(DELIVERY).between(delivery - DELIVERIES_PER_PACK, delivery - 1))
             packed = finished.withColumns({"hour": _number_of("hour"), "packed_by": F.lit(delivery)})
@@ -127,7 +133,9 @@ class DeliveryTable:
 
         folder = self._slot(delivery)
         stamps = {DELIVERY: F.lit(delivery).cast("long"), "day": _number_of("day")}
-        rows.to(self.schema).withColumns(stamps).write.parquet(folder, mode="overwrite", partitionBy="day")
+        stamped = rows.to(self.schema).withColumns(stamps)
+        writer = stamped.sortWithinPartitions("day", *order).write.options(**_SMALL_PAGES) if order else stamped.write
+        writer.parquet(folder, mode="overwrite", partitionBy="day")
         return self._load([folder]).drop(DELIVERY)
 
     def written_by(self, delivery: int) -> DataFrame:

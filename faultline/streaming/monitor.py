@@ -80,6 +80,9 @@ class Monitor(AlertingJob, RevisingJob):
 
     thresholds: str | ThresholdPolicy
 
+    # The site's rows lie together, so listing a delivery's batches passes over the clients and URLs.
+    summary_order = ("dimension", TICK)
+
     def __post_init__(self) -> None:
         super().__post_init__()
         if isinstance(self.thresholds, str):

@@ -92,6 +92,8 @@ def in_effect(changes: DataFrame, key: Sequence[str]) -> DataFrame:
 class RevisingJob(StreamJob):
     """A job that keeps a summary of every delivery under ``progress``."""
 
+    summary_order: ClassVar[Sequence[str]] = ()
+
     @abstractmethod
     def summarize(self, records: DataFrame) -> DataFrame:
         """Reduce records to rows that can be combined with those of other deliveries, each with its ``tick``."""
@@ -107,7 +109,7 @@ class RevisingJob(StreamJob):
     def deliver(self, rows: DataFrame, delivery_id: int) -> None:
         summary = self.summarize(rows)
         summaries = DeliveryTable(self.spark, f"{self.progress}/summaries", summary.schema.toNullable())
-        stored = summaries.append(summary, delivery_id)
+        stored = summaries.append(summary, delivery_id, self.summary_order)
         with self.ticks_of(stored) as ticks:
             self.revise(Delivery(delivery_id, rows, stored, ticks, Spans.of(ticks), summaries))
 

@@ -165,6 +165,17 @@ def test_a_delivery_lists_its_batches_once_and_shuffles_earlier_counts_once(site
     assert work.rows_shuffled // CROWD == 1 + 2
 
 
+def test_listing_the_batches_of_a_delivery_passes_over_the_counts_of_clients(site):
+    clients = 10 * CROWD
+    site.arrive(*(entry for n in range(clients) for entry in traffic(f"client-{n}", "/home", 1, 0, 10 + n % 300)))
+    add_file(site.topic.path, records([*outage(0)[:3], (0, ""), (-10, None)], partition=1) * 2)
+
+    # The records to count them, and their counts to judge them.
+    assert work_of(site.spark, site.monitor().drain).rows_read // clients == 2
+    assert site.sent() == alerts_in(0)
+    assert rows(site.monitor().batch_stats().select("records", "requests"))[:2] == [(2, 0), (8, 6)]
+
+
 @pytest.mark.parametrize("seconds_apart", [20, 10**7])
 def test_odd_records_reopen_their_own_batches_only_however_long_the_delivery(site, spread_out, seconds_apart):
     twice = records([*outage(0)[:3], *outage(10)[:3]]) * 2
