@@ -3,11 +3,12 @@
 import hashlib
 import logging
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from faultline.functions.clock import DAY, batch_of
 from faultline.functions.numbers import rate
@@ -22,7 +23,7 @@ from faultline.sources.history import DELIVERY, TICK, Spans, ticks_in, upsert_by
 from faultline.sources.scratch import cached, materialize
 from faultline.sources.tables import read_or_empty
 from faultline.sources.threshold_file import load_thresholds
-from faultline.sources.topics import Sink
+from faultline.sources.topics import Sink, TopicArchive
 from faultline.streaming.job import StreamJob
 from faultline.streaming.revising import RAISED, ChangeLog, Delivery, RevisingJob, in_effect
 from faultline.streaming.thresholds import FixedThresholds, ThresholdPolicy
@@ -88,6 +89,12 @@ class Monitor(AlertingJob, RevisingJob):
         if isinstance(self.thresholds, str):
             self.thresholds = FixedThresholds(load_thresholds(self.spark, self.thresholds))
 
+    def start(self, trigger_seconds: int | None = None) -> list[StreamingQuery]:
+        skips_backlog = isinstance(self.source, TopicArchive) and self.source.start_at_latest
+        if skips_backlog and not files.list_names(self.spark, self.progress):
+            self._mark_as_read(replace(self.source, start_at_latest=False))
+        return super().start(trigger_seconds)
+
     def deliver(self, rows: DataFrame, delivery_id: int) -> None:
         """Judge a delivery, or just send its stored alerts if only the sink failed the last time."""
         unsent = files.read_text(self.spark, self._unsent_note)
@@ -136,6 +143,21 @@ class Monitor(AlertingJob, RevisingJob):
     def _alerts(self) -> ChangeLog:
         return self.change_log(f"{self.progress}/alerts", ALERT_SCHEMA, ALERT_KEY)
 
+    def _mark_as_read(self, backlog: TopicArchive) -> None:
+        """Enter the files that are there now in the checkpoint, without reading their records.
+
+        The start position is taken afterwards, so it covers these files and any that arrive meanwhile.
+        """
+        # A record without a position never counts as backlog, so its file must be read.
+        if backlog.read(self.spark).where(F.isnull("record_partition") | F.isnull("record_offset")).count():
+            return
+        writer = backlog.read_stream(self.spark, self.progress).writeStream.foreachBatch(lambda rows, number: None)
+        query = self._start(writer, "checkpoint", trigger_seconds=None)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
     @property
     def _unsent_note(self) -> str:
         return f"{self.progress}/unsent"

@@ -124,6 +124,37 @@ def test_a_monitor_can_start_after_what_its_folder_holds(site):
     assert site.sent() == alerts_in(1, 2)
 
 
+@pytest.mark.parametrize("files_per_delivery, next_delivery", [(None, 1), (1, 2)])
+def test_a_skipped_backlog_is_read_only_for_its_offsets(site, files_per_delivery, next_delivery):
+    site.topic = replace(site.topic, start_at_latest=True, files_per_delivery=files_per_delivery)
+    site.arrive(*outage(0))
+    site.arrive(*crowd(0))
+    assert work_of(site.spark, site.monitor().drain).rows_read == site.next_offset
+
+    copies_of_backlog = records(outage(0), first_offset=0)
+    new = records([*outage(10)[:3], (10, None), (10, "")], first_offset=site.next_offset)
+    add_file(site.topic.path, copies_of_backlog + new * 2)
+    monitor = site.monitor().drain()
+    assert site.sent() == alerts_in(1)
+    assert rows(monitor.changes().select("delivery")) == [(next_delivery,)] * 3
+    assert rows(monitor.batch_stats()) == [(FIRST_BATCH + 1, 10, 6, 6, 1.0, 3)]
+
+
+def test_records_without_an_offset_are_not_skipped_with_the_backlog(site):
+    site.topic = replace(site.topic, start_at_latest=True)
+    add_file(site.topic.path, records(outage(0)) + [row._replace(record_offset=None) for row in records(outage(10))])
+    site.monitor().drain()
+    assert site.sent() == alerts_in(1)
+
+
+def test_a_start_at_the_end_of_an_empty_folder_skips_nothing(site):
+    site.topic = replace(site.topic, start_at_latest=True)
+    site.monitor().drain()
+    site.arrive(*outage(0))
+    site.monitor().drain()
+    assert site.sent() == alerts_in(0)
+
+
 def test_the_first_checks_after_a_skipped_backlog_are_compared_with_no_earlier_alerts(site):
     site.topic = replace(site.topic, start_at_latest=True)
     site.arrive(*outage(0))
